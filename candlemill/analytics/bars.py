@@ -24,8 +24,7 @@ def roll_up(series: DataFrame, grains: Sequence[str] = ("week", "month")) -> Dat
         F.struct(F.lit(grain).alias("grain"), F.trunc(date, grain).alias("period_start"))
         for grain in grains
     )
-    # One shuffle of the daily rows serves every grain.
-    rows = series.repartition("ticker").select("*", F.inline(F.array(*periods)))
+    rows = series.select("*", F.inline(F.array(*periods)))
     return rows.groupBy("ticker", "grain", "period_start").agg(
         F.max(date).alias("last_date"),
         F.min_by("open", F.when(F.col("open") > 0, date)).alias("open"),

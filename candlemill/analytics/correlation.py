@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import is_finite
 from candlemill.operators.components import connected_components
-from candlemill.operators.indicators import with_returns, with_sessions_back
+from candlemill.operators.indicators import with_returns
 from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.tiles import BLOCK_TICKERS, Tile, as_matrix, map_tiles, unit_rows
+from candlemill.operators.windows import DAILY
 from candlemill.session import materialize
 
 WINDOW_DATES = 60
@@ -27,7 +28,7 @@ def return_vectors(series: DataFrame, dates: int = WINDOW_DATES) -> DataFrame:
     """
     returns = with_returns(series).where(is_finite(F.col("daily_return")))
     tails = materialize(
-        with_sessions_back(returns)
+        returns.withColumn("sessions_back", DAILY.length() - DAILY.position())
         .where(F.col("sessions_back") < dates)
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct("date", "daily_return"))).alias("tail"))

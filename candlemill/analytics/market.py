@@ -9,8 +9,8 @@ from candlemill.operators.indicators import (
     PRICE,
     MovingAverages,
     PriorHigh,
-    compute_indicators,
     with_basis_price,
+    with_indicators,
     with_returns,
 )
 from candlemill.operators.ranking import with_standings
@@ -20,11 +20,8 @@ from candlemill.operators.windows import DAILY, label_runs
 
 def breadth(series: DataFrame) -> DataFrame:
     """Per date: risers, fallers, trend counts, new highs and the advance-decline line."""
-    rows = compute_indicators(
-        series.withColumn("previous", DAILY.lag("close")),
-        [MovingAverages((25, 75, 200)), PriorHigh()],
-        carry=["close", "high", "previous"],
-    )
+    paired = series.withColumn("previous", DAILY.lag("close"))
+    rows = with_indicators(paired, MovingAverages((25, 75, 200)), PriorHigh())
     close = F.col("close")
     days = rows.groupBy("date").agg(
         F.count("*").alias("tickers"),
@@ -75,7 +72,7 @@ def sector_weeks(series: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def phase_transitions(series: DataFrame, sectors: DataFrame) -> DataFrame:
     """Per sector, how long each kind of trend phase lasts and which phase follows it."""
-    averages = compute_indicators(series, [MovingAverages((25, 75))], carry=["close"])
+    averages = with_indicators(series, MovingAverages((25, 75)))
     phases = with_sector(label_runs(averages, readings.trend_status()), sectors)
     transitions = phases.groupBy(
         "sector",

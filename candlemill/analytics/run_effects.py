@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.clock import exchange_date
 from candlemill.operators import daily
 from candlemill.operators.dedupe import first_per_key
-from candlemill.operators.indicators import STANDARD_INDICATORS, compute_indicators
+from candlemill.operators.indicators import STANDARD_INDICATORS, with_indicators
 from candlemill.operators.joins import KeyFilter
 from candlemill.operators.summary import series_status
 from candlemill.operators.windows import DAILY, Axis
@@ -66,7 +66,7 @@ def changed_rows(merged: DataFrame) -> DataFrame:
         .withColumn("is_after", F.explode(F.lit([False, True])))
         .where(F.col("is_after") | ~is_new)
     )
-    both = compute_indicators(states, STANDARD_INDICATORS, where=F.col("at_risk"), axis=_PER_STATE)
+    both = with_indicators(states, *STANDARD_INDICATORS, axis=_PER_STATE).where("at_risk")
     before = Window.partitionBy(*daily.BAR_KEY).orderBy("is_after")
     differing = (
         F.when(~F.col(name).eqNullSafe(F.lag(name).over(before)), name)

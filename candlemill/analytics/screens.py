@@ -7,16 +7,15 @@ from candlemill.functions import readings
 from candlemill.functions.numeric import round_indicator
 from candlemill.operators.indicators import (
     PRICE,
-    STANDARD_INDICATORS,
     Atr,
     BollingerBands,
+    Extent,
     Macd,
     MovingAverages,
     Rsi,
     YearHigh,
-    compute_indicators,
     latest_indicators,
-    with_sessions_back,
+    with_indicators,
 )
 from candlemill.operators.ranking import with_position
 from candlemill.operators.summary import with_trend
@@ -29,7 +28,7 @@ STALE_DAYS = 10
 
 def overheated_or_oversold(series: DataFrame) -> DataFrame:
     """The tickers whose last row is at an extreme by RSI or by distance from the average."""
-    latest = latest_indicators(series, [Rsi(), MovingAverages((25,))])
+    latest = latest_indicators(series, Rsi(), MovingAverages((25,)))
     deviation = readings.percent_above(F.col("close"), F.col("ma25"))
     states = {
         "rsi_state": readings.heat(F.col("rsi14"), readings.RSI_LIMITS),
@@ -44,7 +43,7 @@ def overheated_or_oversold(series: DataFrame) -> DataFrame:
 
 def trade_levels(series: DataFrame) -> DataFrame:
     """Stop loss, profit target, support and resistance for each ticker's next session."""
-    latest = latest_indicators(series, [Atr(), BollingerBands()]).where(F.col("atr14") > 0)
+    latest = latest_indicators(series, Atr(), BollingerBands()).where(F.col("atr14") > 0)
     return latest.select(
         "ticker",
         "date",
@@ -60,7 +59,7 @@ def trade_levels(series: DataFrame) -> DataFrame:
 
 def band_containment(series: DataFrame) -> DataFrame:
     """How often each ticker's price stayed within its Bollinger bands, and where it is now."""
-    bands = compute_indicators(series, [BollingerBands()], carry=[PRICE])
+    bands = with_indicators(series, BollingerBands())
     side = F.col("side")
     return (
         bands.withColumn("side", readings.band_side(F.col(PRICE)))
@@ -77,7 +76,8 @@ def band_containment(series: DataFrame) -> DataFrame:
 
 def nearest_to_breakout(series: DataFrame) -> DataFrame:
     """The bullish tickers of the market's latest date, ranked by the gap to their 52-week high."""
-    latest = materialize(latest_indicators(series, [MovingAverages((25, 75)), YearHigh()]))
+    prices = series.select("ticker", "date", "high", "close", "adj_close")
+    latest = materialize(latest_indicators(prices, MovingAverages((25, 75)), YearHigh()))
     high = F.col("week52_high")
     candidates = latest.where(
         (F.col("date") == _latest_date(latest)) & readings.is_bullish() & (high > 0)
@@ -94,12 +94,8 @@ def nearest_to_breakout(series: DataFrame) -> DataFrame:
 
 def diagnose(series: DataFrame, sessions: int = 30) -> DataFrame:
     """Condense each ticker's last sessions: trend structure, RSI, momentum, distance to high."""
-    recent = compute_indicators(
-        with_sessions_back(series),
-        [MovingAverages((25, 75, 200)), Rsi(), Macd(), YearHigh()],
-        carry=["close"],
-        where=F.col("sessions_back") < sessions,
-    )
+    indicators = (MovingAverages((25, 75, 200)), Rsi(), Macd(), YearHigh(), Extent())
+    recent = with_indicators(series, *indicators).where(F.col("sessions_back") < sessions)
     gap = round_indicator(F.col("week52_high") - F.col("close"))
     return recent.groupBy("ticker").agg(
         F.max("date").alias("last_date"),
@@ -125,7 +121,8 @@ def advise(series: DataFrame, listed: DataFrame) -> DataFrame:
     without a measurable range or with stale bars always waits, has no target, and says why.
     """
     tickers = listed.select("ticker").distinct()
-    latest = materialize(latest_indicators(series.join(tickers, "ticker"), STANDARD_INDICATORS))
+    indicators = (MovingAverages((25, 75, 200)), Rsi(), Macd(), Atr(), YearHigh())
+    latest = materialize(latest_indicators(series.join(tickers, "ticker"), *indicators))
     obstacle = (
         F.when(F.col("date").isNull(), "no_history")
         .when(F.datediff(_latest_date(latest), "date") > STALE_DAYS, "stale_history")

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import second_of_day, seconds_from_midnight, session_slots
@@ -16,8 +16,8 @@ from candlemill.operators.indicators import (
     MovingAverages,
     Rsi,
     YearHigh,
-    compute_indicators,
     latest_indicators,
+    with_indicators,
 )
 from candlemill.operators.intraday import BAR_KEY, valid_revisions
 from candlemill.operators.joins import latest_before
@@ -121,18 +121,24 @@ def reconcile_sessions(bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
     return both.withColumn("verdict", verdict)
 
 
+def is_in_force_from(session: dt.date | None) -> Column:
+    """Whether a daily row, given its ``next_date``, can still set the levels from ``session`` on.
+
+    This keeps years of superseded rows out of an as-of join with a few days of bars.
+    """
+    return F.col("next_date").isNull() | (F.col("next_date") >= F.lit(session))
+
+
 def with_daily_levels(bars: DataFrame, series: DataFrame) -> DataFrame:
     """Set every bar against the daily levels that were known before its session opened."""
     bars = materialize(bars.select(*BAR_KEY, "date", "close"))
     first_session = bars.agg(F.min("date")).first()[0]
-    # Rows that were superseded before the first session still feed the indicators, but no bar
-    # can ask for them.
-    levels = compute_indicators(
-        series.withColumn("next_date", DAILY.lead("date")),
-        [MovingAverages((25,)), BollingerBands(), Atr(), YearHigh()],
-        carry=["close"],
-        where=F.col("next_date").isNull() | (F.col("next_date") >= F.lit(first_session)),
-    ).select(*SESSION_KEY, F.col("close").alias("previous_close"), *_LEVELS)
+    indicators = (MovingAverages((25,)), BollingerBands(), Atr(), YearHigh())
+    levels = (
+        with_indicators(series.withColumn("next_date", DAILY.lead("date")), *indicators)
+        .where(is_in_force_from(first_session))
+        .select(*SESSION_KEY, F.col("close").alias("previous_close"), *_LEVELS)
+    )
     move = F.when(F.col("atr14") > 0, (F.col("close") - F.col("previous_close")) / F.col("atr14"))
     return bars.join(latest_before(bars, levels), SESSION_KEY).select(
         *BAR_KEY,
@@ -147,10 +153,10 @@ def with_daily_levels(bars: DataFrame, series: DataFrame) -> DataFrame:
 
 def latest_bar_indicators(bars: DataFrame) -> DataFrame:
     """Each ticker's average, RSI and MACD on its latest bar, counting bars instead of days."""
-    priced = bars.withColumns({PRICE: F.col("close"), "bars": INTRADAY.length()})
-    indicators = [MovingAverages((25,)), Rsi(), Macd()]
-    latest = latest_indicators(priced, indicators, ["bars", "close"], INTRADAY)
-    return latest.drop("avg_gain", "avg_loss")
+    priced = bars.withColumn(PRICE, F.col("close"))
+    latest = latest_indicators(priced, MovingAverages((25,)), Rsi(), Macd(), axis=INTRADAY)
+    figures = ["close", "ma25", "rsi14", "macd", "macd_signal", "macd_hist"]
+    return latest.select(*BAR_KEY, F.col("row_count").alias("bars"), *figures)
 
 
 def bar_versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

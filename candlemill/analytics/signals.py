@@ -14,8 +14,8 @@ from candlemill.operators.indicators import (
     MovingAverages,
     PriorHigh,
     Rsi,
-    compute_indicators,
     with_basis_price,
+    with_indicators,
 )
 from candlemill.operators.ranking import exact_medians
 from candlemill.operators.trade_rules import FirstExit, HistogramTurns, TrailingStop
@@ -25,7 +25,7 @@ from candlemill.session import materialize
 
 def perfect_order_runs(series: DataFrame) -> DataFrame:
     """Every unbroken run of rows with close > ma25 > ma75 > ma200, and whether it still lasts."""
-    averages = compute_indicators(series, [MovingAverages((25, 75, 200))], carry=["close"])
+    averages = with_indicators(series, MovingAverages((25, 75, 200)))
     runs = label_runs(averages, F.coalesce(readings.in_perfect_order(), F.lit(False)))
     is_current = F.col("next_label").isNull().alias("is_current")
     return runs.where("label").select("ticker", "start_date", "end_date", "sessions", is_current)
@@ -33,7 +33,7 @@ def perfect_order_runs(series: DataFrame) -> DataFrame:
 
 def momentum_signals(series: DataFrame) -> DataFrame:
     """The rows on which the MACD histogram turned positive, or grew while positive."""
-    turns = compute_indicators(series, [Macd(), HistogramTurns()], carry=["close"])
+    turns = with_indicators(series, Macd(), HistogramTurns())
     previous = F.col("earlier_hist")
     is_growing = (F.col("macd_hist") > previous) & (previous > 0)
     signal = F.when(F.col("golden_cross"), "golden_cross").when(is_growing, "accelerating")
@@ -49,17 +49,13 @@ def momentum_signals(series: DataFrame) -> DataFrame:
 
 def momentum_leaders(series: DataFrame, top: int = 3, sessions: int = 3) -> DataFrame:
     """Per date, the tickers whose histogram rose most against their price, on rising volume."""
-    turns = compute_indicators(
-        series.withColumn("earlier_volume", DAILY.lag("volume", sessions - 1)),
-        [Macd(), HistogramTurns(sessions - 1)],
-        carry=["close", "volume", "earlier_volume"],
-        where=F.col("volume") > F.col("earlier_volume"),
-    )
+    volumes = series.withColumn("earlier_volume", DAILY.lag("volume", sessions - 1))
+    turns = with_indicators(volumes, Macd(), HistogramTurns(sessions - 1))
     gain = F.col("macd_hist") - F.col("earlier_hist")
     # Each map task sends only its own best few rows of a date.
     place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("score"), "ticker"))
     leaders = (
-        turns.where(gain > 0)
+        turns.where((gain > 0) & (F.col("volume") > F.col("earlier_volume")))
         .withColumn("score", gain / F.col("close") * 100)
         .withColumn("place", place)
         .where(F.col("place") <= top)
@@ -71,9 +67,7 @@ def momentum_leaders(series: DataFrame, top: int = 3, sessions: int = 3) -> Data
 
 def breakouts(series: DataFrame) -> DataFrame:
     """The rows that closed above the highest high of the 252 rows before them."""
-    levels = compute_indicators(
-        series.withColumn("position", DAILY.position()), [PriorHigh()], ["close", "position"]
-    )
+    levels = with_indicators(series.withColumn("position", DAILY.position()), PriorHigh())
     level = F.col("prior_high")
     return levels.where(_is_breakout()).select(
         "ticker",
@@ -102,25 +96,23 @@ def buying_surges(series: DataFrame, sessions: int = 20, factor: float = 2) -> D
 
 def trailing_stops(series: DataFrame) -> DataFrame:
     """Each row's trailing stop, whether it was hit, and the leg between hits it belongs to."""
-    stops = compute_indicators(series, [Atr(), TrailingStop()], carry=["close"])
-    return stops.where(F.col("atr14").isNotNull())
+    stops = with_indicators(series, Atr(), TrailingStop()).where(F.col("atr14").isNotNull())
+    return stops.select("ticker", "date", "close", "atr14", "stop_price", "stopped", "leg_no")
 
 
 def cross_outcomes(series: DataFrame) -> DataFrame:
     """For every golden cross, whether its stop or its target was reached first, and when."""
-    trades = compute_indicators(series, [Macd(), HistogramTurns(), Atr(), FirstExit()], ["close"])
+    trades = with_indicators(series, Macd(), HistogramTurns(), Atr(), FirstExit())
     entries = trades.where(F.col("golden_cross") & (F.col("atr14") > 0))
-    return entries.select("ticker", "date", "close", *FirstExit().results())
+    result = ["stop_price", "target_price", "outcome", "exit_date", "sessions_held"]
+    return entries.select("ticker", "date", "close", *result)
 
 
 def forward_returns(series: DataFrame, horizons: Sequence[int] = (1, 5, 25)) -> DataFrame:
     """Returns some sessions after each kind of signal, over all tickers and against ``all`` rows."""
     later = {f"after{rows}": DAILY.lead(PRICE, rows) for rows in horizons}
-    rows = compute_indicators(
-        with_basis_price(series).withColumns(later),
-        [MovingAverages((25, 75, 200)), PriorHigh(), Rsi(), Macd(), HistogramTurns()],
-        carry=["close", PRICE, *later],
-    )
+    indicators = (MovingAverages((25, 75, 200)), PriorHigh(), Rsi(), Macd(), HistogramTurns())
+    rows = with_indicators(with_basis_price(series).withColumns(later), *indicators)
     heat = readings.heat(F.col("rsi14"), readings.RSI_LIMITS)
     signals = {
         "all": F.lit(True),

@@ -1,6 +1,7 @@
 """CSV exports with one file per ticker."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.jobs.history import current_history
 from candlemill.jobs.intraday import current_snapshot
@@ -29,7 +30,7 @@ def export_recent(data: MarketData, output: str, sessions: int = RECENT_SESSIONS
     """Write each listed ticker's last sessions, with indicators from its whole history."""
     folder = f"{output}/recent_csv"
     series = data.listed_tickers().keep(stored_series(current_history(data, output)))
-    write_ticker_files(enrich(series, last=sessions), folder)
+    write_ticker_files(enrich(series).where(F.col("sessions_back") < sessions), folder)
     return read_ticker_files(data.spark, folder, f"{ENRICHED_BAR}, sessions_back int")
 
 

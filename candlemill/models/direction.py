@@ -16,8 +16,8 @@ from candlemill.operators.indicators import (
     Macd,
     MovingAverages,
     Rsi,
-    compute_indicators,
     with_basis_price,
+    with_indicators,
 )
 from candlemill.operators.windows import DAILY
 
@@ -62,12 +62,8 @@ def direction_examples(series: DataFrame, cutoff: dt.date) -> DataFrame:
         "day_ago": DAILY.lag(PRICE),
         "week_ago": DAILY.lag(PRICE, 5),
     }
-    rows = compute_indicators(
-        with_basis_price(series).withColumns(neighbours),
-        [MovingAverages((25,)), Rsi(), Macd()],
-        carry=[PRICE, "high", "low", "close", *neighbours],
-        where=F.col(PRICE) > 0,
-    )
+    priced = with_basis_price(series).withColumns(neighbours)
+    rows = with_indicators(priced, MovingAverages((25,)), Rsi(), Macd()).where(F.col(PRICE) > 0)
     went_up = F.when(F.col("next_price") > 0, F.col("next_price") > F.col(PRICE))
     # Splits and bad ticks give absurd inputs, so each is limited to its ordinary span.
     inputs = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.readings import is_bullish, traded_volume
-from candlemill.operators.indicators import MovingAverages, compute_indicators, with_returns
+from candlemill.operators.indicators import MovingAverages, with_indicators, with_returns
 from candlemill.session import materialize
 
 TRAITS = ("typical_move", "bullish_share", "log_volume")
@@ -20,9 +20,7 @@ _SEEDS = range(5)
 
 def ticker_traits(series: DataFrame, min_returns: int = 25) -> DataFrame:
     """Median absolute return, share of bullish rows and mean log volume of each seasoned ticker."""
-    rows = compute_indicators(
-        with_returns(series), [MovingAverages((25, 75))], ["close", "volume", "daily_return"]
-    )
+    rows = with_indicators(with_returns(series), MovingAverages((25, 75)))
     traits = rows.groupBy("ticker").agg(
         F.count("daily_return").alias("returns"),
         F.median(F.abs("daily_return")).alias("typical_move"),

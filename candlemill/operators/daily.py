@@ -17,13 +17,15 @@ from candlemill.functions.numeric import (
     round_price,
     whole_number,
 )
-from candlemill.operators.dedupe import first_per_key
+from candlemill.operators.dedupe import first_per_key, largest_group
 from candlemill.schemas import BAR_VALUES, OHLC
 
 BAR_KEY = ["ticker", "date"]
 BAR_COLUMNS = [*BAR_KEY, *BAR_VALUES]
 # How far back from the as-of date a download is trusted.
 FEED_MONTHS = 24
+# A ticker with more stored rows than forty years have sessions is taken to be hot.
+HOT_TICKER_ROWS = 10_000
 
 
 def has_valid_close() -> Column:
@@ -31,12 +33,24 @@ def has_valid_close() -> Column:
     return is_positive(F.col("close"))
 
 
-def stored_series(history: DataFrame) -> DataFrame:
+def stored_bars(history: DataFrame) -> DataFrame:
     """One bar per ticker and date from the store: the first row with a valid close."""
     first = first_per_key(history.where(has_valid_close()), BAR_KEY, "row_id")
     return _finite_prices(first).select(*BAR_COLUMNS)
 
 
+def stored_series(history: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
+    """The same bars, partitioned by ticker for the windows that follow.
+
+    The rows per ticker are counted first. Ordinarily one shuffle and one sort then serve both the
+    de-duplication and the windows. If some ticker is hot, its repeats must not reach one task, so
+    they are removed beforehand in a shuffle by ticker and date.
+    """
+    if largest_group(history, ["ticker"]) > hot_rows:
+        return stored_bars(history).repartition("ticker")
+    return stored_bars(history.repartition("ticker"))
+
+
 def dated_rows(feed: DataFrame) -> DataFrame:
     """Feed rows with ``date``, their trading day in Tokyo."""
     return feed.withColumn("date", exchange_date(F.col("ts")))
@@ -130,7 +144,7 @@ def with_origin(merged: DataFrame, history: DataFrame) -> DataFrame:
     return flagged.withColumn("origin", origin.otherwise("added")).drop("is_new", "was_invalid")
 
 
-def restated_values(series: DataFrame, fetched: DataFrame) -> DataFrame:
+def restated_values(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """One row per stored value that differs from the newest fetched bar of its date."""
     comparisons = [
         F.struct(
@@ -142,7 +156,7 @@ def restated_values(series: DataFrame, fetched: DataFrame) -> DataFrame:
         for name in BAR_VALUES
     ]
     return (
-        series.alias("stored")
+        stored.alias("stored")
         .join(newest_bars(fetched).alias("fetched"), BAR_KEY)
         .where(~_bars_agree())
         .select(*BAR_KEY, F.inline(F.array(*comparisons)), "seq")
@@ -151,7 +165,7 @@ def restated_values(series: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
-def restate_bars(series: DataFrame, fetched: DataFrame) -> DataFrame:
+def restate_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Upsert: the newest fetched bar with a positive close replaces the stored one.
 
     ``outcome`` is ``inserted``, ``updated``, ``confirmed``, or ``kept`` if nothing was fetched.
@@ -168,7 +182,7 @@ def restate_bars(series: DataFrame, fetched: DataFrame) -> DataFrame:
         F.when(was_fetched, F.col(f"fetched.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
         for name in BAR_VALUES
     )
-    both = series.alias("stored").join(newest.alias("fetched"), BAR_KEY, "full")
+    both = stored.alias("stored").join(newest.alias("fetched"), BAR_KEY, "full")
     return both.select(*BAR_KEY, *values, outcome.alias("outcome"))
 
 

@@ -1,4 +1,4 @@
-"""Deterministic de-duplication."""
+"""Repeated keys: measuring them, and keeping one row of each."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,8 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], *order: Column | str) -
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that any key has. Only the key columns are read, and map tasks combine them."""
+    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

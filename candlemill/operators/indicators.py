@@ -1,7 +1,7 @@
 """Technical indicators over series of bars.
 
 Each indicator states its windows, its recurrence if it has one, and its final columns.
-:func:`compute_indicators` runs any mix of them with one shuffle, one sort and at most one pass
+:func:`with_indicators` runs any mix of them with one shuffle, one sort and at most one pass
 through Python. Windows count rows, not calendar days, and values are rounded last.
 """
 
@@ -21,7 +21,7 @@ from candlemill.functions.numeric import (
 )
 from candlemill.operators.recurrence import Recurrence, run_recurrences
 from candlemill.operators.windows import DAILY, Axis, Rolling
-from candlemill.schemas import BAR_VALUES, INDICATOR_COLUMNS
+from candlemill.schemas import INDICATOR_COLUMNS
 
 PRICE = "basis_price"
 YEAR_SESSIONS = 252
@@ -74,7 +74,7 @@ class BollingerBands(Indicator):
         return {
             "_band_sum": rolling.sum(_MICROS, self.rows),
             "_band_count": rolling.count(_MICROS, self.rows),
-            "_band_std": F.stddev_pop(_MICROS).over(rolling.axis.trailing(self.rows)),
+            "_band_std": rolling.deviation(_MICROS, self.rows),
         }
 
     def results(self) -> dict[str, Column]:
@@ -184,7 +184,7 @@ class Rsi(Indicator):
     period: int = 14
 
     def windows(self, rolling: Rolling) -> dict[str, Column]:
-        return {"_move": F.col(PRICE) - rolling.axis.lag(PRICE)}
+        return {"_move": F.col(PRICE) - rolling.lag(PRICE)}
 
     def recurrence(self) -> Recurrence:
         period = self.period
@@ -209,7 +209,7 @@ class TrueRange(Indicator):
     """The bar's range, stretched to the previous price. High and low stay unadjusted."""
 
     def windows(self, rolling: Rolling) -> dict[str, Column]:
-        high, low, previous = F.col("high"), F.col("low"), rolling.axis.lag(PRICE)
+        high, low, previous = F.col("high"), F.col("low"), rolling.lag(PRICE)
         return {
             "_true_range": F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
         }
@@ -239,6 +239,18 @@ class Atr(Indicator):
         return {f"atr{self.period}": round_indicator(F.col("_atr"))}
 
 
+@dataclass(frozen=True)
+class Extent(Indicator):
+    """``row_count``, the length of the series, and ``sessions_back``, which is 0 on its last row."""
+
+    def windows(self, rolling: Rolling) -> dict[str, Column]:
+        return {"_length": rolling.axis.length()}
+
+    def results(self) -> dict[str, Column]:
+        length = F.col("_length")
+        return {"row_count": length, "sessions_back": (length - F.col("_position")).cast("int")}
+
+
 STANDARD_INDICATORS = (MovingAverages(), Rsi(), Macd(), BollingerBands(), Atr(), YearHigh())
 
 
@@ -260,73 +272,36 @@ def with_returns(series: DataFrame) -> DataFrame:
     return priced.withColumn("daily_return", daily_return).drop("_previous")
 
 
-def with_sessions_back(series: DataFrame, axis: Axis = DAILY) -> DataFrame:
-    """Add ``sessions_back``: 0 on the last row of a series, 1 on the row before, and so on."""
-    return series.withColumn("sessions_back", (axis.length() - axis.position()).cast("int"))
+def with_indicators(series: DataFrame, *indicators: Indicator, axis: Axis = DAILY) -> DataFrame:
+    """Add the indicators' columns, and ``basis_price`` unless the series already has one.
 
-
-def compute_indicators(
-    series: DataFrame,
-    indicators: Sequence[Indicator],
-    carry: Sequence[str] = (),
-    where: Column | None = None,
-    axis: Axis = DAILY,
-) -> DataFrame:
-    """The key, time and ``carry`` columns of ``series``, followed by the indicators' columns.
-
-    Indicators always see the whole series; ``where``, a condition on the columns of ``series``,
-    only picks the rows that are returned. A ``basis_price`` column is used if there is one.
+    Spark computes only those that are selected afterwards.
     """
-    series = series.repartition(axis.keys[0])
     if PRICE not in series.columns:
         series = with_basis_price(series, axis)
     rolling = Rolling(axis)
-    windows: dict[str, Column] = {}
-    windowed: dict[str, Column] = {}
-    recurrent: dict[str, Column] = {}
-    recurrences = []
+    windows = {"_position": axis.position()}
+    results: dict[str, Column] = {}
     for indicator in indicators:
         windows |= indicator.windows(rolling)
-        if recurrence := indicator.recurrence():
-            recurrences.append(recurrence)
-            recurrent |= indicator.results()
-        else:
-            windowed |= indicator.results()
-
-    series = series.withColumn(_MICROS, to_micros(F.col(PRICE)))
-    series = rolling.add_columns(series, windows).withColumns(windowed)
-    kept = [*axis.keys, axis.time, *carry, *windowed]
-    if recurrences:
-        series = run_recurrences(series, recurrences, axis, kept, where)
-    elif where is not None:
-        series = series.where(where)
-    return series.withColumns(recurrent).select(*kept, *recurrent)
-
-
-def latest_indicators(
-    series: DataFrame,
-    indicators: Sequence[Indicator],
-    carry: Sequence[str] = ("close",),
-    axis: Axis = DAILY,
-) -> DataFrame:
-    """The indicators on the last row of each series, however old that row is."""
-    is_last = F.col("sessions_back") == 0
-    return compute_indicators(with_sessions_back(series, axis), indicators, carry, is_last, axis)
-
-
-def enrich(series: DataFrame, last: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
-    """Daily bars with the 14 standard indicator columns and ``sessions_back``.
-
-    ``last`` keeps only that many of each ticker's newest rows; ``carry`` names further columns.
-    """
-    extras = ["sessions_back", *carry]
-    enriched = compute_indicators(
-        with_sessions_back(series),
-        STANDARD_INDICATORS,
-        carry=[*BAR_VALUES, *extras],
-        where=None if last is None else F.col("sessions_back") < last,
-    )
-    return enriched.select("ticker", "date", *BAR_VALUES, *INDICATOR_COLUMNS, *extras)
+        results |= indicator.results()
+    rows = rolling.add_columns(series.withColumn(_MICROS, to_micros(F.col(PRICE))), windows)
+    if recurrences := [each for indicator in indicators if (each := indicator.recurrence())]:
+        recurred = run_recurrences(recurrences, F.col("_position"))
+        rows = rows.withColumn("_recurred", recurred).select("*", "_recurred.*")
+    return rows.withColumns(results).select(*dict.fromkeys([*series.columns, *results]))
+
+
+def latest_indicators(series: DataFrame, *indicators: Indicator, axis: Axis = DAILY) -> DataFrame:
+    """The last row of each series, however old, with indicators from the whole series."""
+    rows = with_indicators(series, *indicators, Extent(), axis=axis)
+    return rows.where(F.col("sessions_back") == 0)
+
+
+def enrich(series: DataFrame) -> DataFrame:
+    """Add the 14 standard indicator columns and ``sessions_back`` to daily bars."""
+    enriched = with_indicators(series, *STANDARD_INDICATORS, Extent())
+    return enriched.select(*series.columns, *INDICATOR_COLUMNS, "sessions_back")
 
 
 def _span_weight(span: int) -> float:

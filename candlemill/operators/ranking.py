@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import is_finite
+from candlemill.operators.dedupe import largest_group
 from candlemill.operators.joins import broadcast_if_small
 from candlemill.session import materialize
 
@@ -72,8 +73,7 @@ def with_standings(
     ``salt`` column instead of being sorted.
     """
     frame = materialize(frame)
-    widest = next(iter(scopes.values()))
-    largest = frame.groupBy(*widest).count().agg(F.max("count")).first()[0] or 0
+    largest = largest_group(frame, next(iter(scopes.values())))
     if largest <= rows_per_task:
         for name, keys in scopes.items():
             frame = _rank_whole_groups(frame, value, name, keys)

@@ -10,11 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-from candlemill.operators.windows import Axis
 
 BLOCK_ROWS = 100_000
 
@@ -23,6 +20,9 @@ class SeriesBlock:
     """Several series laid end to end, each in time order. A missing value is NaN."""
 
     def __init__(self, position: np.ndarray):
+        """``position`` is each row's place in its series, from 0."""
+        if np.any((position > 0) & (np.diff(position, prepend=-1) != 1)):
+            raise ValueError("a recurrence needs whole series in time order")
         self._rows = np.arange(len(position))
         self._position = position
         self._start = self._rows - position
@@ -103,63 +103,48 @@ class Recurrence:
 
 
 def run_recurrences(
-    series: DataFrame,
-    recurrences: Sequence[Recurrence],
-    axis: Axis,
-    carry: Sequence[str],
-    where: Column | None = None,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Run all ``recurrences`` in one pass and return the ``carry`` columns with their outputs.
-
-    Every row takes part, but only those that meet ``where`` come back. The pass reuses the shuffle
-    and sort of the windows before it; a window after it has to shuffle again.
+    recurrences: Sequence[Recurrence], position: Column, block_rows: int = BLOCK_ROWS
+) -> Column:
+    """A struct with the outputs of all ``recurrences``, computed in one pass.
+
+    ``position`` is the ``row_number`` of the window that has just sorted the rows. Only it and the
+    inputs travel to Python. A window after this pass has to shuffle again.
     """
-    carry = list(carry)
     outputs = [name for recurrence in recurrences for name in recurrence.outputs]
     inputs = sorted({name for each in recurrences for name in each.inputs} - set(outputs))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_series(batches, block_rows):
-            block = SeriesBlock(table["_position"].to_numpy())
-            arrays = {name: table[name].to_numpy() for name in inputs}
+    @F.arrow_udf(", ".join(f"{name} double" for name in outputs))
+    def recur(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for positions, *columns in _whole_series(batches, block_rows):
+            block, arrays = SeriesBlock(positions - 1), dict(zip(inputs, columns))
             for recurrence in recurrences:
                 results = recurrence.compute(block, *(arrays[name] for name in recurrence.inputs))
                 arrays.update(zip(recurrence.outputs, results, strict=True))
-            result = table.select(carry)
-            for name in outputs:
-                values = np.asarray(arrays[name], dtype=np.float64)
-                result = result.append_column(name, pa.array(values, from_pandas=True))
-            yield from result.filter(table["_wanted"]).to_batches()
-
-    laid_out = (
-        series.select(
-            *dict.fromkeys([*axis.keys, axis.time, *carry, *inputs]),
-            (axis.position() - 1).alias("_position"),
-            (F.lit(True) if where is None else where).alias("_wanted"),
-        )
-        .repartition(axis.keys[0])
-        .sortWithinPartitions(*axis.keys, axis.time)
-    )
-    fields = [series.schema[name] for name in carry]
-    fields += [StructField(name, DoubleType()) for name in outputs]
-    return laid_out.mapInArrow(run, StructType(fields))
+            fields = [pa.array(arrays[name].astype(float), from_pandas=True) for name in outputs]
+            yield pa.StructArray.from_arrays(fields, outputs)
+
+    # A row's result depends on its neighbours. This mark stops Spark from filtering them first.
+    return recur.asNondeterministic()(position, *inputs)
 
 
 def _blend(average: np.ndarray, kept: np.ndarray, added: np.ndarray, total: np.ndarray):
     return (kept * average + added) / total
 
 
-def _whole_series(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    """Regroup sorted batches into tables of about ``block_rows`` rows that cut no series."""
-    held: list[pa.RecordBatch] = []
+def _whole_series(
+    batches: Iterator[tuple[pa.Array, ...]], block_rows: int
+) -> Iterator[list[np.ndarray]]:
+    """Regroup batches into blocks of about ``block_rows`` rows that cut no series."""
+    held: list[list[np.ndarray]] = []
     held_rows = 0
     for batch in batches:
-        starts = np.flatnonzero(batch["_position"].to_numpy() == 0)
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch]
+        starts = np.flatnonzero(columns[0] == 1)
         if len(starts) and held_rows + starts[-1] >= block_rows:
-            yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
-            held, held_rows, batch = [], 0, batch.slice(starts[-1])
-        held.append(batch)
-        held_rows += batch.num_rows
+            held.append([column[: starts[-1]] for column in columns])
+            yield [np.concatenate(parts) for parts in zip(*held)]
+            held, held_rows, columns = [], 0, [column[starts[-1] :] for column in columns]
+        held.append(columns)
+        held_rows += len(columns[0])
     if held_rows:
-        yield pa.Table.from_batches(held)
+        yield [np.concatenate(parts) for parts in zip(*held)]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BLOCK_ROWS = 25
+_BLOCK_WIDTHS = (20, 5, 1)
 
 
 @dataclass(frozen=True)
@@ -73,52 +73,58 @@ class Rolling:
     """Builds wide trailing aggregates from narrow ones.
 
     Spark evaluates a sliding frame from scratch on every row, so 200 rows cost 200 steps. Here a
-    first pass aggregates blocks of 25 rows, shared by all widths, and a second combines lagged
-    blocks. Unlike a difference of running sums, this forgets an outlier once it leaves the frame.
+    first pass aggregates short blocks, shared by all widths, and a second combines lagged blocks.
+    Unlike a difference of running sums, this forgets an outlier once it has left the frame.
 
     The columns that the methods return are valid only inside :meth:`add_columns`.
     """
 
     def __init__(self, axis: Axis):
         self.axis = axis
+        self._ordered = axis.ordered
         self._partials: dict[str, Column] = {}
 
     def sum(self, column: str, rows: int) -> Column:
         """The sum of the non-null values of the last ``rows`` rows, 0 if there are none."""
-        blocks = self._blocks(F.sum, column, rows, skip=0)
-        return functools.reduce(operator.add, (F.coalesce(block, F.lit(0)) for block in blocks))
+        zero, blocks, offset = F.lit(0), [], 0
+        while offset < rows or not blocks:
+            width = _widest_block(rows - offset)
+            blocks.append(F.coalesce(self.lag(self._block(F.sum, column, width), offset), zero))
+            offset += width
+        return functools.reduce(operator.add, blocks)
 
     def max(self, column: str, rows: int, skip: int = 0) -> Column:
         """The largest value of the ``rows`` rows that end ``skip`` rows before the current one."""
-        blocks = self._blocks(F.max, column, rows, skip)
+        width = _widest_block(rows)
+        block = self._block(F.max, column, width)
+        offsets = sorted({*range(0, rows - width, width), rows - width})
+        blocks = [self.lag(block, skip + offset) for offset in offsets]
         return F.greatest(*blocks) if len(blocks) > 1 else blocks[0]
 
+    def deviation(self, column: str, rows: int) -> Column:
+        """The population standard deviation of the last ``rows`` rows, in the first pass."""
+        return F.col(self._block(F.stddev_pop, column, rows))
+
     def count(self, column: str, rows: int, skip: int = 0) -> Column:
         """The number of non-null values in the same frame as :meth:`max`."""
         name = f"_count_{column}"
-        self._partials[name] = F.count(column).over(self.axis.so_far)
-        return self._shifted(name, skip) - F.coalesce(self._shifted(name, skip + rows), F.lit(0))
+        if name not in self._partials:
+            self._partials[name] = F.count(column).over(self.axis.so_far)
+        return self.lag(name, skip, default=0) - self.lag(name, skip + rows, default=0)
+
+    def lag(self, column: str, rows: int = 1, default: int | None = None) -> Column:
+        """The value ``rows`` rows earlier."""
+        return F.lag(column, rows, default).over(self._ordered) if rows else F.col(column)
 
     def add_columns(self, frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
         """Add ``columns``, which may use this object's aggregates and any window of its axis."""
         return frame.withColumns(self._partials).withColumns(columns).drop(*self._partials)
 
-    def _blocks(
-        self, aggregate: Callable[[str], Column], column: str, rows: int, skip: int
-    ) -> list[Column]:
-        if rows < 1:
-            raise ValueError(f"a window needs at least one row, not {rows}")
-        blocks = []
-        for offset in range(0, rows, _BLOCK_ROWS):
-            width = min(_BLOCK_ROWS, rows - offset)
-            name = f"_{aggregate.__name__}{width}_{column}"
-            if name not in self._partials:
-                self._partials[name] = aggregate(column).over(self.axis.trailing(width))
-            blocks.append(self._shifted(name, skip + offset))
-        return blocks
-
-    def _shifted(self, name: str, rows: int) -> Column:
-        return self.axis.lag(name, rows) if rows else F.col(name)
+    def _block(self, aggregate: Callable[[str], Column], column: str, width: int) -> str:
+        name = f"_{aggregate.__name__}{width}_{column}"
+        if name not in self._partials:
+            self._partials[name] = aggregate(column).over(self.axis.trailing(width))
+        return name
 
 
 def label_runs(series: DataFrame, label: Column) -> DataFrame:
@@ -145,3 +151,9 @@ def label_runs(series: DataFrame, label: Column) -> DataFrame:
         sessions.cast("bigint").alias("sessions"),
         "next_label",
     )
+
+
+def _widest_block(rows: int) -> int:
+    if rows < 1:
+        raise ValueError(f"a window needs at least one row, not {rows}")
+    return next(width for width in _BLOCK_WIDTHS if width <= rows)

@@ -27,7 +27,8 @@ def daily_feed_clean(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
 def feed_restatements(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The stored values that the source has since restated, which the daily run ignores."""
     data = MarketData(spark, folder)
-    return daily.restated_values(data.daily_series(), daily.fetched_bars(data.daily_feed(), as_of))
+    stored = daily.stored_bars(data.daily_history())
+    return daily.restated_values(stored, daily.fetched_bars(data.daily_feed(), as_of))
 
 
 def price_basis_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -21,6 +21,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
     }
 
 
@@ -29,18 +30,22 @@ def has_sql(name: str) -> bool:
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 
 
-def duckdb_sql(name: str) -> str:
-    """One statement over the input tables, with the files named in ``-- uses:`` lines as CTEs."""
-    parts: dict[str, str] = {}
+def duckdb_sql(name: str, series: str | None = None) -> str:
+    """One statement over the input tables, with the files named in ``-- uses:`` lines as CTEs.
+
+    The name ``a_of_b`` stands for file ``a`` with the rows of file ``b`` as its ``series``.
+    """
+    parts = {"series": f"SELECT * FROM {series}\n"} if series else {}
 
     def include(part: str) -> None:
-        if part not in parts:
-            text = (_SQL_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-            for line in _USES.findall(text):
-                for used in line.split(", "):
-                    include(used)
-            parts[part] = text
+        if part in parts:
+            return
+        file, _, bars = part.partition("_of_")
+        text = duckdb_sql(file, bars) if bars else (_SQL_FOLDER / f"{file}.sql").read_text("utf-8")
+        for used in [bars] if bars else re.findall(r"\w+", " ".join(_USES.findall(text))):
+            include(used)
+        parts[part] = text
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM {name}\n"

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics import bars
 from candlemill.operators import summary
+from candlemill.operators.daily import BAR_COLUMNS
 from candlemill.operators.indicators import (
     PRICE,
     Atr,
     BollingerBands,
     ExponentialAverages,
+    Indicator,
     Macd,
     MovingAverages,
     Rsi,
     TrueRange,
     YearHigh,
-    compute_indicators,
     enrich,
+    with_indicators,
 )
 from candlemill.sources.market_data import MarketData
 
@@ -29,7 +31,7 @@ def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The three-session summary of the store as it stands, for all tickers and without a feed."""
-    return summary.summarize(MarketData(spark, folder).daily_series())
+    return summary.summarize(enrich(MarketData(spark, folder).daily_series()))
 
 
 def history_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,40 +41,39 @@ def history_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Simple averages over 5, 25, 75 and 200 sessions, beside the price they rest on."""
-    return compute_indicators(MarketData(spark, folder).daily_series(), [MovingAverages()], [PRICE])
+    return _daily(spark, folder, MovingAverages(), beside=[PRICE])
 
 
 def exponential_averages(
     spark: SparkSession, folder: str, spans: Sequence[int] = (12, 26)
 ) -> DataFrame:
     """Unrounded exponential averages over each ticker's whole history."""
-    series = MarketData(spark, folder).daily_series()
-    return compute_indicators(series, [ExponentialAverages(tuple(spans))])
+    return _daily(spark, folder, ExponentialAverages(tuple(spans)))
 
 
 def wilder_rsi(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-session relative strength index with its smoothed gains and losses."""
-    return compute_indicators(MarketData(spark, folder).daily_series(), [Rsi()])
+    return _daily(spark, folder, Rsi())
 
 
 def macd_lines(spark: SparkSession, folder: str) -> DataFrame:
     """MACD line, signal line and histogram (12, 26, 9)."""
-    return compute_indicators(MarketData(spark, folder).daily_series(), [Macd()])
+    return _daily(spark, folder, Macd())
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The 20-session mean, its standard deviation and the bands two deviations either side."""
-    return compute_indicators(MarketData(spark, folder).daily_series(), [BollingerBands()])
+    return _daily(spark, folder, BollingerBands())
 
 
 def average_true_range(spark: SparkSession, folder: str) -> DataFrame:
     """The true range and its 14-session smoothed average."""
-    return compute_indicators(MarketData(spark, folder).daily_series(), [TrueRange(), Atr()])
+    return _daily(spark, folder, TrueRange(), Atr())
 
 
 def week52_highs(spark: SparkSession, folder: str) -> DataFrame:
     """The 52-week high, and whether a full year of sessions stands behind it."""
-    return compute_indicators(MarketData(spark, folder).daily_series(), [YearHigh()])
+    return _daily(spark, folder, YearHigh())
 
 
 def daily_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +84,7 @@ def daily_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Deviation from the 25-session average, and the bullish, bearish or range label."""
-    series = MarketData(spark, folder).daily_series()
-    return summary.with_trend(compute_indicators(series, [MovingAverages((25, 75))], ["close"]))
+    return summary.with_trend(_daily(spark, folder, MovingAverages((25, 75)), beside=["close"]))
 
 
 def period_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +95,11 @@ def period_bars(spark: SparkSession, folder: str) -> DataFrame:
 def split_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
     """All four prices on the basis of the adjusted close."""
     return bars.adjust_prices(MarketData(spark, folder).daily_series())
+
+
+def _daily(
+    spark: SparkSession, folder: str, *indicators: Indicator, beside: Sequence[str] = ()
+) -> DataFrame:
+    rows = with_indicators(MarketData(spark, folder).daily_series(), *indicators)
+    added = [name for name in rows.columns if name not in (*BAR_COLUMNS, PRICE)]
+    return rows.select("ticker", "date", *beside, *added)
