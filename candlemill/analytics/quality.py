@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite, positive
-from candlemill.operators.daily import BAR_KEY, has_valid_close
+from candlemill.operators.daily import BAR_KEY, has_valid_close, stored_series
+from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.windows import DAILY
 from candlemill.schemas import OHLC
 from candlemill.session import materialize
@@ -32,22 +33,11 @@ def find_gaps(history: DataFrame) -> DataFrame:
     A market date is one on which any ticker has a valid bar. Each gap comes from the two bars
     around it, so tickers are never paired with the whole calendar.
     """
-    days = history.where(has_valid_close()).select(*BAR_KEY)
-    # One row per date: small enough for one window and for a broadcast at any data size.
-    in_order = Window.orderBy("date")
-    calendar = days.select("date").distinct().select(
-        "date",
-        F.row_number().over(in_order).alias("day_no"),
-        F.lag("date").over(in_order).alias("day_before"),
-        F.lead("date").over(in_order).alias("gap_start"),
-        (F.count("*").over(Window.partitionBy()) + 1).alias("end_no"),
-        F.max("date").over(Window.partitionBy()).alias("last_day"),
-    )
-    numbered = days.distinct().repartition("ticker").join(F.broadcast(calendar), "date")
+    numbered = stored_series(history).join(F.broadcast(_market_calendar(history)), "date")
     missing = F.coalesce(DAILY.lead("day_no"), "end_no") - F.col("day_no") - 1
     gaps = numbered.select(
         "ticker",
-        "gap_start",
+        F.col("day_after").alias("gap_start"),
         F.coalesce(DAILY.lead("day_before"), "last_day").alias("gap_end"),
         missing.alias("sessions_missing"),
         DAILY.lead("day_no").isNull().alias("is_stale_end"),
@@ -72,6 +62,24 @@ def basis_changes(merged: DataFrame) -> DataFrame:
     )
 
 
+def _market_calendar(history: DataFrame) -> DataFrame:
+    """Each market date with its number and neighbours.
+
+    A century has 36,525 dates, so one window and a broadcast can take this at any data size.
+    """
+    in_order = Window.orderBy("date")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dates = history.where(has_valid_close()).select("date").distinct()
+    return dates.select(
+        "date",
+        F.row_number().over(in_order).alias("day_no"),
+        F.lag("date").over(in_order).alias("day_before"),
+        F.lead("date").over(in_order).alias("day_after"),
+        (F.count("*").over(whole) + 1).alias("end_no"),
+        F.max("date").over(whole).alias("last_day"),
+    )
+
+
 def _row_faults() -> dict[str, Column]:
     open_, high, low, close = (finite(F.col(name)) for name in OHLC)
     return {
@@ -104,7 +112,7 @@ def _date_faults(history: DataFrame) -> DataFrame:
     is_suspect = F.col("last_id") > F.col("bound")
     notable = materialize(bounds.where(is_suspect | F.col("is_oldest")))
     late = (
-        history.join(notable.where(is_suspect), BAR_KEY)
+        history.join(broadcast_if_small(notable.where(is_suspect)), BAR_KEY)
         .groupBy("ticker")
         .agg(F.count_if(F.col("row_id") > F.col("bound")).alias("out_of_order"))
     )

@@ -7,7 +7,7 @@ in the ticker's partition, so the extra states cost no further shuffle.
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import exchange_date
@@ -28,30 +28,36 @@ def status_after_runs(
 ) -> DataFrame:
     """Each listed ticker's status after each run; a run sees the downloads up to its Tokyo date.
 
-    ``rows_added`` counts the dates that first became known on the run's own date.
+    ``rows_added`` counts the dates that first became known on the run's own date. ``runs`` must be
+    ascending. A run that brings a ticker nothing repeats its previous status.
     """
-    offers = listed.keep(_offers(history, feed, as_of)).repartition("ticker")
-    # A bar is used from the day it landed until a bar that beats it has landed too.
-    by_merit = Window.partitionBy(*daily.BAR_KEY).orderBy(F.asc_nulls_first("seq"))
-    better = by_merit.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_merit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = offers.withColumns(
-        {"beaten_on": F.min("landed_on").over(better), "known_on": F.min("landed_on").over(every)}
-    )
-    run = F.col("run_date")
+    offers = listed.keep(daily.competing_bars(history, feed, as_of, ["fetched_at"]), _daily_offers)
+    bars = _bars_in_use(offers.repartition("ticker"))
+    run, landed = F.col("run_date"), F.col("landed_on")
+    changes = F.collect_set(F.greatest(landed, F.lit(runs[0]))).over(Window.partitionBy("ticker"))
     states = (
-        spans.withColumn("run_date", F.explode(F.lit(list(runs))))
-        .where((run >= F.col("landed_on")) & F.coalesce(run < F.col("beaten_on"), F.lit(True)))
+        bars.where(landed <= F.lit(runs[-1]))
+        .withColumn("changes", changes)
+        .withColumn("run_date", F.explode("changes"))
+        .where(_is_within(run, landed, F.col("beaten_on")))
         .withColumn("rows_added", F.count_if(run == F.col("known_on")).over(_PER_RUN.whole))
     )
-    return series_status(states, _PER_RUN, carry=["rows_added"])
+    statuses = series_status(states, _PER_RUN, carry=["rows_added"])
+    next_change = F.lead(run).over(Window.partitionBy("ticker").orderBy(run))
+    return (
+        statuses.withColumns({"changed_on": run, "next_change": next_change})
+        .withColumn("run_date", F.explode(F.lit(list(runs))))
+        .where(_is_within(run, F.col("changed_on"), F.col("next_change")))
+        .withColumn("rows_added", F.col("rows_added") * (run == F.col("changed_on")).cast("int"))
+        .select(*statuses.columns)
+    )
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:
     """The enriched rows that a merge adds or alters, with the indicator columns that differ.
 
     An indicator looks only backwards, so a stored row can change only if a new bar precedes it or
-    the new bars switch the price basis. Only tickers with such rows are computed at all.
+    the new bars switch the price basis. Only such rows are compared with their earlier state.
     """
     is_new = F.col("is_new")
     was_adjusted = F.count_if(~is_new & F.col("adj_close").isNotNull()).over(DAILY.whole) > 0
@@ -62,33 +68,43 @@ def changed_rows(merged: DataFrame) -> DataFrame:
         marked.where(F.col("first_new").isNotNull())
         .withColumn("at_risk", at_risk)
         .withColumn("is_affected", F.bool_or("at_risk").over(DAILY.whole))
-        .where("is_affected")
+        .where(F.col("is_affected") | is_new)
         .withColumn("is_after", F.explode(F.lit([False, True])))
         .where(F.col("is_after") | ~is_new)
     )
-    both = with_indicators(states, *STANDARD_INDICATORS, axis=_PER_STATE).where("at_risk")
+    both = with_indicators(states, *STANDARD_INDICATORS, axis=_PER_STATE)
     before = Window.partitionBy(*daily.BAR_KEY).orderBy("is_after")
     differing = (
-        F.when(~F.col(name).eqNullSafe(F.lag(name).over(before)), name)
+        F.when(~is_new & ~F.col(name).eqNullSafe(F.lag(name).over(before)), name)
         for name in sorted(INDICATOR_COLUMNS)
     )
-    recomputed = (
-        both.withColumn("changed_columns", F.array_compact(F.array(*differing)))
-        .where(F.col("is_after") & (F.size("changed_columns") > 0))
-        .select(*daily.BAR_KEY, F.lit("recomputed").alias("change_kind"), "changed_columns")
+    kind = F.when(is_new, "added").otherwise("recomputed")
+    return (
+        both.where(F.col("at_risk") | is_new)
+        .withColumn("changed_columns", F.array_compact(F.array(*differing)))
+        .where(F.col("is_after") & (is_new | (F.size("changed_columns") > 0)))
+        .select(*daily.BAR_KEY, kind.alias("change_kind"), "changed_columns")
     )
-    added = merged.where(is_new).select(
-        *daily.BAR_KEY,
-        F.lit("added").alias("change_kind"),
-        F.array().cast("array<string>").alias("changed_columns"),
+
+
+def _daily_offers(bars: DataFrame) -> DataFrame:
+    """Per ticker and date: the stored bar, known from the start, and each day's first fetch."""
+    landed = F.coalesce(exchange_date(F.col("fetched_at")), F.lit("0001-01-01").cast("date"))
+    offers = bars.withColumn("landed_on", landed)
+    return first_per_key(offers, [*daily.BAR_KEY, "landed_on"], "row_id", "seq")
+
+
+def _bars_in_use(offers: DataFrame) -> DataFrame:
+    """The offers that win for a while: from ``landed_on`` until a better one, on ``beaten_on``."""
+    by_merit = Window.partitionBy(*daily.BAR_KEY).orderBy(F.asc_nulls_first("seq"))
+    better = by_merit.rowsBetween(Window.unboundedPreceding, -1)
+    every = by_merit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = offers.withColumns(
+        {"beaten_on": F.min("landed_on").over(better), "known_on": F.min("landed_on").over(every)}
     )
-    return added.unionByName(recomputed)
+    return spans.where(F.col("beaten_on").isNull() | (F.col("landed_on") < F.col("beaten_on")))
 
 
-def _offers(history: DataFrame, feed: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per ticker and date: the stored bar, and the first bar fetched on each day."""
-    fetched = daily.fetched_bars(feed, as_of, carry=["fetched_at"])
-    landed = fetched.withColumn("landed_on", exchange_date(F.col("fetched_at"))).drop("fetched_at")
-    stored = daily.stored_series(history).withColumn("landed_on", F.lit("0001-01-01").cast("date"))
-    per_day = first_per_key(landed, [*daily.BAR_KEY, "landed_on"], "seq")
-    return per_day.unionByName(stored, allowMissingColumns=True)
+def _is_within(day: Column, start: Column, end: Column) -> Column:
+    """Whether ``day`` is on or after ``start`` and before ``end``, which may be open."""
+    return (day >= start) & (end.isNull() | (day < end))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite, whole_number
 
-# A comma and the field behind it. A quote protects commas only if it opens the field.
-_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*)'
+# A quote protects commas only if it opens the field, and only up to the end of the line.
+_FIELD = r'(?:"(?:[^"\n]++|"")*+"?+)?+[^,\n]*+'
 _QUOTED = r'(?s)^"(.*)"$'
 _NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 _INTEGER_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
@@ -14,17 +14,27 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}$"
 
 
 def csv_lines(text: Column) -> Column:
-    """The non-empty lines of a text, without a leading byte-order mark."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"^\x{FEFF}", ""), r"\r?\n"), "")
+    """The lines of a text, which may end in LF or CRLF."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def first_line(text: Column) -> Column:
+    """The first line that is not empty, without a byte-order mark; empty if there is none."""
+    return F.regexp_extract(text, r"^\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of a line, without their enclosing quotes."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     unquoted = F.transform(raw, lambda field: F.regexp_replace(field, _QUOTED, "$1"))
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def has_line_wider_than(text: Column, fields: Column) -> Column:
+    """Whether any line after the first has more than that many fields."""
+    return F.regexp_like(text, F.format_string(rf"\n(?:{_FIELD},){{%d}}", fields))
+
+
 def parse_number(field: Column) -> Column:
     """A finite decimal number, else null. A bare cast would also accept ``12f`` or ``0x1p3``."""
     return finite(F.when(field.rlike(_NUMBER), field).try_cast("double"))

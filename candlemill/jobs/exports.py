@@ -1,4 +1,4 @@
-"""CSV exports with one file per ticker."""
+"""CSV exports of the history and of the 15-minute snapshot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from candlemill.schemas import ENRICHED_BAR, INTRADAY_BAR
 from candlemill.sources.csv_export import (
     describe_ticker_files,
     read_ticker_files,
+    write_csv_edition,
     write_ticker_files,
 )
 from candlemill.sources.market_data import MarketData
@@ -28,14 +29,14 @@ def export_history(data: MarketData, output: str) -> DataFrame:
 
 def export_recent(data: MarketData, output: str, sessions: int = RECENT_SESSIONS) -> DataFrame:
     """Write each listed ticker's last sessions, with indicators from its whole history."""
-    folder = f"{output}/recent_csv"
-    series = data.listed_tickers().keep(stored_series(current_history(data, output)))
-    write_ticker_files(enrich(series).where(F.col("sessions_back") < sessions), folder)
-    return read_ticker_files(data.spark, folder, f"{ENRICHED_BAR}, sessions_back int")
+    series = data.listed_tickers().keep(current_history(data, output), stored_series)
+    recent = enrich(series).where(F.col("sessions_back") < sessions)
+    return write_csv_edition(recent, f"{output}/recent_csv")
 
 
 def export_snapshot(data: MarketData, output: str) -> DataFrame:
     """Write each ticker's current 15-minute snapshot."""
     folder = f"{output}/intraday_csv"
-    write_ticker_files(current_snapshot(data, output).drop("delivery_id"), folder, "datetime")
+    bars = current_snapshot(data, output).drop("delivery_id").repartition("ticker")
+    write_ticker_files(bars, folder, "datetime")
     return read_ticker_files(data.spark, folder, INTRADAY_BAR)

@@ -18,7 +18,9 @@ from candlemill.functions.numeric import (
     whole_number,
 )
 from candlemill.operators.dedupe import first_per_key, largest_group
+from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.schemas import BAR_VALUES, OHLC
+from candlemill.session import materialize
 
 BAR_KEY = ["ticker", "date"]
 BAR_COLUMNS = [*BAR_KEY, *BAR_VALUES]
@@ -51,6 +53,15 @@ def stored_series(history: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFr
     return stored_bars(history.repartition("ticker"))
 
 
+def settled_bars(history: DataFrame) -> DataFrame:
+    """Like :func:`stored_bars`, but a bar with a ``seq`` stays even if its close rounded to 0.
+
+    A stream needs this because, unlike a daily run, it never sees that feed row again.
+    """
+    usable = history.where(has_valid_close() | F.col("seq").isNotNull())
+    return _finite_prices(first_per_key(usable, BAR_KEY, "row_id")).select(*BAR_COLUMNS, "seq")
+
+
 def dated_rows(feed: DataFrame) -> DataFrame:
     """Feed rows with ``date``, their trading day in Tokyo."""
     return feed.withColumn("date", exchange_date(F.col("ts")))
@@ -113,33 +124,46 @@ def rejected_rows(feed: DataFrame, as_of: dt.date) -> DataFrame:
         .when(F.col("open") <= 0, "bad_open")
     )
     rejected = dated_rows(feed).withColumn("reason", reason).where(F.col("reason").isNotNull())
-    once = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
-    return _flag_dates(once, fetched_bars(feed, as_of), "covered")
+    once = materialize(rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies")))
+    valid_dates = fetched_bars(feed, as_of).select(*BAR_KEY)
+    covered = KeyFilter(once.select(*BAR_KEY)).keep(valid_dates, DataFrame.distinct)
+    return _flag_dates(once, broadcast_if_small(materialize(covered)), "covered")
 
 
-def merge_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Insert-only merge: a stored row wins whole, and else the first fetched bar of the date.
+def competing_bars(
+    history: DataFrame, feed: DataFrame, as_of: dt.date, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The valid stored rows and the valid fetched bars together; ``is_new`` marks the latter.
 
-    Either side may repeat dates; one shuffle settles both. ``seq`` names the feed row that
-    supplied a bar and is null for the others.
+    ``seq`` names the feed row that supplied a bar, now or in an earlier run, and is otherwise null.
     """
-    lineage = [name for name in ("row_id", "seq") if name in stored.columns]
-    old = _finite_prices(stored.select(*BAR_COLUMNS, *lineage))
-    both = old.withColumn("is_new", F.lit(False)).unionByName(
+    lineage = [name for name in ("row_id", "seq") if name in history.columns]
+    stored = _finite_prices(history.where(has_valid_close()).select(*BAR_COLUMNS, *lineage))
+    fetched = fetched_bars(feed, as_of, carry).withColumn("row_id", F.lit(None).cast("bigint"))
+    return stored.withColumn("is_new", F.lit(False)).unionByName(
         fetched.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    merged = first_per_key(both, BAR_KEY, *dict.fromkeys(["is_new", *lineage, "seq"]))
-    return merged.select(*BAR_COLUMNS, "seq", "is_new")
 
 
-def merge_feed(history: DataFrame, feed: DataFrame, as_of: dt.date) -> DataFrame:
-    """Validate the raw store and the raw feed and merge them; ``is_new`` marks fetched bars."""
-    return merge_bars(history.where(has_valid_close()), fetched_bars(feed, as_of))
+def merge_feed(
+    history: DataFrame, feed: DataFrame, as_of: dt.date, listed: KeyFilter | None = None
+) -> DataFrame:
+    """Insert-only merge: a stored row wins whole, and else the first fetched bar of the date.
+
+    One shuffle settles the repeats of both sides. ``listed`` limits the merge to some tickers.
+    """
+
+    def winners(bars: DataFrame) -> DataFrame:
+        return first_per_key(bars, BAR_KEY, "is_new", "row_id", "seq").drop("row_id")
+
+    bars = competing_bars(history, feed, as_of)
+    return listed.keep(bars, winners) if listed else winners(bars)
 
 
 def with_origin(merged: DataFrame, history: DataFrame) -> DataFrame:
     """Label merged bars ``stored``, ``added``, or ``healed`` if they replace invalid rows."""
-    flagged = _flag_dates(merged, history.where(positive(F.col("close")).isNull()), "was_invalid")
+    invalid = history.where(positive(F.col("close")).isNull()).select(*BAR_KEY).distinct()
+    flagged = _flag_dates(merged, invalid, "was_invalid")
     origin = F.when(~F.col("is_new"), "stored").when(F.col("was_invalid"), "healed")
     return flagged.withColumn("origin", origin.otherwise("added")).drop("is_new", "was_invalid")
 
@@ -190,10 +214,10 @@ def _finite_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite(F.col(name)) for name in (*OHLC, "adj_close")})
 
 
-def _flag_dates(frame: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column that says whether ``others`` has the row's ticker and date."""
-    dates = others.select(*BAR_KEY).distinct().withColumn(name, F.lit(True))
-    return frame.join(dates, BAR_KEY, "left").withColumn(name, F.col(name).isNotNull())
+def _flag_dates(frame: DataFrame, dates: DataFrame, name: str) -> DataFrame:
+    """Add a boolean column that says whether the distinct ``dates`` hold the row's key."""
+    joined = frame.join(dates.withColumn(name, F.lit(True)), BAR_KEY, "left")
+    return joined.withColumn(name, F.col(name).isNotNull())
 
 
 def _agrees(name: str) -> Column:

@@ -20,7 +20,7 @@ from candlemill.functions.numeric import (
     to_micros,
 )
 from candlemill.operators.recurrence import Recurrence, run_recurrences
-from candlemill.operators.windows import DAILY, Axis, Rolling
+from candlemill.operators.windows import DAILY, Axis, LastFrame, Rolling
 from candlemill.schemas import INDICATOR_COLUMNS
 
 PRICE = "basis_price"
@@ -277,24 +277,12 @@ def with_indicators(series: DataFrame, *indicators: Indicator, axis: Axis = DAIL
 
     Spark computes only those that are selected afterwards.
     """
-    if PRICE not in series.columns:
-        series = with_basis_price(series, axis)
-    rolling = Rolling(axis)
-    windows = {"_position": axis.position()}
-    results: dict[str, Column] = {}
-    for indicator in indicators:
-        windows |= indicator.windows(rolling)
-        results |= indicator.results()
-    rows = rolling.add_columns(series.withColumn(_MICROS, to_micros(F.col(PRICE))), windows)
-    if recurrences := [each for indicator in indicators if (each := indicator.recurrence())]:
-        recurred = run_recurrences(recurrences, F.col("_position"))
-        rows = rows.withColumn("_recurred", recurred).select("*", "_recurred.*")
-    return rows.withColumns(results).select(*dict.fromkeys([*series.columns, *results]))
+    return _compute(series, indicators, Rolling(axis))
 
 
 def latest_indicators(series: DataFrame, *indicators: Indicator, axis: Axis = DAILY) -> DataFrame:
-    """The last row of each series, however old, with indicators from the whole series."""
-    rows = with_indicators(series, *indicators, Extent(), axis=axis)
+    """The last row of each series, however old, with its indicators and ``row_count``."""
+    rows = _compute(series, [*indicators, Extent()], LastFrame(axis))
     return rows.where(F.col("sessions_back") == 0)
 
 
@@ -304,6 +292,21 @@ def enrich(series: DataFrame) -> DataFrame:
     return enriched.select(*series.columns, *INDICATOR_COLUMNS, "sessions_back")
 
 
+def _compute(series: DataFrame, indicators: Sequence[Indicator], rolling: Rolling) -> DataFrame:
+    if PRICE not in series.columns:
+        series = with_basis_price(series, rolling.axis)
+    windows = {"_position": rolling.axis.position()}
+    results: dict[str, Column] = {}
+    for indicator in indicators:
+        windows |= indicator.windows(rolling)
+        results |= indicator.results()
+    rows = rolling.add_columns(series.withColumn(_MICROS, to_micros(F.col(PRICE))), windows)
+    if recurrences := [each for indicator in indicators if (each := indicator.recurrence())]:
+        recurred = run_recurrences(recurrences, F.col("_position"))
+        rows = rows.withColumn("_recurred", recurred).select("*", "_recurred.*")
+    return rows.withColumns(results).select(*dict.fromkeys([*series.columns, *results]))
+
+
 def _span_weight(span: int) -> float:
     return 2 / (span + 1)
 

@@ -1,5 +1,7 @@
 """Joins against tables that are usually small but grow with the number of tickers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,33 +20,36 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
 
 
 class KeyFilter:
-    """A set of keys, such as the listed tickers, measured once and then used to filter tables.
-
-    A small set is broadcast, and Spark moves the filter down to the scans. A large set joins by
-    shuffle at the place where it is applied, so apply it after repeated rows have been removed.
-    """
+    """A set of keys, such as the listed tickers, measured once and then used to filter tables."""
 
     def __init__(self, keys: DataFrame, limit: int = BROADCAST_BYTES):
         self._keys = keys
-        spans = (F.array(F.min(name), F.max(name)) for name in keys.columns)
-        size, *self._spans = keys.agg(_total_bytes(keys), *spans).first()
-        self._small = size <= limit
+        times = [name for name, kind in keys.dtypes if kind in ("date", "timestamp")]
+        spans = (F.array(F.min(name), F.max(name)).alias(name) for name in times)
+        (self._spans,) = keys.agg(_total_bytes(keys).alias("_bytes"), *spans).toArrow().to_pylist()
+        size = self._spans.pop("_bytes")
+        self._is_small = size <= limit
         self.is_empty = size == 0
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """The rows whose key is in the set."""
-        # The span of each key column lets a scan skip the files that lie outside it.
-        for name, (lowest, highest) in zip(self._keys.columns, self._spans):
-            frame = frame.where(F.col(name).between(lowest, highest))
-        if self._small:
-            return self._join(frame, F.broadcast(self._keys), "left_semi")
-        # Spark would push a semi-join below a de-duplication and so shuffle a hot key's raw rows
-        # to one task. An inner join stays where it is.
-        return self._join(frame, self._keys.distinct(), "inner")
+    def keep(
+        self, frame: DataFrame, dedupe: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of ``dedupe(frame)`` whose key is in the set.
+
+        A small set is broadcast and filters first, so that other keys are never shuffled. A large
+        set joins by shuffle and comes last, when ``dedupe`` has left no key hot.
+        """
+        # The span of a time key lets the scan skip older files.
+        for name, (earliest, latest) in self._spans.items():
+            frame = frame.where(F.col(name).between(earliest, latest))
+        if self._is_small:
+            return dedupe(self._join(frame, F.broadcast(self._keys), "left_semi"))
+        # Spark may move a semi-join down the plan; an inner join stays where it is.
+        return self._join(dedupe(frame), self._keys.distinct(), "inner")
 
     def drop(self, frame: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        keys = F.broadcast(self._keys) if self._small else self._keys
+        keys = F.broadcast(self._keys) if self._is_small else self._keys
         return self._join(frame, keys, "left_anti")
 
     def _join(self, frame: DataFrame, keys: DataFrame, how: str) -> DataFrame:

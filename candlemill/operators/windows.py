@@ -127,6 +127,33 @@ class Rolling:
         return name
 
 
+class LastFrame(Rolling):
+    """The same aggregates, right only on the last row of each series, at one step per row."""
+
+    def __init__(self, axis: Axis):
+        super().__init__(axis)
+        self._whole = axis.whole
+        self._partials["_rows_back"] = axis.length() - axis.position()
+
+    def sum(self, column: str, rows: int) -> Column:
+        return F.coalesce(self._last(F.sum, column, rows), F.lit(0))
+
+    def max(self, column: str, rows: int, skip: int = 0) -> Column:
+        return self._last(F.max, column, rows, skip)
+
+    def deviation(self, column: str, rows: int) -> Column:
+        return self._last(F.stddev_pop, column, rows)
+
+    def count(self, column: str, rows: int, skip: int = 0) -> Column:
+        return self._last(F.count, column, rows, skip)
+
+    def _last(
+        self, aggregate: Callable[[Column], Column], column: str, rows: int, skip: int = 0
+    ) -> Column:
+        in_frame = F.col("_rows_back").between(skip, skip + rows - 1)
+        return aggregate(F.when(in_frame, F.col(column))).over(self._whole)
+
+
 def label_runs(series: DataFrame, label: Column) -> DataFrame:
     """Cut each daily series into maximal runs of rows with the same non-null ``label``.
 

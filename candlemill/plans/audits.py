@@ -39,7 +39,7 @@ def price_basis_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
 def refresh_change_feed(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The enriched rows that the daily run adds or alters."""
     data = MarketData(spark, folder)
-    return run_effects.changed_rows(data.listed_tickers().keep(data.merged_bars(as_of)))
+    return run_effects.changed_rows(data.merged_bars(as_of, data.listed_tickers()))
 
 
 def adjustment_events(spark: SparkSession, folder: str) -> DataFrame:

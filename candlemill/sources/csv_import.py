@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from candlemill.functions.csv_text import (
     csv_fields,
     csv_lines,
+    first_line,
+    has_line_wider_than,
     parse_count,
     parse_date,
     parse_number,
@@ -39,15 +41,16 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 def parse_history_files(files: DataFrame) -> DataFrame:
     """One typed bar per ticker and date: the first line with a real date and a positive close."""
     places = (F.array_position("header", name).cast("int").alias(name) for name in _PARSERS)
+    numbered = F.posexplode(csv_lines(F.col("csv_text"))).alias("line_no", "line")
     lines = (
         _inspect(files)
         .where(F.col("reason").isNull())
         .repartition("ticker")
-        .select("ticker", *places, F.posexplode("lines").alias("line_no", "line"))
+        .select("ticker", *places, numbered)
         .withColumn("fields", csv_fields(F.col("line")))
     )
-    # An absent column has place 0, and reading outside the fields gives null. The header needs no
-    # special care: like a repeated header, it has no real date.
+    # An absent column has place 0, and reading outside the fields gives null. Headers and empty
+    # lines need no special care, as they have no real date.
     bars = lines.withColumns(
         {name: parse(F.get("fields", F.col(name) - 1)) for name, parse in _PARSERS.items()}
     )
@@ -58,22 +61,20 @@ def parse_history_files(files: DataFrame) -> DataFrame:
 
 
 def _inspect(files: DataFrame) -> DataFrame:
-    """Add each CSV file's ``ticker``, ``lines``, ``header`` and why it is unreadable, if it is."""
+    """Add each CSV file's ``ticker``, ``header`` and, if it is unreadable, the ``reason``."""
     name = F.col("file_name")
     return (
         files.where(name.endswith(_SUFFIX))
         .withColumn("ticker", F.left(name, F.length(name) - len(_SUFFIX)))
-        .withColumn("lines", csv_lines(F.col("csv_text")))
-        .withColumn("header", csv_fields(F.get("lines", 0)))
+        .withColumn("header", csv_fields(first_line(F.col("csv_text"))))
         .withColumn("reason", _unreadable_reason())
     )
 
 
 def _unreadable_reason() -> Column:
-    widest = F.array_max(F.transform("lines", lambda line: F.size(csv_fields(line))))
     return (
-        F.when(F.col("header").isNull(), "no_text")
+        F.when(F.coalesce(first_line(F.col("csv_text")), F.lit("")) == "", "no_text")
         .when(~F.array_contains("header", "date"), "no_date_column")
         .when(~F.array_contains("header", "close"), "no_close_column")
-        .when(widest > F.size("header"), "too_many_fields")
+        .when(has_line_wider_than(F.col("csv_text"), F.size("header")), "too_many_fields")
     )

@@ -25,6 +25,16 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in files.listStatus(location)}
 
 
+def has_subfolder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds another one. Stops at the first, however many there are."""
+    files, location = _resolve(spark, folder)
+    entries = files.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().isDirectory():
+            return True
+    return False
+
+
 def concatenate(spark: SparkSession, header: bytes, parts: Iterable[str], target: str) -> None:
     """Write ``header`` and then the bytes of each part to a new file, in constant memory."""
     files, location = _resolve(spark, target)
@@ -37,7 +47,7 @@ def concatenate(spark: SparkSession, header: bytes, parts: Iterable[str], target
 
 
 def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished file its public name, so that readers never see it half written."""
+    """Give a finished file or folder its public name, so that readers never see it half written."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     source, destination = _path(spark, staged), _path(spark, target)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -47,6 +57,12 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> None:
     context.rename(source, destination, options)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder; it lasts until the application ends."""
     folder = _new_folder(spark, shared_folder(spark), "candlemill")
@@ -68,8 +84,7 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
 
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files, location = _resolve(spark, folder)
-    files.mkdirs(location)
+    make_folder(spark, folder)
     return folder
 
 

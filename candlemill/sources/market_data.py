@@ -74,9 +74,9 @@ class MarketData:
         """All landed downloads of daily bars."""
         return self.feed("daily_feed")
 
-    def merged_bars(self, as_of: dt.date) -> DataFrame:
-        """The stored series of all tickers, with the dates that the daily feed adds."""
-        return merge_feed(self.daily_history(), self.daily_feed(), as_of)
+    def merged_bars(self, as_of: dt.date, listed: KeyFilter | None = None) -> DataFrame:
+        """The stored series of all or some tickers, with the dates that the daily feed adds."""
+        return merge_feed(self.daily_history(), self.daily_feed(), as_of, listed)
 
     def intraday_feed(self) -> DataFrame:
         """All landed downloads of 15-minute bars."""

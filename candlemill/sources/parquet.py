@@ -23,8 +23,8 @@ def require_columns(spark: SparkSession, path: str, names: Sequence[str]) -> Non
         raise ValueError(f"{path} has no column {', '.join(missing)}")
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of Parquet files that ends with a ``_SUCCESS`` marker."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of Parquet files that ends with a ``_SUCCESS`` marker."""
     # Prices hardly repeat, so trying a dictionary on them only costs time.
     options = {
         f"parquet.enable.dictionary#{name}": "false"
@@ -32,4 +32,4 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> No
         if kind in ("double", "bigint")
     }
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-    rows.write.mode(mode).options(**options).parquet(path)
+    rows.write.partitionBy(*partition_by).options(**options).parquet(path)

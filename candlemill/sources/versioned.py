@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.joins import broadcast_if_small
 from candlemill.schemas import column_names, conform
+from candlemill.session import materialize
 from candlemill.sources import filesystem
 from candlemill.sources.parquet import read_parquet, write_parquet
 
@@ -43,6 +45,7 @@ class VersionedTable:
         self.schema = schema
         self.key = list(key)
         self.max_versions = max_versions
+        self._newest: tuple[list[_Version], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -56,10 +59,8 @@ class VersionedTable:
         upserts = [version for version in versions if version.kind == "upsert"]
         if not upserts:
             return read_parquet(self.spark, self.schema, *(version.path for version in versions))
-        rows = self._numbered_rows(versions)
-        newest = self._numbered_rows(upserts).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        is_current = F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest"))
-        current = rows.join(newest, self.key, "left").where(is_current)
+        rows = self._numbered_rows(versions).join(self._newest_upserts(upserts), self.key, "left")
+        current = rows.where(F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest")))
         return current.selectExpr(*column_names(self.schema))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -98,6 +99,14 @@ class VersionedTable:
         write_parquet(conform(rows, self.schema), path)
         return read_parquet(self.spark, self.schema, path)
 
+    def _newest_upserts(self, upserts: list[_Version]) -> DataFrame:
+        """The last upsert of each key, worked out once for all reads of these versions."""
+        if self._newest is None or self._newest[0] != upserts:
+            keys = self._numbered_rows(upserts).groupBy(*self.key)
+            newest = materialize(keys.agg(F.max("_version").alias("_newest")))
+            self._newest = upserts, broadcast_if_small(newest)
+        return self._newest[1]
+
     def _numbered_rows(self, versions: list[_Version]) -> DataFrame:
         frames = (
             read_parquet(self.spark, self.schema, path).withColumn("_version", F.lit(number))

@@ -1,9 +1,12 @@
-"""Comparing Spark results with DuckDB's."""
+"""Looking at Spark results and plans, and comparing results with those of DuckDB."""
+
+import contextlib
+import io
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import SCHEMAS
 
@@ -57,3 +60,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def column_of(frame: DataFrame, name: str, *order: str) -> list:
     """One column, ordered by ticker and date unless another order is given."""
     return [row[name] for row in frame.orderBy(*(order or ("ticker", "date"))).collect()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

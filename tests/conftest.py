@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from candlemill.session import build_session
+from tests.awkward import awkward_tables
+from tests.tables import market
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,12 @@ def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory) -> str:
+    """Input tables that are odd in every way that the jobs must tolerate."""
+    return market(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)).folder
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A fresh output folder for a job."""

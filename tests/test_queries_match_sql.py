@@ -3,19 +3,12 @@
 import pytest
 
 from candlemill.plans.catalog import duckdb_sql, has_sql, named_queries
-from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import market
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_folder(spark, tmp_path_factory):
-    return market(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)).folder
-
-
 def check(spark, name, folder):
     expected = run_sql(folder, duckdb_sql(name))
     assert expected.num_rows > 0
