@@ -58,7 +58,8 @@ def sector_weeks(series: DataFrame, sectors: DataFrame) -> DataFrame:
         )
     )
     week = Window.partitionBy("week_start")
-    week_before = Window.partitionBy("sector").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    sector_days = Window.partitionBy("sector").orderBy(F.unix_date("week_start"))
+    week_before = sector_days.rangeBetween(-7, -7)
     place = F.rank().over(week.orderBy(F.desc_nulls_last("mean_return")))
     ranked = weeks.withColumns(
         {

@@ -49,6 +49,7 @@ def basis_changes(merged: DataFrame) -> DataFrame:
     """Per ticker, the price basis before and after a merge, and the rows left without a price."""
     was_stored, is_adjusted = ~F.col("is_new"), F.col("adj_close").isNotNull()
     uses_adjusted = F.bool_or(is_adjusted)
+    first_adjusted = F.min(F.when(is_adjusted, F.col("date")))
 
     def basis(adjusted: Column) -> Column:
         return F.when(adjusted, "adj_close").when(~adjusted, "close")
@@ -58,7 +59,7 @@ def basis_changes(merged: DataFrame) -> DataFrame:
         basis(uses_adjusted).alias("basis_after"),
         F.count("*").alias("row_count"),
         F.when(uses_adjusted, F.count_if(~is_adjusted)).otherwise(0).alias("rows_without_price"),
-        F.coalesce(F.min(F.when(is_adjusted, F.col("date"))), F.min("date")).alias("first_price_date"),
+        F.coalesce(first_adjusted, F.min("date")).alias("first_price_date"),
     )
 
 

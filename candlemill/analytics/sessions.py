@@ -105,20 +105,21 @@ def missing_bars(bars: DataFrame) -> DataFrame:
 
 def reconcile_sessions(bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """Compare each session's bars with its daily bar. Differing closes are no fault."""
-
-    def figures(frame: DataFrame, side: str) -> DataFrame:
-        values = (F.col(name).alias(f"{side}_{name}") for name in ("high", "low", "close", "volume"))
-        return frame.select(*SESSION_KEY, *values)
-
-    is_outside = (F.col("bars_high") > F.col("daily_high")) | (F.col("bars_low") < F.col("daily_low"))
+    is_above = F.col("bars.high") > F.col("daily.high")
+    is_below = F.col("bars.low") < F.col("daily.low")
     verdict = (
-        F.when(F.col("daily_close").isNull(), "no_daily_bar")
-        .when(is_outside, "outside_range")
-        .when(F.col("bars_volume") > F.col("daily_volume"), "excess_volume")
+        F.when(F.col("daily.close").isNull(), "no_daily_bar")
+        .when(is_above | is_below, "outside_range")
+        .when(F.col("bars.volume") > F.col("daily.volume"), "excess_volume")
         .otherwise("consistent")
     )
-    both = figures(session_bars(bars), "bars").join(figures(daily_bars, "daily"), SESSION_KEY, "left")
-    return both.withColumn("verdict", verdict)
+    figures = (
+        F.col(f"{side}.{name}").alias(f"{side}_{name}")
+        for side in ("bars", "daily")
+        for name in ("high", "low", "close", "volume")
+    )
+    both = session_bars(bars).alias("bars").join(daily_bars.alias("daily"), SESSION_KEY, "left")
+    return both.select(*SESSION_KEY, *figures, verdict.alias("verdict"))
 
 
 def is_in_force_from(session: dt.date | None) -> Column:

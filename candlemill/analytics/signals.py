@@ -109,7 +109,7 @@ def cross_outcomes(series: DataFrame) -> DataFrame:
 
 
 def forward_returns(series: DataFrame, horizons: Sequence[int] = (1, 5, 25)) -> DataFrame:
-    """Returns some sessions after each kind of signal, over all tickers and against ``all`` rows."""
+    """How prices moved after each kind of signal, over all tickers and against ``all`` rows."""
     later = {f"after{rows}": DAILY.lead(PRICE, rows) for rows in horizons}
     indicators = (MovingAverages((25, 75, 200)), PriorHigh(), Rsi(), Macd(), HistogramTurns())
     rows = with_indicators(with_basis_price(series).withColumns(later), *indicators)

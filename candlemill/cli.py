@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
     data = MarketData(
-        build_session(args.master),
+        build_session(args.master, dict(args.conf)),
         args.data,
         watchlist_file=args.watchlist,
         default_tickers=args.default_tickers,
@@ -138,6 +138,14 @@ def _add_command(
         help="models learn only from days before this date",
     )
     command.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
+    command.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting that overrides the library's own default",
+    )
     return command
 
 
@@ -150,5 +158,5 @@ def _add_store_options(command: argparse.ArgumentParser) -> None:
         default=DEFAULT_TICKERS,
         help="tickers to use if that file is missing",
     )
-    command.add_argument("--csv-folder", help="folder of per-ticker CSV files, instead of the table")
+    command.add_argument("--csv-folder", help="per-ticker CSV files, instead of the table")
     command.add_argument("--new-store", action="store_true", help="start without stored bars")

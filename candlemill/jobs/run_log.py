@@ -25,13 +25,13 @@ def replay_runs(
     Runs that the log already has are skipped. The others are added in date order, several in one
     pass and one atomic write, so a restart neither misses nor repeats a run.
     """
-    log = VersionedTable(data.spark, f"{output}/run_log", RUN_LOG, key=["run_date", "ticker"])
+    log = VersionedTable(data.spark, f"{output}/run_log", RUN_LOG)
     history, feed, listed = data.checked_daily_history(), data.daily_feed(), data.listed_tickers()
     due = feed.select(exchange_date(F.col("fetched_at")).alias("run_date"))
     pending = sorted(_run_dates(due) - _run_dates(log.read()))
     for start in range(0, len(pending), runs_per_write):
         runs = pending[start : start + runs_per_write]
-        log.insert_new(status_after_runs(history, feed, listed, as_of, runs))
+        log.append(status_after_runs(history, feed, listed, as_of, runs))
     return log.read()
 
 

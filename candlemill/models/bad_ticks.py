@@ -18,6 +18,7 @@ SUSPECT_SCORE = 8.0
 
 # A ticker's own swing is blended with the market's, which weighs as much as this many bars.
 _PRIOR_BARS = 20
+# No swing counts as smaller than this share of the price, or than one yen on a very cheap share.
 _SMALLEST_SWING = 1e-3
 # The log distance by which rounding alone can put a price outside its bar's range.
 _SLACK = 1e-9
@@ -52,7 +53,8 @@ def score_bars(series: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame
             for name, score in oddities.items()
         )
     )
-    scored = bars.withColumn("typical_swing", F.greatest(blended, F.lit(_SMALLEST_SWING)))
+    one_yen = F.log1p(1 / F.greatest("close", F.lit(1.0)))
+    scored = bars.withColumn("typical_swing", F.greatest(blended, one_yen, F.lit(_SMALLEST_SWING)))
     is_suspect = F.col("worst.score") >= threshold
     return scored.withColumn("worst", worst).select(
         "ticker",
@@ -72,22 +74,25 @@ def _measure(series: DataFrame) -> DataFrame:
     logs = logs.withColumn("log_factor", F.log(positive(F.col("adj_close"))) - close)
     width, middle = F.abs(high - low), (high + low) / 2
     previous = DAILY.lag(close)
-    body_top, body_bottom = F.greatest(close, previous), F.least(close, previous)
-    measured = logs.select(
+    measures = {
+        "swing": positive(F.greatest(width, F.abs(close - previous))),
+        "close_spike": _spike(close),
+        "adjustment_spike": _spike(F.col("log_factor")),
+        "stray_extreme": F.greatest(
+            high - F.greatest(close, previous), F.least(close, previous) - low
+        ),
+        "outside_range": F.greatest(F.abs(open_ - middle), F.abs(close - middle)) - width / 2,
+        "inverted_range": low - high,
+        "impossible_value": (F.least(*OHLC, "adj_close") <= 0) | (F.col("volume") < 0),
+    }
+    ticker = Window.partitionBy("ticker")
+    return logs.withColumns(measures).select(
         "ticker",
         "date",
         "close",
-        F.greatest(width, F.abs(close - previous)).alias("swing"),
-        _spike(close).alias("close_spike"),
-        _spike(F.col("log_factor")).alias("adjustment_spike"),
-        F.greatest(high - body_top, body_bottom - low).alias("stray_extreme"),
-        (F.greatest(F.abs(open_ - middle), F.abs(close - middle)) - width / 2).alias("outside_range"),
-        (low - high).alias("inverted_range"),
-        ((F.least(*OHLC) <= 0) | (F.col("adj_close") <= 0) | (F.col("volume") < 0)).alias("impossible_value"),
-    )
-    moved = positive(F.col("swing"))
-    return measured.withColumns(
-        {"own_swing": F.median(moved).over(Window.partitionBy("ticker")), "swings": F.count(moved).over(Window.partitionBy("ticker"))}
+        *measures,
+        F.median("swing").over(ticker).alias("own_swing"),
+        F.count("swing").over(ticker).alias("swings"),
     )
 
 

@@ -5,6 +5,7 @@ absolute error of a stop distance.
 """
 
 import datetime as dt
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ from candlemill.operators.windows import DAILY, Rolling
 
 BASELINE_SESSIONS = 14
 
-_MEAN_WIDTHS = (1, 5, 14, 75)
-_INPUTS = ("baseline", "one", *(f"mean{rows}" for rows in _MEAN_WIDTHS))
+_MEAN_WIDTHS = (1, 5, BASELINE_SESSIONS, 60)
+_INPUTS = ("one", *(f"mean{rows}" for rows in _MEAN_WIDTHS))
 # A wider range is a fault in the bar, and counts as this much in the inputs.
 _WIDEST_RANGE = 0.3
 # Errors below this weigh no more, which keeps exact hits from freezing the fit.
@@ -53,8 +54,8 @@ class RangeModel:
 def range_examples(series: DataFrame, cutoff: dt.date) -> DataFrame:
     """One example per row with a recent range: fold, outcome, and inputs known by that date."""
     high, low = F.col("high"), F.col("low")
-    ranges = series.withColumn("range", F.when((high >= low) & (low > 0), (high - low) / F.col("close")))
-    ranges = ranges.withColumn("tamed", clamp(F.col("range"), 0.0, _WIDEST_RANGE))
+    width = F.when((high >= low) & (low > 0), (high - low) / F.col("close"))
+    ranges = series.withColumns({"range": width, "tamed": clamp(width, 0.0, _WIDEST_RANGE)})
     rolling = Rolling(DAILY)
     means = {
         f"mean{rows}": F.try_divide(rolling.sum("tamed", rows), rolling.count("tamed", rows))
@@ -78,7 +79,7 @@ def fit_range(examples: DataFrame, passes: int = 12, tolerance: float = 1e-3) ->
     the baseline and keeps the best weights seen, so it never does worse than that in training.
     """
     train = examples.where((F.col("fold") == TRAIN) & F.col("next_range").isNotNull())
-    weights = {name: float(name == "baseline") for name in _INPUTS}
+    weights = {"baseline": 1.0}
     best_weights, best_error = weights, np.inf
     for _ in range(passes):
         error, equations = _normal_equations(train, weights)
@@ -98,6 +99,7 @@ def _normal_equations(train: DataFrame, weights: dict[str, float]) -> tuple[floa
     weighed = train.withColumn("miss", miss).withColumn(
         "weight", 1 / F.greatest("miss", F.lit(_SMALLEST_ERROR))
     )
-    sums = (f"sum(weight * {row} * {column})" for row in _INPUTS for column in (*_INPUTS, "next_range"))
+    cells = itertools.product(_INPUTS, [*_INPUTS, "next_range"])
+    sums = (f"sum(weight * {row} * {column})" for row, column in cells)
     figures = np.array(weighed.selectExpr("avg(miss)", *sums).first(), dtype=np.float64)
     return figures[0], figures[1:].reshape(len(_INPUTS), -1)

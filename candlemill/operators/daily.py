@@ -19,6 +19,7 @@ from candlemill.functions.numeric import (
 )
 from candlemill.operators.dedupe import first_per_key, largest_group
 from candlemill.operators.joins import KeyFilter, broadcast_if_small
+from candlemill.operators.windows import DAILY
 from candlemill.schemas import BAR_VALUES, OHLC
 from candlemill.session import materialize
 
@@ -160,6 +161,15 @@ def merge_feed(
     return listed.keep(bars, winners) if listed else winners(bars)
 
 
+def grown_series(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """The whole series of each ticker that gains a date. Both sides have one bar per date."""
+    old = held.select(*offered.columns).withColumn("is_new", F.lit(False))
+    both = old.union(offered.withColumn("is_new", F.lit(True))).repartition("ticker")
+    merged = first_per_key(both, BAR_KEY, "is_new")
+    marked = merged.withColumn("has_grown", F.bool_or("is_new").over(DAILY.whole))
+    return marked.where("has_grown").select(*offered.columns)
+
+
 def with_origin(merged: DataFrame, history: DataFrame) -> DataFrame:
     """Label merged bars ``stored``, ``added``, or ``healed`` if they replace invalid rows."""
     invalid = history.where(positive(F.col("close")).isNull()).select(*BAR_KEY).distinct()

@@ -241,7 +241,7 @@ class Atr(Indicator):
 
 @dataclass(frozen=True)
 class Extent(Indicator):
-    """``row_count``, the length of the series, and ``sessions_back``, which is 0 on its last row."""
+    """The ``row_count`` of the series, and ``sessions_back``, which is 0 on its last row."""
 
     def windows(self, rolling: Rolling) -> dict[str, Column]:
         return {"_length": rolling.axis.length()}

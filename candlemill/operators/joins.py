@@ -20,25 +20,34 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
 
 
 class KeyFilter:
-    """A set of keys, such as the listed tickers, measured once and then used to filter tables."""
+    """A set of keys, such as the listed tickers, measured once and then used to filter tables.
 
-    def __init__(self, keys: DataFrame, limit: int = BROADCAST_BYTES):
+    A short list becomes a condition with which the scan skips files and pages. A set within
+    ``limit`` bytes is broadcast, and a larger one joins by shuffle. Keys must not be null.
+    """
+
+    def __init__(self, keys: DataFrame, limit: int = BROADCAST_BYTES, short_list: int = 256):
         self._keys = keys
         times = [name for name, kind in keys.dtypes if kind in ("date", "timestamp")]
-        spans = (F.array(F.min(name), F.max(name)).alias(name) for name in times)
-        (self._spans,) = keys.agg(_total_bytes(keys).alias("_bytes"), *spans).toArrow().to_pylist()
-        size = self._spans.pop("_bytes")
+        spans = (F.array(F.min(name), F.max(name)) for name in times)
+        measures = keys.agg(F.count("*"), _total_bytes(keys), *spans).toArrow()
+        rows, size, *spans = (column[0].as_py() for column in measures.columns)
+        self._spans = dict(zip(times, spans))
         self._is_small = size <= limit
-        self.is_empty = size == 0
+        self._condition: Column | None = None
+        if self._is_small and rows <= short_list and len(keys.columns) == 1:
+            self._condition = F.col(keys.columns[0]).isin([key for (key,) in keys.collect()])
 
     def keep(
         self, frame: DataFrame, dedupe: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The rows of ``dedupe(frame)`` whose key is in the set.
 
-        A small set is broadcast and filters first, so that other keys are never shuffled. A large
-        set joins by shuffle and comes last, when ``dedupe`` has left no key hot.
+        A small set filters first, so that other keys are never shuffled. A large set comes last,
+        when ``dedupe`` has left no key hot.
         """
+        if self._condition is not None:
+            return dedupe(frame.where(self._condition))
         # The span of a time key lets the scan skip older files.
         for name, (earliest, latest) in self._spans.items():
             frame = frame.where(F.col(name).between(earliest, latest))
@@ -49,6 +58,8 @@ class KeyFilter:
 
     def drop(self, frame: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
+        if self._condition is not None:
+            return frame.where(~self._condition)
         keys = F.broadcast(self._keys) if self._is_small else self._keys
         return self._join(frame, keys, "left_anti")
 

@@ -164,10 +164,9 @@ def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     last_rank = F.sum("rows").over(Window.partitionBy(*keys).orderBy("cell"))
-    hit = (
-        cells.withColumn("middle", F.col("middle") - (last_rank - F.col("rows")))
-        .where(F.col("middle").between(0.5, F.col("rows") + 0.5))
-    )
+    within_cell = cells.withColumn("middle", F.col("middle") - (last_rank - F.col("rows")))
+    hit = within_cell.where(F.col("middle").between(0.5, F.col("rows") + 0.5))
+    # With two cells these are the middle values; with one they agree only if its values all do.
     lower, upper = F.min("high"), F.max("low")
     return hit.groupBy(*keys).agg(
         F.max("middle").alias("middle"),

@@ -48,7 +48,7 @@ class SeriesBlock:
     def fold(
         self, step: Callable[..., np.ndarray], initial: np.ndarray, *inputs: np.ndarray
     ) -> np.ndarray:
-        """``initial`` on a series' first row, then ``step(previous result, *inputs of the row)``."""
+        """``initial`` on a first row, and then ``step(previous result, *inputs of the row)``."""
         order, steps = self._lockstep
         state = initial[order]
         columns = [values[order] for values in inputs]

@@ -93,8 +93,9 @@ class FirstExit(Indicator):
                 today = trades + age
                 stopped = (low[today] > 0) & (low[today] <= stop[trades])
                 ends = stopped | (high[today] >= target[trades])
-                ended = trades[ends]
-                was_stopped[ended], exit_day[ended], held[ended] = stopped[ends], day[today[ends]], age
+                was_stopped[trades[ends]] = stopped[ends]
+                exit_day[trades[ends]] = day[today[ends]]
+                held[trades[ends]] = age
                 trades, age = trades[~ends & has_next[today]], age + 1
             return stop, target, was_stopped, exit_day, held
 

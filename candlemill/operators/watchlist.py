@@ -19,8 +19,10 @@ def watchlist_entries(lines: DataFrame) -> DataFrame:
 
 def parse_watchlist(lines: DataFrame) -> DataFrame:
     """One row per listed ticker: its first line, how often it is listed, and its place."""
-    tickers = watchlist_entries(lines).groupBy("ticker")
-    listed = tickers.agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("times_listed"))
+    entries = watchlist_entries(lines)
+    listed = entries.groupBy("ticker").agg(
+        F.min("line_no").alias("first_line_no"), F.count("*").alias("times_listed")
+    )
     return with_position(listed, "list_no", "first_line_no")
 
 

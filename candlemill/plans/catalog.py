@@ -7,9 +7,19 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from candlemill.plans import audits, indicators, market, models, runs, sessions, signals, streams
-
-_MODULES = (runs, streams, audits, indicators, signals, market, sessions, models)
+from candlemill.plans import (
+    audits,
+    indicators,
+    market,
+    models,
+    runs,
+    sessions,
+    signals,
+    stages,
+    streams,
+)
+
+_MODULES = (runs, streams, stages, audits, indicators, signals, market, sessions, models)
 _SQL_FOLDER = resources.files("candlemill.plans") / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 

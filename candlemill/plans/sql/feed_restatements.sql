@@ -8,7 +8,8 @@ FROM (
            seq
     FROM series AS s
     JOIN (
-        FROM fetched_bars QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY seq DESC) = 1
+        FROM fetched_bars
+        QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY seq DESC) = 1
     ) AS f USING (ticker, date)
 )
 WHERE stored_value IS DISTINCT FROM fetched_value

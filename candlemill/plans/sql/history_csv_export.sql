@@ -1,7 +1,8 @@
 -- uses: indicator_table
 SELECT ticker,
        'date,open,high,low,close,volume,adj_close,ma5,ma25,ma75,ma200,rsi14,macd,macd_signal,'
-           || 'macd_hist,bb_upper,bb_mid,bb_lower,atr14,week52_high,week52_high_confidence' AS header,
+           || 'macd_hist,bb_upper,bb_mid,bb_lower,atr14,week52_high,week52_high_confidence'
+           AS header,
        count(*) AS row_count,
        min(date) AS first_date,
        max(date) AS last_date,

@@ -15,7 +15,7 @@ SELECT ticker, date,
        count(*) FILTER (slot <= latest) AS slots_due,
        count(*) FILTER (is_filled) AS slots_filled,
        max(len(times)) - slots_filled AS off_grid_bars,
-       coalesce(list(strftime(slot, '%H:%M') ORDER BY slot) FILTER (slot <= latest AND NOT is_filled),
-                []) AS missing_slots
+       coalesce(list(strftime(slot, '%H:%M') ORDER BY slot)
+                    FILTER (slot <= latest AND NOT is_filled), []) AS missing_slots
 FROM slots
 GROUP BY ticker, date

@@ -1,12 +1,13 @@
 -- uses: timed_revisions
 WITH marked AS (
     SELECT *, (open, high, low, close, volume) IS DISTINCT FROM
-              lag((open, high, low, close, volume)) OVER (PARTITION BY ticker, datetime ORDER BY seq)
-              AS differs
+              lag((open, high, low, close, volume))
+                  OVER (PARTITION BY ticker, datetime ORDER BY seq) AS differs
     FROM timed_revisions
     WHERE close > 0
 ), numbered AS (
-    SELECT *, count(*) FILTER (differs) OVER (PARTITION BY ticker, datetime ORDER BY seq) AS version_no
+    SELECT *,
+           count(*) FILTER (differs) OVER (PARTITION BY ticker, datetime ORDER BY seq) AS version_no
     FROM marked
 ), versions AS (
     SELECT ticker, datetime, version_no, open, high, low, close, volume,

@@ -8,8 +8,11 @@ WITH days AS (
            count(*) FILTER (close < ma25 AND ma25 < ma75) AS bearish,
            count(*) FILTER (close > ma200) AS above_ma200,
            count(*) FILTER (high > prior_high) AS new_highs
-    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM prior_highs)
+    FROM (
+        SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM prior_highs
+    )
     JOIN moving_averages USING (ticker, date)
     GROUP BY date
 )
-SELECT *, (sum(advancers - decliners) OVER (ORDER BY date))::BIGINT AS advance_decline_line FROM days
+SELECT *, (sum(advancers - decliners) OVER (ORDER BY date))::BIGINT AS advance_decline_line
+FROM days

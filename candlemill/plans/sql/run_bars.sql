@@ -5,4 +5,5 @@ FROM (FROM series UNION ALL BY NAME FROM fetched_bars) AS bars
 SEMI JOIN watchlist_parse USING (ticker)
 JOIN (SELECT DISTINCT run_date FROM judged_feed) AS runs
     ON bars.seq IS NULL OR bars.run_date <= runs.run_date
-QUALIFY row_number() OVER (PARTITION BY runs.run_date, bars.ticker, date ORDER BY seq NULLS FIRST) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY runs.run_date, bars.ticker, date ORDER BY seq NULLS FIRST) = 1

@@ -15,4 +15,5 @@ SELECT now.*, earlier.turnover_share AS previous_share,
           rank() OVER (PARTITION BY now.week_start ORDER BY now.mean_return DESC NULLS LAST))::INT
            AS place
 FROM shares AS now
-LEFT JOIN shares AS earlier ON earlier.sector = now.sector AND earlier.week_start = now.week_start - 7
+LEFT JOIN shares AS earlier
+    ON earlier.sector = now.sector AND earlier.week_start = now.week_start - 7

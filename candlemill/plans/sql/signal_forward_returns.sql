@@ -9,7 +9,8 @@ WITH signals AS (
     UNION ALL SELECT ticker, date, 'breakout' FROM week52_breakouts
 ), outcomes AS (
     SELECT signal, horizon, later.x / now.x - 1 AS gain
-    FROM (SELECT *, unnest([1, 5, 25]) AS horizon FROM signals JOIN priced USING (ticker, date)) AS now
+    FROM (SELECT *, unnest([1, 5, 25]) AS horizon FROM signals JOIN priced USING (ticker, date))
+        AS now
     JOIN priced AS later ON later.ticker = now.ticker AND later.n = now.n + horizon
     WHERE now.x > 0 AND later.x > 0
 )

@@ -1,4 +1,4 @@
--- All six exponential recurrences, one row after the other. An age counts rows since the last value.
+-- All six exponential recurrences, row by row. An age counts rows since the last value.
 -- uses: priced
 WITH RECURSIVE moves AS (
     SELECT ticker, date, n, x,

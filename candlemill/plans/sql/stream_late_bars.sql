@@ -9,6 +9,7 @@ WITH valid AS (
 SELECT arrivals.ticker, date, arrivals.delivery_id,
        max(newest) AS newest_known_date, (max(newest) - date)::INT AS days_late
 FROM arrivals
-JOIN deliveries ON deliveries.ticker = arrivals.ticker AND deliveries.delivery_id < arrivals.delivery_id
+JOIN deliveries
+    ON deliveries.ticker = arrivals.ticker AND deliveries.delivery_id < arrivals.delivery_id
 GROUP BY arrivals.ticker, date, arrivals.delivery_id
 HAVING max(newest) > date

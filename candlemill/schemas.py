@@ -1,6 +1,6 @@
 """Declared schemas of the input tables and of the main products."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def column_types(schema: str) -> dict[str, str]:
@@ -24,6 +24,11 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(0).limit(0), schema)
+
+
 _PRICES = "open double, high double, low double, close double"
 _DELIVERY = "seq bigint, ticker string, delivery_id bigint, fetched_at timestamp, ts timestamp"
 _AVERAGES = "ma5 double, ma25 double, ma75 double, ma200 double"

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Decades of one ticker's bars stay in a window's plain buffer; the default is 4,096 rows.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # One indicator plan alone has more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",

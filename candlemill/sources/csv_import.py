@@ -20,6 +20,8 @@ from candlemill.operators.dedupe import first_per_key
 from candlemill.schemas import BAR_VALUES
 
 _SUFFIX = ".csv"
+# Lines are parsed in chunks, so that one very long file is shared among tasks.
+_LINES_PER_CHUNK = 1000
 _PARSERS = {"date": parse_date, **dict.fromkeys(BAR_VALUES, parse_number), "volume": parse_count}
 
 
@@ -45,8 +47,8 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     lines = (
         _inspect(files)
         .where(F.col("reason").isNull())
-        .repartition("ticker")
         .select("ticker", *places, numbered)
+        .repartition("ticker", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
         .withColumn("fields", csv_fields(F.col("line")))
     )
     # An absent column has place 0, and reading outside the fields gives null. Headers and empty

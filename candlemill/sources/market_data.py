@@ -91,7 +91,7 @@ class MarketData:
         return self._read_stored("intraday_snapshot", schemas.INTRADAY_BAR)
 
     def _read_stored(self, table: str, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema) if self.new_store else self._read(table, schema)
+        return schemas.no_rows(self.spark, schema) if self.new_store else self._read(table, schema)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_parquet(self.spark, schema, self._path(table))

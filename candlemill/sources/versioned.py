@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.joins import broadcast_if_small
-from candlemill.schemas import column_names, conform
+from candlemill.schemas import column_names, conform, no_rows
 from candlemill.session import materialize
 from candlemill.sources import filesystem
 from candlemill.sources.parquet import read_parquet, write_parquet
 
-_VERSION_NAME = re.compile(r"(\d+)-(full|upsert|append)")
+# A version's number and kind. An upsert also names its key: 00000007-upsert-ticker-date.
+_VERSION_NAME = re.compile(r"(\d+)-(full|append|upsert)((?:-\w+)*)")
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
+    key: list[str]
     path: str
 
 
@@ -49,13 +51,13 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_versions())
+        return bool(_live_versions(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the result shows."""
-        versions = self._live_versions()
+        versions = _live_versions(self.spark, self.path)
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         upserts = [version for version in versions if version.kind == "upsert"]
         if not upserts:
             return read_parquet(self.spark, self.schema, *(version.path for version in versions))
@@ -69,7 +71,7 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace all rows of each key that occurs in ``rows``, and return them as written."""
-        return self._write_changes(rows, "upsert")
+        return self._write_changes(rows, "-".join(["upsert", *self.key]))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as they are, and return them as written."""
@@ -83,18 +85,20 @@ class VersionedTable:
 
     def obsolete_versions(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to remove."""
-        oldest_live = min((version.number for version in self._live_versions()), default=0)
-        return [version.path for version in self._versions() if version.number < oldest_live]
+        live = _live_versions(self.spark, self.path)
+        older = _all_versions(self.spark, self.path) if live else []
+        return [version.path for version in older if version.number < live[-1].number]
 
     def _write_changes(self, rows: DataFrame, kind: str) -> DataFrame:
-        live = len(self._live_versions())
+        live = len(_live_versions(self.spark, self.path))
         written = self._write(rows, kind if live else "full")
         if live >= self.max_versions:
             self.replace(self.read())
         return written
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = 1 + max((version.number for version in self._versions()), default=0)
+        earlier = _all_versions(self.spark, self.path)
+        number = earlier[-1].number + 1 if earlier else 1
         path = f"{self.path}/{number:08d}-{kind}"
         write_parquet(conform(rows, self.schema), path)
         return read_parquet(self.spark, self.schema, path)
@@ -110,26 +114,44 @@ class VersionedTable:
     def _numbered_rows(self, versions: list[_Version]) -> DataFrame:
         frames = (
             read_parquet(self.spark, self.schema, path).withColumn("_version", F.lit(number))
-            for number, _, path in versions
+            for number, *_, path in versions
         )
         return functools.reduce(DataFrame.union, frames)
 
-    def _versions(self) -> list[_Version]:
-        matches = map(_VERSION_NAME.fullmatch, filesystem.list_sizes(self.spark, self.path))
-        return sorted(_Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
 
-    def _live_versions(self) -> list[_Version]:
-        """The completed versions, from the newest back to the last full one."""
-        live = []
-        for version in reversed(self._versions()):
-            if filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
-                live.append(version)
-                if version.kind == "full":
-                    break
-        return live
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written, with the schema found there."""
+    versions = _live_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no complete version")
+    schema = _flat_schema(spark.read.parquet(versions[0].path))
+    key = next((version.key for version in versions if version.key), [])
+    return VersionedTable(spark, path, schema, key).read()
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the next full version of the table at ``path``, and return them as written."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return VersionedTable(rows.sparkSession, path, schema).replace(rows)
+    return VersionedTable(rows.sparkSession, path, _flat_schema(rows)).replace(rows)
+
+
+def _flat_schema(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def _all_versions(spark: SparkSession, path: str) -> list[_Version]:
+    names = filter(None, map(_VERSION_NAME.fullmatch, filesystem.list_sizes(spark, path)))
+    return sorted(
+        _Version(int(name[1]), name[2], name[3].split("-")[1:], f"{path}/{name[0]}")
+        for name in names
+    )
+
+
+def _live_versions(spark: SparkSession, path: str) -> list[_Version]:
+    """The completed versions, from the newest back to the last full one."""
+    live = []
+    for version in reversed(_all_versions(spark, path)):
+        if filesystem.exists(spark, f"{version.path}/_SUCCESS"):
+            live.append(version)
+            if version.kind == "full":
+                break
+    return live

@@ -109,18 +109,20 @@ def _daily_downloads(rng, bars):
         edges = [dt.date(2023, 6, 27), dt.date(2023, 6, 28)] if start == 0 else []
         rows += [rows[0] | {"date": date} for date in edges]
         times = [dt.time(0), dt.time(0), dt.time(23, 59, 59, 999999)]
-        yield [row | {"ts": dt.datetime.combine(row["date"], rng.choice(times), TOKYO)} for row in rows]
+        stamps = (dt.datetime.combine(row["date"], rng.choice(times), TOKYO) for row in rows)
+        yield [row | {"ts": stamp} for row, stamp in zip(rows, stamps)]
 
 
 def _intraday_downloads(rng, bars):
-    times = ["09:00", "09:00:00.75", "09:15", "11:15", "11:19:59", "11:20", "12:00", "12:30", "15:15"]
+    times = "09:00 09:00:00.75 09:15 11:15 11:19:59 11:20 12:00 12:30 15:15".split()
     for ticker in rng.choices(TICKERS[1:], k=40):
         sessions, has_zone = bars[ticker][-rng.choice([8, 16]) :][:8], rng.random() < 0.7
         scale, rows = rng.choice([1, 1, 1.7]), []
         for row in rng.choices(sessions, k=rng.choice([1, 50, 50])):
             time = dt.datetime.combine(row["date"], dt.time.fromisoformat(rng.choice(times)))
             stamp = {"ts": time.replace(tzinfo=TOKYO)} if has_zone else {"ts_local": time}
-            rows.append(row | {"close": row["close"] * scale} | (stamp if rng.random() < 0.95 else {}))
+            scaled = row | {"close": row["close"] * scale}
+            rows.append(scaled | stamp if rng.random() < 0.95 else scaled)
         yield rows
 
 
@@ -132,7 +134,10 @@ def _land(rng, downloads) -> list[dict]:
             landed = dt.datetime(2025, 6, 24, tzinfo=TOKYO) + dt.timedelta(
                 hours=delivery * 7 % 72, minutes=rng.choice([0, 0, 59, 60])
             )
-            odd_volume = {"volume": rng.choice([math.nan, 12.9, -0.5, 1e19])} if rng.random() < 0.1 else {}
-            rows.append(_spoil(rng, row, share) | odd_volume | {"delivery_id": delivery, "fetched_at": landed})
-    numbered = [row | {"seq": seq} for row, seq in zip(rows, rng.sample(range(-999, 9999), len(rows)))]
+            changes = {"delivery_id": delivery, "fetched_at": landed}
+            if rng.random() < 0.1:
+                changes["volume"] = rng.choice([math.nan, 12.9, -0.5, 1e19])
+            rows.append(_spoil(rng, row, share) | changes)
+    numbers = rng.sample(range(-999, 9999), len(rows))
+    numbered = [row | {"seq": seq} for row, seq in zip(rows, numbers)]
     return numbered + rng.choices(numbered, k=len(numbered) // 5)

@@ -57,8 +57,8 @@ def fetched(seq: int, when: int | dt.datetime, close, **values) -> dict:
     """A feed row for a day number or a Tokyo wall-clock time."""
     time = at(when) if isinstance(when, int) else when
     landed = dt.datetime.combine(AS_OF, dt.time(16), TOKYO)
-    delivery = {"seq": seq, "delivery_id": 1, "fetched_at": landed, "ts": time.replace(tzinfo=TOKYO)}
-    return bar(close, **(delivery | values))
+    delivery = {"delivery_id": 1, "fetched_at": landed, "ts": time.replace(tzinfo=TOKYO)}
+    return bar(close, seq=seq, **(delivery | values))
 
 
 def listing(*lines: str) -> list[dict]:

@@ -72,10 +72,11 @@ def test_components_follow_long_chains_and_keep_loners_apart(spark):
 def test_keys_are_broadcast_only_within_the_limit(spark, limit, is_broadcast):
     keys = spark.createDataFrame([("A",), ("A",), ("C",)], "ticker string")
     rows = spark.createDataFrame(list(enumerate("ABCCD")), "n int, ticker string")
-    chosen = KeyFilter(keys, limit)
+    chosen = KeyFilter(keys, limit, short_list=2)
     assert rows_of(chosen.keep(rows)) == [(0, "A"), (2, "C"), (3, "C")]
     assert rows_of(chosen.drop(rows)) == [(1, "B"), (4, "D")]
-    joins = [chosen.keep(rows), chosen.drop(rows), rows.join(broadcast_if_small(keys, limit), "ticker")]
+    lookup = rows.join(broadcast_if_small(keys, limit), "ticker")
+    joins = [chosen.keep(rows), chosen.drop(rows), lookup]
     assert ["Broadcast" in plan_of(join) for join in joins] == [is_broadcast] * 3
 
 

@@ -24,7 +24,12 @@ def test_a_watchlist_line_gives_its_first_word_before_any_comment(spark):
 
 @pytest.mark.parametrize("hot_rows", [1, 100])
 def test_the_first_valid_stored_row_of_a_date_wins(spark, hot_rows):
-    rows = [stored(3, 0, 13), stored(1, 0, math.nan), stored(2, 0, 12, high=math.inf), stored(4, 1, 0)]
+    rows = [
+        stored(3, 0, 13),
+        stored(1, 0, math.nan),
+        stored(2, 0, 12, high=math.inf),
+        stored(4, 1, 0),
+    ]
     series = daily.stored_series(frame(spark, "daily_history", rows), hot_rows)
     assert rows_of(series, "date", "close", "high") == [(day(0), 12, None)]
 
@@ -48,7 +53,8 @@ def test_the_feed_is_limited_to_24_months_of_tokyo_dates(spark):
     tick = dt.timedelta(microseconds=1)
     first, end = dt.datetime(2023, 6, 28), dt.datetime(2025, 6, 28)
     rows = [fetched(n, time, 10) for n, time in enumerate([first - tick, first, end - tick, end])]
-    assert column_of(daily.clean_daily_feed(frame(spark, "daily_feed", rows), AS_OF), "seq") == [1, 2]
+    cleaned = daily.clean_daily_feed(frame(spark, "daily_feed", rows), AS_OF)
+    assert column_of(cleaned, "seq") == [1, 2]
 
 
 def test_rejected_rows_name_the_first_broken_rule(spark):
@@ -118,8 +124,8 @@ def test_the_five_sessions_are_chosen_before_bars_are_validated(spark):
     good = [fetched(n, at(n, "09:00"), 10, delivery_id=1) for n in range(7)]
     spoiled = [fetched(9 + n, at(n, "09:00"), 10 if n < 2 else 0, delivery_id=2) for n in range(7)]
     timeless = [fetched(99, 0, 10, ts=None, ticker="B")]
-    deliveries = intraday.newest_deliveries(frame(spark, "intraday_feed", good + spoiled + timeless))
-    assert rows_of(deliveries) == [("A", 1, day(2)), ("B", None, None)]
+    feed = frame(spark, "intraday_feed", good + spoiled + timeless)
+    assert rows_of(intraday.newest_deliveries(feed)) == [("A", 1, day(2)), ("B", None, None)]
 
 
 @pytest.mark.parametrize("rows_per_task", [5, 1000])

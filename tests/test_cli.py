@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 
 from candlemill import cli
+from candlemill.sources.versioned import read_table
 from tests.comparison import rows_of
 from tests.tables import at, fetched, listing, market, write_table
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     feed = [fetched(1, 1, 20), fetched(2, 2, 30), fetched(3, 1, 5, ticker="B")]
     data = market(spark, tmp_path / "data", watchlist_lines=listing("B"), daily_feed=feed)
     return lambda *words: cli.main([*map(str, words), "--data", data.folder])
@@ -35,7 +36,7 @@ def test_a_stream_drains_its_landing_folder(spark, run, tmp_path, output):
     rows = [fetched(1, at(0, "09:00"), 10), fetched(2, at(0, "09:15"), 12)]
     write_table(tmp_path / "landing/intraday_feed/monday/1.parquet", "intraday_feed", rows)
     run("stream", "session-bars", "--output", output, "--landing", tmp_path / "landing")
-    written = spark.read.parquet(f"{output}/session_bars/00000001-full")
+    written = read_table(spark, f"{output}/session_bars")
     assert rows_of(written, "open", "close", "bars") == [(10, 12, 2)]
 
 

@@ -26,7 +26,8 @@ def evaluate(spark):
 
 def near_ties() -> list[float]:
     rng = random.Random(0)
-    halves = [(rng.randrange(-(10**size), 10**size) + 0.5) / 100 for size in list(range(1, 17)) * 200]
+    limits = [10**digits for digits in range(1, 17)] * 200
+    halves = [(rng.randrange(-limit, limit) + 0.5) / 100 for limit in limits]
     neighbours = [math.nextafter(value, side) for value in halves for side in (-math.inf, math.inf)]
     return [2.675, 1.115, 0.025, 0.125, 0.005, 0.004, *halves, *neighbours]
 
@@ -59,7 +60,7 @@ def test_whole_numbers_truncate_and_never_overflow(evaluate):
 
 def test_the_tokyo_day_begins_at_three_in_the_afternoon_utc(evaluate):
     midnight = dt.datetime(2025, 3, 8, 15, tzinfo=dt.UTC)
-    instants = [midnight - dt.timedelta(microseconds=1), midnight, midnight + dt.timedelta(hours=2.5)]
+    instants = [midnight + dt.timedelta(seconds=seconds) for seconds in (-1e-6, 0, 9000)]
     dates = [dt.date(2025, 3, 8), dt.date(2025, 3, 9), dt.date(2025, 3, 9)]
     assert evaluate(clock.exchange_date, instants, "timestamp") == dates
     assert list(map(str, evaluate(clock.exchange_time, instants, "timestamp"))) == [

@@ -12,6 +12,7 @@ from candlemill.operators.indicators import enrich
 from candlemill.plans.catalog import duckdb_sql
 from candlemill.schemas import ENRICHED_BAR
 from candlemill.sources.csv_export import read_ticker_files
+from candlemill.sources.versioned import read_table
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql, settings
 from tests.tables import (
@@ -36,7 +37,12 @@ STORE = [
     stored(7, 0, 60, ticker="idle"),
     stored(8, 0, 0, ticker="void"),
 ]
-FEED = [fetched(1, 0, 105), fetched(2, 1, 0.004), fetched(3, 2, 110), fetched(4, 5, 7, ticker="unlisted")]
+FEED = [
+    fetched(1, 0, 105),
+    fetched(2, 1, 0.004),
+    fetched(3, 2, 110),
+    fetched(4, 5, 7, ticker="unlisted"),
+]
 
 
 @pytest.fixture
@@ -110,12 +116,16 @@ def test_a_damaged_history_stops_the_run_even_in_a_lenient_session(spark, data,
 
 
 def test_a_backfill_keeps_stored_rows_and_unreadable_files(spark, tmp_path, output):
-    files = {"A.csv": "date,close\n1999-01-04,9\n2024-01-01,10", "X.csv": "date,close\n2024-01-01,1"}
+    files = {
+        "A.csv": "date,close\n1999-01-04,9\n2024-01-01,10",
+        "B.csv": "?",
+        "X.csv": "date,close\n2024-01-01,1",
+    }
     data = market(
         spark,
         tmp_path,
         watchlist_lines=listing("A"),
-        history_files=[{"file_name": n, "csv_text": t} for n, t in (files | {"B.csv": "?"}).items()],
+        history_files=[{"file_name": name, "csv_text": text} for name, text in files.items()],
         daily_feed=FEED,
     )
     first = history.backfill_history(data, output, AS_OF)
@@ -127,13 +137,13 @@ def test_a_backfill_keeps_stored_rows_and_unreadable_files(spark, tmp_path, outp
     ]
     assert rows_of(history.backfill_history(data, output, AS_OF)) == rows_of(first)
     assert history.history_table(spark, output).read().where("ticker = 'X'").count() == 1
-    report = spark.read.parquet(f"{output}/unreadable_files/00000001-full")
+    report = read_table(spark, f"{output}/unreadable_files")
     assert rows_of(report, "file_name", "csv_text") == [("B.csv", "?")]
 
 
 def test_a_backfill_starts_a_new_store(data, output):
     written = history.backfill_history(dataclasses.replace(data, new_store=True), output, AS_OF)
-    assert rows_of(written, "close", "origin") == [(0, "fetched"), (105, "fetched"), (110, "fetched")]
+    assert rows_of(written, "close", "origin") == [(close, "fetched") for close in (0, 105, 110)]
 
 
 def test_exported_files_give_back_the_values_written(spark, tmp_path, output):
@@ -146,7 +156,8 @@ def test_exported_files_give_back_the_values_written(spark, tmp_path, output):
 def test_catching_up_neither_skips_nor_repeats_a_run(spark, tmp_path, output):
     tables = awkward_tables(seed=3)
     second_day = dt.datetime(2025, 6, 25, tzinfo=TOKYO)
-    early = tables | {"daily_feed": [r for r in tables["daily_feed"] if r["fetched_at"] < second_day]}
+    first_day = [row for row in tables["daily_feed"] if row["fetched_at"] < second_day]
+    early = tables | {"daily_feed": first_day}
     run_log.replay_runs(market(spark, tmp_path / "early", **early), output, AS_OF)
     data = market(spark, tmp_path / "all", **tables)
     run_log.replay_runs(data, output, AS_OF, runs_per_write=1)
@@ -173,7 +184,7 @@ def test_the_intraday_run_replaces_only_tickers_with_a_usable_download(spark, tm
     for _ in range(2):
         snapshot = intraday.refresh_snapshot(data, output)
         assert rows_of(snapshot, "ticker", "datetime", "close", "origin") == expected
-    assert rows_of(spark.read.parquet(f"{output}/intraday_coverage/00000002-full")) == [
+    assert rows_of(read_table(spark, f"{output}/intraday_coverage")) == [
         ("A", 2, 1, "saved", 1, 3),
         ("failed", None, 0, "no_valid_rows", 1, 3),
         ("silent", None, 0, "no_feed", 1, 3),

@@ -16,6 +16,7 @@ from candlemill.models.styles import TRAITS, cluster_styles
 from candlemill.plans import models
 from candlemill.plans.catalog import duckdb_sql
 from candlemill.sources.market_data import MarketData
+from candlemill.sources.versioned import read_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.tables import day, frame, series, stored
 
@@ -33,7 +34,7 @@ def data(request, spark, sample_root, awkward_folder) -> MarketData:
 
 
 def written_report(data, output, name) -> dict[str, tuple]:
-    report = data.spark.read.parquet(f"{output}/{name}_report/00000001-full")
+    report = read_table(data.spark, f"{output}/{name}_report")
     return {fold: pytest.approx(tuple(errors)) for fold, _, *errors in report.collect()}
 
 
@@ -60,7 +61,7 @@ def test_the_range_model_beats_the_trailing_average(data, output):
     scored = result.toPandas()
     assert scored["forecast"].between(0, math.inf, inclusive="left").all()
     errors = {
-        fold: tuple((rows[name] - rows.next_range).abs().mean() for name in ("forecast", "baseline"))
+        fold: tuple(rows[["forecast", "baseline"]].sub(rows["next_range"], axis=0).abs().mean())
         for fold, rows in scored.dropna().groupby("fold")
     }
     assert errors["train"][0] < errors["train"][1]
@@ -114,14 +115,14 @@ def test_few_distinct_tickers_each_get_a_style(spark, distinct):
 
 
 def test_planted_errors_are_flagged_and_real_jumps_are_not(spark):
-    # The errors are made up for the test.
+    # The errors are made up for the test: per day, the expected reason and the factors applied.
     errors = {
-        20: ("outside_range", lambda b: {"close": b["close"] * 10, "adj_close": b["adj_close"] * 10}),
-        40: ("inverted_range", lambda b: {"high": b["low"], "low": b["high"]}),
-        60: ("stray_extreme", lambda b: {"high": b["high"] * 10}),
-        80: ("adjustment_spike", lambda b: {"adj_close": b["adj_close"] * 3}),
-        90: ("close_spike", lambda b: {k: b[k] * 10 for k in ("open", "high", "low", "close", "adj_close")}),
-        95: ("impossible_value", lambda b: {"low": 0.0}),
+        20: ("outside_range", {"close": 10, "adj_close": 10}),
+        40: ("inverted_range", {"high": 0.9, "low": 1.1}),
+        60: ("stray_extreme", {"high": 10}),
+        80: ("adjustment_spike", {"adj_close": 3}),
+        90: ("close_spike", dict.fromkeys(["open", "high", "low", "close", "adj_close"], 10)),
+        95: ("impossible_value", {"low": 0}),
     }
     rng, rows = random.Random(0), []
     for ticker, noise in {"calm": 0.004, "wild": 0.05}.items():
@@ -129,10 +130,12 @@ def test_planted_errors_are_flagged_and_real_jumps_are_not(spark):
         for n in range(200):
             # A five-for-one split on day 120 and a real crash on day 150.
             price *= math.exp(rng.gauss(0, noise)) * {120: 0.2, 150: 0.6}.get(n, 1)
-            shape = {"high": price * (1 + noise), "low": price * (1 - noise)}
-            row = stored(n, n, price, ticker=ticker, adj_close=price / (5 if n < 120 else 1), **shape)
-            rows.append(row | (errors[n][1](row) if n in errors else {}))
-    scores = score_bars(frame(spark, "daily_history", rows + [stored(0, 0, 500, ticker="new", low=None)]))
+            row = stored(n, n, price, ticker=ticker, adj_close=price / (5 if n < 120 else 1))
+            row |= {"high": price * (1 + noise), "low": price * (1 - noise)}
+            _, factors = errors.get(n, (None, {}))
+            rows.append(row | {name: row[name] * factor for name, factor in factors.items()})
+    rows.append(stored(0, 0, 500, ticker="new", low=None))
+    scores = score_bars(frame(spark, "daily_history", rows))
     assert scores.where("score >= 0").count() == 401
     assert rows_of(scores.where("is_suspect"), "ticker", "date", "reason") == [
         (ticker, day(n), reason) for ticker in ("calm", "wild") for n, (reason, _) in errors.items()

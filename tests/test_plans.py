@@ -16,7 +16,7 @@ from tests.comparison import plan_of, settings
 from tests.tables import AS_OF
 
 # A shuffle that is fed directly by the map-side limit of a de-duplication.
-LIMITED_SHUFFLE = r"Exchange hashpartitioning\(ticker#\d+, date#\d+.*\n.*WindowGroupLimit .* Partial"
+LIMITED_SHUFFLE = r"hashpartitioning\(ticker#\d+, date#\d+.*\n.*WindowGroupLimit .* Partial"
 
 
 @pytest.fixture(scope="module")
@@ -64,10 +64,18 @@ def test_a_watchlist_too_large_to_broadcast_joins_after_the_repeats_are_gone(spa
 
 def test_a_small_watchlist_filters_before_any_shuffle(spark, folder):
     data = MarketData(spark, folder)
-    plan = plan_of(data.merged_bars(AS_OF, data.listed_tickers()))
+    listed = KeyFilter(data.ticker_sectors().select("ticker"), short_list=0)
+    plan = plan_of(data.merged_bars(AS_OF, listed))
     assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+def test_a_short_watchlist_reaches_both_scans(spark, folder):
+    data = MarketData(spark, folder)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(data.merged_bars(AS_OF, data.listed_tickers()))
+    assert "Join" not in plan and plan.count("In(ticker, [") == 2
+
+
 def test_the_daily_top_three_are_limited_in_every_map_task(spark, folder):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(signals.momentum_top3(spark, folder)))
 

@@ -47,7 +47,8 @@ def test_broken_series_are_refused(positions):
 def test_series_may_span_arrow_batches(spark, block_rows):
     table = ragged_series([25_000, *[700] * 60, 1, 10_000])
     smooth = Recurrence(("value",), ("mean",), lambda block, value: [block.smooth(value, 0.1)])
-    numbered = spark.createDataFrame(table).repartition(2, "ticker").withColumn("n", DAILY.position())
+    rows = spark.createDataFrame(table).repartition(2, "ticker")
+    numbered = rows.withColumn("n", DAILY.position())
     result = numbered.withColumn("out", run_recurrences([smooth], F.col("n"), block_rows))
     actual = result.select("ticker", "date", "out.mean").toArrow().to_pandas()
     expected = smoothed_by_pandas(table, 0.1, 1)

@@ -1,5 +1,7 @@
 """Estimates stay within their stated error of the exact answers."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,9 +54,9 @@ def assert_heavy(reported: dict[str, int], counts: dict[str, int]):
 def test_each_feed_reports_its_own_heavy_tickers(spark, folder):
     rows = audits.approx_heavy_tickers(spark, folder).collect()
     for feed in ("daily", "intraday"):
-        counts = run_sql(folder, f"SELECT ticker FROM {feed}_feed").to_pandas().ticker.value_counts()
-        assert_heavy({r.ticker: r.estimated_rows for r in rows if r.feed == feed}, counts.to_dict())
-        assert {row.feed_rows for row in rows if row.feed == feed} == {counts.sum()}
+        counts = Counter(run_sql(folder, f"SELECT ticker FROM {feed}_feed")["ticker"].to_pylist())
+        assert_heavy({r.ticker: r.estimated_rows for r in rows if r.feed == feed}, counts)
+        assert {row.feed_rows for row in rows if row.feed == feed} == {counts.total()}
 
 
 def test_heavy_tickers_are_found_among_more_tickers_than_the_sketch_tracks(spark):

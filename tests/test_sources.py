@@ -11,7 +11,7 @@ from candlemill.operators.watchlist import watchlist_entries
 from candlemill.sources import csv_export
 from candlemill.sources.csv_import import parse_history_files, read_csv_folder, unreadable_files
 from candlemill.sources.text import DEFAULT_TICKERS, read_watchlist_file
-from candlemill.sources.versioned import VersionedTable
+from candlemill.sources.versioned import VersionedTable, read_table
 from tests.comparison import rows_of, settings
 from tests.tables import day
 
@@ -119,6 +119,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_writes_only_those(spark, ro
     assert rows_of(table.upsert(rows(("A", 4), ("C", 5)))) == [("A", 4), ("C", 5)]
     assert rows_of(table.insert_new(rows(("A", 6), ("D", 7)))) == [("D", 7)]
     assert rows_of(table.read()) == [("A", 4), ("B", 3), ("C", 5), ("D", 7)]
+    assert rows_of(read_table(spark, output)) == rows_of(table.read())
     assert rows_of(before) == [("A", 1), ("A", 2), ("B", 3)]
 
 
@@ -138,5 +139,5 @@ def test_small_versions_are_folded_and_nothing_is_removed(spark, rows, output):
         table.upsert(rows((ticker, n)))
     assert rows_of(table.read()) == [("A", 2), ("B", 1), ("C", 3)]
     obsolete = [Path(path) for path in table.obsolete_versions()]
-    assert [path.name for path in obsolete] == ["00000001-full", "00000002-upsert", "00000003-upsert"]
+    assert [int(path.name.split("-")[0]) for path in obsolete] == [1, 2, 3]
     assert all(path.exists() for path in obsolete)
