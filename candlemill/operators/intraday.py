@@ -8,7 +8,6 @@ from candlemill.functions.numeric import is_positive, round_price, whole_number
 from candlemill.operators.dedupe import first_per_key
 from candlemill.operators.joins import broadcast_if_small
 from candlemill.schemas import OHLC, OHLCV
-from candlemill.session import materialize
 
 BAR_KEY = ["ticker", "datetime"]
 SNAPSHOT_SESSIONS = 5
@@ -84,14 +83,14 @@ def snapshot_bars(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def coverage_report(listed: DataFrame, deliveries: DataFrame, saved: DataFrame) -> DataFrame:
-    """Per listed ticker, how many bars were saved or why none were, with the overall tally."""
+    """Per listed ticker, how many bars were saved or why none were."""
     counts = saved.groupBy("ticker").agg(F.count("*").alias("rows_saved"))
     outcome = (
         F.when(F.col("rows_saved") > 0, "saved")
         .when(F.col("has_feed"), "no_valid_rows")
         .otherwise("no_feed")
     )
-    report = materialize(
+    return (
         listed.select("ticker")
         .distinct()
         .join(deliveries.withColumn("has_feed", F.lit(True)), "ticker", "left")
@@ -99,13 +98,12 @@ def coverage_report(listed: DataFrame, deliveries: DataFrame, saved: DataFrame)
         .fillna({"rows_saved": 0})
         .select("ticker", "delivery_id", "rows_saved", outcome.alias("outcome"))
     )
-    tally = report.agg(
-        F.count_if(F.col("outcome") == "saved").alias("tickers_saved"),
-        F.count("*").alias("tickers_listed"),
-    ).first()
-    return report.withColumns(
-        {name: F.lit(count).cast("bigint") for name, count in tally.asDict().items()}
-    )
+
+
+def coverage_tally(report: DataFrame) -> dict[str, int]:
+    """How many tickers of a coverage report were saved, and how many were listed."""
+    saved = F.count_if(F.col("outcome") == "saved").alias("tickers_saved")
+    return report.agg(saved, F.count("*").alias("tickers_listed")).first().asDict()
 
 
 def _has_valid_close() -> Column:

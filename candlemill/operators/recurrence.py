@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 250_000
 
 
 class SeriesBlock:

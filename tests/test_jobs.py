@@ -165,7 +165,8 @@ def test_catching_up_neither_skips_nor_repeats_a_run(spark, tmp_path, output):
     assert_same_rows(log, run_sql(data.folder, duckdb_sql("daily_run_replay")))
 
 
-def test_the_intraday_run_replaces_only_tickers_with_a_usable_download(spark, tmp_path, output):
+def test_only_tickers_with_a_usable_download_get_a_new_snapshot(spark, tmp_path, output, caplog):
+    caplog.set_level("INFO", logger="candlemill")
     old, new = at(0, "09:00"), at(9, "09:00")
     data = market(
         spark,
@@ -185,10 +186,11 @@ def test_the_intraday_run_replaces_only_tickers_with_a_usable_download(spark, tm
         snapshot = intraday.refresh_snapshot(data, output)
         assert rows_of(snapshot, "ticker", "datetime", "close", "origin") == expected
     assert rows_of(read_table(spark, f"{output}/intraday_coverage")) == [
-        ("A", 2, 1, "saved", 1, 3),
-        ("failed", None, 0, "no_valid_rows", 1, 3),
-        ("silent", None, 0, "no_feed", 1, 3),
+        ("A", 2, 1, "saved"),
+        ("failed", None, 0, "no_valid_rows"),
+        ("silent", None, 0, "no_feed"),
     ]
+    assert "refreshed 1 of 3 listed tickers" in caplog.messages
 
 
 def test_the_archive_outlasts_the_downloads(spark, tmp_path, output):
