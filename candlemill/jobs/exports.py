@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.jobs.history import current_history
 from candlemill.jobs.intraday import current_snapshot
 from candlemill.operators.daily import stored_series
 from candlemill.operators.indicators import enrich
@@ -22,14 +21,14 @@ RECENT_SESSIONS = 30
 def export_history(data: MarketData, output: str) -> DataFrame:
     """Write every ticker's history with indicators, and return a manifest read from the files."""
     folder = f"{output}/daily_csv"
-    series = stored_series(current_history(data, output))
+    series = stored_series(data.current_history(output))
     write_ticker_files(enrich(series).drop("sessions_back"), folder)
     return describe_ticker_files(data.spark, folder, ENRICHED_BAR)
 
 
 def export_recent(data: MarketData, output: str, sessions: int = RECENT_SESSIONS) -> DataFrame:
     """Write each listed ticker's last sessions, with indicators from its whole history."""
-    series = data.listed_tickers().keep(current_history(data, output), stored_series)
+    series = data.listed_tickers().keep(data.current_history(output), stored_series)
     recent = enrich(series).where(F.col("sessions_back") < sessions)
     return write_csv_edition(recent, f"{output}/recent_csv")
 

@@ -5,7 +5,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from candlemill.jobs.history import current_history
 from candlemill.models.direction import DirectionModel, direction_examples, fit_direction
 from candlemill.models.price_range import RangeModel, fit_range, range_examples
 from candlemill.operators.daily import stored_series
@@ -18,13 +17,13 @@ _log = logging.getLogger(__name__)
 
 def forecast_direction(data: MarketData, output: str, cutoff: dt.date) -> DataFrame:
     """Write each row's chance of a rise in the next session, and the log loss per fold."""
-    examples = materialize(direction_examples(stored_series(current_history(data, output)), cutoff))
+    examples = materialize(direction_examples(stored_series(data.current_history(output)), cutoff))
     return _publish(fit_direction(examples), examples, f"{output}/direction")
 
 
 def forecast_range(data: MarketData, output: str, cutoff: dt.date) -> DataFrame:
     """Write each row's forecast of the next daily range, and the absolute error per fold."""
-    examples = materialize(range_examples(stored_series(current_history(data, output)), cutoff))
+    examples = materialize(range_examples(stored_series(data.current_history(output)), cutoff))
     return _publish(fit_range(examples), examples, f"{output}/range")
 
 

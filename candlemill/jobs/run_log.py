@@ -23,10 +23,11 @@ def replay_runs(
     """Log what each listed ticker's history showed after each day on which downloads landed.
 
     Runs that the log already has are skipped. The others are added in date order, several in one
-    pass and one atomic write, so a restart neither misses nor repeats a run.
+    pass and one atomic write, so a restart neither misses nor repeats a run. Every state is
+    rebuilt from the seed and the feed, since the history table may already hold later downloads.
     """
     log = VersionedTable(data.spark, f"{output}/run_log", RUN_LOG)
-    history, feed, listed = data.checked_daily_history(), data.daily_feed(), data.listed_tickers()
+    history, feed, listed = data.seed_history(), data.daily_feed(), data.listed_tickers()
     due = feed.select(exchange_date(F.col("fetched_at")).alias("run_date"))
     pending = sorted(_run_dates(due) - _run_dates(log.read()))
     for start in range(0, len(pending), runs_per_write):

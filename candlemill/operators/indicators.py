@@ -44,7 +44,7 @@ class Indicator(ABC):
 
     @abstractmethod
     def results(self) -> dict[str, Column]:
-        """The final columns, from the outputs of the recurrence or else from the windows."""
+        """The final columns, from the windows and the outputs of the recurrence."""
 
 
 @dataclass(frozen=True)
@@ -293,6 +293,8 @@ def enrich(series: DataFrame) -> DataFrame:
 
 
 def _compute(series: DataFrame, indicators: Sequence[Indicator], rolling: Rolling) -> DataFrame:
+    if len(set(map(type, indicators))) < len(indicators):
+        raise ValueError("two indicators of one kind share column names; add them one at a time")
     if PRICE not in series.columns:
         series = with_basis_price(series, rolling.axis)
     windows = {"_position": rolling.axis.position()}

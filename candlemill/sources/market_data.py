@@ -14,6 +14,17 @@ from candlemill.operators.watchlist import watchlist_entries
 from candlemill.sources.csv_import import read_csv_folder
 from candlemill.sources.parquet import read_parquet, require_columns
 from candlemill.sources.text import DEFAULT_TICKERS, read_watchlist_file
+from candlemill.sources.versioned import VersionedTable
+
+
+def history_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The daily history that runs maintain below an output folder."""
+    return VersionedTable(spark, f"{output}/history", schemas.HISTORY_TABLE)
+
+
+def snapshot_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The 15-minute snapshot that runs maintain below an output folder."""
+    return VersionedTable(spark, f"{output}/intraday_snapshot", schemas.SNAPSHOT_TABLE)
 
 
 @dataclass(frozen=True)
@@ -47,14 +58,28 @@ class MarketData:
         return self._read("ticker_sectors", schemas.TICKER_SECTORS)
 
     def daily_history(self) -> DataFrame:
-        """The stored daily rows as they are, invalid and repeated ones included."""
+        """The stored daily rows as they are, invalid and repeated ones included.
+
+        If runs use this folder as their output too, these are the rows of the table they maintain.
+        """
+        table = history_table(self.spark, self.folder)
+        if table.exists():
+            return table.read()
         return self._read_stored("daily_history", schemas.DAILY_HISTORY)
 
-    def checked_daily_history(self) -> DataFrame:
-        """The same rows for a job that rewrites them: a table of the wrong shape is refused."""
+    def seed_history(self) -> DataFrame:
+        """The stored rows from before the first run.
+
+        A table of the wrong shape is refused, since all of its rows would pass for invalid.
+        """
         if not self.new_store:
             require_columns(self.spark, self._path("daily_history"), ["ticker", "date", "close"])
-        return self.daily_history()
+        return self._read_stored("daily_history", schemas.DAILY_HISTORY)
+
+    def current_history(self, output: str) -> DataFrame:
+        """The stored rows for a job: its history table below ``output``, or at first the seed."""
+        table = history_table(self.spark, output)
+        return table.read() if table.exists() else self.seed_history()
 
     def daily_series(self) -> DataFrame:
         """One valid stored bar per ticker and date."""

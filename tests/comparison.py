@@ -26,9 +26,9 @@ def run_sql(folder, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table, unrounded=UNROUNDED) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table, unrounded=UNROUNDED) -> None:
     """Both hold the same columns and the same rows, in any row order."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema(field.with_nullable(True) for field in actual.schema))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -35,6 +36,19 @@ def awkward_folder(spark, tmp_path_factory) -> str:
     return market(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)).folder
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``work(name)`` for each selected test of a module, and give the futures by name.
+
+    On small tables a query spends most of its time being planned on one core.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A fresh output folder for a job."""

@@ -9,10 +9,11 @@ QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return market(spark, tmp_path_factory.mktemp("empty")).folder
+def results(spark, tmp_path_factory, side_by_side):
+    folder = market(spark, tmp_path_factory.mktemp("empty")).folder
+    return side_by_side(lambda name: QUERIES[name](spark, folder).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_no_rows_out(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_no_rows_in_no_rows_out(results, name):
+    assert results[name].result() == []

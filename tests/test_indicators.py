@@ -192,3 +192,26 @@ def test_any_width_equals_a_plain_rolling_window(spark, width):
 def test_a_window_without_rows_is_refused(spark):
     with pytest.raises(ValueError, match="at least one row"):
         with_indicators(series(spark, [1]), MovingAverages((0,)))
+
+
+def test_two_indicators_of_one_kind_are_refused(spark):
+    with pytest.raises(ValueError, match="one at a time"):
+        with_indicators(series(spark, [1]), BollingerBands(10), BollingerBands(20))
+
+
+def test_worked_examples_of_change_deviation_and_trend(spark):
+    examples = {
+        (3869.0, 3954.0, 3644.2, 3565.07): (85, 2.2, 8.5, BULLISH),
+        (854.5, 861.4, 867.23, 823.7): (6.9, 0.81, -0.67, RANGE),
+        (4648.0, 4696.0, 4754.48, 4839.68): (48, 1.03, -1.23, BEARISH),
+        (4696.0, 4794.0, 4762.84, 4834.01): (98, 2.09, 0.65, RANGE),
+    }
+    rows = [
+        (ticker, day(n), given[n], *given[2:])
+        for ticker, given in enumerate(examples)
+        for n in (0, 1)
+    ]
+    bars = spark.createDataFrame(rows, ["ticker", "date", "close", "ma25", "ma75"])
+    result = with_trend(with_daily_change(bars)).where(F.col("date") == day(1))
+    actual = rows_of(result, "ticker", "change", "change_pct", "ma25_div_pct", "trend_status")
+    assert [row[1:] for row in actual] == list(examples.values())

@@ -9,9 +9,11 @@ import pytest
 
 from candlemill.jobs import exports, history, intraday, run_log
 from candlemill.operators.indicators import enrich
+from candlemill.plans import indicators
 from candlemill.plans.catalog import duckdb_sql
 from candlemill.schemas import ENRICHED_BAR
 from candlemill.sources.csv_export import read_ticker_files
+from candlemill.sources.market_data import history_table
 from candlemill.sources.versioned import read_table
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql, settings
@@ -67,7 +69,7 @@ def test_the_daily_run_repeats_and_leaves_unlisted_rows_alone(spark, data, outpu
     ]
     assert rows_of(history.refresh_history(data, output, AS_OF)) == rows_of(first)
     raw = data.daily_history().where("ticker = 'unlisted'")
-    kept = history.history_table(spark, output).read().where("ticker = 'unlisted'")
+    kept = history_table(spark, output).read().where("ticker = 'unlisted'")
     assert rows_of(kept, *raw.columns) == rows_of(raw)
 
 
@@ -85,6 +87,12 @@ def test_later_runs_build_on_the_table_and_not_on_the_seed(spark, data, output,
     ]
 
 
+def test_queries_see_a_history_that_is_maintained_in_their_folder(spark, data):
+    history.merge_history(data, data.folder, AS_OF)
+    status = indicators.history_status(spark, data.folder).where("ticker = 'A'")
+    assert rows_of(status, "last_date", "close") == [(day(2), 110)]
+
+
 def test_a_store_may_lack_columns_and_have_others(data, output):
     old_layout = arrow_table(STORE[:1], "close double, memo string, date date, ticker string")
     pq.write_table(old_layout, f"{data.folder}/daily_history.parquet")
@@ -136,7 +144,7 @@ def test_a_backfill_keeps_stored_rows_and_unreadable_files(spark, tmp_path, outp
         (110, 55, "fetched"),
     ]
     assert rows_of(history.backfill_history(data, output, AS_OF)) == rows_of(first)
-    assert history.history_table(spark, output).read().where("ticker = 'X'").count() == 1
+    assert history_table(spark, output).read().where("ticker = 'X'").count() == 1
     report = read_table(spark, f"{output}/unreadable_files")
     assert rows_of(report, "file_name", "csv_text") == [("B.csv", "?")]
 

@@ -9,17 +9,18 @@ QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 
-def check(spark, name, folder):
-    expected = run_sql(folder, duckdb_sql(name))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(folder)), expected)
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, sample_root, awkward_folder) -> str:
+    return str(sample_root / "sf0.01") if request.param == "sample" else awkward_folder
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_root, name):
-    check(spark, name, sample_root / "sf0.01")
+@pytest.fixture(scope="module")
+def results(spark, folder, side_by_side):
+    return side_by_side(lambda name: QUERIES[name](spark, folder).toArrow())
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_folder, name):
-    check(spark, name, awkward_folder)
+def test_a_query_returns_the_rows_of_its_sql(results, folder, name):
+    expected = run_sql(folder, duckdb_sql(name))
+    assert expected.num_rows > 0
+    assert_same_rows(results[name].result(), expected)
