@@ -1,7 +1,6 @@
 """Views of the trading day built from 15-minute bars."""
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from candlemill.operators.indicators import (
 )
 from candlemill.operators.intraday import BAR_KEY, valid_revisions
 from candlemill.operators.joins import latest_before
-from candlemill.operators.ranking import ROWS_PER_TASK, quantile_cuts, with_slice
+from candlemill.operators.ranking import ROWS_PER_TASK, cuts_for_groups, with_slice
 from candlemill.operators.windows import DAILY, INTRADAY, Axis
 from candlemill.schemas import OHLCV
 from candlemill.session import materialize
@@ -163,10 +162,10 @@ def latest_bar_indicators(bars: DataFrame) -> DataFrame:
 def bar_versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every version of each bar: its values, when it was current and how often it was seen.
 
-    A ticker that is polled all day repeats a bar without end. A large feed is therefore cut into
+    A ticker that is polled all day repeats a bar without end. A feed with such a ticker is cut into
     ranges of ``seq``; repeats collapse within each range, and only versions are joined up.
     """
-    cuts = quantile_cuts(feed, F.col("seq"), math.ceil(feed.count() / rows_per_task))
+    cuts = cuts_for_groups(feed, ["ticker"], "seq", rows_per_task)
     rows = valid_revisions(feed).select(*BAR_KEY, *OHLCV, "seq", "fetched_at").distinct()
     runs = with_slice(rows, "seq", cuts).withColumn("times_seen", F.lit(1))
     if cuts:

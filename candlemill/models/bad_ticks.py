@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import positive
+from candlemill.models.folds import WEIGHT_DECIMALS
 from candlemill.operators.windows import DAILY
 from candlemill.schemas import OHLC
 from candlemill.session import materialize
@@ -31,9 +32,9 @@ def score_bars(series: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame
     daily swing in log terms. Shapes that no real bar has start at the threshold.
     """
     bars = materialize(_measure(series))
-    market = bars.agg(F.percentile_approx("own_swing", 0.5)).first()[0] or 0.0
+    market = bars.agg(F.exp(F.avg(F.log("own_swing")))).first()[0] or 0.0
     own, weight = F.coalesce("own_swing", F.lit(0.0)), F.col("swings")
-    blended = (own * weight + round(market, 4) * _PRIOR_BARS) / (weight + _PRIOR_BARS)
+    blended = (own * weight + round(market, WEIGHT_DECIMALS) * _PRIOR_BARS) / (weight + _PRIOR_BARS)
     swing = F.col("typical_swing")
 
     def impossible(name: str) -> Column:

@@ -48,6 +48,15 @@ def quantile_cuts(frame: DataFrame, value: Column, slices: int) -> list[float]:
     return sorted(set(values.approxQuantile("value", shares, 0.1 / slices)))
 
 
+def cuts_for_groups(
+    frame: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK
+) -> list[float]:
+    """Values at which to cut the groups so that a task can sort a slice; none if all groups fit."""
+    tasks = math.ceil(largest_group(frame, keys) / rows_per_task)
+    # One group's values cover only part of the overall range, hence the finer cuts.
+    return quantile_cuts(frame, F.col(value), 4 * tasks) if tasks > 1 else []
+
+
 def with_slice(frame: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
     """Add ``_slice``, a number that rises with ``value`` and changes at each cut."""
     if not cuts:
@@ -73,14 +82,12 @@ def with_standings(
     ``salt`` column instead of being sorted.
     """
     frame = materialize(frame)
-    largest = largest_group(frame, next(iter(scopes.values())))
-    if largest <= rows_per_task:
+    cuts = cuts_for_groups(frame, next(iter(scopes.values())), value, rows_per_task)
+    if not cuts:
         for name, keys in scopes.items():
             frame = _rank_whole_groups(frame, value, name, keys)
         return frame
 
-    # One group's values cover only part of the overall range, hence the finer cuts.
-    cuts = quantile_cuts(frame, F.col(value), 4 * math.ceil(largest / rows_per_task))
     edges = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
     spread = F.when(F.col(value).isin(cuts), F.pmod(F.xxhash64(salt), F.lit(len(edges))))
     sliced = with_slice(frame.withColumn(value, F.col(value) + 0.0), value, edges)

@@ -1,7 +1,7 @@
 -- uses: series, average_true_range
 WITH RECURSIVE candidates AS MATERIALIZED (
     SELECT ticker, date, close, atr14, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
-           round_even((close - 2 * atr14) * 100, 0) / 100 AS candidate
+           round_even((close - 2 * atr14) * 100, 0) / 100 + 0 AS candidate
     FROM series JOIN average_true_range USING (ticker, date)
     WHERE atr14 IS NOT NULL
 ), trail (ticker, n, stop_price, stopped, leg_no) AS (

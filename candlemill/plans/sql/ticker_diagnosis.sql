@@ -10,6 +10,6 @@ SELECT ticker,
        last(rsi14 ORDER BY date) AS rsi_last,
        first(macd_hist ORDER BY date) AS hist_first,
        last(macd_hist ORDER BY date) AS hist_last,
-       last(round_even((week52_high - close) * 100, 0) / 100 ORDER BY date) AS gap_to_high
+       last(round_even((week52_high - close) * 100, 0) / 100 + 0 ORDER BY date) AS gap_to_high
 FROM (FROM indicator_table QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 30)
 GROUP BY ticker

@@ -15,4 +15,4 @@ WITH running AS (
     FROM (SELECT *, unnest([5, 20, 25, 75, 200]) AS width FROM running) AS now
     LEFT JOIN running AS earlier ON earlier.ticker = now.ticker AND earlier.n = now.n - width
 )
-SELECT *, round_even(total::DOUBLE / (prices * 10000), 0) / 100 AS mean FROM totals
+SELECT *, round_even(total::DOUBLE / (prices * 10000), 0) / 100 + 0 AS mean FROM totals

@@ -1,10 +1,12 @@
 """The command line, on the session of the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from candlemill import cli
+from candlemill.plans.catalog import named_queries
 from candlemill.sources.versioned import read_table
 from tests.comparison import rows_of
 from tests.tables import at, fetched, listing, market, write_table
@@ -53,3 +55,8 @@ def test_the_help_describes_every_name(command, capsys):
         cli.main([command, "--help"])
     listed = capsys.readouterr().out.split("names:\n")[1].splitlines()
     assert len(listed) >= 7 and all(len(line.split()) > 3 for line in listed)
+
+
+def test_the_guide_covers_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(named_queries())

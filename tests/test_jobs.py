@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from candlemill.plans import indicators
 from candlemill.plans.catalog import duckdb_sql
 from candlemill.schemas import ENRICHED_BAR
 from candlemill.sources.csv_export import read_ticker_files
-from candlemill.sources.market_data import history_table
+from candlemill.sources.market_data import MarketData, history_table
 from candlemill.sources.versioned import read_table
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql, settings
@@ -161,6 +162,18 @@ def test_exported_files_give_back_the_values_written(spark, tmp_path, output):
     assert_same_rows(read_ticker_files(spark, f"{output}/daily_csv", ENRICHED_BAR), expected)
 
 
+def test_the_daily_run_survives_the_loss_of_shuffle_output(spark, awkward_folder, output):
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    executor = spark._jsc.sc().env().executorId()
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(history.refresh_history, MarketData(spark, awkward_folder), output, AS_OF)
+        # Spark gives a stage four attempts, so three losses must never fail the job.
+        for _ in range(3):
+            wait([run], timeout=1)
+            tracker.removeOutputsOnExecutor(executor)
+    assert_same_rows(run.result(), run_sql(awkward_folder, duckdb_sql("daily_refresh")))
+
+
 def test_catching_up_neither_skips_nor_repeats_a_run(spark, tmp_path, output):
     tables = awkward_tables(seed=3)
     second_day = dt.datetime(2025, 6, 25, tzinfo=TOKYO)
