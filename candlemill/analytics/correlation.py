@@ -19,6 +19,8 @@ from candlemill.session import materialize
 
 WINDOW_DATES = 60
 
+_TIE_DECIMALS = 9
+
 
 def return_vectors(series: DataFrame, dates: int = WINDOW_DATES) -> DataFrame:
     """The ``returns`` of each ticker that has one on all of the market's latest dates with any.
@@ -156,24 +158,24 @@ def _by_sector(vectors: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def _best_peers(own: pa.Table, others: pa.Table, correlations: np.ndarray, top: int) -> pa.Table:
-    """Each row's best columns. Columns are in name order, and ``argmax`` takes the first tie."""
-    merit = np.ascontiguousarray(correlations.round(9))
-    rows = np.arange(own.num_rows)
-    picks = np.empty((min(top, others.num_rows), own.num_rows), dtype=np.int64)
-    merits = np.empty(picks.shape)
-    for place in range(len(picks)):
-        picks[place] = merit.argmax(axis=1)
-        merits[place] = merit[rows, picks[place]]
-        merit[rows, picks[place]] = -np.inf
-    places, rows = np.nonzero(np.isfinite(merits))
-    columns = picks[places, rows]
+    """Each row's ``top`` best columns, with ties in column order, which is name order.
+
+    The ``top``-th largest of a row's stripe maxima is a floor that its best values all reach, so
+    only the few cells above it have to be sorted.
+    """
+    stripes = np.array_split(correlations, 4 * top, axis=1)
+    maxima = np.sort([stripe.max(axis=1, initial=-1.0) for stripe in stripes], axis=0)
+    rows, columns = np.nonzero(correlations >= maxima[-top, :, None] - 2 * 10.0**-_TIE_DECIMALS)
+    merit = correlations[rows, columns].round(_TIE_DECIMALS) + 0.0
+    order = np.lexsort((columns, -merit, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top]
     return pa.table(
         {
-            "ticker": own["ticker"].take(rows),
-            "peer": others["ticker"].take(columns),
-            "sector": own["sector"].take(rows),
-            "correlation": correlations[rows, columns],
-            "merit": merits[places, rows] + 0.0,
+            "ticker": own["ticker"].take(rows[best]),
+            "peer": others["ticker"].take(columns[best]),
+            "sector": own["sector"].take(rows[best]),
+            "correlation": correlations[rows[best], columns[best]],
+            "merit": merit[best],
         }
     )
 

@@ -41,6 +41,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def unit_rows(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return vectors centred and scaled to length 1, so that dot products are correlations."""
     matrix = as_matrix(returns)
+    # Shrinking each row first keeps the squares of an absurd return finite.
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     centred = matrix - matrix.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
@@ -68,7 +70,8 @@ def map_tiles(
         left, right = (rows.filter(pc.equal(rows["block"], block)) for block in key[-2:])
         correlations = np.empty((left.num_rows, right.num_rows))
         if correlations.size:
-            correlations = (unit_rows(left["returns"]) @ unit_rows(right["returns"]).T).clip(-1, 1)
+            np.matmul(unit_rows(left["returns"]), unit_rows(right["returns"]).T, out=correlations)
+            correlations.clip(-1, 1, out=correlations)
         if key[-2] == key[-1]:
             correlations[np.tri(left.num_rows, dtype=bool)] = -np.inf
         return examine(Tile(left, right, correlations))

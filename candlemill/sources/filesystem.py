@@ -48,13 +48,16 @@ def concatenate(spark: SparkSession, header: bytes, parts: Iterable[str], target
 
 def swap_in(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished file or folder its public name, so that readers never see it half written."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    source, destination = _path(spark, staged), _path(spark, target)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    files, _ = _resolve(spark, target)
-    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
-    context.rename(source, destination, options)
+    files, destination = _resolve(spark, target)
+    if files.exists(destination):
+        # Only this interface can replace a file in one step.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+        context.rename(_path(spark, staged), destination, options)
+    elif not files.rename(_path(spark, staged), destination):
+        raise OSError(f"could not rename {staged} to {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -94,4 +97,4 @@ def _path(spark: SparkSession, path: str):
 
 def _resolve(spark: SparkSession, path: str):
     location = _path(spark, path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
