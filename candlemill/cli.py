@@ -10,7 +10,8 @@ from candlemill.functions.clock import exchange_today
 from candlemill.jobs import exports, forecasts, history, intraday, run_log
 from candlemill.plans.catalog import named_queries
 from candlemill.plans.defaults import TRAINING_CUTOFF
-from candlemill.session import build_session
+from candlemill.session import build_session, size_shuffles
+from candlemill.sources.filesystem import total_bytes
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.parquet import write_parquet
 from candlemill.sources.text import DEFAULT_TICKERS
@@ -57,8 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(args.conf))
+    size_shuffles(spark, total_bytes(spark, args.data))
     data = MarketData(
-        build_session(args.master, dict(args.conf)),
+        spark,
         args.data,
         watchlist_file=args.watchlist,
         default_tickers=args.default_tickers,

@@ -24,6 +24,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Beyond this, tracking the shuffle blocks costs more than letting the sorts spill.
+_MOST_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,6 +39,17 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the user has chosen one.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of a window.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        needed = min(input_bytes // _BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

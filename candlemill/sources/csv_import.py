@@ -47,7 +47,8 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     lines = (
         _inspect(files)
         .where(F.col("reason").isNull())
-        .select("ticker", *places, numbered)
+        .select("ticker", *places, "csv_text")
+        .select("ticker", *_PARSERS, numbered)
         .repartition("ticker", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
         .withColumn("fields", csv_fields(F.col("line")))
     )

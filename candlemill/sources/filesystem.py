@@ -25,6 +25,12 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in files.listStatus(location)}
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything below a folder; 0 if the folder is missing."""
+    files, location = _resolve(spark, folder)
+    return files.getContentSummary(location).getLength() if files.exists(location) else 0
+
+
 def has_subfolder(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds another one. Stops at the first, however many there are."""
     files, location = _resolve(spark, folder)

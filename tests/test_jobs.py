@@ -17,7 +17,7 @@ from candlemill.sources.csv_export import read_ticker_files
 from candlemill.sources.market_data import MarketData, history_table
 from candlemill.sources.versioned import read_table
 from tests.awkward import awkward_tables
-from tests.comparison import assert_same_rows, rows_of, run_sql, settings
+from tests.comparison import assert_same_rows, column_of, rows_of, run_sql, settings
 from tests.tables import (
     AS_OF,
     TOKYO,
@@ -74,6 +74,16 @@ def test_the_daily_run_repeats_and_leaves_unlisted_rows_alone(spark, data, outpu
     assert rows_of(kept, *raw.columns) == rows_of(raw)
 
 
+def test_a_short_watchlist_does_not_rewrite_a_large_table(spark, tmp_path, output):
+    others = [stored(100 + n, n, 5, ticker="unlisted") for n in range(50)]
+    tables = {"watchlist_lines": listing("A"), "daily_history": STORE[:2] + others}
+    history.refresh_history(market(spark, tmp_path / "1", **tables), output, AS_OF)
+    next_day = market(spark, tmp_path / "2", daily_feed=FEED, **tables)
+    assert column_of(history.refresh_history(next_day, output, AS_OF), "ma5") == [100, 50, 70]
+    assert spark.read.parquet(str(max(Path(output).glob("history/*")))).count() == 3
+    assert history_table(spark, output).read().count() == 53
+
+
 def test_later_runs_build_on_the_table_and_not_on_the_seed(spark, data, output, tmp_path):
     history.merge_history(data, output, AS_OF)
     later = market(spark, tmp_path / "later", daily_feed=[fetched(0, 2, 999), fetched(9, 3, 120)])

@@ -9,7 +9,7 @@ from candlemill.operators import daily
 from candlemill.operators.indicators import enrich
 from candlemill.operators.joins import KeyFilter
 from candlemill.plans import audits, indicators, signals
-from candlemill.session import materialize, shared_folder
+from candlemill.session import materialize, shared_folder, size_shuffles
 from candlemill.sources.filesystem import scratch_folder
 from candlemill.sources.market_data import MarketData
 from tests.comparison import plan_of, settings
@@ -86,3 +86,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(configured)
     assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
     assert configured in spark.sparkContext.getCheckpointDir()
+
+
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
+    def partitions(session, input_bytes):
+        size_shuffles(session, input_bytes)
+        return int(session.conf.get("spark.sql.shuffle.partitions"))
+
+    def undecided():
+        session = spark.newSession()
+        session.conf.unset("spark.sql.shuffle.partitions")
+        return session
+
+    assert partitions(spark, 2**40) == 8
+    assert partitions(undecided(), 0) == spark.sparkContext.defaultParallelism
+    assert partitions(undecided(), 2**40) == 16384
