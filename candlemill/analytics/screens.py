@@ -21,8 +21,9 @@ from candlemill.operators.ranking import with_position
 from candlemill.operators.summary import with_trend
 from candlemill.session import materialize
 
-# Net points from which a call is made, and the age in days beyond which indicators are stale.
+# Net points from which a call is made.
 DECISIVE_POINTS = 2
+# A series is stale if it ends more days than this before that of any other listed ticker.
 STALE_DAYS = 10
 
 
@@ -150,7 +151,7 @@ def advise(series: DataFrame, listed: DataFrame) -> DataFrame:
         "date",
         "close",
         F.when(buy, "buy").when(sell, "sell").otherwise("wait").alias("advice"),
-        target.when(is_usable, F.col("ma25")).alias("target_price"),
+        target.when(is_usable, F.coalesce("ma25", "close")).alias("target_price"),
         stop.alias("stop_price"),
         "score",
         F.array_join("reasons", ",").alias("reasons"),

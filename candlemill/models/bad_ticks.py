@@ -21,7 +21,7 @@ SUSPECT_SCORE = 8.0
 _PRIOR_BARS = 20
 # No swing counts as smaller than this share of the price, or than one yen on a very cheap share.
 _SMALLEST_SWING = 1e-3
-# The log distance by which rounding alone can put a price outside its bar's range.
+# The log distance by which floating-point error alone can put a price outside its bar's range.
 _SLACK = 1e-9
 
 

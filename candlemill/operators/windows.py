@@ -4,8 +4,6 @@ A series holds one row per ticker and time. Its length is therefore bounded by t
 (a century is 25,000 daily bars), however often a feed repeats the ticker.
 """
 
-import functools
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -76,7 +74,8 @@ class Rolling:
     first pass aggregates short blocks, shared by all widths, and a second combines lagged blocks.
     Unlike a difference of running sums, this forgets an outlier once it has left the frame.
 
-    The columns that the methods return are valid only inside :meth:`add_columns`.
+    A frame is the ``rows`` rows that end ``skip`` rows before the current one. The columns that
+    the methods return are valid only inside :meth:`add_columns`.
     """
 
     def __init__(self, axis: Axis):
@@ -84,17 +83,14 @@ class Rolling:
         self._ordered = axis.ordered
         self._partials: dict[str, Column] = {}
 
-    def sum(self, column: str, rows: int) -> Column:
-        """The sum of the non-null values of the last ``rows`` rows, 0 if there are none."""
-        zero, blocks, offset = F.lit(0), [], 0
-        while offset < rows or not blocks:
-            width = _widest_block(rows - offset)
-            blocks.append(F.coalesce(self.lag(self._block(F.sum, column, width), offset), zero))
-            offset += width
-        return functools.reduce(operator.add, blocks)
+    def sum(self, column: str, rows: int, skip: int = 0) -> Column:
+        """The sum of the non-null values in the frame, 0 if there are none."""
+        width = _widest_block(rows)
+        newest = F.coalesce(self.lag(self._block(F.sum, column, width), skip), F.lit(0))
+        return newest if width == rows else newest + self.sum(column, rows - width, skip + width)
 
     def max(self, column: str, rows: int, skip: int = 0) -> Column:
-        """The largest value of the ``rows`` rows that end ``skip`` rows before the current one."""
+        """The largest value in the frame. Its blocks may overlap."""
         width = _widest_block(rows)
         block = self._block(F.max, column, width)
         offsets = sorted({*range(0, rows - width, width), rows - width})
@@ -106,7 +102,7 @@ class Rolling:
         return F.col(self._block(F.stddev_pop, column, rows))
 
     def count(self, column: str, rows: int, skip: int = 0) -> Column:
-        """The number of non-null values in the same frame as :meth:`max`."""
+        """The number of non-null values in the frame."""
         name = f"_count_{column}"
         if name not in self._partials:
             self._partials[name] = F.count(column).over(self.axis.so_far)
@@ -135,8 +131,8 @@ class LastFrame(Rolling):
         self._whole = axis.whole
         self._partials["_rows_back"] = axis.length() - axis.position()
 
-    def sum(self, column: str, rows: int) -> Column:
-        return F.coalesce(self._last(F.sum, column, rows), F.lit(0))
+    def sum(self, column: str, rows: int, skip: int = 0) -> Column:
+        return F.coalesce(self._last(F.sum, column, rows, skip), F.lit(0))
 
     def max(self, column: str, rows: int, skip: int = 0) -> Column:
         return self._last(F.max, column, rows, skip)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics import screens, signals
+from candlemill.operators.daily import stored_series
 from candlemill.operators.watchlist import watchlist_entries
 from candlemill.sources.market_data import MarketData
 
@@ -35,7 +36,8 @@ def ticker_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 def position_advice(spark: SparkSession, folder: str) -> DataFrame:
     """A buy, wait or sell call for each listed ticker, with target, stop and reasons."""
     data = MarketData(spark, folder)
-    return screens.advise(data.daily_series(), watchlist_entries(data.watchlist_lines()))
+    series = data.listed_tickers().keep(data.daily_history(), stored_series)
+    return screens.advise(series, watchlist_entries(data.watchlist_lines()))
 
 
 def perfect_order_spells(spark: SparkSession, folder: str) -> DataFrame:
