@@ -32,7 +32,7 @@ _MOST_PARTITIONS = 200_000
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Create a session tuned for these jobs. Results do not depend on any of its settings."""
+    """Create a session tuned for these jobs. They give the same rows without its settings."""
     builder = SparkSession.builder.appName("candlemill")
     if master:
         builder = builder.master(master)
