@@ -1,4 +1,4 @@
-"""Connected components of a graph of tickers."""
+"""Connected components of a graph."""
 
 import itertools
 
@@ -8,32 +8,32 @@ from pyspark.sql import functions as F
 from candlemill.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each ``ticker`` of ``nodes`` with a ``component``: one member of its linked set.
+def connected_components(nodes: DataFrame, edges: DataFrame, key: str = "ticker") -> DataFrame:
+    """Label each ``key`` of ``nodes`` with a ``component``: one member of its linked set.
 
-    ``edges`` has the columns ``ticker`` and ``neighbor``. In each pass every node merges into its
+    ``edges`` has the columns ``key`` and ``neighbor``. In each pass every node merges into its
     lowest-ranking neighbor, and the graph is rebuilt on the nodes that remain. The first pass
     ranks by name, which finishes stars around a first name at once. Later passes rank by a fresh
     hash, so that even a long chain shrinks by a constant factor each time.
     """
-    labels = nodes.select("ticker", F.col("ticker").alias("component"))
-    edges = _undirected(edges)
+    labels = nodes.select(key, F.col(key).alias("component"))
+    edges = _undirected(edges.select(F.col(key).alias("node"), "neighbor"))
     for number in itertools.count():
         if edges.isEmpty():
             break
         leaders = materialize(_leaders(edges, seed=number))
         labels = materialize(_follow(labels, "component", leaders))
-        edges = _undirected(_follow(_follow(edges, "ticker", leaders), "neighbor", leaders))
+        edges = _undirected(_follow(_follow(edges, "node", leaders), "neighbor", leaders))
     return labels
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Every link once in each direction, without loops."""
     directions = F.array(
-        F.struct("ticker", "neighbor"),
-        F.struct(F.col("neighbor").alias("ticker"), F.col("ticker").alias("neighbor")),
+        F.struct("node", "neighbor"),
+        F.struct(F.col("neighbor").alias("node"), F.col("node").alias("neighbor")),
     )
-    links = edges.where(F.col("ticker") != F.col("neighbor"))
+    links = edges.where(F.col("node") != F.col("neighbor"))
     return materialize(links.select(F.inline(directions)).distinct())
 
 
@@ -42,8 +42,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         order = F.xxhash64(name, F.lit(seed)) if seed else F.lit(0)
         return F.struct(order.alias("order"), F.col(name).alias("name"))
 
-    lowest = F.min(F.least(rank("ticker"), rank("neighbor")))
-    return edges.groupBy(F.col("ticker").alias("member")).agg(lowest["name"].alias("leader"))
+    lowest = F.min(F.least(rank("node"), rank("neighbor")))
+    return edges.groupBy(F.col("node").alias("member")).agg(lowest["name"].alias("leader"))
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

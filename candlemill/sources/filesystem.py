@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place on every machine."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The name and size of each entry of a folder; empty if the folder is missing."""
     files, location = _resolve(spark, folder)
