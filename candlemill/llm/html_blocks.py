@@ -101,7 +101,7 @@ def page_blocks(html: str) -> list[tuple]:
             block.text,
             block.words,
             block.link_density,
-            int(block.element.tag == "h1"),
+            int(block.element.tag == "h1" and not block.element.furniture),
             int(block.element.tag in _PARAGRAPHS),
             int(block.element.furniture),
             (1 if block.element.level >= level else -1) if level else 0,

@@ -5,7 +5,15 @@ import pytest
 import corpus_pipeline
 from candlemill.llm.curation import read_corpus_table
 from candlemill.llm.tables import stored
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, with_clashes, words
+from tests.llm.corpora import (
+    DOCUMENT_TYPES,
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_rows,
+    with_clashes,
+    words,
+)
 from tests.llm.test_jaccard import plain_classes
 
 
@@ -14,7 +22,8 @@ def stage_results(spark, docs, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, with_clashes(docs, "margin", "contaminated", "size"), folder))
         results.append(docs.collect())
-        assert stage is corpus_pipeline.write_token_files or docs.columns == corpus_pipeline.COLUMNS
+        if stage is not corpus_pipeline.write_token_files:
+            assert docs.columns == list(DOCUMENT_TYPES)
     return results
 
 
