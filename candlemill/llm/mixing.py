@@ -44,8 +44,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """``documents`` with their source's columns and the tokens ``taken``, repeats counted."""
-        taken = stored(self.pieces.groupBy("row").agg(F.sum("length").alias("taken")))
-        used = self.documents.join(broadcast_if_small(taken), "row", "left").fillna({"taken": 0})
+        taken = self.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+        used = self.documents.join(taken, "row", "left").fillna({"taken": 0})
         return _join_by_source(used, self.sources)
 
     def resampled(self) -> DataFrame:
