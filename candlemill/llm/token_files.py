@@ -30,14 +30,15 @@ from tokenizers import Tokenizer
 
 from candlemill.llm.columns import whole_text
 from candlemill.llm.tables import WorkerState
-from candlemill.llm.words import Ragged, WordMemo, offsets_of, slices
+from candlemill.llm.words import Ragged, WordMemo, from_binary, offsets_of, slices
 from candlemill.sources import filesystem
 
 _PARTS = ("tokens", "offsets", "docs")
 _SHARD = "shard bigint, id_bytes bigint, n_documents bigint, n_without_id bigint, n_tokens bigint"
 _PLACE = "doc_id bigint, shard bigint, start bigint, n_tokens bigint"
 _IDS_PER_BATCH = 4_000_000
-_SPACING_PROBE = " Two  words,\tit's\n\n3.5 more "
+_MARKS = ".,;:!?#$%&*"
+_SPACING_PROBE = " Two  words,\tit's.\n\n3.5 " + "".join(f"a{mark}b{mark * 3} " for mark in _MARKS)
 
 
 @dataclass
@@ -55,11 +56,9 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, without added special tokens but with the end id."""
         if self._memo:
-            ids = self._memo(texts)
+            ids = self._memo(_detach_marks(texts))
         else:
-            lists = self._ids(texts.to_pylist())
-            flat = np.fromiter(itertools.chain.from_iterable(lists), self.dtype)
-            ids = Ragged(flat, offsets_of([len(each) for each in lists]))
+            ids = from_lists(self._ids(texts.to_pylist()), self.dtype)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged(ended, offsets_of(ids.lengths() + 1))
 
@@ -83,10 +82,22 @@ class TextEncoder:
 
     @functools.cached_property
     def _memo(self) -> WordMemo | None:
-        """A tokenizer that splits at white space and drops it needs to see each word only once."""
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        drops_spaces = whole == list(itertools.chain.from_iterable(words))
-        return WordMemo(self._ids, self.dtype) if drops_spaces else None
+        """A tokenizer that drops spaces and cuts words from punctuation need see each only once."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_SPACING_PROBE, *added])
+        words = _detach_marks(pa.array([probe]))[0].as_py().split()
+        for view in (self._pieces, self._ids):
+            whole, *parts = view([probe, *words])
+            if whole != list(itertools.chain.from_iterable(parts)):
+                return None
+        return WordMemo(self._ids, self.dtype)
+
+    def _pieces(self, texts: list[str]) -> list[list[str]]:
+        """The stretches of each text within which tokens are formed."""
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return [[text] for text in texts]
+        return [[piece for piece, _ in splitter.pre_tokenize_str(text)] for text in texts]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -160,6 +171,15 @@ def map_shard(location: str, shard: int, id_bytes: int) -> tuple[np.ndarray, Rag
     return load("docs", "<i8"), Ragged(load("tokens", f"<u{id_bytes}"), offsets)
 
 
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and one of ``_MARKS``, so that fewer words are new."""
+    data, offsets = from_binary(texts.cast(pa.large_binary()), np.uint8)
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS.encode())).take(data[1:])) + 1
+    cuts = marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
+    spaced = Ragged(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+    return spaced.to_binary().view(pa.string())
+
+
 def _shard_path(location: str, shard: int) -> str:
     return f"{location}/shard-{shard:06d}"
 

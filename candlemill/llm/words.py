@@ -1,7 +1,7 @@
 """The words of a batch of texts as flat arrays, so that tasks need no Python step per word."""
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +54,12 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> Ragged:
     return Ragged(np.frombuffer(b"".join(column.to_pylist()), dtype), offsets_of(lengths))
 
 
+def from_lists(lists: list[list[int]], dtype: type) -> Ragged:
+    """Python lists of numbers, laid end to end."""
+    values = np.fromiter(itertools.chain.from_iterable(lists), dtype)
+    return Ragged(values, offsets_of(list(map(len, lists))))
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive lists of these lengths start, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -112,11 +118,12 @@ class WordMemo:
 
     def __init__(
         self,
-        expand: Callable[[list[str]], Iterable[Sequence[int]]],
+        expand: Callable[[list[str]], list[list[int]]],
         dtype: type,
-        max_bytes: int = 32 * 1024 * 1024,
+        max_bytes: int = 48 * 1024 * 1024,
     ):
         self._expand = expand
+        self._dtype = dtype
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_string())
         self._numbers = pa.array([], pa.large_list(pa.from_numpy_dtype(dtype)))
@@ -131,11 +138,18 @@ class WordMemo:
         """The place of each word in the memo, once the new ones have been added."""
         if self._words.nbytes + self._numbers.nbytes > self._max_bytes:
             self._words, self._numbers = self._words[:0], self._numbers[:0]
-        places = np.array(pc.index_in(vocabulary, value_set=self._words).fill_null(-1))
+        # Hashing the short vocabulary and probing with the long memo is the cheaper way round.
+        found = pc.index_in(self._words, value_set=vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new[start : start + 10_000].to_pylist() for start in range(0, len(new), 10_000))
-        expanded = (pa.array(self._expand(part), self._numbers.type) for part in parts)
-        self._numbers = pa.concat_arrays([self._numbers, *expanded])
+        parts = (new[start : start + 1000] for start in range(0, len(new), 1000))
+        self._numbers = pa.concat_arrays([self._numbers, *map(self._expanded, parts)])
         self._words = pa.concat_arrays([self._words, new])
         return places
+
+    def _expanded(self, words: pa.Array) -> pa.Array:
+        lists = self._expand(words.to_numpy(zero_copy_only=False).tolist())
+        numbers = from_lists(lists, self._dtype)
+        return pa.LargeListArray.from_arrays(numbers.offsets, numbers.values)
