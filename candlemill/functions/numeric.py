@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_UNIT = 1e6
 MICROS_PER_CENT = 1e4
+# What a price has beyond whole cents is counted in specks.
+SPECKS_PER_CENT = 10**15
 
 
 def is_finite(value: Column) -> Column:
@@ -70,16 +72,32 @@ def round_price(value: Column) -> Column:
 
 
 def to_micros(price: Column) -> Column:
-    """A price in millionths, as a whole number whenever it has at most six decimals.
-
-    Doubles add whole numbers without error below 2**53, so a window of 200 prices of up to
-    45 million sums exactly. Other prices keep double precision, and nothing can raise.
-    """
+    """A price in millionths, as a whole number whenever it has at most six decimals."""
     scaled = price * MICROS_PER_UNIT
     whole = F.rint(scaled)
     return F.when(whole / MICROS_PER_UNIT == price, whole).otherwise(scaled)
 
 
+def split_cents(price: Column) -> tuple[Column, Column]:
+    """A price, read as a decimal, as the nearest whole cents and the specks that remain.
+
+    Both parts add up without error, as decimals would, but in machine arithmetic. That covers 17
+    decimals, which is every digit of a double from 0.1 up, and sums of up to 10**13.
+    """
+    cents = F.rint(price * 100)
+    rest = price.try_cast("decimal(30, 17)") * 100 - cents.try_cast("decimal(16, 0)")
+    specks = (rest.try_cast("decimal(16, 15)") * SPECKS_PER_CENT).cast("bigint")
+    return cents, F.coalesce(F.when(cents / 100 != price, specks), F.lit(0))
+
+
+def exact_mean(cents: Column, specks: Column, count: Column) -> Column:
+    """The sums of :func:`split_cents` over a count, to cents with ties to even; null if it is 0."""
+    # Only whole half cents can make a tie. A quarter cent stands in for whatever lies between two.
+    odd = F.pmod(specks, F.lit(SPECKS_PER_CENT // 2))
+    total = cents + (specks - odd) / SPECKS_PER_CENT + F.signum(odd) / 4
+    return F.rint(F.try_divide(total, count)) / 100 + 0.0
+
+
 def rounded_mean(micros: Column, count: Column) -> Column:
     """A sum of millionths over a count, rounded to cents with ties to even; null if it is 0."""
     return F.rint(F.try_divide(micros, count * MICROS_PER_CENT)) / 100 + 0.0

@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import (
+    MICROS_PER_CENT,
     MICROS_PER_UNIT,
+    SPECKS_PER_CENT,
+    exact_mean,
     growth,
     round_indicator,
     rounded_mean,
+    split_cents,
     to_micros,
 )
 from candlemill.operators.recurrence import Recurrence, run_recurrences
@@ -26,7 +30,7 @@ from candlemill.schemas import INDICATOR_COLUMNS
 PRICE = "basis_price"
 YEAR_SESSIONS = 252
 
-_MICROS = "_micros"
+_MICROS, _CENTS, _SPECKS = "_micros", "_cents", "_specks"
 # Bound on the error of Spark's standard deviation, relative to the mean of its values.
 _DEVIATION_ERROR = 2.0**-50
 
@@ -54,13 +58,10 @@ class MovingAverages(Indicator):
     widths: tuple[int, ...] = (5, 25, 75, 200)
 
     def windows(self, rolling: Rolling) -> dict[str, Column]:
-        return {
-            f"_ma{rows}": rounded_mean(rolling.sum(_MICROS, rows), rolling.count(_MICROS, rows))
-            for rows in self.widths
-        }
+        return dict(item for rows in self.widths for item in _sum_windows(rolling, rows).items())
 
     def results(self) -> dict[str, Column]:
-        return {f"ma{rows}": F.col(f"_ma{rows}") for rows in self.widths}
+        return {f"ma{rows}": exact_mean(*map(F.col, _sum_names(rows))) for rows in self.widths}
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,13 @@ class BollingerBands(Indicator):
     deviations: float = 2
 
     def windows(self, rolling: Rolling) -> dict[str, Column]:
-        return {
-            "_band_sum": rolling.sum(_MICROS, self.rows),
-            "_band_count": rolling.count(_MICROS, self.rows),
-            "_band_std": rolling.deviation(_MICROS, self.rows),
-        }
+        deviation = rolling.deviation(_MICROS, self.rows)
+        return _sum_windows(rolling, self.rows) | {"_band_std": deviation}
 
     def results(self) -> dict[str, Column]:
-        total, count, deviation = F.col("_band_sum"), F.col("_band_count"), F.col("_band_std")
+        cents, specks, count = map(F.col, _sum_names(self.rows))
+        total = cents * MICROS_PER_CENT + specks / (SPECKS_PER_CENT / MICROS_PER_CENT)
+        deviation = F.col("_band_std")
         # count * deviation is the square root of a whole number. A band can land on a half cent
         # only if that root is whole too, so restoring it makes such ties round exactly.
         root = count * deviation
@@ -87,7 +87,7 @@ class BollingerBands(Indicator):
         return {
             f"std{self.rows}": deviation / MICROS_PER_UNIT,
             "bb_upper": rounded_mean(total + width, count),
-            "bb_mid": rounded_mean(total, count),
+            "bb_mid": exact_mean(cents, specks, count),
             "bb_lower": rounded_mean(total - width, count),
         }
 
@@ -302,13 +302,25 @@ def _compute(series: DataFrame, indicators: Sequence[Indicator], rolling: Rollin
     for indicator in indicators:
         windows |= indicator.windows(rolling)
         results |= indicator.results()
-    rows = rolling.add_columns(series.withColumn(_MICROS, to_micros(F.col(PRICE))), windows)
+    cents, specks = split_cents(F.col(PRICE))
+    parts = {_MICROS: to_micros(F.col(PRICE)), _CENTS: cents, _SPECKS: specks}
+    rows = rolling.add_columns(series.withColumns(parts), windows)
     if recurrences := [each for indicator in indicators if (each := indicator.recurrence())]:
         recurred = run_recurrences(recurrences, F.col("_position"))
         rows = rows.withColumn("_recurred", recurred).select("*", "_recurred.*")
     return rows.withColumns(results).select(*dict.fromkeys([*series.columns, *results]))
 
 
+def _sum_names(rows: int) -> list[str]:
+    return [f"_{part}_of_{rows}" for part in ("cents", "specks", "prices")]
+
+
+def _sum_windows(rolling: Rolling, rows: int) -> dict[str, Column]:
+    """What the exact mean price of the last ``rows`` rows takes."""
+    sums = rolling.sum(_CENTS, rows), rolling.sum(_SPECKS, rows), rolling.count(_CENTS, rows)
+    return dict(zip(_sum_names(rows), sums))
+
+
 def _span_weight(span: int) -> float:
     return 2 / (span + 1)
 

@@ -118,6 +118,23 @@ def test_means_round_ties_to_even(values):
     assert values("tie", "ma5") == [10.00, 10.00, 10.01, 10.02]
 
 
+def test_means_are_exact_for_many_decimals_and_huge_prices(spark):
+    rng, pairs = random.Random(0), [(Decimal("2092.6810798"), Decimal("2092.6889202"))]
+    for digits, places in [(4, 7), (4, 10), (1, 13), (10, 4)] * 100:
+        tie = Decimal(rng.randrange(100, 10 ** (digits + 2))) / 100 + Decimal("0.005")
+        gap, nudge = Decimal(rng.randrange(10**places)), Decimal(rng.choice([-1, 0, 0, 1]))
+        pairs.append((tie - gap / 10**places, tie + (gap + nudge) / 10**places))
+    rows = [
+        stored(n, n, float(price), ticker=f"{number:03}")
+        for number, pair in enumerate(pairs)
+        for n, price in enumerate(pair)
+    ]
+    means = enrich(frame(spark, "daily_history", rows)).where("sessions_back = 0")
+    expected = [float((sum(pair) / 2).quantize(Decimal("0.01"))) for pair in pairs]
+    assert expected[0] == 2092.68
+    assert column_of(means, "ma5") == column_of(means, "bb_mid") == expected
+
+
 def test_an_outlier_leaves_no_trace_once_it_is_out_of_the_window(values):
     last = [values("outlier", name)[-1] for name in ("ma200", "bb_upper", "bb_mid", "bb_lower")]
     assert last == [10.00, 10.02, 10.00, 10.00]
