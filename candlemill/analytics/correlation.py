@@ -20,6 +20,7 @@ from candlemill.session import materialize
 WINDOW_DATES = 60
 
 _TIE_DECIMALS = 9
+_FEWEST_BUCKETS = 16
 
 
 def return_vectors(series: DataFrame, dates: int = WINDOW_DATES) -> DataFrame:
@@ -57,7 +58,10 @@ def closest_peers(
         return pa.concat_tables([one_way, other_way])
 
     schema = "ticker string, peer string, sector string, correlation double, merit double"
-    found = map_tiles(_by_sector(vectors, sectors), ["sector"], best_of_tile, schema, block_tickers)
+    # With enough others in its own cone, a ticker's best peers are within that cone's width.
+    reach = F.when(F.col("members") > top, 2 * F.col("radius")).otherwise(math.pi)
+    members = _by_sector(vectors, sectors)
+    found = map_tiles(members, ["sector"], reach, best_of_tile, schema, block_tickers)
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("merit"), "peer"))
     best = found.withColumn("place", place).where(F.col("place") <= top)
     return best.select("ticker", "place", "peer", "sector", "correlation")
@@ -78,6 +82,7 @@ def linked_groups(
         map_tiles(
             _by_sector(vectors, sectors),
             ["sector"],
+            F.lit(math.acos(threshold)),
             lambda tile: _spanning_links(tile, threshold),
             "ticker string, neighbor string, links bigint",
             block_tickers,
@@ -104,12 +109,13 @@ def near_twins(
 ) -> DataFrame:
     """Pairs of tickers from the whole market whose correlation reaches ``threshold``.
 
-    Random hyperplanes sort the tickers into buckets of about ``bucket_tickers``, and only tickers
-    that share a bucket are compared, exactly. This is repeated with enough sets of planes that a
-    pair at the threshold is missed with probability ``miss_rate``, and closer pairs less often.
+    Random hyperplanes sort the tickers of any market into buckets of up to about
+    ``bucket_tickers``, and only tickers that share a bucket are compared, exactly. This is repeated
+    with enough sets of planes that a pair at the threshold is missed with probability
+    ``miss_rate``, and closer pairs less often.
     """
     tickers, length = vectors.agg(F.count("*"), F.max(F.size("returns"))).first()
-    bits = math.ceil(math.log2(max(tickers / bucket_tickers, 1)))
+    bits = math.ceil(math.log2(max(tickers / bucket_tickers, _FEWEST_BUCKETS)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
     planes = np.random.default_rng(seed).standard_normal((length or 1, tables, bits))
@@ -123,6 +129,7 @@ def near_twins(
     return map_tiles(
         hashed.select("*", F.posexplode("buckets").alias("table", "bucket")),
         ["table", "bucket"],
+        F.lit(math.acos(threshold)),
         lambda tile: _first_meetings(tile, threshold),
         "ticker_a string, ticker_b string, correlation double",
         bucket_tickers,

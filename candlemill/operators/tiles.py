@@ -2,6 +2,9 @@
 
 A group is cut into blocks, and each pair of blocks is one tile: one matrix product in one task.
 A tile returns only its findings. A group with a third of all tickers simply makes more tiles.
+
+Blocks are made of tickers with the same nearest pivot, so each lies in a cone around that pivot.
+Angles obey the triangle inequality, and two cones too far apart for the search make no tile.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.joins import broadcast_if_small
@@ -19,13 +22,18 @@ from candlemill.session import materialize
 # A tile of two such blocks has a correlation matrix of about 32 MB.
 BLOCK_TICKERS = 2048
 
+# Pivots are chosen among this many tickers. They decide how much is skipped, never the result.
+_PIVOT_SAMPLE = 4096
+# More than rounding can take from an angle.
+_ANGLE_SLACK = 1e-3
+
 
 @dataclass(frozen=True)
 class Tile:
     """Two blocks, each in ticker order, and the correlations between their rows.
 
     Where a block meets itself, each pair is in the upper triangle and the rest is ``-inf``. Over
-    all tiles of a group, every pair of tickers therefore occurs exactly once.
+    all tiles of a group, a pair of tickers therefore occurs at most once.
     """
 
     left: pa.Table
@@ -47,23 +55,55 @@ def unit_rows(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
+def deal_tiles(
+    vectors: DataFrame, group: Sequence[str], reach: Column, block_tickers: int = BLOCK_TICKERS
+) -> DataFrame:
+    """Each row of ``ticker`` and ``returns`` once per tile (``left``, ``right``) of its ``block``.
+
+    ``reach`` is the widest angle that can matter to a ticker. It may use the number of ``members``
+    of the ticker's cone, and the cone's ``radius``.
+    """
+    keys = [*group, "cone"]
+    placed, pivots = _place_in_cones(vectors, group, block_tickers)
+    cones = materialize(
+        placed.groupBy(*keys)
+        .agg(F.count("*").alias("members"), F.max("angle").alias("radius"))
+        .withColumns({"reach": reach, "blocks": F.ceil(F.col("members") / block_tickers)})
+    )
+
+    @F.arrow_udf("double")
+    def angle_between(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(_angles((pivots[one.to_numpy()] * pivots[other.to_numpy()]).sum(axis=1)))
+
+    gap = angle_between("own.cone", "other.cone") - F.col("own.radius") - F.col("other.radius")
+    first_block = F.shiftleft("other.cone", 32)
+    other_blocks = F.explode(F.sequence(first_block, first_block + F.col("other.blocks") - 1))
+    partners = materialize(
+        cones.alias("own")
+        .join(cones.alias("other"), list(group))
+        .where(gap <= F.greatest("own.reach", "other.reach") + _ANGLE_SLACK)
+        .select(*group, "own.cone", "own.blocks", other_blocks.alias("partner"))
+    )
+    block = F.shiftleft("cone", 32) + F.pmod(F.xxhash64("ticker"), F.col("blocks"))
+    sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    return (
+        placed.join(broadcast_if_small(partners), keys)
+        .withColumn("block", block)
+        .withColumns(sides)
+        .select(*vectors.columns, "block", *sides)
+    )
+
+
 def map_tiles(
     vectors: DataFrame,
     group: Sequence[str],
+    reach: Column,
     examine: Callable[[Tile], pa.Table],
     schema: str,
     block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
-    """Run ``examine`` on every tile of each group of ``ticker`` and ``returns`` rows."""
-    blocks = F.ceil(F.count("*") / block_tickers).cast("int")
-    sizes = materialize(vectors.groupBy(*group).agg(blocks.alias("blocks")))
-    tiled = (
-        vectors.join(broadcast_if_small(sizes), list(group))
-        .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
+    """Run ``examine`` on every tile that :func:`deal_tiles` makes."""
+    tiled = deal_tiles(vectors, group, reach, block_tickers)
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("ticker")
@@ -77,3 +117,42 @@ def map_tiles(
         return examine(Tile(left, right, correlations))
 
     return tiled.groupBy(*group, "left", "right").applyInArrow(run, schema)
+
+
+def _place_in_cones(
+    vectors: DataFrame, group: Sequence[str], block_tickers: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Add each ticker's ``cone`` and ``angle`` to that pivot. A group gets one pivot per block."""
+    wanted = F.ceil(F.count("*") / block_tickers).alias("pivots")
+    sizes = materialize(vectors.groupBy(*group).agg(wanted))
+    sample = vectors.orderBy(F.xxhash64("ticker")).select("returns").limit(_PIVOT_SAMPLE).toArrow()
+    pivots = _spread_out(sample["returns"], sizes.agg(F.max("pivots")).first()[0])
+
+    @F.arrow_udf("cone bigint, angle double")
+    def nearest(returns: pa.Array, allowed: pa.Array) -> pa.Array:
+        rows, allowed = unit_rows(returns), allowed.to_numpy()
+        cone, closeness = np.zeros(len(rows), np.int64), rows @ pivots[0]
+        for number, pivot in enumerate(pivots[: allowed.max()]):
+            own = np.where(number < allowed, rows @ pivot, -np.inf)
+            cone, closeness = np.where(own > closeness, number, cone), np.maximum(own, closeness)
+        return pa.StructArray.from_arrays([cone, _angles(closeness)], ["cone", "angle"])
+
+    sized = vectors.join(broadcast_if_small(sizes), list(group))
+    placed = sized.withColumn("place", nearest("returns", "pivots"))
+    return materialize(placed.select(*vectors.columns, "place.*")), pivots
+
+
+def _spread_out(returns: pa.ChunkedArray, count: int | None) -> np.ndarray:
+    """Up to ``count`` of the vectors, each the farthest from those before it."""
+    if not count:
+        return np.zeros((0, 1))
+    rows = unit_rows(returns)
+    chosen, closeness = [], np.full(len(rows), -np.inf)
+    for _ in range(min(count, len(rows))):
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, rows @ rows[chosen[-1]])
+    return rows[chosen]
+
+
+def _angles(correlations: np.ndarray) -> np.ndarray:
+    return np.arccos(correlations.clip(-1, 1))
