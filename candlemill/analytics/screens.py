@@ -1,5 +1,7 @@
 """Screens that answer "where does each ticker stand now?" with one row per ticker."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,20 +115,22 @@ def diagnose(series: DataFrame, sessions: int = 30) -> DataFrame:
     )
 
 
-def advise(series: DataFrame, listed: DataFrame) -> DataFrame:
+def advise(series: DataFrame, listed: DataFrame, as_of: dt.date) -> DataFrame:
     """A ``buy``, ``wait`` or ``sell`` call for every listed ticker, with the readings behind it.
 
     Each usual reading of the last row adds or takes one point, and two net points decide. Target
     and stop lie three and two average true ranges from the close. A waiting ticker's target is its
     25-session average, where the price would be worth another look. A ticker without history,
-    without a measurable range or with stale bars always waits, has no target, and says why.
+    without a measurable range or with bars that are stale on ``as_of`` always waits, has no target,
+    and says why.
     """
     tickers = listed.select("ticker").distinct()
     indicators = (MovingAverages((25, 75, 200)), Rsi(), Macd(), Atr(), YearHigh())
-    latest = materialize(latest_indicators(series.join(tickers, "ticker"), *indicators))
+    known = series.where(F.col("date") <= F.lit(as_of))
+    latest = latest_indicators(known.join(tickers, "ticker"), *indicators)
     obstacle = (
         F.when(F.col("date").isNull(), "no_history")
-        .when(F.datediff(_latest_date(latest), "date") > STALE_DAYS, "stale_history")
+        .when(F.datediff(F.lit(as_of), "date") > STALE_DAYS, "stale_history")
         .when(F.col("atr14").isNull(), "short_history")
         .when(F.col("atr14") <= 0, "no_movement")
     )

@@ -1,8 +1,8 @@
 """Scores for stored bars that pass validation but look like data errors.
 
 What is normal is learned per ticker, with medians so that the errors themselves do not count. A
-real jump or a split stays, while a bad tick is undone the next day or disagrees with the rest of
-its own bar. Only the latter two are measured.
+real jump or a split stays, while a bad tick is undone within two days or disagrees with the rest
+of its own bar. A jump too recent to tell which it is gets a reason of its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +43,7 @@ def score_bars(series: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame
     oddities = {
         "close_spike": F.col("close_spike") / swing,
         "adjustment_spike": F.col("adjustment_spike") / swing,
+        "unconfirmed_jump": F.col("unconfirmed_jump") / swing,
         "stray_extreme": F.col("stray_extreme") / swing,
         "outside_range": impossible("outside_range"),
         "inverted_range": impossible("inverted_range"),
@@ -75,10 +76,13 @@ def _measure(series: DataFrame) -> DataFrame:
     logs = logs.withColumn("log_factor", F.log(positive(F.col("adj_close"))) - close)
     width, middle = F.abs(high - low), (high + low) / 2
     previous = DAILY.lag(close)
+    # A split moves the close but not the adjusted close.
+    jumps = (F.abs(price - _usual(price, -1)) for price in (close, close + F.col("log_factor")))
     measures = {
         "swing": positive(F.greatest(width, F.abs(close - previous))),
         "close_spike": _spike(close),
         "adjustment_spike": _spike(F.col("log_factor")),
+        "unconfirmed_jump": F.when(DAILY.lead("date", 2).isNull(), F.least(*jumps)),
         "stray_extreme": F.greatest(
             high - F.greatest(close, previous), F.least(close, previous) - low
         ),
@@ -98,6 +102,13 @@ def _measure(series: DataFrame) -> DataFrame:
 
 
 def _spike(value: Column) -> Column:
-    """How far a value sticks out beyond both of its neighbours; null at the ends of a series."""
-    before, after = value - DAILY.lag(value), value - DAILY.lead(value)
+    """How far a value sticks out beyond the bars on both sides; null at the ends of a series."""
+    before, after = value - _usual(value, -1), value - _usual(value, 1)
     return F.when(before * after > 0, F.least(F.abs(before), F.abs(after)))
+
+
+def _usual(value: Column, side: int) -> Column:
+    """The median of the three values before (-1) or after (1) a row, or the farthest of fewer."""
+    near, middle, far = (DAILY.lead(value, side * step) for step in (1, 2, 3))
+    far = F.coalesce(far, middle, near)
+    return F.greatest(F.least(near, middle), F.least(F.greatest(near, middle), far))

@@ -59,5 +59,5 @@ def _fit(points: DataFrame, styles: int) -> KMeansModel:
     for seed in _SEEDS:
         model = KMeans(k=styles, seed=seed, initSteps=styles, maxIter=300, tol=1e-6).fit(points)
         if np.count_nonzero(model.summary.clusterSizes) == possible:
-            break
-    return model
+            return model
+    raise RuntimeError(f"every one of {len(_SEEDS)} starts left a style empty; ask for fewer")

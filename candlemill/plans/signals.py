@@ -1,10 +1,13 @@
 """Screens of the latest session, and signals over each ticker's whole history."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics import screens, signals
 from candlemill.operators.daily import stored_series
 from candlemill.operators.watchlist import watchlist_entries
+from candlemill.plans.defaults import AS_OF
 from candlemill.sources.market_data import MarketData
 
 
@@ -33,11 +36,11 @@ def ticker_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return screens.diagnose(MarketData(spark, folder).daily_series())
 
 
-def position_advice(spark: SparkSession, folder: str) -> DataFrame:
+def position_advice(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """A buy, wait or sell call for each listed ticker, with target, stop and reasons."""
     data = MarketData(spark, folder)
     series = data.listed_tickers().keep(data.daily_history(), stored_series)
-    return screens.advise(series, watchlist_entries(data.watchlist_lines()))
+    return screens.advise(series, watchlist_entries(data.watchlist_lines()), as_of)
 
 
 def perfect_order_spells(spark: SparkSession, folder: str) -> DataFrame:

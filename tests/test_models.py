@@ -142,6 +142,23 @@ def test_planted_errors_are_flagged_and_real_jumps_are_not(spark):
     ]
 
 
+def test_errors_of_two_bars_and_of_the_newest_bar_are_flagged_but_not_a_fresh_split(spark):
+    # The tenfold prices are made up for the test.
+    factors = {"double": {30: 10, 31: 10}, "last": {59: 10}, "split": {59: 0.2}}
+    rows = []
+    for ticker, own in factors.items():
+        for n in range(60):
+            price = (1000 + 5 * (n % 3)) * own.get(n, 1)
+            adjusted = price / 5 if ticker == "split" and n < 59 else price
+            rows.append(stored(n, n, price, ticker=ticker, adj_close=adjusted))
+    suspects = score_bars(frame(spark, "daily_history", rows)).where("is_suspect")
+    assert rows_of(suspects, "ticker", "date", "reason") == [
+        ("double", day(30), "close_spike"),
+        ("double", day(31), "close_spike"),
+        ("last", day(59), "unconfirmed_jump"),
+    ]
+
+
 def test_advice_follows_the_readings_and_covers_every_listed_ticker(spark):
     def drifting(slope):
         return [round(1000 + slope * n * n / 1000 + 4 * (-1) ** n, 2) for n in range(260)]
@@ -156,9 +173,11 @@ def test_advice_follows_the_readings_and_covers_every_listed_ticker(spark):
     rows = [stored(n, n, c, ticker=t) for t, own in closes.items() for n, c in enumerate(own)]
     bars = frame(spark, "daily_history", [*rows, stored(0, 257, 5, ticker="new")])
     tickers = ["up", "up", "down", "flat", "stale", "new", "unknown"]
-    advice = advise(bars, spark.createDataFrame([(t,) for t in tickers], "ticker string")).collect()
+    listed = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    advice = advise(bars, listed, day(257)).collect()
     calls = {row.ticker: row for row in advice}
     assert len(advice) == len(calls) == 6
+    assert advise(bars, listed.where("ticker = 'stale'"), day(257)).collect() == [calls["stale"]]
     up, down, flat = calls.pop("up"), calls.pop("down"), calls.pop("flat")
     assert up.advice == "buy" and up.stop_price < up.close < up.target_price
     assert up.reasons.startswith("uptrend,perfect_order")
