@@ -15,11 +15,11 @@ from candlemill.operators import daily
 from candlemill.operators.dedupe import first_per_key
 from candlemill.operators.indicators import STANDARD_INDICATORS, with_indicators
 from candlemill.operators.joins import KeyFilter
-from candlemill.operators.summary import series_status
+from candlemill.operators.summary import STATUS_FIGURES, STATUS_INDICATORS
 from candlemill.operators.windows import DAILY, Axis
 from candlemill.schemas import INDICATOR_COLUMNS
 
-_PER_RUN = Axis(("ticker", "run_date"), "date")
+_PER_REWRITE = Axis(("ticker", "rewritten_on"), "date")
 _PER_STATE = Axis(("ticker", "is_after"), "date")
 
 
@@ -29,27 +29,30 @@ def status_after_runs(
     """Each listed ticker's status after each run; a run sees the downloads up to its Tokyo date.
 
     ``rows_added`` counts the dates that first became known on the run's own date. ``runs`` must be
-    ascending. A run that brings a ticker nothing repeats its previous status.
+    ascending. A run that brings a ticker nothing repeats its previous status, and one that only
+    appends days is read off the same series as the run before it.
     """
     offers = listed.keep(daily.competing_bars(history, feed, as_of, ["fetched_at"]), _daily_offers)
-    bars = _bars_in_use(offers.repartition("ticker"))
-    run, landed = F.col("run_date"), F.col("landed_on")
-    changes = F.collect_set(F.greatest(landed, F.lit(runs[0]))).over(Window.partitionBy("ticker"))
-    states = (
-        bars.where(landed <= F.lit(runs[-1]))
-        .withColumn("changes", changes)
-        .withColumn("run_date", F.explode("changes"))
-        .where(_is_within(run, landed, F.col("beaten_on")))
-        .withColumn("rows_added", F.count_if(run == F.col("known_on")).over(_PER_RUN.whole))
+    bars = _bars_in_use(offers.repartition("ticker")).where(F.col("landed_on") <= F.lit(runs[-1]))
+    run, since = F.col("run_date"), F.col("seen_since")
+    same_run = Window.partitionBy(*_PER_REWRITE.keys, since)
+    counted = _series_per_rewrite(bars, runs[0]).withColumn(
+        "rows_added", F.count_if(since == F.col("known_on")).over(same_run)
+    )
+    series = counted.withColumns(
+        {
+            "row_count": _PER_REWRITE.position().cast("bigint"),
+            "last_until": F.coalesce(_PER_REWRITE.lead(since), "next_rewrite"),
+        }
     )
-    statuses = series_status(states, _PER_RUN, carry=["rows_added"])
-    next_change = F.lead(run).over(Window.partitionBy("ticker").orderBy(run))
     return (
-        statuses.withColumns({"changed_on": run, "next_change": next_change})
+        with_indicators(series, *STATUS_INDICATORS, axis=_PER_REWRITE)
+        .where(~since.eqNullSafe(F.col("last_until")))
         .withColumn("run_date", F.explode(F.lit(list(runs))))
-        .where(_is_within(run, F.col("changed_on"), F.col("next_change")))
-        .withColumn("rows_added", F.col("rows_added") * (run == F.col("changed_on")).cast("int"))
-        .select(*statuses.columns)
+        .where(_is_within(run, since, F.col("last_until")))
+        .withColumn("rows_added", F.when(run == since, F.col("rows_added")).otherwise(0))
+        .withColumnRenamed("date", "last_date")
+        .select("ticker", "run_date", "row_count", "rows_added", "last_date", *STATUS_FIGURES)
     )
 
 
@@ -105,6 +108,30 @@ def _bars_in_use(offers: DataFrame) -> DataFrame:
     return spans.where(F.col("beaten_on").isNull() | (F.col("landed_on") < F.col("beaten_on")))
 
 
+def _series_per_rewrite(bars: DataFrame, first_run: dt.date) -> DataFrame:
+    """One series for each run that changes a ticker's past, with the days that later runs append.
+
+    That is a run that brings a bar no later than the latest one, or the first adjusted close.
+    ``seen_since`` is the first run that sees a bar in that series, and never falls along it.
+    """
+    run = F.greatest("landed_on", F.lit(first_run))
+    ticker = Window.partitionBy("ticker").orderBy("run_day")
+    earlier = ticker.rangeBetween(Window.unboundedPreceding, -1)
+    every = ticker.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keeps_basis = F.col("adj_close").isNull() | (F.count("adj_close").over(earlier) > 0)
+    appends = (F.col("date") > F.max("date").over(earlier)) & keeps_basis
+    return (
+        bars.withColumn("run_day", F.unix_date(run))
+        .withColumn("rewrite", F.when(appends, None).otherwise(run))
+        .withColumn("rewrites", F.sort_array(F.collect_set("rewrite").over(every)))
+        .select("*", F.posexplode("rewrites").alias("number", "rewritten_on"))
+        .withColumn("next_rewrite", F.get("rewrites", F.col("number") + 1))
+        .withColumn("seen_since", F.greatest(run, "rewritten_on"))
+        .where(_is_within(F.col("seen_since"), run, F.least("beaten_on", "next_rewrite")))
+        .drop("run_day", "rewrite", "rewrites", "number")
+    )
+
+
 def _is_within(day: Column, start: Column, end: Column) -> Column:
     """Whether ``day`` is on or after ``start`` and before ``end``, which may be open."""
     return (day >= start) & (end.isNull() | (day < end))

@@ -2,27 +2,22 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import second_of_day, seconds_from_midnight, session_slots
 from candlemill.functions.readings import band_side, traded_volume
+from candlemill.operators.daily import is_dated_between, merge_feed
 from candlemill.operators.indicators import (
-    PRICE,
     Atr,
     BollingerBands,
-    Macd,
     MovingAverages,
-    Rsi,
     YearHigh,
-    latest_indicators,
     with_indicators,
 )
-from candlemill.operators.intraday import BAR_KEY, valid_revisions
-from candlemill.operators.joins import latest_before
-from candlemill.operators.ranking import ROWS_PER_TASK, cuts_for_groups, with_slice
-from candlemill.operators.windows import DAILY, INTRADAY, Axis
-from candlemill.schemas import OHLCV
+from candlemill.operators.intraday import BAR_KEY
+from candlemill.operators.joins import KeyFilter, latest_before
+from candlemill.operators.windows import DAILY, Axis
 from candlemill.session import materialize
 
 SESSION_KEY = ["ticker", "date"]
@@ -102,8 +97,22 @@ def missing_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_sessions(bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """Compare each session's bars with its daily bar. Differing closes are no fault."""
+def daily_bars_around(
+    sessions: DataFrame, history: DataFrame, feed: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """The merged daily bars of the stored ``sessions``' tickers and span; no more is scanned."""
+    span = sessions.agg(F.min("date"), F.max("date")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    return merge_feed(
+        history.where(F.col("date").between(first, last)),
+        feed.where(is_dated_between(first, last)),
+        as_of,
+        KeyFilter(sessions.select("ticker").distinct()),
+    )
+
+
+def reconcile_sessions(sessions: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """Compare each of :func:`session_bars` with its daily bar. Differing closes are no fault."""
     is_above = F.col("bars.high") > F.col("daily.high")
     is_below = F.col("bars.low") < F.col("daily.low")
     verdict = (
@@ -117,11 +126,11 @@ def reconcile_sessions(bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
         for side in ("bars", "daily")
         for name in ("high", "low", "close", "volume")
     )
-    both = session_bars(bars).alias("bars").join(daily_bars.alias("daily"), SESSION_KEY, "left")
+    both = sessions.alias("bars").join(daily_bars.alias("daily"), SESSION_KEY, "left")
     return both.select(*SESSION_KEY, *figures, verdict.alias("verdict"))
 
 
-def is_in_force_from(session: dt.date | None) -> Column:
+def is_in_force_from(session: dt.date | Column | None) -> Column:
     """Whether a daily row, given its ``next_date``, can still set the levels from ``session`` on.
 
     This keeps years of superseded rows out of an as-of join with a few days of bars.
@@ -149,48 +158,3 @@ def with_daily_levels(bars: DataFrame, series: DataFrame) -> DataFrame:
         move.alias("move_in_atr"),
         band_side(F.col("close")).alias("band_side"),
     )
-
-
-def latest_bar_indicators(bars: DataFrame) -> DataFrame:
-    """Each ticker's average, RSI and MACD on its latest bar, counting bars instead of days."""
-    priced = bars.withColumn(PRICE, F.col("close"))
-    latest = latest_indicators(priced, MovingAverages((25,)), Rsi(), Macd(), axis=INTRADAY)
-    figures = ["close", "ma25", "rsi14", "macd", "macd_signal", "macd_hist"]
-    return latest.select(*BAR_KEY, F.col("row_count").alias("bars"), *figures)
-
-
-def bar_versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Every version of each bar: its values, when it was current and how often it was seen.
-
-    A ticker that is polled all day repeats a bar without end. A feed with such a ticker is cut into
-    ranges of ``seq``; repeats collapse within each range, and only versions are joined up.
-    """
-    cuts = cuts_for_groups(feed, ["ticker"], "seq", rows_per_task)
-    rows = valid_revisions(feed).select(*BAR_KEY, *OHLCV, "seq", "fetched_at").distinct()
-    runs = with_slice(rows, "seq", cuts).withColumn("times_seen", F.lit(1))
-    if cuts:
-        runs = _collapse_repeats(runs, [*BAR_KEY, "_slice"])
-    in_order = Window.partitionBy(*BAR_KEY).orderBy("seq")
-    return _collapse_repeats(runs, BAR_KEY).select(
-        *BAR_KEY,
-        F.row_number().over(in_order).cast("bigint").alias("version_no"),
-        *OHLCV,
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_order).alias("valid_to"),
-        "times_seen",
-    )
-
-
-def _collapse_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the first of each run of rows with equal values, adding up their ``times_seen``."""
-    arrival = Axis(tuple(keys), "seq")
-    values = F.struct(*OHLCV)
-    starts = rows.withColumns(
-        {
-            "is_start": ~values.eqNullSafe(arrival.lag(values)),
-            "seen_before": F.sum("times_seen").over(arrival.so_far) - F.col("times_seen"),
-            "seen_in_all": F.sum("times_seen").over(arrival.whole),
-        }
-    ).where("is_start")
-    seen = F.coalesce(arrival.lead("seen_before"), "seen_in_all") - F.col("seen_before")
-    return starts.withColumn("times_seen", seen).select(*rows.columns)

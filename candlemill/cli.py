@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from candlemill.functions.clock import exchange_today
-from candlemill.jobs import exports, forecasts, history, intraday, run_log
+from candlemill.jobs import exports, forecasts, history, intraday, maintenance, run_log
 from candlemill.plans.catalog import named_queries
 from candlemill.plans.defaults import TRAINING_CUTOFF
 from candlemill.session import build_session, size_shuffles
@@ -23,6 +23,7 @@ from candlemill.streaming.intraday import (
     SessionBarStream,
     SnapshotStream,
 )
+from candlemill.streaming.job import PUBLISH_SECONDS
 
 JOBS = {
     "daily": history.refresh_history,
@@ -41,6 +42,7 @@ JOBS = {
     "export-intraday": exports.export_snapshot,
     "forecast-direction": forecasts.forecast_direction,
     "forecast-range": forecasts.forecast_range,
+    "compact": maintenance.compact_tables,
 }
 STREAMS = {
     "daily": HistoryStream,
@@ -81,7 +83,7 @@ def _run_stream(data: MarketData, args: argparse.Namespace) -> None:
     # A running stream must not be tied to the day on which it was started.
     job = kind(data, args.output, **(_dates_for(kind, args) if args.as_of else {}))
     if args.landing:
-        job.start(args.landing, args.every).awaitTermination()
+        job.follow(args.landing, args.every, args.publish_seconds)
     else:
         job.replay()
 
@@ -113,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_store_options(stream)
     stream.add_argument("--landing", help="folder with a subfolder per feed; else replay --data")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+    stream.add_argument(
+        "--publish-seconds",
+        type=int,
+        default=PUBLISH_SECONDS,
+        help="how often a running stream rewrites its summary file",
+    )
 
     query = _add_command(commands, "query", "evaluate a named query", named_queries(), _run_query)
     query.add_argument("--output", help="new folder for the result as Parquet; else print it")

@@ -1,9 +1,11 @@
-"""Fields and values of hand-kept CSV lines, whose columns differ from file to file."""
+"""Fields, values and names of per-ticker CSV files, whose columns differ from file to file."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import finite, whole_number
+from candlemill.functions.numeric import finite, is_finite, whole_number
+
+SUFFIX = ".csv"
 
 # A quote protects commas only if it opens the field, and only up to the end of the line.
 _FIELD = r'(?:"(?:[^"\n]++|"")*+"?+)?+[^,\n]*+'
@@ -11,6 +13,8 @@ _QUOTED = r'(?s)^"(.*)"$'
 _NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 _INTEGER_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}$"
+# Enough places for the smallest double.
+_ALL_DECIMALS = "0.0" + "#" * 330
 
 
 def csv_lines(text: Column) -> Column:
@@ -51,3 +55,30 @@ def parse_count(field: Column) -> Column:
 def parse_date(field: Column) -> Column:
     """A real date written as ``yyyy-MM-dd``, else null."""
     return F.when(field.rlike(_ISO_DATE), field).try_cast("date")
+
+
+def plain_decimal(value: Column) -> Column:
+    """A double with all of its digits and no exponent: 12345678.5, not 1.23456785E7."""
+    spelled_out = F.call_function("format_number", value, F.lit(_ALL_DECIMALS))
+    has_exponent = (F.abs(value) >= 1e7) | ((F.abs(value) < 1e-3) & (value != 0))
+    return F.when(has_exponent & is_finite(value), spelled_out).otherwise(value.cast("string"))
+
+
+def without_suffix(file_name: Column) -> Column:
+    """The name of a CSV file, less its ending."""
+    return F.left(file_name, F.length(file_name) - len(SUFFIX))
+
+
+def file_stem(ticker: Column) -> Column:
+    """A ticker as a file name that is valid and visible anywhere. Usual tickers stay the same."""
+    stem = F.url_encode(ticker)
+    escapes = {r"\+": "%20", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F", "^$": "%"}
+    for pattern, escape in escapes.items():
+        stem = F.regexp_replace(stem, pattern, escape)
+    return stem
+
+
+def stem_ticker(stem: Column) -> Column:
+    """The ticker whose :func:`file_stem` this is. Any other name is the ticker as it stands."""
+    decoded = F.when(stem == "%", "").otherwise(F.try_url_decode(stem))
+    return F.when(stem.contains("%") & (file_stem(decoded) == stem), decoded).otherwise(stem)

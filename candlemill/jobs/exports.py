@@ -14,16 +14,20 @@ from candlemill.sources.csv_export import (
     write_ticker_files,
 )
 from candlemill.sources.market_data import MarketData
+from candlemill.sources.versioned import publish_table
 
 RECENT_SESSIONS = 30
 
 
 def export_history(data: MarketData, output: str) -> DataFrame:
-    """Write every ticker's history with indicators, and return a manifest read from the files."""
+    """Write every ticker's history with indicators, and a manifest read from the files.
+
+    The manifest lists what this export wrote. Any other file in the folder is of an earlier one.
+    """
     folder = f"{output}/daily_csv"
     series = stored_series(data.current_history(output))
-    write_ticker_files(enrich(series).drop("sessions_back"), folder)
-    return describe_ticker_files(data.spark, folder, ENRICHED_BAR)
+    written = write_ticker_files(enrich(series).drop("sessions_back"), folder)
+    return publish_table(describe_ticker_files(written, folder, ENRICHED_BAR), f"{folder}_manifest")
 
 
 def export_recent(data: MarketData, output: str, sessions: int = RECENT_SESSIONS) -> DataFrame:
@@ -36,6 +40,6 @@ def export_recent(data: MarketData, output: str, sessions: int = RECENT_SESSIONS
 def export_snapshot(data: MarketData, output: str) -> DataFrame:
     """Write each ticker's current 15-minute snapshot."""
     folder = f"{output}/intraday_csv"
-    bars = current_snapshot(data, output).drop("delivery_id").repartition("ticker")
+    bars = current_snapshot(data, output).drop("delivery_id")
     write_ticker_files(bars, folder, "datetime")
     return read_ticker_files(data.spark, folder, INTRADAY_BAR)

@@ -20,7 +20,7 @@ from candlemill.functions.numeric import (
 from candlemill.operators.dedupe import first_per_key, largest_group
 from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.operators.windows import DAILY
-from candlemill.schemas import BAR_VALUES, OHLC
+from candlemill.schemas import BAR_VALUES, DAILY_BAR, OHLC, conform
 from candlemill.session import materialize
 
 BAR_KEY = ["ticker", "date"]
@@ -36,10 +36,10 @@ def has_valid_close() -> Column:
     return is_positive(F.col("close"))
 
 
-def stored_bars(history: DataFrame) -> DataFrame:
+def stored_bars(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One bar per ticker and date from the store: the first row with a valid close."""
     first = first_per_key(history.where(has_valid_close()), BAR_KEY, "row_id")
-    return _finite_prices(first).select(*BAR_COLUMNS)
+    return _finite_prices(first).select(*BAR_COLUMNS, *carry)
 
 
 def stored_series(history: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
@@ -68,16 +68,17 @@ def dated_rows(feed: DataFrame) -> DataFrame:
     return feed.withColumn("date", exchange_date(F.col("ts")))
 
 
-def is_in_range(as_of: dt.date) -> Column:
-    """Whether a feed row is dated within the 24 months that end on ``as_of``.
-
-    The bounds are put on the raw timestamp so that they reach the scan.
-    """
-    first_day = F.date_add(F.add_months(F.lit(as_of), -FEED_MONTHS), 1)
-    day_after = F.date_add(F.lit(as_of), 1)
+def is_dated_between(first_day: Column, last_day: Column) -> Column:
+    """Whether a feed row is of these days. The bounds are on the timestamp, to reach the scan."""
+    day_after = F.date_add(last_day, 1)
     return (F.col("ts") >= day_start(first_day)) & (F.col("ts") < day_start(day_after))
 
 
+def is_in_range(as_of: dt.date) -> Column:
+    """Whether a feed row is dated within the 24 months that end on ``as_of``."""
+    return is_dated_between(F.date_add(F.add_months(F.lit(as_of), -FEED_MONTHS), 1), F.lit(as_of))
+
+
 def has_valid_prices() -> Column:
     """Whether a feed row has all four prices, with open and close positive before rounding."""
     return (
@@ -203,8 +204,10 @@ def restate_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Upsert: the newest fetched bar with a positive close replaces the stored one.
 
     ``outcome`` is ``inserted``, ``updated``, ``confirmed``, or ``kept`` if nothing was fetched.
+    A stored bar keeps its ``seq``, if it has one, unless its values change.
     """
     newest = newest_bars(fetched.where(F.col("close") > 0))
+    stored = conform(stored, f"{DAILY_BAR}, seq bigint")
     was_fetched = F.col("fetched.close").isNotNull()
     outcome = (
         F.when(F.col("stored.close").isNull(), "inserted")
@@ -217,7 +220,8 @@ def restate_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         for name in BAR_VALUES
     )
     both = stored.alias("stored").join(newest.alias("fetched"), BAR_KEY, "full")
-    return both.select(*BAR_KEY, *values, outcome.alias("outcome"))
+    seq = F.when(was_fetched & ~_bars_agree(), F.col("fetched.seq")).otherwise(F.col("stored.seq"))
+    return both.select(*BAR_KEY, *values, outcome.alias("outcome"), seq.alias("seq"))
 
 
 def _finite_prices(bars: DataFrame) -> DataFrame:

@@ -64,7 +64,6 @@ class Axis:
 
 
 DAILY = Axis(("ticker",), "date")
-INTRADAY = Axis(("ticker",), "datetime")
 
 
 class Rolling:

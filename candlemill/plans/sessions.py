@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics import sessions
 from candlemill.plans.defaults import AS_OF
+from candlemill.session import materialize
 from candlemill.sources.market_data import MarketData
 
 
@@ -33,4 +34,6 @@ def intraday_daily_levels(spark: SparkSession, folder: str) -> DataFrame:
 def intraday_daily_reconcile(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each session's bars compared with its daily bar."""
     data = MarketData(spark, folder)
-    return sessions.reconcile_sessions(data.intraday_bars(), data.merged_bars(as_of))
+    rolled_up = materialize(sessions.session_bars(data.intraday_bars()))
+    days = sessions.daily_bars_around(rolled_up, data.daily_history(), data.daily_feed(), as_of)
+    return sessions.reconcile_sessions(rolled_up, days)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.csv_text import (
+    SUFFIX,
     csv_fields,
     csv_lines,
     first_line,
@@ -15,62 +16,76 @@ from candlemill.functions.csv_text import (
     parse_count,
     parse_date,
     parse_number,
+    stem_ticker,
+    without_suffix,
 )
-from candlemill.operators.dedupe import first_per_key
+from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.schemas import BAR_VALUES
+from candlemill.session import materialize
 
-_SUFFIX = ".csv"
 # Lines are parsed in chunks, so that one very long file is shared among tasks.
 _LINES_PER_CHUNK = 1000
 _PARSERS = {"date": parse_date, **dict.fromkeys(BAR_VALUES, parse_number), "volume": parse_count}
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``csv_text`` of each CSV file; the text is null if it is not UTF-8."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+    """Each CSV file below a folder, with ``<ticker>.csv`` as ``file_name`` and its ``csv_text``.
+
+    A file in a ``ticker=X`` folder belongs to X whatever it is called. ``is_disputed`` marks files
+    that claim the same ticker. The text is null if it is not UTF-8.
+    """
+    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
+    files = spark.read.format("binaryFile").options(**options).load(folder)
+    partition = F.nullif(F.regexp_extract("path", "/ticker=([^/]+)/[^/]*$", 1), F.lit(""))
+    by_folder = F.try_url_decode(F.replace(partition, F.lit("+"), F.lit("%2B")))
+    by_name = stem_ticker(without_suffix(F.substring_index("path", "/", -1)))
+    named = files.withColumn("file_name", F.concat(F.coalesce(by_folder, by_name), F.lit(SUFFIX)))
+    disputed = materialize(named.groupBy("file_name").count().where(F.col("count") > 1))
+    return named.join(broadcast_if_small(disputed), "file_name", "left").select(
+        "file_name",
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
+        F.col("count").isNotNull().alias("is_disputed"),
     )
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The CSV files that give no bars, each with the ``reason`` and its untouched text."""
-    inspected = _inspect(files).where(F.col("reason").isNotNull())
+    is_disputed = F.col("is_disputed") if "is_disputed" in files.columns else F.lit(False)
+    reason = F.when(is_disputed, "several_files").otherwise(_unreadable_reason())
+    inspected = _with_header(files).withColumn("reason", reason).dropna(subset="reason")
     return inspected.select("file_name", "ticker", "reason", "csv_text")
 
 
-def parse_history_files(files: DataFrame) -> DataFrame:
-    """One typed bar per ticker and date: the first line with a real date and a positive close."""
+def parse_lines(files: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """A typed bar for each line of the other files that has a real date and a positive close.
+
+    ``row_id`` is the line's number, by which the first line of a repeated date wins later.
+    """
     places = (F.array_position("header", name).cast("int").alias(name) for name in _PARSERS)
-    numbered = F.posexplode(csv_lines(F.col("csv_text"))).alias("line_no", "line")
+    numbered = F.posexplode(csv_lines(F.col("csv_text"))).alias("row_id", "line")
     lines = (
-        _inspect(files)
-        .where(F.col("reason").isNull())
+        _with_header(KeyFilter(unreadable.select("file_name")).drop(files))
         .select("ticker", *places, "csv_text")
         .select("ticker", *_PARSERS, numbered)
-        .repartition("ticker", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
+        .repartition("ticker", F.floor(F.col("row_id") / _LINES_PER_CHUNK))
         .withColumn("fields", csv_fields(F.col("line")))
     )
     # An absent column has place 0, and reading outside the fields gives null. Headers and empty
     # lines need no special care, as they have no real date.
-    bars = lines.withColumns(
-        {name: parse(F.get("fields", F.col(name) - 1)) for name, parse in _PARSERS.items()}
+    values = (
+        parse(F.get("fields", F.col(name) - 1)).alias(name) for name, parse in _PARSERS.items()
     )
-    # Invalid lines are sorted last instead of being filtered first, which would parse them twice.
-    judged = bars.withColumn("is_valid", F.col("date").isNotNull() & (F.col("close") > 0))
-    first = first_per_key(judged, ["ticker", "date"], F.desc_nulls_last("is_valid"), "line_no")
-    return first.where("is_valid").select("ticker", "date", *BAR_VALUES)
+    # The generator keeps Spark from pushing the filter down, which would parse each line twice.
+    bars = lines.select("ticker", "row_id", F.inline(F.array(F.struct(*values))))
+    return bars.where(F.col("date").isNotNull() & (F.col("close") > 0))
 
 
-def _inspect(files: DataFrame) -> DataFrame:
-    """Add each CSV file's ``ticker``, ``header`` and, if it is unreadable, the ``reason``."""
-    name = F.col("file_name")
+def _with_header(files: DataFrame) -> DataFrame:
+    """The CSV files, each with its ``ticker`` and ``header``."""
     return (
-        files.where(name.endswith(_SUFFIX))
-        .withColumn("ticker", F.left(name, F.length(name) - len(_SUFFIX)))
+        files.where(F.col("file_name").endswith(SUFFIX))
+        .withColumn("ticker", without_suffix(F.col("file_name")))
         .withColumn("header", csv_fields(first_line(F.col("csv_text"))))
-        .withColumn("reason", _unreadable_reason())
     )
 
 

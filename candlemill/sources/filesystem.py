@@ -37,16 +37,6 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength() if files.exists(location) else 0
 
 
-def has_subfolder(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds another one. Stops at the first, however many there are."""
-    files, location = _resolve(spark, folder)
-    entries = files.listStatusIterator(location)
-    while entries.hasNext():
-        if entries.next().isDirectory():
-            return True
-    return False
-
-
 def concatenate(spark: SparkSession, header: bytes, parts: Iterable[str], target: str) -> None:
     """Write ``header`` and then the bytes of each part to a new file, in constant memory."""
     files, location = _resolve(spark, target)

@@ -2,13 +2,14 @@
 
 import functools
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.joins import broadcast_if_small
+from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.schemas import column_names, conform, no_rows
 from candlemill.session import materialize
 from candlemill.sources import filesystem
@@ -30,40 +31,24 @@ class VersionedTable:
 
     Every write adds a version and touches no earlier file. A ``full`` version is the whole table.
     An ``upsert`` or ``append`` version holds only the keys it changes, so a small batch costs a
-    small write; after ``max_versions`` they are folded into a new full one. A table has one
-    writer at a time.
+    small write. A table has one writer at a time, beside which :func:`compact_table` may run.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str] = ("ticker",),
-        max_versions: int = 16,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ("ticker",)
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self.max_versions = max_versions
-        self._newest: tuple[list[_Version], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(_live_versions(self.spark, self.path))
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the result shows."""
-        versions = _live_versions(self.spark, self.path)
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        upserts = [version for version in versions if version.kind == "upsert"]
-        if not upserts:
-            return read_parquet(self.spark, self.schema, *(version.path for version in versions))
-        rows = self._numbered_rows(versions).join(self._newest_upserts(upserts), self.key, "left")
-        current = rows.where(F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest")))
-        return current.selectExpr(*column_names(self.schema))
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or ``only`` those of some keys. Later writes do not change them."""
+        return self._rows_of(_live_versions(self.spark, self.path), only)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -77,24 +62,30 @@ class VersionedTable:
         """Add ``rows`` as they are, and return them as written."""
         return self._write_changes(rows, "append")
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key the table does not have yet, and return those as written."""
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key the table does not have yet. If there are none, write nothing."""
+        rows = materialize(rows)
+        if self.exists():
+            rows = materialize(rows.join(self._rows_with_keys_of(rows), self.key, "left_anti"))
+        if not rows.isEmpty():
+            self.append(rows)
+
+    def update(self, rows: DataFrame) -> None:
+        """Upsert those of ``rows``, one per key, that differ from the table's, if there are any."""
+        rows = materialize(conform(rows, self.schema))
         if self.exists():
-            rows = rows.join(self.read(), self.key, "left_anti")
-        return self.append(rows)
+            rows = materialize(rows.subtract(self._rows_with_keys_of(rows)))
+        if not rows.isEmpty():
+            self.upsert(rows)
 
     def obsolete_versions(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to remove."""
         live = _live_versions(self.spark, self.path)
         older = _all_versions(self.spark, self.path) if live else []
-        return [version.path for version in older if version.number < live[-1].number]
+        return [version.path for version in older if _age(version) < _age(live[-1])]
 
     def _write_changes(self, rows: DataFrame, kind: str) -> DataFrame:
-        live = len(_live_versions(self.spark, self.path))
-        written = self._write(rows, kind if live else "full")
-        if live >= self.max_versions:
-            self.replace(self.read())
-        return written
+        return self._write(rows, kind if self.exists() else "full")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         earlier = _all_versions(self.spark, self.path)
@@ -103,13 +94,27 @@ class VersionedTable:
         write_parquet(conform(rows, self.schema), path)
         return read_parquet(self.spark, self.schema, path)
 
-    def _newest_upserts(self, upserts: list[_Version]) -> DataFrame:
-        """The last upsert of each key, worked out once for all reads of these versions."""
-        if self._newest is None or self._newest[0] != upserts:
-            keys = self._numbered_rows(upserts).groupBy(*self.key)
-            newest = materialize(keys.agg(F.max("_version").alias("_newest")))
-            self._newest = upserts, broadcast_if_small(newest)
-        return self._newest[1]
+    def _rows_with_keys_of(self, rows: DataFrame) -> DataFrame:
+        return self.read(KeyFilter(rows.select(*self.key)))
+
+    def _rows_of(self, versions: list[_Version], only: KeyFilter | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return only.keep(rows) if only else rows
+
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        upserts = [version for version in versions if version.kind == "upsert"]
+        if not upserts:
+            return wanted(read_parquet(self.spark, self.schema, *(each.path for each in versions)))
+        keys = wanted(self._numbered_rows(upserts)).groupBy(*self.key)
+        newest = materialize(keys.agg(F.max("_version").alias("_newest")))
+        # An upsert whose keys have all been written again need not be scanned.
+        in_use = newest.agg(F.collect_set("_newest")).first()[0]
+        versions = [each for each in versions if each.kind != "upsert" or each.number in in_use]
+        rows = wanted(self._numbered_rows(versions))
+        rows = rows.join(broadcast_if_small(newest), self.key, "left")
+        current = rows.where(F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest")))
+        return current.selectExpr(*column_names(self.schema))
 
     def _numbered_rows(self, versions: list[_Version]) -> DataFrame:
         frames = (
@@ -124,9 +129,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     versions = _live_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"{path} holds no complete version")
-    schema = _flat_schema(spark.read.parquet(versions[0].path))
-    key = next((version.key for version in versions if version.key), [])
-    return VersionedTable(spark, path, schema, key).read()
+    return _rows_as_found(spark, path, versions)
+
+
+def compact_table(spark: SparkSession, path: str) -> bool:
+    """Fold a table's small versions into a full one, and say whether there were any.
+
+    The result takes the number of the newest version that it covers, so whatever a stream writes
+    meanwhile still counts.
+    """
+    versions = _live_versions(spark, path)
+    if len(versions) > 1:
+        target = f"{path}/{versions[0].number:08d}-full-{uuid.uuid4().hex}"
+        write_parquet(_rows_as_found(spark, path, versions), target)
+    return len(versions) > 1
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -134,16 +150,28 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return VersionedTable(rows.sparkSession, path, _flat_schema(rows)).replace(rows)
 
 
+def _rows_as_found(spark: SparkSession, path: str, versions: list[_Version]) -> DataFrame:
+    """A seed may have fewer columns than the newest version, which has all of the table's."""
+    schema = _flat_schema(spark.read.parquet(versions[0].path))
+    key = next((version.key for version in versions if version.kind == "upsert"), [])
+    return VersionedTable(spark, path, schema, key)._rows_of(versions)
+
+
+def _age(version: _Version) -> tuple[int, bool]:
+    return version.number, version.kind == "full"
+
+
 def _flat_schema(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def _all_versions(spark: SparkSession, path: str) -> list[_Version]:
     names = filter(None, map(_VERSION_NAME.fullmatch, filesystem.list_sizes(spark, path)))
-    return sorted(
+    versions = (
         _Version(int(name[1]), name[2], name[3].split("-")[1:], f"{path}/{name[0]}")
         for name in names
     )
+    return sorted(versions, key=_age)
 
 
 def _live_versions(spark: SparkSession, path: str) -> list[_Version]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.clock import hour_start
 from candlemill.functions.numeric import is_positive
 from candlemill.operators.joins import KeyFilter
+from candlemill.session import materialize
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.versioned import VersionedTable
 from candlemill.streaming.job import StreamJob
@@ -45,8 +46,14 @@ class FeedHealthStream(StreamJob):
         return functools.reduce(DataFrame.union, marked)
 
     def process(self, batch: DataFrame) -> None:
-        touched = KeyFilter(self._seen.append(_merge_words(batch)).select(*_HOUR).distinct())
-        self._table.upsert(_hourly_counts(_merge_words(touched.keep(self._seen.read()))))
+        offered = materialize(_merge_words(batch))
+        held = self._seen.read(KeyFilter(offered.select(*_HOUR).distinct()))
+        words = materialize(_merge_words(held.unionByName(offered)))
+        changed = materialize(words.subtract(_merge_words(held)))
+        if not changed.isEmpty():
+            # In this order, a batch that is repeated after a stop still counts as a change.
+            self._table.upsert(_hourly_counts(words))
+            self._seen.append(changed)
 
     def result(self) -> DataFrame:
         return self._table.read()

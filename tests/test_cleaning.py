@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from candlemill.analytics.sessions import bar_versions
+from candlemill.analytics.revisions import bar_versions
 from candlemill.operators import daily, intraday
 from candlemill.operators.watchlist import parse_watchlist
 from tests.comparison import column_of, rows_of
@@ -138,3 +138,20 @@ def test_versions_join_up_across_slices_of_the_feed(spark, rows_per_task):
         (2, 11, 7),
         (3, 10, 3),
     ]
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 4, 7])
+def test_a_constantly_revised_bar_is_numbered_across_slices(spark, rows_per_task):
+    closes = [1, 2, 3, 3, 3, 4, 5, 6, 6, 6, 6, 6, 6, 6, 6, 6, 1, 2, 1, 2, 2, 9]
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+    rows = [
+        fetched(n, at(0, "09:00"), close, fetched_at=start + dt.timedelta(seconds=n))
+        for n, close in enumerate(closes)
+    ]
+    versions = bar_versions(frame(spark, "intraday_feed", rows), rows_per_task)
+    columns = ("version_no", "second(valid_from)", "second(valid_to)", "times_seen")
+    starts = [0, 1, 2, 5, 6, 7, 16, 17, 18, 19, 21]
+    assert sorted(versions.selectExpr(*columns).collect()) == [
+        (number, first, end, (end or len(closes)) - first)
+        for number, (first, end) in enumerate(zip(starts, [*starts[1:], None]), start=1)
+    ]

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from candlemill.jobs import exports, history, intraday, run_log
+from candlemill.jobs import exports, history, intraday, maintenance, run_log
 from candlemill.operators.indicators import enrich
 from candlemill.plans import indicators
 from candlemill.plans.catalog import duckdb_sql
@@ -84,6 +84,33 @@ def test_a_short_watchlist_does_not_rewrite_a_large_table(spark, tmp_path, outpu
     assert history_table(spark, output).read().count() == 53
 
 
+def test_what_is_stored_for_listed_tickers_does_not_depend_on_the_others(spark, tmp_path):
+    def listed_rows(unlisted: int) -> list[tuple]:
+        others = [stored(100 + n, n, 5, ticker="other") for n in range(unlisted)]
+        tables = {"watchlist_lines": listing("A", "void"), "daily_history": STORE + others}
+        data = market(spark, tmp_path / str(unlisted), daily_feed=FEED, **tables)
+        for _ in range(2):
+            history.refresh_history(data, data.folder, AS_OF)
+        assert maintenance.compact_tables(data, data.folder) == ["history"]
+        return rows_of(data.daily_history().where("ticker in ('A', 'void')"))
+
+    assert listed_rows(1) == listed_rows(50)
+
+
+def test_a_merge_and_a_restatement_keep_indicators_and_lineage(spark, data, output, tmp_path):
+    def table_rows() -> list[tuple]:
+        listed = history_table(spark, output).read().where("ticker != 'unlisted'")
+        return [row[2:] for row in rows_of(listed, "ticker", "date", "ma5", "rsi14", "seq")]
+
+    history.refresh_history(data, output, AS_OF)
+    feed = [fetched(7, 0, 100), fetched(8, 2, 140), fetched(9, 3, 120)]
+    later = market(spark, tmp_path / "later", daily_feed=feed)
+    history.merge_history(later, output, AS_OF)
+    assert table_rows() == [(100, 50, None), (105, 50, 3), (110, 50, 9), (60, 50, None)]
+    history.restate_history(later, output, AS_OF)
+    assert table_rows() == [(100, 50, None), (120, 50, 8), (120, 50, 9), (60, 50, None)]
+
+
 def test_later_runs_build_on_the_table_and_not_on_the_seed(spark, data, output, tmp_path):
     history.merge_history(data, output, AS_OF)
     later = market(spark, tmp_path / "later", daily_feed=[fetched(0, 2, 999), fetched(9, 3, 120)])
@@ -172,6 +199,37 @@ def test_exported_files_give_back_the_values_written(spark, tmp_path, output):
     assert_same_rows(read_ticker_files(spark, f"{output}/daily_csv", ENRICHED_BAR), expected)
 
 
+def test_an_export_can_be_imported_again_whatever_the_tickers_are_called(spark, tmp_path, output):
+    names = ["8058.T", "", " a b+c", "a/b\\c", "%41", "%", ".h", "_h", "株:*?[x]", "t=1", "x.csv"]
+    rows = [stored(n, n % 3, 1e-5 * 30**n, ticker=name) for n, name in enumerate(names * 2)]
+    data = market(spark, tmp_path, daily_history=rows)
+    assert rows_of(exports.export_history(data, output), "ticker") == sorted(zip(names))
+    from_files = dataclasses.replace(data, csv_folder=f"{output}/daily_csv")
+    imported = history.import_history(from_files, str(tmp_path / "imported"))
+    assert rows_of(imported) == rows_of(data.daily_series())
+
+
+def test_a_second_export_replaces_files_and_lists_only_its_own(spark, data, tmp_path, output):
+    exports.export_history(data, output)
+    rows = [stored(1, 0, 12_345_678.5, low=0.0004), stored(2, 0, -1, ticker="idle")]
+    manifest = exports.export_history(market(spark, tmp_path / "2", daily_history=rows), output)
+    assert rows_of(manifest, "ticker", "row_count", "empty_fields") == [("A", 1, 1)]
+    price = "12345678.5"
+    assert Path(output, "daily_csv/A.csv").read_text().splitlines()[1:] == [
+        f"2024-01-01,{price},12345679.5,0.0004,{price},100,{price},{price},{price},{price},{price},"
+        f"50.0,0.0,0.0,0.0,{price},{price},{price},,12345679.5,partial"
+    ]
+
+
+def test_the_text_of_an_exported_snapshot(spark, tmp_path, output):
+    bars = [bar(12_345_678.5, datetime=at(0, "09:00"), open=None)]
+    exports.export_snapshot(market(spark, tmp_path, intraday_snapshot=bars), output)
+    assert Path(output, "intraday_csv/A.csv").read_text() == (
+        "datetime,open,high,low,close,volume\n"
+        "2024-01-01 09:00:00,,12345679.5,12345677.5,12345678.5,100\n"
+    )
+
+
 def test_the_daily_run_survives_the_loss_of_shuffle_output(spark, awkward_folder, output):
     tracker = spark._jsc.sc().env().mapOutputTracker()
     executor = spark._jsc.sc().env().executorId()

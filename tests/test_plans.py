@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.analytics.run_effects import status_after_runs
 from candlemill.operators import daily
 from candlemill.operators.indicators import enrich
 from candlemill.operators.joins import KeyFilter
-from candlemill.plans import audits, indicators, signals
+from candlemill.operators.summary import summarize_series
+from candlemill.plans import audits, indicators, sessions, signals
 from candlemill.session import materialize, shared_folder, size_shuffles
+from candlemill.sources.csv_import import parse_lines, unreadable_files
 from candlemill.sources.filesystem import scratch_folder
 from candlemill.sources.market_data import MarketData
 from tests.comparison import plan_of, settings
@@ -47,6 +50,27 @@ def test_the_date_range_and_validation_reach_the_feed_scan(spark, folder):
         assert condition in pushed
 
 
+def test_reconciling_scans_only_the_days_and_tickers_of_the_sessions(spark, folder):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        _, history, feed = plan_of(sessions.intraday_daily_reconcile(spark, folder)).split("Pushed")
+    assert "GreaterThanOrEqual(date,2025-06" in history and "In(ticker" in history
+    assert "GreaterThanOrEqual(ts,2025-06" in feed and "In(ticker" in feed
+
+
+def test_the_summary_and_the_run_log_shuffle_only_to_merge_and_to_gather_series(spark, folder):
+    data = MarketData(spark, folder)
+    listed = data.listed_tickers()
+    log = status_after_runs(data.daily_history(), data.daily_feed(), listed, AS_OF, [AS_OF])
+    for result in (summarize_series(data.merged_bars(AS_OF, listed)), log):
+        assert plan_of(result).count("Exchange") == 2
+
+
+def test_imported_lines_are_shuffled_once_and_not_inspected_again(spark, folder):
+    files = MarketData(spark, folder).history_files()
+    plan = plan_of(parse_lines(files, materialize(unreadable_files(files))))
+    assert plan.count("Exchange") == 1 and "too_many_fields" not in plan
+
+
 def test_a_hot_ticker_loses_its_repeats_before_any_shuffle(spark, folder):
     history = MarketData(spark, folder).daily_history()
     flood = history.withColumns({"ticker": F.lit("hot"), "n": F.explode(F.lit(list(range(5))))})

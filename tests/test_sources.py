@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.operators.daily import stored_bars
+from candlemill.operators.joins import KeyFilter
 from candlemill.operators.watchlist import watchlist_entries
-from candlemill.sources import csv_export
-from candlemill.sources.csv_import import parse_history_files, read_csv_folder, unreadable_files
+from candlemill.sources import csv_export, versioned
+from candlemill.sources.csv_import import parse_lines, read_csv_folder, unreadable_files
 from candlemill.sources.text import DEFAULT_TICKERS, read_watchlist_file
-from candlemill.sources.versioned import VersionedTable, read_table
+from candlemill.sources.versioned import VersionedTable, compact_table, read_table
 from tests.comparison import rows_of, settings
 from tests.tables import day
 
@@ -54,7 +56,8 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     found = read_csv_folder(spark, str(tmp_path))
-    assert rows_of(parse_history_files(found), "ticker", "date", "close", "volume", "open") == [
+    bars = stored_bars(parse_lines(found, unreadable_files(found)))
+    assert rows_of(bars, "ticker", "date", "close", "volume", "open") == [
         ("7", day(0), 1.005, 100, None),
         ("A B.T", day(0), 5, None, None),
         ("A B.T", day(1), 8, None, None),
@@ -66,6 +69,15 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     ]
 
 
+def test_a_folder_names_the_ticker_and_rival_files_are_reported(spark, tmp_path):
+    for name in ("ticker=a%2Fb+/part-0.csv", "ticker=B/part-0.csv", "B.csv", "5%+.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("date,close\n2024-01-01,1\n")
+    found = read_csv_folder(spark, str(tmp_path))
+    assert rows_of(unreadable_files(found), "ticker", "reason") == [("B", "several_files")] * 2
+    assert rows_of(parse_lines(found, unreadable_files(found)), "ticker") == [("5%+",), ("a/b+",)]
+
+
 def test_a_published_file_is_whole_and_ordered_whatever_the_parallelism(spark, tmp_path):
     table = spark.range(3000).selectExpr("concat(' 株,\"', id % 3) AS ticker", "id * 7 % 3000 AS n")
     path = tmp_path / "summary.csv"
@@ -95,8 +107,8 @@ def test_only_a_complete_result_with_rows_replaces_a_published_file(rows, tmp_pa
 def test_a_second_export_replaces_files_and_adds_none(spark, rows, output):
     for table in (rows(("007", 1), ("a/b", 1), ("", 9)), rows(("007", 3), ("007", 2))):
         csv_export.write_ticker_files(table, output, time="n")
-    assert len(list(Path(output).glob("*/*.csv"))) == 3
-    assert next(Path(output).glob("ticker=007/*.csv")).read_text() == "n\n2\n3\n"
+    assert sorted(file.name for file in Path(output).iterdir()) == ["%.csv", "007.csv", "a%2Fb.csv"]
+    assert Path(output, "007.csv").read_text() == "n\n2\n3\n"
     assert rows_of(csv_export.read_ticker_files(spark, output, SCHEMA)) == [
         ("", 9),
         ("007", 2),
@@ -117,7 +129,9 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_writes_only_those(spark, ro
     assert not table.exists() and table.read().isEmpty()
     before = table.replace(rows(("A", 1), ("A", 2), ("B", 3)))
     assert rows_of(table.upsert(rows(("A", 4), ("C", 5)))) == [("A", 4), ("C", 5)]
-    assert rows_of(table.insert_new(rows(("A", 6), ("D", 7)))) == [("D", 7)]
+    table.insert_new(rows(("A", 6), ("D", 7)))
+    assert rows_of(spark.read.parquet(str(max(Path(output).iterdir())))) == [("D", 7)]
+    assert rows_of(table.read(KeyFilter(rows(("A", 0)).select("ticker")))) == [("A", 4)]
     assert rows_of(table.read()) == [("A", 4), ("B", 3), ("C", 5), ("D", 7)]
     assert rows_of(read_table(spark, output)) == rows_of(table.read())
     assert rows_of(before) == [("A", 1), ("A", 2), ("B", 3)]
@@ -134,10 +148,27 @@ def test_a_stopped_write_leaves_the_old_table_readable(spark, rows, output):
 
 
 def test_small_versions_are_folded_and_nothing_is_removed(spark, rows, output):
-    table = VersionedTable(spark, output, SCHEMA, max_versions=2)
+    table = VersionedTable(spark, output, SCHEMA)
     for n, ticker in enumerate("ABAC"):
         table.upsert(rows((ticker, n)))
+        if n == 2:
+            assert compact_table(spark, output) and not compact_table(spark, output)
     assert rows_of(table.read()) == [("A", 2), ("B", 1), ("C", 3)]
     obsolete = [Path(path) for path in table.obsolete_versions()]
     assert [int(path.name.split("-")[0]) for path in obsolete] == [1, 2, 3]
     assert all(path.exists() for path in obsolete)
+
+
+def test_a_write_during_compaction_is_not_lost(spark, rows, output, monkeypatch):
+    table, write = VersionedTable(spark, output, SCHEMA), versioned.write_parquet
+    for n, ticker in enumerate("AB"):
+        table.upsert(rows((ticker, n)))
+
+    def write_after_a_batch(folded, path):
+        monkeypatch.undo()
+        table.upsert(rows(("A", 9)))
+        write(folded, path)
+
+    monkeypatch.setattr(versioned, "write_parquet", write_after_a_batch)
+    assert compact_table(spark, output)
+    assert rows_of(table.read()) == [("A", 9), ("B", 1)]
