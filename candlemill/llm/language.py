@@ -19,6 +19,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _LETTERS = r"\p{L}\p{M}"
+# Further into a frame, a text's own words would crowd out the dictionary and only its beginning
+# would count.
+_FRAME_BYTES = 2048
 _GUESS = "best_lang string, margin double, score double"
 
 
@@ -89,7 +92,7 @@ def _guess(letters: Column, dictionaries: dict[str, bytes]) -> Column:
             sizes = np.full((len(batch), max(len(compressors), 2)), np.inf)
             for row, scalar in enumerate(batch):
                 if text := scalar.as_py():
-                    sizes[row, : len(compressors)] = [len(c.compress(text)) for c in compressors]
+                    sizes[row, : len(compressors)] = [_size(text, each) for each in compressors]
             yield _choose(sizes, list(dictionaries))
 
     return compress_texts(letters)
@@ -98,13 +101,18 @@ def _guess(letters: Column, dictionaries: dict[str, bytes]) -> Column:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Lower levels search the dictionary too hastily to find short words.
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=4096, dict_size=len(content), min_match=4
+        6, source_size=_FRAME_BYTES, dict_size=len(content), min_match=4
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    starts = range(0, len(text), _FRAME_BYTES)
+    return sum(len(compressor.compress(text[start : start + _FRAME_BYTES])) for start in starts)
+
+
 def _choose(sizes: np.ndarray, languages: list[str]) -> pa.StructArray:
     """Judge a matrix of texts by languages, in which what was not compressed is infinite."""
     judged = np.isfinite(sizes[:, 0])

@@ -32,7 +32,7 @@ def test_only_languages_with_letters_are_learned_and_the_commonest_comes_first(d
 
 
 def test_odd_texts_and_narrow_margins(spark, dictionaries):
-    mostly_german = f"{ENGLISH} " + "zq " * 20_000 + GERMAN * 3
+    mostly_german = f"{ENGLISH} " * 4000 + f"{GERMAN} " * 10_000
     texts = [None, "", "12 + 3 \u0301", "q", GERMAN.upper(), "子供たちは友達の家にいました", mostly_german]
     docs = with_clashes(documents(spark, texts), "Score", "margin")
     result = by_id(identify_language(docs, dictionaries))
@@ -41,7 +41,7 @@ def test_odd_texts_and_narrow_margins(spark, dictionaries):
     assert (result[3].best_lang, result[3].detected_lang, result[3].margin) == ("en", "und", 0)
     assert result[3].score == pytest.approx(1 / 3)
     assert [result[i].detected_lang for i in (4, 5)] == ["de", "ja"]
-    assert result[6].best_lang in ("de", "en") and result[6]["_guess0"] == "mine"
+    assert result[6].best_lang == "de" and result[6]["_guess0"] == "mine"
 
 
 def test_no_training_rows_or_no_rows_at_all(spark, dictionaries):
