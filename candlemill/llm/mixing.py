@@ -110,7 +110,9 @@ def mix_sources(
     )
     sources = broadcast_if_small(sources)
     laid_out = _join_by_source(_lay_out(documents, seed), sources)
-    pieces = _join_by_source(_cut(laid_out, block_tokens, max_passes), blocks, "block")
+    # Spark takes the blocks to be as few as the sources they come from, and would broadcast them.
+    seats = blocks.hint("merge")
+    pieces = _join_by_source(_cut(laid_out, block_tokens, max_passes), seats, "block")
     return Mix(documents, sources, blocks, pieces, block_tokens)
 
 
