@@ -1,6 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Copies are merged, and each set keeps only the shingles that it shares (``shingles``).
+1. Copies are merged, and each set keeps only the shingles that it shares (``shingles``). Twins,
+   which differ only in shingles of their own, such as one page with many time stamps, merge too.
 2. Sets of one family, in order of size, become signature trees of bounded size. A huge family is
    cut into many trees, which different tasks build.
 3. Trees meet where their roots have a rare token in common at compatible sizes. Each pair of trees,
@@ -8,7 +9,8 @@
 4. A dual traversal of each pair (``signature_tree``) finds its links. Tasks report one row per
    linked set, not per link, and those rows are merged into connected components.
 
-Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
+Shingles are compared by 64-bit hashes. Nothing is sampled or capped. Counting the links within a
+family of n near copies that are not twins takes about (n / 512)² / 2 traversals, spread over tasks.
 """
 
 import functools
@@ -62,13 +64,14 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("the width must be positive and the threshold in (0, 1]")
         self._docs = docs
+        self._sets_per_tree = sets_per_tree
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         key, size = fingerprint(whole_text()), F.octet_length(whole_text())
         self._rows = stored(docs.select("doc_id", key.alias("fingerprint"), size.alias("bytes")))
         lots = math.ceil((self._rows.agg(F.sum("bytes")).first()[0] or 0) / lot_bytes)
         lots = max(lots, docs.sparkSession.sparkContext.defaultParallelism)
         self._sets = stored(reduced_sets(docs, width, self._threshold, lots))
-        self._trees = materialize(_plant_trees(self._sets, self._threshold, sets_per_tree))
+        self._candidates = self._sets.where(F.col("family").isNotNull())
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -78,7 +81,7 @@ class JaccardJoin:
         """
         sets = self._sets.select("fingerprint", F.col("doc_id").alias("own_id"), "copies", "size")
         linked = self._linked.select("fingerprint", "links", "lowest_id")
-        described = broadcast_if_small(stored(sets.join(linked, "fingerprint", "left")))
+        described = stored(sets.join(linked, "fingerprint", "left"))
         has_words = F.col("size") > 0
         component = F.when(has_words, F.coalesce("lowest_id", "own_id"))
         links = F.when(has_words, F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
@@ -94,8 +97,7 @@ class JaccardJoin:
 
         A text stands here under the lowest id of its copies.
         """
-        schema = "a bigint, b bigint, similarity double"
-        pairs = _traverse(self._trees, self._threshold, _report_pairs, schema)
+        pairs = self._join(self._candidates, _report_pairs, "a bigint, b bigint, similarity double")
         for side in "ab":
             pairs = pairs.join(self._sets.select("node", "doc_id").toDF(side, f"doc_{side}"), side)
         ids = F.array_sort(F.array("doc_a", "doc_b"))
@@ -115,13 +117,25 @@ class JaccardJoin:
     @functools.cached_property
     def _linked(self) -> DataFrame:
         """The texts that link with another text, and the lowest id of each one's component."""
+        shape = fingerprint(F.concat(F.col("size").cast("string").cast("binary"), "shared"))
+        shaped = self._candidates.withColumn("shape", shape)
+        twins = stored(_merge_twins(shaped, self._threshold))
         schema = "node bigint, neighbor bigint, links bigint"
-        reports = stored(_traverse(self._trees, self._threshold, _report_stars, schema))
+        reports = stored(self._join(twins, _report_stars, schema))
         degrees = reports.groupBy("node").agg(F.sum("links").alias("links"))
+        outward = connected_components(degrees, reports, "node").join(degrees, "node")
+        groups = twins.join(outward, "node", "left").select(
+            "shape",
+            F.coalesce("component", "node").alias("component"),
+            F.coalesce("links", F.lit(0)).alias("outward_links"),
+            F.when(F.col("are_linked"), F.col("copies")).alias("linked_twins"),
+        )
+        inward_links = F.coalesce(F.col("linked_twins") - F.col("copies"), F.lit(0))
         members = stored(
-            connected_components(degrees, reports, "node")
-            .join(degrees, "node")
-            .join(self._sets.select("node", "fingerprint", "doc_id"), "node")
+            shaped.join(groups, "shape")
+            .withColumn("links", F.col("outward_links") + inward_links)
+            .where(F.col("links") > 0)
+            .select("fingerprint", "doc_id", "component", "links")
         )
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")
         heads = members.groupBy("component").agg(
@@ -130,6 +144,26 @@ class JaccardJoin:
         with_heads = members.join(broadcast_if_small(stored(heads)), "component")
         return with_heads.withColumn("stays", F.col("fingerprint") == F.col("head"))
 
+    def _join(self, sets: DataFrame, report: _Report, schema: str) -> DataFrame:
+        trees = materialize(_plant_trees(sets, self._threshold, self._sets_per_tree))
+        return _traverse(trees, self._threshold, report, schema)
+
+
+def _merge_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per size and shared shingles. Such sets all link with the same other sets.
+
+    Among themselves they overlap in exactly the shared shingles, so all or none ``are_linked``.
+    """
+    twins = sets.groupBy("shape", "family", "size").agg(
+        F.min("node").alias("node"),
+        F.sum("copies").alias("copies"),
+        F.first("shared").alias("shared"),
+    )
+    overlap = (F.octet_length("shared") / 8).cast("bigint")
+    union = 2 * F.col("size") - overlap
+    are_linked = overlap * threshold.denominator >= union * threshold.numerator
+    return twins.withColumn("are_linked", are_linked)
+
 
 def _plant_trees(sets: DataFrame, threshold: Fraction, sets_per_tree: int) -> DataFrame:
     def plant(group: list[dict]) -> dict:
@@ -146,8 +180,8 @@ def _plant_trees(sets: DataFrame, threshold: Fraction, sets_per_tree: int) -> Da
             yield pa.RecordBatch.from_pylist(some)
 
     order = ["family", "size", F.octet_length("shared").desc(), "node"]
-    candidates = sets.where(F.col("family").isNotNull()).drop("fingerprint", "doc_id")
-    ranged = candidates.repartitionByRange(*order).sortWithinPartitions(*order)
+    leaves = sets.select("family", "node", "size", "copies", "shared")
+    ranged = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
     trees = ranged.mapInArrow(plant_trees, _TREES)
     return trees.withColumn("leaves", F.struct(*st.Tree._fields)).drop(*st.Tree._fields)
 

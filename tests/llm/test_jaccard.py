@@ -72,6 +72,19 @@ def test_classes_equal_brute_force_with_small_lots_and_trees(spark, seed, width,
     assert Counter(map(tuple, join.classes().collect())) == expected
 
 
+def test_twins_link_with_each_other_or_only_through_a_third_text(spark):
+    def stamped(seed, own_words, count):
+        own = (" ".join(f"s{seed}n{n}w{w}" for w in range(own_words)) for n in range(count))
+        return [f"{prose(seed, 43)} {stamp}" for stamp in own]
+
+    close, apart, around_a_third = stamped(1, 1, 40), stamped(2, 5, 4), stamped(3, 5, 4)
+    texts = [*close, *close[:2], *apart, *apart[:1], *around_a_third, prose(3, 43)]
+    expected = plain_classes(range(len(texts)), texts, 4, 85)
+    assert len({component for _, _, component, _ in expected}) == 1 + 4 + 1
+    classes = JaccardJoin(documents(spark, texts), 4, 0.85).classes()
+    assert Counter(map(tuple, classes.collect())) == expected
+
+
 def test_pairs_are_listed_once_and_the_threshold_is_inclusive(spark):
     numbers = [str(number) for number in range(21)]
     texts = [" ".join(numbers[:count]) for count in (17, 20, 21)] + sorted(set(families(4)))
