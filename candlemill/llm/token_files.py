@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from candlemill.llm.columns import whole_text
 from candlemill.llm.tables import WorkerState
-from candlemill.llm.words import Ragged, WordMemo, from_binary, offsets_of, slices
+from candlemill.llm.words import Ragged, WordMemo, from_binary, from_lists, offsets_of, slices
 from candlemill.sources import filesystem
 
 _PARTS = ("tokens", "offsets", "docs")
