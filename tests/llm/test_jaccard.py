@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from fractions import Fraction
 
 import numpy as np
@@ -123,3 +124,16 @@ def test_the_traversal_prunes_most_pairs_of_unlike_sets():
     links = signature_tree.join_trees(tree, tree, Fraction(4, 5))
     assert sorted(zip(links.left, links.right)) == [(node, node + 1) for node in range(0, 256, 2)]
     assert links.node_pairs_tested < 256 * 255 / 2 / 20
+
+
+def test_the_join_survives_the_loss_of_shuffle_output(spark):
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    executor = spark._jsc.sc().env().executorId()
+    texts = families(5)
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(lambda: JaccardJoin(documents(spark, texts)).classes().collect())
+        # Spark gives a stage four attempts, so three losses must never fail the job.
+        for _ in range(3):
+            wait([run], timeout=1)
+            tracker.removeOutputsOnExecutor(executor)
+    assert Counter(map(tuple, run.result())) == plain_classes(range(len(texts)), texts, 5, 80)
