@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_UNIT = 1e6
 MICROS_PER_CENT = 1e4
 # What a price has beyond whole cents is counted in specks.
-SPECKS_PER_CENT = 10**15
+SPECKS_PER_CENT = 10**14
 
 
 def is_finite(value: Column) -> Column:
@@ -81,12 +81,12 @@ def to_micros(price: Column) -> Column:
 def split_cents(price: Column) -> tuple[Column, Column]:
     """A price, read as a decimal, as the nearest whole cents and the specks that remain.
 
-    Both parts add up without error, as decimals would, but in machine arithmetic. That covers 17
-    decimals, which is every digit of a double from 0.1 up, and sums of up to 10**13.
+    Both parts add up without error, as decimals would, but in machine arithmetic. That covers 16
+    decimals, which is every digit of a double from 1 up, and sums of up to 10**13.
     """
     cents = F.rint(price * 100)
-    rest = price.try_cast("decimal(30, 17)") * 100 - cents.try_cast("decimal(16, 0)")
-    specks = (rest.try_cast("decimal(16, 15)") * SPECKS_PER_CENT).cast("bigint")
+    rest = price.try_cast("decimal(30, 16)") * 100 - cents.try_cast("decimal(16, 0)")
+    specks = (rest.try_cast("decimal(15, 14)") * SPECKS_PER_CENT).cast("bigint")
     return cents, F.coalesce(F.when(cents / 100 != price, specks), F.lit(0))
 
 

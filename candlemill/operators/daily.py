@@ -36,6 +36,11 @@ def has_valid_close() -> Column:
     return is_positive(F.col("close"))
 
 
+def is_settled() -> Column:
+    """Whether a stored row is usable or came from the feed, where its close may round to 0."""
+    return has_valid_close() | F.col("seq").isNotNull()
+
+
 def stored_bars(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One bar per ticker and date from the store: the first row with a valid close."""
     first = first_per_key(history.where(has_valid_close()), BAR_KEY, "row_id")
@@ -59,7 +64,7 @@ def settled_bars(history: DataFrame) -> DataFrame:
 
     A stream needs this because, unlike a daily run, it never sees that feed row again.
     """
-    usable = history.where(has_valid_close() | F.col("seq").isNotNull())
+    usable = history.where(is_settled())
     return _finite_prices(first_per_key(usable, BAR_KEY, "row_id")).select(*BAR_COLUMNS, "seq")
 
 

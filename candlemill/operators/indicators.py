@@ -239,6 +239,17 @@ class Atr(Indicator):
         return {f"atr{self.period}": round_indicator(F.col("_atr"))}
 
 
+@dataclass(frozen=True)
+class PreviousClose(Indicator):
+    """The unadjusted close of the row before; a first row has its own."""
+
+    def windows(self, rolling: Rolling) -> dict[str, Column]:
+        return {"_previous_close": rolling.lag("close")}
+
+    def results(self) -> dict[str, Column]:
+        return {"previous_close": F.coalesce("_previous_close", "close")}
+
+
 @dataclass(frozen=True)
 class Extent(Indicator):
     """The ``row_count`` of the series, and ``sessions_back``, which is 0 on its last row."""
@@ -317,8 +328,8 @@ def _sum_names(rows: int) -> list[str]:
 
 def _sum_windows(rolling: Rolling, rows: int) -> dict[str, Column]:
     """What the exact mean price of the last ``rows`` rows takes."""
-    sums = rolling.sum(_CENTS, rows), rolling.sum(_SPECKS, rows), rolling.count(_CENTS, rows)
-    return dict(zip(_sum_names(rows), sums))
+    sums = rolling.sum(_CENTS, rows), rolling.integer_sum(_SPECKS, rows)
+    return dict(zip(_sum_names(rows), (*sums, rolling.count(_CENTS, rows))))
 
 
 def _span_weight(span: int) -> float:

@@ -102,10 +102,11 @@ class Rolling:
 
     def count(self, column: str, rows: int, skip: int = 0) -> Column:
         """The number of non-null values in the frame."""
-        name = f"_count_{column}"
-        if name not in self._partials:
-            self._partials[name] = F.count(column).over(self.axis.so_far)
-        return self.lag(name, skip, default=0) - self.lag(name, skip + rows, default=0)
+        return self._running_difference(F.count, column, rows, skip)
+
+    def integer_sum(self, column: str, rows: int) -> Column:
+        """The sum of a non-null integer column, for which running sums lose nothing."""
+        return self._running_difference(F.sum, column, rows)
 
     def lag(self, column: str, rows: int = 1, default: int | None = None) -> Column:
         """The value ``rows`` rows earlier."""
@@ -115,6 +116,14 @@ class Rolling:
         """Add ``columns``, which may use this object's aggregates and any window of its axis."""
         return frame.withColumns(self._partials).withColumns(columns).drop(*self._partials)
 
+    def _running_difference(
+        self, aggregate: Callable[[str], Column], column: str, rows: int, skip: int = 0
+    ) -> Column:
+        name = f"_running_{aggregate.__name__}_{column}"
+        if name not in self._partials:
+            self._partials[name] = aggregate(column).over(self.axis.so_far)
+        return self.lag(name, skip, default=0) - self.lag(name, skip + rows, default=0)
+
     def _block(self, aggregate: Callable[[str], Column], column: str, width: int) -> str:
         name = f"_{aggregate.__name__}{width}_{column}"
         if name not in self._partials:
@@ -133,6 +142,9 @@ class LastFrame(Rolling):
     def sum(self, column: str, rows: int, skip: int = 0) -> Column:
         return F.coalesce(self._last(F.sum, column, rows, skip), F.lit(0))
 
+    def integer_sum(self, column: str, rows: int) -> Column:
+        return self.sum(column, rows)
+
     def max(self, column: str, rows: int, skip: int = 0) -> Column:
         return self._last(F.max, column, rows, skip)
 

@@ -108,9 +108,10 @@ class VersionedTable:
             return wanted(read_parquet(self.spark, self.schema, *(each.path for each in versions)))
         keys = wanted(self._numbered_rows(upserts)).groupBy(*self.key)
         newest = materialize(keys.agg(F.max("_version").alias("_newest")))
-        # An upsert whose keys have all been written again need not be scanned.
-        in_use = newest.agg(F.collect_set("_newest")).first()[0]
-        versions = [each for each in versions if each.kind != "upsert" or each.number in in_use]
+        if only is None:
+            # An upsert whose keys have all been written again need not be scanned in full.
+            in_use = newest.agg(F.collect_set("_newest")).first()[0]
+            versions = [each for each in versions if each not in upserts or each.number in in_use]
         rows = wanted(self._numbered_rows(versions))
         rows = rows.join(broadcast_if_small(newest), self.key, "left")
         current = rows.where(F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest")))
