@@ -200,6 +200,8 @@ def _cut_families(sets: Iterator[dict], sets_per_tree: int) -> Iterator[list[dic
 
 def _meeting_trees(trees: DataFrame) -> DataFrame:
     """The ``left`` and ``right`` leaves of every two trees that may hold a similar pair."""
+    # Near copies compress so well that Spark would broadcast them and leave one task all pairs.
+    trees = trees.hint("merge")
     probes = trees.select("tree", F.inline(F.arrays_zip("token", "smallest", "largest_partner")))
     meet = (
         (F.col("a.token") == F.col("b.token"))
