@@ -2,18 +2,19 @@
 
 1. Copies are merged, and each set keeps only the shingles that it shares (``shingles``). Twins,
    which differ only in shingles of their own, such as one page with many time stamps, merge too.
-2. Sets of one family, in order of size, become signature trees of bounded size. A huge family is
+2. In a large family, an exact bound finds clusters whose inner links need no search
+   (``large_families``).
+3. Sets of one family, in order of size, become signature trees of bounded size. A huge family is
    cut into many trees, which different tasks build.
-3. Trees meet where their roots have a rare token in common at compatible sizes. Each pair of trees,
-   and so each pair of sets, is examined at most once.
-4. A dual traversal of each pair (``signature_tree``) finds its links. Tasks report one row per
+4. Trees meet where their roots have a rare token in common at compatible sizes, unless they are of
+   one cluster. Each pair of trees, and so each pair of sets, is examined at most once.
+5. A dual traversal of each pair (``signature_tree``) finds its links. Tasks report one row per
    linked set, not per link, and those rows are merged into connected components.
 
-Shingles are compared by 64-bit hashes. Nothing is sampled or capped. Counting the links within a
-family of n near copies that are not twins takes about (n / 512)² / 2 traversals, spread over tasks.
+Shingles are compared by 64-bit hashes. No link is lost to a sample or a cap. If m of a family's n
+sets fit no cluster, they take about m * n / 512² traversals, spread over tasks.
 """
 
-import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator
@@ -24,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm import large_families
 from candlemill.llm import signature_tree as st
 from candlemill.llm.columns import WORD, fingerprint, whole_text
+from candlemill.llm.large_families import UNCLUSTERED
 from candlemill.llm.shingles import reduced_sets
 from candlemill.llm.tables import stored, unused_name
 from candlemill.llm.words import SLICE_BYTES
@@ -37,8 +40,8 @@ from candlemill.session import materialize
 _TOKENS_PER_TREE = 250_000
 _ROWS_PER_BATCH = 100_000
 _TREES = (
-    "tree bigint, n_members bigint, members binary, vocabulary binary, codes binary, "
-    "token array<bigint>, smallest array<bigint>, largest_partner array<bigint>"
+    "tree bigint, cluster bigint, n_members bigint, members binary, vocabulary binary, "
+    "codes binary, token array<bigint>, smallest array<bigint>, largest_partner array<bigint>"
 )
 
 _Report = Callable[[st.Tree, st.Tree, st.Links], dict[str, np.ndarray]]
@@ -80,7 +83,7 @@ class JaccardJoin:
         number of other rows that it links with directly.
         """
         sets = self._sets.select("fingerprint", F.col("doc_id").alias("own_id"), "copies", "size")
-        linked = self._linked.select("fingerprint", "links", "lowest_id")
+        linked = self._linked(count_links=True).select("fingerprint", "links", "lowest_id")
         described = stored(sets.join(linked, "fingerprint", "left"))
         has_words = F.col("size") > 0
         component = F.when(has_words, F.coalesce("lowest_id", "own_id"))
@@ -97,7 +100,8 @@ class JaccardJoin:
 
         A text stands here under the lowest id of its copies.
         """
-        pairs = self._join(self._candidates, _report_pairs, "a bigint, b bigint, similarity double")
+        sets = self._candidates.withColumn("cluster", F.lit(UNCLUSTERED))
+        pairs = self._join(sets, _report_pairs, "a bigint, b bigint, similarity double")
         for side in "ab":
             pairs = pairs.join(self._sets.select("node", "doc_id").toDF(side, f"doc_{side}"), side)
         ids = F.array_sort(F.array("doc_a", "doc_b"))
@@ -110,18 +114,21 @@ class JaccardJoin:
         keyed = docs.where(has_words).withColumn(key, fingerprint(whole_text()))
         packed = keyed.select(F.col(key).alias("fingerprint"), F.struct("*").alias("row"))
         distinct = first_per_key(packed, ["fingerprint"], F.asc_nulls_last("row.doc_id"))
-        losers = self._linked.where(~F.col("stays")).select("fingerprint")
+        losers = self._linked(count_links=False).where(~F.col("stays")).select("fingerprint")
         kept = distinct.join(broadcast_if_small(losers), "fingerprint", "left_anti")
         return kept.select("row.*").drop(key).union(docs.where(~has_words))
 
-    @functools.cached_property
-    def _linked(self) -> DataFrame:
-        """The texts that link with another text, and the lowest id of each one's component."""
+    def _linked(self, count_links: bool) -> DataFrame:
+        """The texts that link with another text, and the lowest id of each one's component.
+
+        Without ``count_links``, ``links`` may include rows that are reached only through a hub.
+        """
         shape = fingerprint(F.concat(F.col("size").cast("string").cast("binary"), "shared"))
         shaped = self._candidates.withColumn("shape", shape)
-        twins = stored(_merge_twins(shaped, self._threshold))
+        twins = stored(self._with_clusters(_merge_twins(shaped, self._threshold), count_links))
         schema = "node bigint, neighbor bigint, links bigint"
-        reports = stored(self._join(twins, _report_stars, schema))
+        searched = self._join(twins, _report_degrees, schema)
+        reports = stored(searched.union(large_families.cluster_reports(twins)))
         degrees = reports.groupBy("node").agg(F.sum("links").alias("links"))
         outward = connected_components(degrees, reports, "node").join(degrees, "node")
         groups = twins.join(outward, "node", "left").select(
@@ -144,6 +151,13 @@ class JaccardJoin:
         with_heads = members.join(broadcast_if_small(stored(heads)), "component")
         return with_heads.withColumn("stays", F.col("fingerprint") == F.col("head"))
 
+    def _with_clusters(self, sets: DataFrame, count_links: bool) -> DataFrame:
+        cores = large_families.find_cores(self._candidates, self._sets_per_tree, _TOKENS_PER_TREE)
+        if count_links:
+            return large_families.with_cliques(sets, cores, self._threshold)
+        hubs = large_families.find_hubs(self._candidates, cores, self._threshold)
+        return large_families.with_stars(sets, hubs, self._threshold)
+
     def _join(self, sets: DataFrame, report: _Report, schema: str) -> DataFrame:
         trees = materialize(_plant_trees(sets, self._threshold, self._sets_per_tree))
         return _traverse(trees, self._threshold, report, schema)
@@ -170,7 +184,7 @@ def _plant_trees(sets: DataFrame, threshold: Fraction, sets_per_tree: int) -> Da
         members = [(s["node"], s["size"], s["copies"], len(s["shared"]) // 8) for s in group]
         tokens = np.frombuffer(b"".join(s["shared"] for s in group), "<i8")
         tree = st.plant(np.array(members, st.MEMBER), tokens)
-        header = {"tree": group[0]["node"], "n_members": len(group)}
+        header = {"tree": group[0]["node"], "cluster": group[0]["cluster"], "n_members": len(group)}
         return header | tree.pack() | st.root_probes(tree, threshold)
 
     def plant_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,15 +193,15 @@ def _plant_trees(sets: DataFrame, threshold: Fraction, sets_per_tree: int) -> Da
         while some := list(itertools.islice(trees, 16)):
             yield pa.RecordBatch.from_pylist(some)
 
-    order = ["family", "size", F.octet_length("shared").desc(), "node"]
-    leaves = sets.select("family", "node", "size", "copies", "shared")
+    order = ["cluster", "family", "size", F.octet_length("shared").desc(), "node"]
+    leaves = sets.select("cluster", "family", "node", "size", "copies", "shared")
     ranged = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
     trees = ranged.mapInArrow(plant_trees, _TREES)
     return trees.withColumn("leaves", F.struct(*st.Tree._fields)).drop(*st.Tree._fields)
 
 
 def _cut_families(sets: Iterator[dict], sets_per_tree: int) -> Iterator[list[dict]]:
-    for _, family in itertools.groupby(sets, lambda row: row["family"]):
+    for _, family in itertools.groupby(sets, lambda row: (row["cluster"], row["family"])):
         group, tokens = [], 0
         for row in family:
             if len(group) == sets_per_tree or tokens >= _TOKENS_PER_TREE:
@@ -202,14 +216,16 @@ def _meeting_trees(trees: DataFrame) -> DataFrame:
     """The ``left`` and ``right`` leaves of every two trees that may hold a similar pair."""
     # Near copies compress so well that Spark would broadcast them and leave one task all pairs.
     trees = trees.hint("merge")
-    probes = trees.select("tree", F.inline(F.arrays_zip("token", "smallest", "largest_partner")))
+    tokens = F.inline(F.arrays_zip("token", "smallest", "largest_partner"))
+    probes = trees.select("tree", "cluster", tokens)
     meet = (
         (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.tree") < F.col("b.tree"))
+        & (F.col("a.sought") == F.col("b.cluster"))
+        & ((F.col("a.cluster") < F.col("b.cluster")) | (F.col("a.tree") < F.col("b.tree")))
         & (F.col("a.smallest") <= F.col("b.largest_partner"))
         & (F.col("b.smallest") <= F.col("a.largest_partner"))
     )
-    pairs = probes.alias("a").join(probes.alias("b"), meet).select("a.tree", "b.tree")
+    pairs = _addressed(probes).alias("a").join(probes.alias("b"), meet).select("a.tree", "b.tree")
     pairs = pairs.toDF("left_tree", "right_tree").distinct()
     for side in ("left", "right"):
         leaves = trees.select("tree", "leaves").toDF(f"{side}_tree", side)
@@ -217,8 +233,20 @@ def _meeting_trees(trees: DataFrame) -> DataFrame:
     return pairs.select("left", "right")
 
 
+def _addressed(probes: DataFrame) -> DataFrame:
+    """Each probe once per cluster ``sought``: the later ones that have its token.
+
+    Unclustered trees also seek each other. As ``sought`` is a join key, the pairs of trees within a
+    cluster are never formed.
+    """
+    is_clustered = F.col("cluster") != UNCLUSTERED
+    holders = probes.where(is_clustered).select("token", F.col("cluster").alias("sought"))
+    onward = probes.join(holders.distinct(), "token").where(F.col("cluster") < F.col("sought"))
+    return onward.unionByName(probes.where(~is_clustered).withColumn("sought", F.col("cluster")))
+
+
 def _traverse(trees: DataFrame, threshold: Fraction, report: _Report, schema: str) -> DataFrame:
-    """Join each tree with itself and with the trees it meets, and ``report`` on the links."""
+    """Join the trees that meet, and each unclustered one with itself; ``report`` on the links."""
 
     def traverse_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, rows = [], 0
@@ -235,7 +263,8 @@ def _traverse(trees: DataFrame, threshold: Fraction, report: _Report, schema: st
         if pending:
             yield pa.concat_batches(pending)
 
-    alone = trees.where(F.col("n_members") > 1).select(F.col("leaves").alias("left"))
+    unsettled = trees.where((F.col("cluster") == UNCLUSTERED) & (F.col("n_members") > 1))
+    alone = unsettled.select(F.col("leaves").alias("left"))
     pairs = _meeting_trees(trees).unionByName(alone, allowMissingColumns=True)
     return pairs.mapInArrow(traverse_trees, schema)
 
@@ -246,7 +275,7 @@ def _report_pairs(left: st.Tree, right: st.Tree, links: st.Links) -> dict[str, n
     return {"a": a["node"], "b": b["node"], "similarity": similarity}
 
 
-def _report_stars(left: st.Tree, right: st.Tree, links: st.Links) -> dict[str, np.ndarray]:
+def _report_degrees(left: st.Tree, right: st.Tree, links: st.Links) -> dict[str, np.ndarray]:
     """Per linked set: the rows it links with here, and the lowest node that it reaches here."""
     members = np.concatenate([left.members, right.members])
     nodes, number = np.unique(members["node"], return_inverse=True)

@@ -7,9 +7,11 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from candlemill.llm import signature_tree
+from candlemill.llm import large_families, signature_tree
 from candlemill.llm.jaccard import JaccardJoin
 from candlemill.llm.queries import near_duplicate_classes
+from candlemill.llm.shingles import reduced_sets
+from candlemill.llm.tables import stored
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -63,6 +65,16 @@ def families(seed):
     return texts
 
 
+def edited_copies(seed, edits):
+    """A text of 150 words, and a copy of it with each of these numbers of words replaced."""
+    rng, original = random.Random(seed), words(prose(seed, 150))
+    texts = [" ".join(original)]
+    for count in edits:
+        changes = {place: rng.choice("abc") for place in rng.sample(range(150), count)}
+        texts.append(" ".join(changes.get(place, word) for place, word in enumerate(original)))
+    return list(dict.fromkeys(texts))
+
+
 @pytest.mark.parametrize(("seed", "width", "percent"), [(1, 4, 85), (2, 5, 80), (3, 1, 50)])
 def test_classes_equal_brute_force_with_small_lots_and_trees(spark, seed, width, percent):
     texts = [*families(seed), *ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "É b", "é b"]
@@ -86,6 +98,37 @@ def test_twins_link_with_each_other_or_only_through_a_third_text(spark):
     assert Counter(map(tuple, classes.collect())) == expected
 
 
+def test_a_large_family_is_settled_by_its_core(spark):
+    # Copies with one edit link with each other, and those with two at least with the original.
+    texts, threshold = edited_copies(6, [1] * 60 + [2] * 60 + [12] * 5), Fraction(85, 100)
+    sets = stored(reduced_sets(documents(spark, texts), 4, threshold, 4)).dropna(subset="family")
+    cores = large_families.find_cores(sets, min_sets=20, min_tokens=10**6)
+    links = set(plain_links(texts, 4, 85))
+
+    def members(clustered):
+        return sorted(row.doc_id for row in clustered.where("cluster = 1").collect())
+
+    clique = members(large_families.with_cliques(sets, cores, threshold))
+    assert len(clique) > 50 and links >= set(itertools.combinations(clique, 2))
+    hubs = large_families.find_hubs(sets, cores, threshold)
+    star = members(large_families.with_stars(sets, hubs, threshold))
+    assert len(star) > 110 and star == [0, *sorted(b for a, b in links if a == 0)]
+
+
+@pytest.mark.parametrize("max_cores", [1, 100])
+def test_clusters_lose_no_link_to_each_other_or_to_their_fringe(spark, monkeypatch, max_cores):
+    monkeypatch.setattr(large_families, "MAX_CORES", max_cores)
+    near = edited_copies(7, [1, 1, 2, 2, 3, 6] * 12)
+    longer = [f"{text} {prose(8, 22)}" for text in near[:40]]
+    without_original = edited_copies(9, [1, 2, 2, 3] * 10)[1:]
+    texts = [*near, *longer, *without_original, *near[:5]]
+    expected = plain_classes(range(len(texts)), texts, 4, 85)
+    join = JaccardJoin(documents(spark, texts), 4, 0.85, sets_per_tree=8)
+    assert Counter(map(tuple, join.classes().collect())) == expected
+    kept = sorted(row.doc_id for row in join.survivors().collect())
+    assert kept == sorted({component for _, _, component, _ in expected})
+
+
 def test_pairs_are_listed_once_and_the_threshold_is_inclusive(spark):
     numbers = [str(number) for number in range(21)]
     texts = [" ".join(numbers[:count]) for count in (17, 20, 21)] + sorted(set(families(4)))
