@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import fingerprint, whole_text
-from candlemill.llm.question_templates import encode_words, read_tokens
+from candlemill.llm.question_templates import Reading, encode_words, read_template, read_wording
 from candlemill.llm.tables import WorkerState, stored, with_lookup
-from candlemill.llm.words import Ragged, WordMemo, hash_windows, slices
+from candlemill.llm.words import WordMemo, hash_windows, slices
 from candlemill.operators.joins import BROADCAST_BYTES, broadcast_if_small
 
 # 64 MB. A larger benchmark only lets more windows through to the join.
@@ -27,9 +27,10 @@ _MAX_FILTER_WORDS = 2**23
 # Where in a window's hash its word of the filter, and its three bits in that word, are read.
 _WORD_SHIFT = 41
 _BIT_SHIFTS = (23, 29, 35)
+# A window's position counts elements, of which a slot is one however many tokens fill it.
 _WINDOWS = (
-    "key binary, n_tokens bigint, position bigint, window bigint, verbatim boolean, "
-    "fillers array<bigint>"
+    "key binary, n_tokens bigint, first_token bigint, last_token bigint, n_elements bigint, "
+    "position bigint, window bigint, verbatim boolean, fillers array<bigint>"
 )
 
 
@@ -37,7 +38,7 @@ _WINDOWS = (
 class LeakRules:
     """When a document counts as holding an item.
 
-    Matching windows of ``width`` tokens must cover ``min_tokens`` of the item's tokens or
+    Matching windows of ``width`` words or slots must cover ``min_tokens`` of the item's tokens or
     ``min_coverage`` of them. A shorter item must match whole; one below ``shortest_item`` tokens is
     a common phrase and is ignored. A template window needs ``min_literal_share`` of plain words,
     and ``min_consistency`` of the repeated slots must agree.
@@ -93,12 +94,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     all_widths = range(min(rules.shortest_item, rules.width), rules.width + 1)
     items = stored(
         _windows(texts, _Scanner(all_widths, rules.min_literal_share))
-        .where(F.size("fillers") == F.least("n_tokens", F.lit(rules.width)))
+        .where(F.size("fillers") == F.least("n_elements", F.lit(rules.width)))
         .join(ids, "key")
     )
     count, widths = items.agg(F.count("*"), F.collect_set(F.size("fillers"))).first()
     scanner = _Scanner(widths, rules.min_literal_share, _bloom_filter(items, count))
-    is_small = count * (128 + 8 * rules.width) <= BROADCAST_BYTES
+    is_small = count * (160 + 8 * rules.width) <= BROADCAST_BYTES
     index = F.broadcast(items) if is_small else items
     hits = _windows(docs, scanner).alias("doc").join(index.alias("item"), ["window", "verbatim"])
     matched, quoted = _union("covered"), _union(F.when(F.col("verbatim"), F.col("covered")))
@@ -138,7 +139,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "verbatim",
         (F.col("doc.position") - F.col("item.position")).alias("offset"),
     ).agg(
-        _union(F.transform(asked, lambda _, at: F.col("item.position") + at)).alias("covered"),
+        _union(F.sequence("item.first_token", "item.last_token")).alias("covered"),
         consistency.alias("consistency"),
     )
 
@@ -180,15 +181,10 @@ class _Scanner:
 
     def scan(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = self._memo(rows["text"])
-        spellings, template, is_slot = read_tokens(tokens.values)
-        for verbatim, hashes in ((True, spellings), (False, template)):
+        for verbatim, read in ((True, read_wording), (False, read_template)):
+            reading = read(tokens)
             for width in self.widths:
-                windows = hash_windows(hashes, width)
-                starts = self._candidates(windows)
-                spans = starts[:, None] + np.arange(width)
-                fillers = np.where(is_slot[spans] & (not verbatim), spellings[spans], 0)
-                found = (starts, windows[starts], fillers)
-                yield self._describe(rows["key"], tokens, *found, verbatim)
+                yield self._describe(rows["key"], reading, width, verbatim)
 
     @functools.cached_property
     def _memo(self) -> WordMemo:
@@ -204,26 +200,26 @@ class _Scanner:
         return np.flatnonzero(passes)
 
     def _describe(
-        self,
-        keys: pa.Array,
-        tokens: Ragged,
-        starts: np.ndarray,
-        windows: np.ndarray,
-        fillers: np.ndarray,
-        verbatim: bool,
+        self, keys: pa.Array, reading: Reading, width: int, verbatim: bool
     ) -> pa.RecordBatch:
-        """Rows for the windows that lie within one text and are more than placeholders."""
-        width = fillers.shape[1]
-        owners = np.searchsorted(tokens.offsets, starts, side="right") - 1
-        edges = np.arange(len(starts) + 1) * width
+        """Rows for the candidates that lie within one text and are more than placeholders."""
+        (elements, offsets), edges = reading.elements, reading.edges
+        windows = hash_windows(elements, width)
+        starts = self._candidates(windows)
+        owners = np.searchsorted(offsets, starts, side="right") - 1
+        text_start, text_end = offsets[owners], offsets[owners + 1]
+        fillers = reading.fillers[starts[:, None] + np.arange(width)].view(np.int64)
+        filler_offsets = np.arange(len(starts) + 1) * width
         columns = {
             "key": keys.take(owners),
-            "n_tokens": tokens.lengths()[owners],
-            "position": starts - tokens.offsets[owners],
-            "window": windows.view(np.int64),
+            "n_tokens": edges[text_end] - edges[text_start],
+            "first_token": edges[starts] - edges[text_start],
+            "last_token": edges[starts + width] - edges[text_start] - 1,
+            "n_elements": text_end - text_start,
+            "position": starts - text_start,
+            "window": windows[starts].view(np.int64),
             "verbatim": np.full(len(starts), verbatim),
-            "fillers": pa.ListArray.from_arrays(edges, fillers.ravel().view(np.int64)),
+            "fillers": pa.ListArray.from_arrays(filler_offsets, fillers.ravel()),
         }
         is_telling = (fillers == 0).sum(axis=1) >= self.min_literal_share * width
-        is_inside = starts + width <= tokens.offsets[owners + 1]
-        return pa.record_batch(columns).filter(is_telling & is_inside)
+        return pa.record_batch(columns).filter(is_telling & (starts + width <= text_end))

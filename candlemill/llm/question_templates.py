@@ -3,14 +3,19 @@
 A token is a number, a run of letters, a Chinese or Japanese character, or a currency, percent or
 degree sign. Its type depends on nothing around it, so a passage has the same template wherever it
 is quoted. For that reason every capitalised word counts as a name, even at the start of a sentence.
+Tokens of one type with no punctuation between them, as in "Mary Jane" or "twenty-five", fill a
+single slot.
 """
 
 import re
 import unicodedata
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
+from candlemill.llm.words import Ragged
+
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
 # Numbers that questions spell out.
@@ -35,23 +40,55 @@ PRONOUNS = frozenset("he she him her his hers himself herself".split())
 
 _TYPES = dict.fromkeys(NUMBER_WORDS, NUMBER) | dict.fromkeys(UNIT_WORDS, UNIT)
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}]")
+_TOKEN = re.compile(rf"([^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}])([.,;:!?)]?)")
 _PLACEHOLDERS = np.array([xxhash.xxh3_64_intdigest(b"<%d>" % kind) for kind in range(4)], np.uint64)
+# The low bits of a token hold its type and whether punctuation follows it.
+_KIND, _PAUSE, _FLAG_BITS = 3, 4, 3
+
+
+class Reading(NamedTuple):
+    """Texts as lists of ``elements``, each the hash of a plain word or of a placeholder.
+
+    ``fillers`` says what stands in a placeholder, and is 0 for a plain word. Element ``i`` is made
+    of the tokens from ``edges[i]`` up to ``edges[i + 1]``, counted through all texts.
+    """
+
+    elements: Ragged
+    fillers: np.ndarray
+    edges: np.ndarray
 
 
 def encode_words(words: list[str]) -> list[list[int]]:
-    """Each word's tokens: the hash of a spelling, with the type in the low two bits."""
-    return [list(map(_encode, _TOKEN.findall(unicodedata.normalize("NFKC", w)))) for w in words]
+    """Each word's tokens: the hash of a spelling, with flags in the low bits."""
+    found = (_TOKEN.findall(unicodedata.normalize("NFKC", word)) for word in words)
+    return [[_encode(*token) for token in tokens] for tokens in found]
+
+
+def read_wording(tokens: Ragged) -> Reading:
+    """Every token as a plain word, without its case."""
+    count = len(tokens.values)
+    spellings = tokens._replace(values=_spellings(tokens.values))
+    return Reading(spellings, np.zeros(count, np.uint64), np.arange(count + 1))
+
+
+def read_template(tokens: Ragged) -> Reading:
+    """One placeholder for each run of names, numbers or units. Its last token is its filler."""
+    flags = tokens.values.astype(np.uint8) & (_KIND | _PAUSE)
+    is_edge = np.ones(len(flags) + 1, bool)
+    is_edge[1:-1] = (flags[:-1] == LITERAL) | (flags[:-1] != flags[1:] & _KIND)
+    is_edge[tokens.offsets] = True
+    edges = np.flatnonzero(is_edge)
+    kinds, spellings = flags[is_edge[1:]] & _KIND, _spellings(tokens.values[is_edge[1:]])
+    is_slot = kinds != LITERAL
+    elements = np.where(is_slot, _PLACEHOLDERS[kinds], spellings)
+    return Reading(Ragged(elements, edges.searchsorted(tokens.offsets)), spellings * is_slot, edges)
 
 
-def read_tokens(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's spelling without case, its form in the template, and whether it is a slot."""
-    kinds = tokens.astype(np.uint8) & 3
-    spellings, is_slot = tokens >> np.uint64(2), kinds != LITERAL
-    return spellings, np.where(is_slot, _PLACEHOLDERS[kinds], spellings), is_slot
+def _spellings(tokens: np.ndarray) -> np.ndarray:
+    return tokens >> np.uint64(_FLAG_BITS)
 
 
-def _encode(token: str) -> int:
+def _encode(token: str, punctuation: str) -> int:
     spelling = token.casefold()
     if spelling in PRONOUNS:
         spelling, kind = "he", LITERAL
@@ -59,4 +96,5 @@ def _encode(token: str) -> int:
         kind = NUMBER
     else:
         kind = _TYPES.get(spelling, NAME if token[0].isupper() else LITERAL)
-    return xxhash.xxh3_64_intdigest(spelling.encode()) & ~3 | kind
+    flags = kind | _PAUSE if punctuation else kind
+    return xxhash.xxh3_64_intdigest(spelling.encode()) >> _FLAG_BITS << _FLAG_BITS | flags

@@ -38,6 +38,16 @@ def test_new_parameters_are_caught_only_if_they_are_consistent(spark):
     }
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    names, numbers = ("Mary Jane", "Jean-Luc Roy"), ("twenty-five", "two hundred")
+    wordy = QUESTION.format(*names, *numbers, "km", "km", *names, "km", "she")
+    docs = documents(spark, ["It ends with Bob", wordy, f"Exercise Four {ORIGINAL}"]).coalesce(1)
+    for item, restated in ((ORIGINAL, 1), (wordy, 2)):
+        result = by_id(flag_contamination(docs, benchmark(spark, [(1, item)])))
+        assert [result[doc].coverage for doc in range(3)] == [0, 1, 1]
+        assert [doc for doc in range(3) if result[doc].reparameterized] == [restated]
+
+
 def test_word_for_word_coverage_equals_brute_force(spark):
     rng = random.Random(2)
     items = [rng.choices(["xa", "xb", "xc"], k=rng.randrange(8, 30)) for _ in range(6)]
