@@ -78,17 +78,23 @@ class BollingerBands(Indicator):
     def results(self) -> dict[str, Column]:
         cents, specks, count = map(F.col, _sum_names(self.rows))
         total = cents * MICROS_PER_CENT + specks / (SPECKS_PER_CENT / MICROS_PER_CENT)
-        deviation = F.col("_band_std")
-        # count * deviation is the square root of a whole number. A band can land on a half cent
-        # only if that root is whole too, so restoring it makes such ties round exactly.
+        deviation, middle = F.col("_band_std"), exact_mean(cents, specks, count)
         root = count * deviation
-        is_whole = F.abs(root - F.rint(root)) <= (F.abs(total) + root) * _DEVIATION_ERROR
-        width = self.deviations * F.when(is_whole, F.rint(root)).otherwise(root)
+        error = (F.abs(total) + root) * (max(self.deviations, 1) * _DEVIATION_ERROR)
+
+        def band(deviations: float) -> Column:
+            # A band can land on a half cent only if count times it is a whole number of millionths,
+            # whatever decimals the prices have. Restoring that number settles such ties exactly.
+            micros = total + deviations * root
+            whole = F.rint(micros)
+            restored = F.when(F.abs(micros - whole) <= error, whole).otherwise(micros)
+            return F.when(deviation == 0, middle).otherwise(rounded_mean(restored, count))
+
         return {
             f"std{self.rows}": deviation / MICROS_PER_UNIT,
-            "bb_upper": rounded_mean(total + width, count),
-            "bb_mid": exact_mean(cents, specks, count),
-            "bb_lower": rounded_mean(total - width, count),
+            "bb_upper": band(self.deviations),
+            "bb_mid": middle,
+            "bb_lower": band(-self.deviations),
         }
 
 

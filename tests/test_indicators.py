@@ -118,6 +118,21 @@ def test_means_round_ties_to_even(values):
     assert values("tie", "ma5") == [10.00, 10.00, 10.01, 10.02]
 
 
+def test_bands_round_ties_to_even_for_many_decimals(spark):
+    rng, rows, expected = random.Random(1), [], []
+    for number, (places, side) in enumerate([(7, 1), (7, -1), (9, 1), (9, -1)] * 50):
+        tie = Decimal(rng.randrange(1000, 10**6)) / 100 + Decimal("0.005")
+        gap, nudge = Decimal(rng.randrange(10**places)), Decimal(rng.choice([-1, 0, 0, 1]))
+        gap, nudge = gap.scaleb(-places), nudge.scaleb(-places)
+        # Prices that lie a gap either side of their mean have that gap as their deviation.
+        mean = tie + nudge - 2 * side * gap
+        prices = enumerate([float(mean - gap), float(mean + gap)] * rng.randint(1, 10))
+        rows += [stored(n, n, price, ticker=f"{number:03}") for n, price in prices]
+        expected.append((float(round(mean + 2 * gap, 2)), float(round(mean - 2 * gap, 2))))
+    latest = latest_indicators(frame(spark, "daily_history", rows), BollingerBands())
+    assert [row[1:] for row in rows_of(latest, "ticker", "bb_upper", "bb_lower")] == expected
+
+
 def test_means_are_exact_for_many_decimals_and_huge_prices(spark):
     rng, pairs = random.Random(0), [(Decimal("2092.6810798"), Decimal("2092.6889202"))]
     for digits, places in [(4, 7), (4, 10), (1, 13), (10, 4)] * 100:
