@@ -83,7 +83,7 @@ def _run_stream(data: MarketData, args: argparse.Namespace) -> None:
     # A running stream must not be tied to the day on which it was started.
     job = kind(data, args.output, **(_dates_for(kind, args) if args.as_of else {}))
     if args.landing:
-        job.follow(args.landing, args.every, args.publish_seconds)
+        job.follow(args.landing, args.every, args.publish_seconds, args.batch_bytes)
     else:
         job.replay()
 
@@ -121,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
         default=PUBLISH_SECONDS,
         help="how often a running stream rewrites its summary file",
     )
+    stream.add_argument(
+        "--batch-bytes",
+        type=int,
+        help="cut a backlog in --landing into batches of this size; files must be whole downloads",
+    )
 
     query = _add_command(commands, "query", "evaluate a named query", named_queries(), _run_query)
     query.add_argument("--output", help="new folder for the result as Parquet; else print it")
