@@ -74,10 +74,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> Ragged:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``limit`` bytes. Texts must not be null."""
+    """Cut a batch into runs of whole texts of about ``limit`` bytes. Texts must not be null.
+
+    After the last run, Arrow's spare memory goes back to the system. Workers outlive their tasks,
+    and would each keep it while idle.
+    """
     run = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // limit
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
-    return itertools.starmap(slice, itertools.pairwise(edges))
+    yield from itertools.starmap(slice, itertools.pairwise(edges))
+    pa.default_memory_pool().release_unused()
 
 
 def encode_pieces(pieces: pa.ListArray) -> tuple[pa.Array, Ragged]:
