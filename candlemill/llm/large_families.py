@@ -153,7 +153,9 @@ def _compare(
     def compare_sets(shared: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.concat_arrays([compare(shared[part], sizes[part]) for part in slices(shared)])
 
-    return compare_sets("shared", "size")
+    # Otherwise Spark copies the call into a filter on its result. Each task then needs two Python
+    # workers, and the executor keeps them all, with whatever later stages cache in them.
+    return compare_sets.asNondeterministic()("shared", "size")
 
 
 def _search(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -129,6 +129,16 @@ def test_clusters_lose_no_link_to_each_other_or_to_their_fringe(spark, monkeypat
     assert kept == sorted({component for _, _, component, _ in expected})
 
 
+def test_a_filter_on_clusters_needs_no_second_python_worker(spark, capsys):
+    core = np.arange(5)
+    rows = [(7, 5, core.tobytes()), (7, 50, core.tobytes())]
+    sets = spark.createDataFrame(rows, "family bigint, size bigint, shared binary")
+    clustered = large_families.with_cliques(sets, [core], Fraction(4, 5)).where("cluster > 0")
+    clustered.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [row.size for row in clustered.collect()] == [5]
+
+
 def test_pairs_are_listed_once_and_the_threshold_is_inclusive(spark):
     numbers = [str(number) for number in range(21)]
     texts = [" ".join(numbers[:count]) for count in (17, 20, 21)] + sorted(set(families(4)))
