@@ -25,6 +25,7 @@ from candlemill.session import materialize
 
 # Net points from which a call is made.
 DECISIVE_POINTS = 2
+ADVICE_INDICATORS = (MovingAverages((25, 75, 200)), Rsi(), Macd(), Atr(), YearHigh())
 # A series is stale if it ends more days than this before that of any other listed ticker.
 STALE_DAYS = 10
 
@@ -125,9 +126,8 @@ def advise(series: DataFrame, listed: DataFrame, as_of: dt.date) -> DataFrame:
     and says why.
     """
     tickers = listed.select("ticker").distinct()
-    indicators = (MovingAverages((25, 75, 200)), Rsi(), Macd(), Atr(), YearHigh())
     known = series.where(F.col("date") <= F.lit(as_of))
-    latest = latest_indicators(known.join(tickers, "ticker"), *indicators)
+    latest = latest_indicators(known.join(tickers, "ticker"), *ADVICE_INDICATORS)
     obstacle = (
         F.when(F.col("date").isNull(), "no_history")
         .when(F.datediff(F.lit(as_of), "date") > STALE_DAYS, "stale_history")
@@ -139,11 +139,12 @@ def advise(series: DataFrame, listed: DataFrame, as_of: dt.date) -> DataFrame:
     is_usable = F.col("obstacle").isNull()
     scored = judged.withColumns(
         {
-            "score": F.when(is_usable, F.size(pros) - F.size(cons)),
+            "score": F.when(is_usable, _net_points()),
+            "advice": F.when(is_usable, session_call()).otherwise("wait"),
             "reasons": F.when(is_usable, F.concat(pros, cons)).otherwise(F.array("obstacle")),
         }
     )
-    buy, sell = F.col("score") >= DECISIVE_POINTS, F.col("score") <= -DECISIVE_POINTS
+    buy, sell = F.col("advice") == "buy", F.col("advice") == "sell"
 
     def level(atrs: int) -> Column:
         return F.greatest(readings.atr_level(atrs), F.lit(0.01))
@@ -154,7 +155,7 @@ def advise(series: DataFrame, listed: DataFrame, as_of: dt.date) -> DataFrame:
         "ticker",
         "date",
         "close",
-        F.when(buy, "buy").when(sell, "sell").otherwise("wait").alias("advice"),
+        "advice",
         target.when(is_usable, F.coalesce("ma25", "close")).alias("target_price"),
         stop.alias("stop_price"),
         "score",
@@ -162,6 +163,20 @@ def advise(series: DataFrame, listed: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def session_call() -> Column:
+    """The call for a row with ``ADVICE_INDICATORS`` and trend; ``wait`` if it has no range."""
+    points = F.when(F.col("atr14") > 0, _net_points())
+    buy, sell = points >= DECISIVE_POINTS, points <= -DECISIVE_POINTS
+    return F.when(buy, "buy").when(sell, "sell").otherwise("wait")
+
+
+def _net_points() -> Column:
+    pros, cons = (
+        sum(F.when(holds, 1).otherwise(0) for holds in votes.values()) for votes in _votes()
+    )
+    return pros - cons
+
+
 def _votes() -> tuple[dict[str, Column], dict[str, Column]]:
     """The readings that speak for buying, and those that speak for selling."""
     rsi = readings.heat(F.col("rsi14"), readings.RSI_LIMITS)

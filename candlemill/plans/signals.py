@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics import screens, signals
+from candlemill.analytics import backtest, screens, signals
 from candlemill.operators.daily import stored_series
 from candlemill.operators.watchlist import watchlist_entries
 from candlemill.plans.defaults import AS_OF
@@ -43,6 +43,13 @@ def position_advice(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return screens.advise(series, watchlist_entries(data.watchlist_lines()), as_of)
 
 
+def advice_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The growth of a portfolio that follows the calls, against holding every listed ticker."""
+    data = MarketData(spark, folder)
+    series = data.listed_tickers().keep(data.daily_history(), stored_series)
+    return backtest.follow_calls(backtest.daily_calls(series))
+
+
 def perfect_order_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The spells in which the close and the three longer averages stood in rising order."""
     return signals.perfect_order_runs(MarketData(spark, folder).daily_series())

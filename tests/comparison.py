@@ -12,8 +12,9 @@ from tests.tables import SCHEMAS
 
 # Unrounded results may differ by the order of additions; everything else must match exactly.
 UNROUNDED = {
-    "avg_gain", "avg_loss", "correlation", "ema12", "ema26", "mean_return", "mean_sessions",
-    "median_return", "previous_share", "relative_volume", "std20", "turnover", "turnover_share",
+    "avg_gain", "avg_loss", "benchmark_return", "benchmark_value", "correlation", "ema12", "ema26",
+    "mean_return", "mean_sessions", "median_return", "previous_share", "relative_volume",
+    "share_of_peak", "std20", "strategy_return", "strategy_value", "turnover", "turnover_share",
     "usual_volume", "volume_ratio", "vwap",
 }
 
