@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from candlemill.functions.clock import exchange_today
-from candlemill.jobs import exports, forecasts, history, intraday, maintenance, run_log
+from candlemill.jobs import data_folder, exports, forecasts, history, intraday, maintenance, run_log
 from candlemill.plans.catalog import named_queries
 from candlemill.plans.defaults import TRAINING_CUTOFF
 from candlemill.session import build_session, size_shuffles
@@ -40,6 +40,8 @@ JOBS = {
     "export-history": exports.export_history,
     "export-recent": exports.export_recent,
     "export-intraday": exports.export_snapshot,
+    "publish": data_folder.publish_folder,
+    "daily-files": data_folder.refresh_daily_files,
     "forecast-direction": forecasts.forecast_direction,
     "forecast-range": forecasts.forecast_range,
     "compact": maintenance.compact_tables,

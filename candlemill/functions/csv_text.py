@@ -57,8 +57,15 @@ def parse_date(field: Column) -> Column:
     return F.when(field.rlike(_ISO_DATE), field).try_cast("date")
 
 
+def parse_label(field: Column) -> Column:
+    """A text as it stands, or null if it is empty."""
+    return F.nullif(field, F.lit(""))
+
+
 def plain_decimal(value: Column) -> Column:
     """A double with all of its digits and no exponent: 12345678.5, not 1.23456785E7."""
+    # Adding zero turns -0.0 into 0.0.
+    value = value + 0.0
     spelled_out = F.call_function("format_number", value, F.lit(_ALL_DECIMALS))
     has_exponent = (F.abs(value) >= 1e7) | ((F.abs(value) < 1e-3) & (value != 0))
     return F.when(has_exponent & is_finite(value), spelled_out).otherwise(value.cast("string"))
@@ -78,6 +85,12 @@ def file_stem(ticker: Column) -> Column:
     return stem
 
 
+def storable_name(file_name: Column) -> Column:
+    """Any file name, escaped like a :func:`file_stem`. A CSV file keeps its ending."""
+    escaped = F.concat(file_stem(without_suffix(file_name)), F.lit(SUFFIX))
+    return F.when(file_name.endswith(SUFFIX), escaped).otherwise(file_stem(file_name))
+
+
 def stem_ticker(stem: Column) -> Column:
     """The ticker whose :func:`file_stem` this is. Any other name is the ticker as it stands."""
     decoded = F.when(stem == "%", "").otherwise(F.try_url_decode(stem))

@@ -3,8 +3,10 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.jobs import exports, history, intraday, run_log
+from candlemill.functions.clock import day_start
+from candlemill.jobs import data_folder, exports, history, intraday, run_log
 from candlemill.plans.defaults import AS_OF
 from candlemill.sources.filesystem import scratch_folder
 from candlemill.sources.market_data import MarketData
@@ -56,6 +58,22 @@ def history_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_history(MarketData(spark, folder), scratch_folder(spark))
 
 
+def csv_store_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The CSV store after a run on the earlier downloads and one on those from ``as_of`` on."""
+    data, store = MarketData(spark, folder), f"{scratch_folder(spark)}/store"
+    data_folder.unpack_files(data.history_files(), store)
+    listed, feed = data.listed_tickers(), data.daily_feed()
+    is_earlier = F.col("fetched_at") < day_start(F.lit(as_of))
+    for downloads in (feed.where(is_earlier), feed.where(~is_earlier)):
+        data_folder.refresh_store(store, listed, downloads, as_of)
+    return data_folder.read_store(spark, store)
+
+
+def data_folder_publish(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every line of the published daily files, 15-minute files and summary."""
+    return data_folder.publish_folder(MarketData(spark, folder), scratch_folder(spark), as_of)
+
+
 def recent_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """The extract of each listed ticker's last 30 sessions."""
     return exports.export_recent(MarketData(spark, folder), scratch_folder(spark))

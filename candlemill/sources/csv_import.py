@@ -4,6 +4,9 @@ Spark's CSV reader matches a schema to fields by position, so it would silently
 columns are in another order. Here every file's own header says where its fields are.
 """
 
+import re
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,11 @@ from candlemill.functions.csv_text import (
 from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.schemas import BAR_VALUES
 from candlemill.session import materialize
+from candlemill.sources import filesystem
 
 # Lines are parsed in chunks, so that one very long file is shared among tasks.
 _LINES_PER_CHUNK = 1000
+_PATH_SEGMENT = "[^/]+"
 _PARSERS = {"date": parse_date, **dict.fromkeys(BAR_VALUES, parse_number), "volume": parse_count}
 
 
@@ -34,8 +39,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file in a ``ticker=X`` folder belongs to X whatever it is called. ``is_disputed`` marks files
     that claim the same ticker. The text is null if it is not UTF-8.
     """
-    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    files = spark.read.format("binaryFile").options(**options).load(folder)
+    files = _scan(spark, folder)
     partition = F.nullif(F.regexp_extract("path", "/ticker=([^/]+)/[^/]*$", 1), F.lit(""))
     by_folder = F.try_url_decode(F.replace(partition, F.lit("+"), F.lit("%2B")))
     by_name = stem_ticker(without_suffix(F.substring_index("path", "/", -1)))
@@ -48,38 +52,65 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The CSV files that give no bars, each with the ``reason`` and its untouched text."""
+def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV file directly in a folder: ``ticker``, ``file_name``, ``csv_text`` and ``content``.
+
+    The text is null if the content is not UTF-8. Spark does not list files without a byte.
+    """
+    depth = len(re.findall(_PATH_SEGMENT, filesystem.qualified(spark, folder))) + 1
+    files = _scan(spark, folder).where(F.regexp_count("path", F.lit(_PATH_SEGMENT)) == depth)
+    ticker = stem_ticker(without_suffix(F.substring_index("path", "/", -1)))
+    return files.withColumn("ticker", ticker).select(
+        "ticker",
+        F.concat("ticker", F.lit(SUFFIX)).alias("file_name"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
+        "content",
+    )
+
+
+def unreadable_files(files: DataFrame, kept: str = "csv_text") -> DataFrame:
+    """The CSV files that give no bars, each with the ``reason`` and the column ``kept``."""
     is_disputed = F.col("is_disputed") if "is_disputed" in files.columns else F.lit(False)
     reason = F.when(is_disputed, "several_files").otherwise(_unreadable_reason())
     inspected = _with_header(files).withColumn("reason", reason).dropna(subset="reason")
-    return inspected.select("file_name", "ticker", "reason", "csv_text")
+    return inspected.select("file_name", "ticker", "reason", kept)
 
 
-def parse_lines(files: DataFrame, unreadable: DataFrame) -> DataFrame:
+def parse_lines(
+    files: DataFrame,
+    unreadable: DataFrame,
+    extras: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """A typed bar for each line of the other files that has a real date and a positive close.
 
     ``row_id`` is the line's number, by which the first line of a repeated date wins later.
+    ``extras`` names further columns to read, each with its parser.
     """
-    places = (F.array_position("header", name).cast("int").alias(name) for name in _PARSERS)
+    parsers = {**_PARSERS, **(extras or {})}
+    places = (F.array_position("header", name).cast("int").alias(name) for name in parsers)
     numbered = F.posexplode(csv_lines(F.col("csv_text"))).alias("row_id", "line")
     lines = (
         _with_header(KeyFilter(unreadable.select("file_name")).drop(files))
         .select("ticker", *places, "csv_text")
-        .select("ticker", *_PARSERS, numbered)
+        .select("ticker", *parsers, numbered)
         .repartition("ticker", F.floor(F.col("row_id") / _LINES_PER_CHUNK))
         .withColumn("fields", csv_fields(F.col("line")))
     )
     # An absent column has place 0, and reading outside the fields gives null. Headers and empty
     # lines need no special care, as they have no real date.
     values = (
-        parse(F.get("fields", F.col(name) - 1)).alias(name) for name, parse in _PARSERS.items()
+        parse(F.get("fields", F.col(name) - 1)).alias(name) for name, parse in parsers.items()
     )
     # The generator keeps Spark from pushing the filter down, which would parse each line twice.
     bars = lines.select("ticker", "row_id", F.inline(F.array(F.struct(*values))))
     return bars.where(F.col("date").isNotNull() & (F.col("close") > 0))
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
+    return spark.read.format("binaryFile").options(**options).load(folder)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """The CSV files, each with its ``ticker`` and ``header``."""
     return (
