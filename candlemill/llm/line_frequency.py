@@ -20,19 +20,23 @@ def remove_frequent_lines(
     max_documents: int = 5,
     max_share: float = 0.002,
     min_kept_share: float = 0.5,
+    short_line_chars: int = 10,
 ) -> DataFrame:
     """Add ``clean_text``, ``n_removed_lines``, ``kept_share`` and ``depleted``.
 
-    A line is removed if more than ``max_documents`` and more than ``max_share`` of its host's
-    documents have it. Equal texts count as one document, so that copies do not erase each other,
-    and documents without a letter or digit do not count. Lines without one always stay. A null host
-    is a host of its own. ``kept_share`` is the part of the normalised characters that remains (1 if
-    there are none), and a document is ``depleted`` if that is below ``min_kept_share``.
+    A line is removed if more than ``max_documents`` of its host's documents have it, however large
+    the host is. A word or two also repeat by chance, so a line of at most ``short_line_chars``
+    normalised characters must be in more than ``max_share`` of them as well.
+
+    Equal texts count as one document, so that copies do not erase each other, and documents without
+    a letter or digit do not count. Lines without one always stay. A null host is a host of its own.
+    ``kept_share`` is the part of the normalised characters that remains (1 if there are none), and
+    a document is ``depleted`` if that is below ``min_kept_share``.
     """
     host_key = F.xxhash64(host)
     page_key = fingerprint(F.concat_ws(":", host_key, whole_text()))
     lines = stored(_hashed_lines(docs, host_key, page_key))
-    frequent = stored(_frequent_lines(lines, max_documents, max_share))
+    frequent = stored(_frequent_lines(lines, max_documents, max_share, short_line_chars))
     struck = (
         lines.select("page", "page_chars", F.inline("lines"))
         .join(broadcast_if_small(frequent), "line")
@@ -74,20 +78,30 @@ def _hashed_lines(docs: DataFrame, host_key: Column, page_key: Column) -> DataFr
     )
 
 
-def _frequent_lines(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(
+    pages: DataFrame, max_documents: int, max_share: float, short_line_chars: int
+) -> DataFrame:
     """Copies are merged by page and lines are then counted map-side, so no key gathers rows."""
+
+    def hashes(is_short: bool) -> Column:
+        chosen = F.filter("lines", lambda line: (line["chars"] <= short_line_chars) == is_short)
+        return F.array_distinct(chosen["line"])
+
     distinct = (
         pages.where(F.col("page_chars") > 0)
-        .select("host", "page", F.array_distinct(F.col("lines")["line"]).alias("lines"))
+        .select("host", "page", hashes(True).alias("short"), hashes(False).alias("long"))
         .distinct()
     )
     hosts = distinct.groupBy("host").agg(F.count("*").alias("host_documents"))
-    uses = distinct.select("host", F.explode("lines").alias("line"))
-    counts = uses.groupBy("host", "line").count()
+    uses = distinct.withColumn("n_short", F.size("short")).select(
+        "host", "n_short", F.posexplode(F.concat("short", "long")).alias("at", "line")
+    )
+    is_short = (F.col("at") < F.col("n_short")).alias("is_short")
+    counts = uses.groupBy("host", "line", is_short).count()
     return (
         counts.where(F.col("count") > max_documents)
         .join(broadcast_if_small(stored(hosts)), "host")
-        .where(F.col("count") > max_share * F.col("host_documents"))
+        .where(~F.col("is_short") | (F.col("count") > max_share * F.col("host_documents")))
         .select("line")
     )
 

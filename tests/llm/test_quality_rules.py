@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from candlemill.llm.columns import whole_text
 from candlemill.llm.line_frequency import remove_frequent_lines
 from candlemill.llm.queries import quality_rule_report
@@ -71,6 +74,25 @@ def test_a_line_must_pass_both_limits(spark):
         assert len(rows) == 10 and sum(row.n_removed_lines for row in rows) == removed
 
 
+@pytest.mark.parametrize(("unrelated", "short_lines_removed"), [(100, 1), (100_000, 0)])
+def test_a_shared_passage_goes_at_any_host_size(spark, tmp_path, unrelated, short_lines_removed):
+    passage, rarer = (" ".join(prose(seed, 80).split()) for seed in (100, 101))
+    texts = [f"{passage}\nAll rights reserved\n{prose(seed, 5)}" for seed in range(6)]
+    texts += [f"{rarer}\n{prose(seed, 5)}" for seed in range(6, 11)]
+    texts += [f"{prose(seed, 80)}\nYes." for seed in range(11, 17)]
+    planted = documents(spark, texts, source=["host"] * len(texts))
+    # Spelled with letters, since lines that differ only in their numbers are one line.
+    own_text = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    others = spark.range(100, 100 + unrelated).select(
+        F.col("id").alias("doc_id"), own_text.alias("text"), F.lit("host").alias("source")
+    )
+    docs = planted.unionByName(others, allowMissingColumns=True)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(quality_rule_report(spark, str(tmp_path)).where("doc_id < 100").collect())
+    verdicts = [(row.n_removed_lines, row.kept) for row in rows]
+    assert verdicts == [(2, False)] * 6 + [(0, True)] * 5 + [(short_lines_removed, True)] * 6
+
+
 def test_very_many_lines_and_no_rows(spark):
     texts = ["menu\nown words\n" * 30_000, "menu\nother"]
     result = by_id(remove_frequent_lines(documents(spark, texts), max_documents=1))
