@@ -27,6 +27,7 @@ _UNSEEN = _names(
 )
 _PARAGRAPHS = _names("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre")
 _LISTS = _names("dl ol ul")
+_CELLS = _names("td th")
 _ENDED_BY_SIBLING = _names("a dd dt li option td th tr")
 _FURNITURE_TAGS = _names("aside dialog footer menu nav")
 
@@ -67,6 +68,7 @@ class _Element:
     # What holds it.
     furniture: bool = False
     level: int = 0
+    depth: int = 0
 
 
 @dataclass(slots=True)
@@ -86,7 +88,8 @@ def page_blocks(html: str) -> list[tuple]:
 
     ``furniture`` is 1 inside what the markup calls a menu, advert, form, comment or the like.
     ``zone`` is 1 inside what it calls the article, or failing that inside the container with the
-    most prose, and -1 outside. It is 0 throughout a page that has neither.
+    most prose. It is -1 where the article may go on beside that container, and -2 elsewhere. It is
+    0 throughout a page that has neither. A table cell counts as a paragraph.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -96,15 +99,22 @@ def page_blocks(html: str) -> list[tuple]:
     _mark_downwards(elements)
     prose = [block for block in blocks if not block.element.furniture]
     level = _article_level(prose) or _mark_core(elements, prose)
+    beside = _beside_core(elements, prose) if level == _CORE else set()
+
+    def zone(element: _Element) -> int:
+        if element.level >= level:
+            return 1 if level else 0
+        return -1 if element.container in beside else -2
+
     return [
         (
             block.text,
             block.words,
             block.link_density,
             int(block.element.tag == "h1" and not block.element.furniture),
-            int(block.element.tag in _PARAGRAPHS),
+            int(block.element.tag in _PARAGRAPHS or block.element.tag in _CELLS),
             int(block.element.furniture),
-            (1 if block.element.level >= level else -1) if level else 0,
+            zone(block.element),
         )
         for block in blocks
     ]
@@ -203,6 +213,7 @@ def _sum_upwards(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _mark_downwards(elements: list[_Element]) -> None:
     for element in elements[1:]:
+        element.depth = element.parent.depth + 1
         element.level = max(element.parent.level, _own_level(element))
         element.furniture = element.parent.furniture or _is_furniture(element, elements[0].words)
     # Of several articles, the others are teasers or comments.
@@ -260,3 +271,30 @@ def _mark_core(elements: list[_Element], prose: list[_Block]) -> int:
         if element is core or element.parent.level == _CORE:
             element.level = _CORE
     return _CORE
+
+
+def _beside_core(elements: list[_Element], prose: list[_Block]) -> set[_Element]:
+    """The elements outside the core that may hold more of the article.
+
+    From the title on, these are the containers of prose that come before the core or lie no deeper
+    than it, with all they hold. Threads of comments lie deeper, and the other cells of the core's
+    table row are side columns.
+    """
+    core = next(element for element in elements if element.level == _CORE)
+    inside = [at for at, block in enumerate(prose) if block.element.level == _CORE]
+    titles = [at for at, block in enumerate(prose[: inside[-1] + 1]) if block.element.tag == "h1"]
+    start = min(titles[-1], inside[0]) if titles else 0
+    parts = set()
+    for at, block in enumerate(prose[start:], start):
+        container = block.element.container
+        is_column = container.tag in _CELLS and container.parent is core.parent
+        is_near = container.depth <= core.depth or (bool(titles) and at < inside[0])
+        if is_near and not is_column and container.level != _CORE:
+            parts.add(container)
+    around, outer = set(), core
+    while outer := outer.parent:
+        around.add(outer)
+    for element in elements[1:]:
+        if element.parent in parts and element.parent not in around:
+            parts.add(element)
+    return parts

@@ -68,13 +68,41 @@ _LAYOUTS = (
     "<body>{links}<div>{advert}</div><h2>¶{title}</h2>{story}<div>Share this</div>{links}"
     "<div>{rights}</div></body>",
     "{story}",
+    "{story}{links}<div>{rights}</div>",
+    "<h1>¶{title}</h1><div>¶High tide</div><div>¶Noon</div><div>¶Low tide at six</div>{story}",
+    # No names, and an article that spans several containers.
+    "<div>{links}</div><div><p>{notice}</div><div><h1>¶{title}</h1>{story}</div><div>Print</div>"
+    "<div>{story}</div><div><p>{teaser}<p>{teaser}</div><div>{rights}</div><div>{link_row}</div>",
+    "<div><h1>¶{title}</h1></div><div>{story}</div><div>{link_row}</div><div>{story}</div>"
+    "<div>Back to top</div><div><div><b>Ann</b><p>{comment}</div></div>",
+)
+
+# What stands between the parts of an article. A loose phrase is main text only within its markup.
+_NEIGHBOURS = (
+    f"<div><p>¶{_SENTENCE * 3}</div>",
+    f"<div>¶{_SENTENCE}</div>",
+    f"<div>¶{_SENTENCE * 3}</div>",
+    "<div><p>¶Not yet.</div>",
+    "<div>{mark}Print</div>",
+    "<div>{mark}Send this to a friend</div>",
+    "<div>{links}</div>",
+    "<div><p>{teaser}</div>",
 )
 
 
 def labelled_pages() -> list[str]:
-    """The html of each page, once with brief notices and comments and once with wordy ones."""
+    """The html of each page, once with brief notices and comments and once with wordy ones.
+
+    Further pages set each pair of neighbours around the longest part of an article, so that a
+    block's own words and links decide there, and not its place.
+    """
     wordy = {name: f"{_PARTS[name]} " * 4 for name in ("notice", "advert", "comment")}
-    return [
+    pages = [
         layout.format(title=title, story=story, **_PARTS | parts)
         for layout, (title, story), parts in itertools.product(_LAYOUTS, _STORIES, ({}, wordy))
     ]
+    for outer, inner in itertools.product(_NEIGHBOURS, repeat=2):
+        body = f"{outer}{inner}<div><p>¶{_SENTENCE * 4}</div>{inner}{outer}"
+        pages.append(body.format(mark="", **_PARTS))
+        pages.append(f"<article>{body}</article>".format(mark=MAIN_MARK, **_PARTS))
+    return pages

@@ -48,6 +48,24 @@ def test_unseen_layouts_give_just_the_story(spark, tree):
     assert texts_of(spark, tree, LAYOUTS) == [EXPECTED] * len(LAYOUTS)
 
 
+def test_an_article_split_over_plain_containers_comes_out_whole(spark, tree):
+    more, title = f"<h2>Later on</h2><p>{OTHER}<p>No.<p>{FIRST}", "<h1>The title</h1>"
+    whole, three = f"{EXPECTED}\nLater on\n{OTHER}\nNo.\n{FIRST}", f"{FIRST}\n{SECOND}\n{OTHER}"
+    parts = f"<div><p>{FIRST}</div><div><p>{SECOND}</div><div><p>{OTHER}</div>"
+    bodies = {
+        f"<div>{STORY}</div><div>{more}</div>": whole,
+        f"<div>{STORY}</div><div>{MENU}</div><div>Advertisement</div><div>{more}</div>": whole,
+        f"<div><div>{STORY}</div></div><div><div>{more}</div></div>": whole,
+        f"<div>{title}</div>{parts}": f"The title\n{three}",
+        f"<div>{title}</div><div>{parts}</div>": f"The title\n{three}",
+        f"{parts}<div><p>No.<table><tr><td>Cod<td>9 yen</table></div>": f"{three}\nNo.\nCod\n9 yen",
+        parts: three,
+        parts.replace("<p>", ""): three,
+    }
+    pages = [f"<body><div>{MENU}</div>{body}<div>© 2020</div>" for body in bodies]
+    assert texts_of(spark, tree, pages) == list(bodies.values())
+
+
 def test_markup_references_and_odd_pages(spark, tree):
     pages = {
         "<article><p>a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp;": "a&b <i> é😀",
