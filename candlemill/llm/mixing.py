@@ -97,7 +97,8 @@ def mix_sources(
     target, and equal quotients go to the earlier source. Repeated rows are separate documents, and
     nothing is taken from an empty one. Apart from where a source's share ends, documents are taken
     whole. Blocks shrink below ``max_block_tokens`` if the average source would get under a
-    thousand.
+    thousand. Whatever their size, a source with a positive target gets at least one, if need be on
+    top of the budget.
     """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.greatest(F.sum("weight"), F.lit(0)).cast("double").alias("weight")
@@ -141,7 +142,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_passes: int) -> D
 
 
 def _apportion(sources: DataFrame, seats: int, block_tokens: int) -> DataFrame:
-    """The ``seats`` blocks with the highest quotients."""
+    """The ``seats`` blocks with the highest quotients, then the first of each source left out."""
     last = F.ceil(F.col("target") / block_tokens) - 1
     run_end = F.least(F.col("run") + _BLOCKS_PER_RUN - 1, last)
     bids = (
@@ -153,7 +154,10 @@ def _apportion(sources: DataFrame, seats: int, block_tokens: int) -> DataFrame:
     )
     quotient = F.col("target") / (2 * F.col("block") + 1)
     ranked = with_position(bids, "seat", quotient.desc(), F.asc_nulls_last("source"))
-    return ranked.where(F.col("seat") <= seats).drop("target")
+    won = ranked.where(F.col("seat") <= seats)
+    left_out = ranked.where((F.col("seat") > seats) & (F.col("block") == 0))
+    added = with_position(left_out, "place", "seat").withColumn("seat", F.col("place") + seats)
+    return won.unionByName(added.drop("place")).drop("target")
 
 
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
