@@ -77,13 +77,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_job(data: MarketData, args: argparse.Namespace) -> None:
     job = JOBS[args.name]
-    job(data, args.output, **_dates_for(job, args))
+    job(data, args.output, **_dates_for(job, args), **_summary_form_for(job, args))
 
 
 def _run_stream(data: MarketData, args: argparse.Namespace) -> None:
     kind = STREAMS[args.name]
     # A running stream must not be tied to the day on which it was started.
-    job = kind(data, args.output, **(_dates_for(kind, args) if args.as_of else {}))
+    dates = _dates_for(kind, args) if args.as_of else {}
+    job = kind(data, args.output, **dates, **_summary_form_for(kind, args))
     if args.landing:
         job.follow(args.landing, args.every, args.publish_seconds, args.batch_bytes)
     else:
@@ -105,6 +106,12 @@ def _dates_for(target: Callable, args: argparse.Namespace) -> dict[str, dt.date]
     return {name: dates[name] for name in inspect.signature(target).parameters if name in dates}
 
 
+def _summary_form_for(target: Callable, args: argparse.Namespace) -> dict[str, bool]:
+    """The choice between a summary table and a summary file, if ``target`` offers it."""
+    offered = "summary_table" in inspect.signature(target).parameters
+    return {"summary_table": args.summary_table} if offered else {}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description=__doc__)
     parser.set_defaults(watchlist=None, default_tickers=(), csv_folder=None, new_store=False)
@@ -129,6 +136,13 @@ def _parser() -> argparse.ArgumentParser:
         help="cut a backlog in --landing into batches of this size; files must be whole downloads",
     )
 
+    for command in (run, stream):
+        command.add_argument(
+            "--summary-table",
+            action="store_true",
+            help="daily, backfill, daily-files: write the summary as a table, not as one file",
+        )
+
     query = _add_command(commands, "query", "evaluate a named query", named_queries(), _run_query)
     query.add_argument("--output", help="new folder for the result as Parquet; else print it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to print")

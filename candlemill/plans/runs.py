@@ -14,7 +14,8 @@ from candlemill.sources.market_data import MarketData
 
 def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The listed tickers' history after the daily run, with all indicators."""
-    return history.refresh_history(MarketData(spark, folder), scratch_folder(spark), as_of)
+    data, output = MarketData(spark, folder), scratch_folder(spark)
+    return history.refresh_history(data, output, as_of, summary_table=True)
 
 
 def daily_summary_publish(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -24,7 +25,8 @@ def daily_summary_publish(spark: SparkSession, folder: str, as_of: dt.date = AS_
 
 def history_backfill(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The history after filling two years of missing dates around the per-ticker CSV files."""
-    return history.backfill_history(MarketData(spark, folder), scratch_folder(spark), as_of)
+    data, output = MarketData(spark, folder), scratch_folder(spark)
+    return history.backfill_history(data, output, as_of, summary_table=True)
 
 
 def history_merge(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -65,7 +67,7 @@ def csv_store_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     listed, feed = data.listed_tickers(), data.daily_feed()
     is_earlier = F.col("fetched_at") < day_start(F.lit(as_of))
     for downloads in (feed.where(is_earlier), feed.where(~is_earlier)):
-        data_folder.refresh_store(store, listed, downloads, as_of)
+        data_folder.refresh_store(store, listed, downloads, as_of, summary_table=True)
     return data_folder.read_store(spark, store)
 
 

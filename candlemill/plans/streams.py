@@ -12,7 +12,8 @@ from candlemill.streaming import daily, health, intraday
 
 def stream_daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The listed tickers' enriched history after all daily downloads have streamed in."""
-    return daily.HistoryStream(MarketData(spark, folder), scratch_folder(spark), as_of).replay()
+    data, output = MarketData(spark, folder), scratch_folder(spark)
+    return daily.HistoryStream(data, output, as_of, summary_table=True).replay()
 
 
 def stream_late_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,11 @@ def run(spark, tmp_path, monkeypatch):
     return lambda *words: cli.main([*map(str, words), "--data", data.folder])
 
 
+def test_the_summary_can_be_a_table(run, output):
+    run("run", "daily", "--output", output, "--as-of", "2024-01-02", "--summary-table")
+    assert [path.name for path in Path(output).glob("*summary*")] == ["summary_state"]
+
+
 def test_a_backfill_from_plain_files_up_to_a_date(run, tmp_path, output):
     (tmp_path / "tickers.txt").write_text("A # the only one\n")
     (tmp_path / "csv").mkdir()
