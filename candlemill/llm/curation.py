@@ -14,7 +14,7 @@ from candlemill.sources.parquet import read_parquet
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
+    "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }

@@ -1,4 +1,4 @@
-"""One report per corpus operator. Each takes a session and a folder, and covers all rows."""
+"""One report per corpus operator, each over all rows of its table."""
 
 import math
 
@@ -9,11 +9,14 @@ from candlemill.llm import curation, language, main_text
 from candlemill.llm.columns import whole_text
 from candlemill.llm.curation import read_corpus_table
 from candlemill.llm.decontamination import flag_contamination
+from candlemill.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures
 from candlemill.llm.jaccard import JaccardJoin
 from candlemill.llm.licenses import scan_licenses
 from candlemill.llm.line_frequency import remove_frequent_lines
+from candlemill.llm.periodic_runs import find_periodic_runs, strongest_run
 from candlemill.llm.personal_data import CORE_RECOGNIZERS, find_spans
 from candlemill.llm.quality_ranker import logistic
+from candlemill.llm.secret_scan import CORE_RULES, find_secrets
 from candlemill.llm.text_statistics import text_statistics
 
 QUALITY_PASS_SCORE = 0.3
@@ -114,21 +117,8 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and a digest of each document's emails, IPs, cards and phones, and all its spans."""
     kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
-
-    def of_kind(*wanted: str) -> Column:
-        return F.filter("found", lambda span: span["kind"].isin(*wanted))
-
-    def listing(spans: Column) -> Column:
-        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(texts, ",")
-
     docs = read_corpus_table(spark, folder, "documents")
-    return docs.select("doc_id", find_spans(whole_text()).alias("found")).select(
-        "doc_id",
-        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listing(of_kind(*kinds)), 256).alias("base_sha256"),
-        listing(F.col("found")).alias("spans"),
-    )
+    return _span_digests(docs.select("doc_id", find_spans(whole_text()).alias("found")), kinds)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +132,58 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     tree = main_text.train_block_tree(main_text.built_in_examples(spark))
     pages = main_text.extract_main_text(read_corpus_table(spark, folder, "pages"), tree, " ")
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's assigned secrets and keys, and all its spans."""
+    kinds = [rule.kind for rule in CORE_RULES]
+    docs = read_corpus_table(spark, folder, "documents")
+    return _span_digests(docs.select("doc_id", find_secrets(whole_text()).alias("found")), kinds)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest, and digests of all and of the text without."""
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what the five standard filters remove in each order, and which labels go."""
+    flags = standard_failures(read_corpus_table(spark, folder, "documents"))
+    marks = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg(*marks)
+    return audit_filters(
+        flags.join(labels, "doc_id", "left"),
+        {name: F.col(name) for name in STANDARD_FILTERS},
+        part=F.coalesce("source", F.lit("")),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def _span_digests(scanned: DataFrame, kinds: list[str]) -> DataFrame:
+    """From the spans ``found``: a count for each of ``kinds``, their digest, and all as text."""
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+
+    def listing(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listing(of_kind(*kinds)), 256).alias("base_sha256"),
+        listing(F.col("found")).alias("spans"),
+    )
