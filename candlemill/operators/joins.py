@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.session import materialize
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 48
@@ -27,12 +29,13 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, limit: int = BROADCAST_BYTES, short_list: int = 256):
-        self._keys = keys
-        times = [name for name, kind in keys.dtypes if kind in ("date", "timestamp")]
+        self.keys = keys
+        times = [name for name, kind in keys.dtypes if kind in ("date", "timestamp", "bigint")]
         spans = (F.array(F.min(name), F.max(name)) for name in times)
         measures = keys.agg(F.count("*"), _total_bytes(keys), *spans).toArrow()
         rows, size, *spans = (column[0].as_py() for column in measures.columns)
         self._spans = dict(zip(times, spans))
+        self.is_empty = rows == 0
         self._is_small = size <= limit
         self._condition: Column | None = None
         if self._is_small and rows <= short_list and len(keys.columns) == 1:
@@ -48,23 +51,40 @@ class KeyFilter:
         """
         if self._condition is not None:
             return dedupe(frame.where(self._condition))
-        # The span of a time key lets the scan skip older files.
+        # The span of a time or a counter lets the scan skip older files.
         for name, (earliest, latest) in self._spans.items():
             frame = frame.where(F.col(name).between(earliest, latest))
         if self._is_small:
-            return dedupe(self._join(frame, F.broadcast(self._keys), "left_semi"))
+            return dedupe(self._join(frame, F.broadcast(self.keys), "left_semi"))
         # Spark may move a semi-join down the plan; an inner join stays where it is.
-        return self._join(dedupe(frame), self._keys.distinct(), "inner")
+        return self._join(dedupe(frame), self.keys.distinct(), "inner")
 
     def drop(self, frame: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         if self._condition is not None:
             return frame.where(~self._condition)
-        keys = F.broadcast(self._keys) if self._is_small else self._keys
-        return self._join(frame, keys, "left_anti")
+        return self._join(frame, self.broadcast_if_small(self.keys), "left_anti")
+
+    def flag(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add a boolean column that says whether a row's key is in the set."""
+        if self._condition is not None:
+            return frame.withColumn(name, self._condition)
+        members = self.broadcast_if_small(self.keys.distinct().withColumn(name, F.lit(True)))
+        return frame.join(members, self.keys.columns, "left").fillna(False, name)
+
+    def broadcast_if_small(self, frame: DataFrame) -> DataFrame:
+        """Mark a narrow table with at most one row per key for broadcast, if the set is small."""
+        return F.broadcast(frame) if self._is_small else frame
 
     def _join(self, frame: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return frame.join(keys, self._keys.columns, how).select(*frame.columns)
+        return frame.join(keys, self.keys.columns, how).select(*frame.columns)
+
+
+def keys_of(rows: DataFrame, among: KeyFilter | None = None) -> KeyFilter:
+    """The tickers that occur in ``rows``, or only those ``among`` another set."""
+    tickers = rows.select("ticker")
+    distinct = among.keep(tickers, DataFrame.distinct) if among else tickers.distinct()
+    return KeyFilter(materialize(distinct))
 
 
 def latest_before(days: DataFrame, levels: DataFrame) -> DataFrame:

@@ -68,6 +68,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
+def remove_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Remove files that the caller wrote, in order, and their folder if nothing else is in it."""
+    files, location = _resolve(spark, folder)
+    for name in names:
+        files.delete(_path(spark, f"{folder}/{name}"), False)
+    if files.exists(location) and not len(files.listStatus(location)):
+        files.delete(location, False)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder; it lasts until the application ends."""
     folder = _new_folder(spark, shared_folder(spark), "candlemill")

@@ -23,13 +23,20 @@ def require_columns(spark: SparkSession, path: str, names: Sequence[str]) -> Non
         raise ValueError(f"{path} has no column {', '.join(missing)}")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of Parquet files that ends with a ``_SUCCESS`` marker."""
+def clustered(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows in sorted ranges. Once written, a scan for some keys skips the files of all others."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), marked: bool = True
+) -> None:
+    """Write a new folder of Parquet files that, if ``marked``, ends with a ``_SUCCESS`` marker."""
     # Prices hardly repeat, so trying a dictionary on them only costs time.
     options = {
         f"parquet.enable.dictionary#{name}": "false"
         for name, kind in rows.dtypes
         if kind in ("double", "bigint")
     }
-    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = str(marked).lower()
     rows.write.partitionBy(*partition_by).options(**options).parquet(path)

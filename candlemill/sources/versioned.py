@@ -1,28 +1,38 @@
 """A Parquet table that a job can rewrite while reading it, and that a stop cannot damage."""
 
-import functools
+import math
 import re
-import uuid
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.schemas import column_names, conform, no_rows
 from candlemill.session import materialize
 from candlemill.sources import filesystem
-from candlemill.sources.parquet import read_parquet, write_parquet
+from candlemill.sources.parquet import clustered, read_parquet, write_parquet
 
-# A version's number and kind. An upsert also names its key: 00000007-upsert-ticker-date.
-_VERSION_NAME = re.compile(r"(\d+)-(full|append|upsert)((?:-\w+)*)")
+# What a row of an upsert does to the older rows of its key: it takes their place, joins them, or
+# removes them without being a row of the table itself.
+REPLACE, ADD, DROP = "replace", "add", "drop"
 
+# A version's number and kind. An upsert also names its key: 00000007-upsert-ticker-date. A fold
+# adds the first number that it covers and how many folds of its number it makes: 00000007-full.1.2.
+_VERSION_NAME = re.compile(r"(\d+)-(full|append|upsert)((?:-\w+)*)(?:\.(\d+)\.(\d+))?")
+_MARKER = "_SUCCESS"
+
+
+class Version(NamedTuple):
+    """A folder with the outcome of the writes from number ``first`` to ``number``."""
 
-class _Version(NamedTuple):
     number: int
+    fold: int
     kind: str
     key: list[str]
+    first: int
     path: str
 
 
@@ -30,8 +40,8 @@ class VersionedTable:
     """A folder of numbered Parquet versions, of which only those with ``_SUCCESS`` count.
 
     Every write adds a version and touches no earlier file. A ``full`` version is the whole table.
-    An ``upsert`` or ``append`` version holds only the keys it changes, so a small batch costs a
-    small write. A table has one writer at a time, beside which :func:`compact_table` may run.
+    An ``upsert`` or ``append`` version holds only what changes, so a small batch costs a small
+    write. A table has one writer at a time, beside which a :meth:`fold` may run.
     """
 
     def __init__(
@@ -41,26 +51,56 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._columns = column_names(schema)
+        self._upsert_kind = "-".join(["upsert", *key])
+        self._own_files: dict[str, dict[str, int]] = {}
+        self._obsolete_since: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(_live_versions(self.spark, self.path))
+        return bool(self.versions())
+
+    def versions(self) -> list[Version]:
+        """The versions that make up the table, the newest first."""
+        return _live_versions(self.spark, self.path)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or ``only`` those of some keys. Later writes do not change them."""
-        return self._rows_of(_live_versions(self.spark, self.path), only)
+        versions = self.versions()
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        rows = self._marked_rows(versions, versions, only)
+        return rows.where(_is_live()).selectExpr(*self._columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._write(rows, "full")
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows of each key that occurs in ``rows``, and return them as written."""
-        return self._write_changes(rows, "-".join(["upsert", *self.key]))
+    def upsert(self, rows: DataFrame, effect: Column | None = None) -> DataFrame:
+        """Replace all rows of each key that occurs in ``rows``, and return them as written.
+
+        ``effect`` chooses among ``REPLACE``, ``ADD`` and ``DROP`` by key, all in one atomic write.
+        """
+        rows = rows.withColumn("_effect", F.lit(REPLACE) if effect is None else effect)
+        if not self.exists():
+            return self.replace(rows.where(F.col("_effect") != DROP))
+        return self._write(rows, self._upsert_kind)
+
+    def start_from(self, seed: DataFrame, rows: DataFrame) -> DataFrame:
+        """Create the table as ``seed`` with ``rows`` upserted, and return those as written.
+
+        The seed's other keys are written last, so no superseded row is ever stored. Until then the
+        table has no full version and does not exist.
+        """
+        number = self._next_number()
+        written = self._write(rows, self._upsert_kind, number + 1)
+        replaced = KeyFilter(written.select(*self.key).distinct())
+        self._write(self.clustered(replaced.drop(seed)), "full", number)
+        return written
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as they are, and return them as written."""
-        return self._write_changes(rows, "append")
+        return self._write(rows, "append" if self.exists() else "full")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table does not have yet. If there are none, write nothing."""
@@ -78,71 +118,142 @@ class VersionedTable:
         if not rows.isEmpty():
             self.upsert(rows)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in ranges of the key. The next column breaks up a key with very many rows."""
+        others = [name for name in self._columns if name not in self.key]
+        return clustered(rows, *self.key, *others[:1])
+
+    def census(self) -> list[tuple[Version, int, int]]:
+        """Each version with its numbers of live and of superseded rows. Only keys are read."""
+        versions = self.versions()
+        rows = self._marked_rows(versions, versions).groupBy("_version")
+        found = rows.agg(F.count_if(_is_live()), F.count_if(~_is_live())).collect()
+        counts = {number: (live, superseded) for number, live, superseded in found}
+        return [(version, *counts.get(version.number, (0, 0))) for version in versions]
+
+    def fold(self, stretch: Sequence[Version]) -> None:
+        """Stand in for neighbouring versions, given newest first, with one of what still counts.
+
+        The fold takes the number of the newest, so whatever is written meanwhile stays on top. It
+        counts only once its rows have been read back and found equal to those it stands for.
+        """
+        newest, oldest = stretch[0], stretch[-1]
+        later = [version for version in self.versions() if version.first > newest.number]
+        rows = self._marked_rows(stretch, [*later, *stretch])
+        if oldest.kind == "full" or all(version.kind == "append" for version in stretch):
+            kind, rows = oldest.kind, rows.where(_is_live()).select(*self._columns)
+        else:
+            kind, rows = self._upsert_kind, rows.where("_stands").select(*self._columns, "_effect")
+        rivals = _all_versions(self.spark, self.path)
+        fold = max(each.fold for each in rivals if each.number == newest.number) + 1
+        path = f"{self.path}/{newest.number:08d}-{kind}.{oldest.first}.{fold}"
+        write_parquet(self.clustered(rows), path, marked=False)
+        if not _are_equal(rows, read_parquet(self.spark, _flat_schema(rows), path)):
+            raise OSError(f"{path} does not hold the rows that were written to it")
+        filesystem.concatenate(self.spark, b"", [], f"{path}/{_MARKER}")
+        self._own_files[path] = filesystem.list_sizes(self.spark, path)
+
     def obsolete_versions(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to remove."""
-        live = _live_versions(self.spark, self.path)
-        older = _all_versions(self.spark, self.path) if live else []
-        return [version.path for version in older if _age(version) < _age(live[-1])]
-
-    def _write_changes(self, rows: DataFrame, kind: str) -> DataFrame:
-        return self._write(rows, kind if self.exists() else "full")
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        earlier = _all_versions(self.spark, self.path)
-        number = earlier[-1].number + 1 if earlier else 1
-        path = f"{self.path}/{number:08d}-{kind}"
-        write_parquet(conform(rows, self.schema), path)
+        """Complete folders that the table no longer reads, for a retention policy to remove."""
+        return [version.path for version in self._split_versions()[1]]
+
+    def reclaim(self, grace_seconds: float = 0) -> None:
+        """Remove the obsolete files that this very object wrote, and no others.
+
+        A reader that began earlier has ``grace_seconds`` from the first call that finds them
+        obsolete. Nothing is removed if a file of a live version has gone or changed in size.
+        """
+        now, (live, obsolete) = time.monotonic(), self._split_versions()
+        own = [version.path for version in obsolete if version.path in self._own_files]
+        due = [p for p in own if now - self._obsolete_since.setdefault(p, now) >= grace_seconds]
+        for version in live if due else ():
+            found = filesystem.list_sizes(self.spark, version.path)
+            if not self._own_files.get(version.path, {}).items() <= found.items():
+                raise OSError(f"{version.path} is damaged; older versions are kept")
+        for path in due:
+            names = sorted(self._own_files.pop(path), key=lambda name: name != _MARKER)
+            filesystem.remove_files(self.spark, path, names)
+            del self._obsolete_since[path]
+
+    def disk_usage(self) -> tuple[int, int]:
+        """The rows and bytes in the data files of all versions, be they obsolete or unfinished."""
+        paths = [version.path for version in _all_versions(self.spark, self.path)]
+        listings = (filesystem.list_sizes(self.spark, path).items() for path in paths)
+        size = sum(size for each in listings for name, size in each if name.startswith("part-"))
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", "part-*")
+        return reader.parquet(*paths).count(), size
+
+    def _next_number(self) -> int:
+        return max((each.number for each in _all_versions(self.spark, self.path)), default=0) + 1
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> DataFrame:
+        path = f"{self.path}/{number or self._next_number():08d}-{kind}"
+        effect = ", _effect string" if kind == self._upsert_kind else ""
+        write_parquet(conform(rows, self.schema + effect), path)
+        self._own_files[path] = filesystem.list_sizes(self.spark, path)
         return read_parquet(self.spark, self.schema, path)
 
+    def _split_versions(self) -> tuple[list[Version], list[Version]]:
+        complete = [v for v in _all_versions(self.spark, self.path) if _is_complete(self.spark, v)]
+        live = self.versions()
+        return live, [version for version in complete if live and version not in live]
+
     def _rows_with_keys_of(self, rows: DataFrame) -> DataFrame:
         return self.read(KeyFilter(rows.select(*self.key)))
 
-    def _rows_of(self, versions: list[_Version], only: KeyFilter | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return only.keep(rows) if only else rows
-
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        upserts = [version for version in versions if version.kind == "upsert"]
+    def _marked_rows(
+        self, stretch: Sequence[Version], versions: Sequence[Version], only: KeyFilter | None = None
+    ) -> DataFrame:
+        """The rows of ``stretch``. One ``_stands`` unless one of ``versions`` replaces it."""
+        rows = self._scan(stretch, only)
+        upserts = [v for v in versions if v.kind == "upsert" and v.number > stretch[-1].number]
         if not upserts:
-            return wanted(read_parquet(self.spark, self.schema, *(each.path for each in versions)))
-        keys = wanted(self._numbered_rows(upserts)).groupBy(*self.key)
-        newest = materialize(keys.agg(F.max("_version").alias("_newest")))
-        if only is None:
-            # An upsert whose keys have all been written again need not be scanned in full.
-            in_use = newest.agg(F.collect_set("_newest")).first()[0]
-            versions = [each for each in versions if each not in upserts or each.number in in_use]
-        rows = wanted(self._numbered_rows(versions))
-        rows = rows.join(broadcast_if_small(newest), self.key, "left")
-        current = rows.where(F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest")))
-        return current.selectExpr(*column_names(self.schema))
-
-    def _numbered_rows(self, versions: list[_Version]) -> DataFrame:
-        frames = (
-            read_parquet(self.spark, self.schema, path).withColumn("_version", F.lit(number))
-            for number, *_, path in versions
+            return rows.withColumn("_stands", F.lit(True))
+        replacing = self._scan(upserts, only).where(F.col("_effect") != ADD)
+        newest = replacing.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        is_measured = only is not None and only.keys.columns == self.key
+        newest = only.broadcast_if_small(newest) if is_measured else broadcast_if_small(newest)
+        stands = F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest"))
+        return rows.join(newest, self.key, "left").withColumn("_stands", stands)
+
+    def _scan(self, versions: Sequence[Version], only: KeyFilter | None) -> DataFrame:
+        """One scan for any number of versions. A row's ``_version`` comes from its file's path."""
+        paths = (version.path for version in versions)
+        rows = read_parquet(self.spark, f"{self.schema}, _effect string", *paths)
+        name = "substring_index(_metadata.file_path, '/', -2)"
+        numbered = rows.selectExpr(
+            *self._columns,
+            f"bigint(substring_index({name}, '-', 1)) AS _version",
+            f"coalesce(_effect, if(contains({name}, '-append'), '{ADD}', '{REPLACE}')) AS _effect",
         )
-        return functools.reduce(DataFrame.union, frames)
+        return only.keep(numbered) if only else numbered
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has written, with the schema found there."""
+def open_table(spark: SparkSession, path: str) -> VersionedTable | None:
+    """The table that some job has written at ``path``, with the schema and key found there."""
     versions = _live_versions(spark, path)
     if not versions:
+        return None
+    # A seed may have fewer columns than the newest version, which has all of the table's.
+    schema = _flat_schema(spark.read.parquet(versions[0].path).drop("_effect"))
+    key = next((each.key for each in versions if each.kind == "upsert"), column_names(schema)[:1])
+    return VersionedTable(spark, path, schema, key)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    table = open_table(spark, path)
+    if table is None:
         raise FileNotFoundError(f"{path} holds no complete version")
-    return _rows_as_found(spark, path, versions)
+    return table.read()
 
 
 def compact_table(spark: SparkSession, path: str) -> bool:
-    """Fold a table's small versions into a full one, and say whether there were any.
-
-    The result takes the number of the newest version that it covers, so whatever a stream writes
-    meanwhile still counts.
-    """
-    versions = _live_versions(spark, path)
+    """Fold all of a table's versions into a full one, and say whether there were several."""
+    table = open_table(spark, path)
+    versions = table.versions() if table else []
     if len(versions) > 1:
-        target = f"{path}/{versions[0].number:08d}-full-{uuid.uuid4().hex}"
-        write_parquet(_rows_as_found(spark, path, versions), target)
+        table.fold(versions)
     return len(versions) > 1
 
 
@@ -151,36 +262,45 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return VersionedTable(rows.sparkSession, path, _flat_schema(rows)).replace(rows)
 
 
-def _rows_as_found(spark: SparkSession, path: str, versions: list[_Version]) -> DataFrame:
-    """A seed may have fewer columns than the newest version, which has all of the table's."""
-    schema = _flat_schema(spark.read.parquet(versions[0].path))
-    key = next((version.key for version in versions if version.kind == "upsert"), [])
-    return VersionedTable(spark, path, schema, key)._rows_of(versions)
+def _is_live() -> Column:
+    return F.expr(f"_stands AND _effect != '{DROP}'")
 
 
-def _age(version: _Version) -> tuple[int, bool]:
-    return version.number, version.kind == "full"
+def _are_equal(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables have the same rows, going by their number and a checksum."""
+    sides = (
+        rows.select(F.lit(sign).alias("sign"), F.xxhash64("*").alias("hash"))
+        for sign, rows in ((1, left), (-1, right))
+    )
+    return not any(DataFrame.union(*sides).agg(F.sum("sign"), F.bit_xor("hash")).first())
 
 
 def _flat_schema(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def _all_versions(spark: SparkSession, path: str) -> list[_Version]:
-    names = filter(None, map(_VERSION_NAME.fullmatch, filesystem.list_sizes(spark, path)))
-    versions = (
-        _Version(int(name[1]), name[2], name[3].split("-")[1:], f"{path}/{name[0]}")
-        for name in names
-    )
-    return sorted(versions, key=_age)
+def _all_versions(spark: SparkSession, path: str) -> list[Version]:
+    """Every version's folder, complete or not, the oldest first."""
+    versions = []
+    for name in filter(None, map(_VERSION_NAME.fullmatch, filesystem.list_sizes(spark, path))):
+        number, kind, key, first, fold = name.groups()
+        place = int(number), int(fold or 0)
+        key = key.split("-")[1:]
+        versions.append(Version(*place, kind, key, int(first or number), f"{path}/{name[0]}"))
+    return sorted(versions, key=lambda each: (each.number, each.fold, each.kind == "full"))
+
+
+def _is_complete(spark: SparkSession, version: Version) -> bool:
+    return filesystem.exists(spark, f"{version.path}/{_MARKER}")
 
 
-def _live_versions(spark: SparkSession, path: str) -> list[_Version]:
-    """The completed versions, from the newest back to the last full one."""
-    live = []
+def _live_versions(spark: SparkSession, path: str) -> list[Version]:
+    """The complete versions that no fold covers, from the newest back to a full one."""
+    live, covered_from = [], math.inf
     for version in reversed(_all_versions(spark, path)):
-        if filesystem.exists(spark, f"{version.path}/_SUCCESS"):
+        if version.number < covered_from and _is_complete(spark, version):
             live.append(version)
+            covered_from = version.first
             if version.kind == "full":
-                break
-    return live
+                return live
+    return []

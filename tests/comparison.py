@@ -63,13 +63,21 @@ def column_of(frame: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in frame.orderBy(*(order or ("ticker", "date"))).collect()]
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan that was built without adaptive execution, and sum what its scans return."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]):
     """Change session settings for the length of a block."""
