@@ -5,9 +5,11 @@ Each indicator states its windows, its recurrence if it has one, and its final c
 through Python. Windows count rows, not calendar days, and values are rounded last.
 """
 
+import functools
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +38,23 @@ _DEVIATION_ERROR = 2.0**-50
 
 
 class Indicator(ABC):
-    """One family of indicator columns. Names that start with an underscore are intermediate."""
+    """One family of indicator columns. Names that start with an underscore are intermediate.
+
+    An indicator is an immutable, hashable value.
+    """
 
     def windows(self, rolling: Rolling) -> dict[str, Column]:
         """The window expressions that the indicator needs."""
         return {}
 
+    def digests(self) -> dict[str, Column]:
+        """What many windows boil down to, computed before the rows queue for the recurrences.
+
+        This also halves the generated method of the results. The JVM does not compile one of over
+        8,000 bytes.
+        """
+        return {}
+
     def recurrence(self) -> Recurrence | None:
         """The part that depends on its own previous value, if there is one."""
         return None
@@ -60,8 +73,11 @@ class MovingAverages(Indicator):
     def windows(self, rolling: Rolling) -> dict[str, Column]:
         return dict(item for rows in self.widths for item in _sum_windows(rolling, rows).items())
 
+    def digests(self) -> dict[str, Column]:
+        return {f"_ma{rows}": exact_mean(*map(F.col, _sum_names(rows))) for rows in self.widths}
+
     def results(self) -> dict[str, Column]:
-        return {f"ma{rows}": exact_mean(*map(F.col, _sum_names(rows))) for rows in self.widths}
+        return {f"ma{rows}": F.col(f"_ma{rows}") for rows in self.widths}
 
 
 @dataclass(frozen=True)
@@ -75,10 +91,15 @@ class BollingerBands(Indicator):
         deviation = rolling.deviation(_MICROS, self.rows)
         return _sum_windows(rolling, self.rows) | {"_band_std": deviation}
 
-    def results(self) -> dict[str, Column]:
+    def digests(self) -> dict[str, Column]:
         cents, specks, count = map(F.col, _sum_names(self.rows))
         total = cents * MICROS_PER_CENT + specks / (SPECKS_PER_CENT / MICROS_PER_CENT)
-        deviation, middle = F.col("_band_std"), exact_mean(cents, specks, count)
+        middle = exact_mean(cents, specks, count)
+        return {"_band_total": total, "_band_count": count, "_band_middle": middle}
+
+    def results(self) -> dict[str, Column]:
+        total, count = F.col("_band_total"), F.col("_band_count")
+        deviation, middle = F.col("_band_std"), F.col("_band_middle")
         root = count * deviation
         error = (F.abs(total) + root) * (max(self.deviations, 1) * _DEVIATION_ERROR)
 
@@ -294,12 +315,12 @@ def with_indicators(series: DataFrame, *indicators: Indicator, axis: Axis = DAIL
 
     Spark computes only those that are selected afterwards.
     """
-    return _compute(series, indicators, Rolling(axis))
+    return _compute(series, indicators, axis)
 
 
 def latest_indicators(series: DataFrame, *indicators: Indicator, axis: Axis = DAILY) -> DataFrame:
     """The last row of each series, however old, with its indicators and ``row_count``."""
-    rows = _compute(series, [*indicators, Extent()], LastFrame(axis))
+    rows = _compute(series, [*indicators, Extent()], axis, LastFrame)
     return rows.where(F.col("sessions_back") == 0)
 
 
@@ -309,22 +330,58 @@ def enrich(series: DataFrame) -> DataFrame:
     return enriched.select(*series.columns, *INDICATOR_COLUMNS, "sessions_back")
 
 
-def _compute(series: DataFrame, indicators: Sequence[Indicator], rolling: Rolling) -> DataFrame:
+def enrich_for_store(bars: DataFrame) -> DataFrame:
+    """Like :func:`enrich`, with ``session_no`` and ``smoothing``, by which a series can resume.
+
+    The result is in sorted ranges of tickers, which the windows need no further shuffle for. If a
+    bar comes with its ``smoothing``, the recurrences are right only on the rows after it.
+    """
+    if "smoothing" not in bars.columns:
+        bars = bars.withColumn("smoothing", F.lit(None).cast("array<double>"))
+    series, indicators = bars.repartitionByRange("ticker"), [*STANDARD_INDICATORS, Extent()]
+    enriched = _compute(series, indicators, DAILY, state="smoothing")
+    session_no = (F.col("row_count") - F.col("sessions_back")).cast("int").alias("session_no")
+    return enriched.select(*bars.columns, *INDICATOR_COLUMNS, "sessions_back", session_no)
+
+
+class _Expressions(NamedTuple):
+    rolling: Rolling
+    price_parts: dict[str, Column]
+    windows: dict[str, Column]
+    digests: dict[str, Column]
+    results: dict[str, Column]
+
+
+@functools.lru_cache(maxsize=64)
+def _expressions(indicators: tuple[Indicator, ...], frames: type[Rolling], axis: Axis):
+    """Building these takes thousands of calls into the JVM, which a stream need not repeat."""
     if len(set(map(type, indicators))) < len(indicators):
         raise ValueError("two indicators of one kind share column names; add them one at a time")
-    if PRICE not in series.columns:
-        series = with_basis_price(series, rolling.axis)
-    windows = {"_position": rolling.axis.position()}
-    results: dict[str, Column] = {}
-    for indicator in indicators:
-        windows |= indicator.windows(rolling)
-        results |= indicator.results()
     cents, specks = split_cents(F.col(PRICE))
-    parts = {_MICROS: to_micros(F.col(PRICE)), _CENTS: cents, _SPECKS: specks}
-    rows = rolling.add_columns(series.withColumns(parts), windows)
+    price_parts = {_MICROS: to_micros(F.col(PRICE)), _CENTS: cents, _SPECKS: specks}
+    built = _Expressions(frames(axis), price_parts, {"_position": axis.position()}, {}, {})
+    for indicator in indicators:
+        built.windows.update(indicator.windows(built.rolling))
+        built.digests.update(indicator.digests())
+        built.results.update(indicator.results())
+    return built
+
+
+def _compute(
+    series: DataFrame,
+    indicators: Sequence[Indicator],
+    axis: Axis,
+    frames: type[Rolling] = Rolling,
+    state: str | None = None,
+) -> DataFrame:
+    rolling, price_parts, windows, digests, results = _expressions(tuple(indicators), frames, axis)
+    if PRICE not in series.columns:
+        series = with_basis_price(series, axis)
+    rows = rolling.add_columns(series.withColumns(price_parts), windows).withColumns(digests)
     if recurrences := [each for indicator in indicators if (each := indicator.recurrence())]:
-        recurred = run_recurrences(recurrences, F.col("_position"))
-        rows = rows.withColumn("_recurred", recurred).select("*", "_recurred.*")
+        recurred = run_recurrences(recurrences, F.col("_position"), state=state)
+        rows = rows.withColumn("_recurred", recurred)
+        rows = (rows.drop(state) if state else rows).select("*", "_recurred.*")
     return rows.withColumns(results).select(*dict.fromkeys([*series.columns, *results]))
 
 

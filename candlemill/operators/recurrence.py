@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +20,23 @@ BLOCK_ROWS = 250_000
 class SeriesBlock:
     """Several series laid end to end, each in time order. A missing value is NaN."""
 
-    def __init__(self, position: np.ndarray):
-        """``position`` is each row's place in its series, from 0."""
+    def __init__(self, position: np.ndarray, states: np.ndarray | None = None):
+        """``position`` is each row's place in its series, from 0.
+
+        ``states`` has, for each row, None or what :meth:`final_states` gave for it earlier. The
+        series then starts anew at that row, and each call of :meth:`smooth` resumes from there.
+        """
         if np.any((position > 0) & (np.diff(position, prepend=-1) != 1)):
             raise ValueError("a recurrence needs whole series in time order")
         self._rows = np.arange(len(position))
-        self._position = position
-        self._start = self._rows - position
+        self._resumed = self._rows[:0] if states is None else np.flatnonzero(pd.notna(states))
+        self._given = np.stack(states[self._resumed]) if len(self._resumed) else None
+        is_start = position == 0
+        is_start[self._resumed] = True
+        self._start = np.maximum.accumulate(self._rows * is_start)
+        self._position = self._rows - self._start
+        self._is_last = np.append(position[1:] == 0, True)
+        self._reached: list[np.ndarray] = []
 
     def shift(self, values: np.ndarray, rows: int = 1) -> np.ndarray:
         """The value ``rows`` rows earlier in the same series."""
@@ -65,15 +76,33 @@ class SeriesBlock:
         ``warm_up`` values have been seen.
         """
         present = ~np.isnan(values)
-        seen = self.running_count(present)
-        age = self._rows - self.shift(self.fill_forward(np.where(present, self._rows, np.nan)))
+        counted, latest = present.astype(float), np.where(present, self._rows, np.nan)
+        average_before, counted[self._resumed], idle = self._next_given_state()
+        latest[self._resumed] = self._resumed - idle
+        seen, latest = self.running_count(counted), self.fill_forward(latest)
         blends = present & (seen > 1)
+        age = self._rows - self.shift(latest)
         kept = np.power(1 - weight, age, out=1.0 - present, where=blends)
         share = np.where(blends, weight, present)
         added = np.where(present, share * values, 0.0)
+        added[self._resumed] = average_before
         averages = self.fold(_blend, added, kept, added, kept + share)
+        self._reached += [part[self._is_last] for part in (averages, seen, self._rows - latest)]
         return np.where(seen >= warm_up, averages, np.nan)
 
+    def final_states(self) -> pa.Array:
+        """On the last row of each series, three numbers for every call of :meth:`smooth` so far.
+
+        They are the unrounded average, the values seen, and the rows since the latest of them.
+        """
+        offsets = np.append(0, np.cumsum(self._is_last)) * len(self._reached)
+        states = np.column_stack(self._reached).ravel()
+        return pa.ListArray.from_arrays(offsets, states, mask=pa.array(~self._is_last))
+
+    def _next_given_state(self) -> np.ndarray:
+        used = len(self._reached)
+        return np.empty((3, 0)) if self._given is None else self._given[:, used : used + 3].T
+
     @functools.cached_property
     def _lockstep(self) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
         """The rows ordered by position, longest series first, and each time step's two slices.
@@ -103,25 +132,38 @@ class Recurrence:
 
 
 def run_recurrences(
-    recurrences: Sequence[Recurrence], position: Column, block_rows: int = BLOCK_ROWS
+    recurrences: Sequence[Recurrence],
+    position: Column,
+    block_rows: int = BLOCK_ROWS,
+    state: str | None = None,
 ) -> Column:
     """A struct with the outputs of all ``recurrences``, computed in one pass.
 
     ``position`` is the ``row_number`` of the window that has just sorted the rows. Only it and the
     inputs travel to Python. A window after this pass has to shuffle again.
+
+    ``state`` names a column from which smoothing resumes, as in :class:`SeriesBlock`. The struct
+    then has the new states under the same name.
     """
     outputs = [name for recurrence in recurrences for name in recurrence.outputs]
     inputs = sorted({name for each in recurrences for name in each.inputs} - set(outputs))
+    types = dict.fromkeys(outputs, "double")
+    if state:
+        inputs.append(state)
+        types[state] = "array<double>"
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in outputs))
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
     def recur(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for positions, *columns in _whole_series(batches, block_rows):
-            block, arrays = SeriesBlock(positions - 1), dict(zip(inputs, columns))
+            arrays = dict(zip(inputs, columns))
+            block = SeriesBlock(positions - 1, arrays.get(state))
             for recurrence in recurrences:
                 results = recurrence.compute(block, *(arrays[name] for name in recurrence.inputs))
                 arrays.update(zip(recurrence.outputs, results, strict=True))
             fields = [pa.array(arrays[name].astype(float), from_pandas=True) for name in outputs]
-            yield pa.StructArray.from_arrays(fields, outputs)
+            if state:
+                fields.append(block.final_states())
+            yield pa.StructArray.from_arrays(fields, list(types))
 
     # A row's result depends on its neighbours. This mark stops Spark from filtering them first.
     return recur.asNondeterministic()(position, *inputs)

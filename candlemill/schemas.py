@@ -54,9 +54,13 @@ DAILY_FEED = f"{_DELIVERY}, {_PRICES}, adj_close double, volume double"
 INTRADAY_FEED = f"{_DELIVERY}, ts_local timestamp_ntz, {_PRICES}, volume double"
 FEEDS = {"daily_feed": DAILY_FEED, "intraday_feed": INTRADAY_FEED}
 
-# row_id orders the raw rows of tickers that no run has touched yet; seq names the feed row that
-# supplied a bar.
-HISTORY_TABLE = f"{ENRICHED_BAR}, sessions_back int, row_id bigint, seq bigint"
+# row_id orders the raw rows of tickers that no run has touched yet. seq names the feed row that
+# supplied a bar, which is provisional if a stream may still meet an earlier row for its date.
+_LINEAGE = "row_id bigint, seq bigint, is_provisional boolean"
+# session_no is a row's place in its series, and sessions_back the rows that followed it when it was
+# written. The row that was then the last has the unrounded state of the recurrences in smoothing.
+_RESUMPTION = "session_no int, sessions_back int, smoothing array<double>"
+HISTORY_TABLE = f"{ENRICHED_BAR}, {_LINEAGE}, {_RESUMPTION}"
 # delivery_id names the download that a ticker's bars came from; it is null on seeded rows.
 SNAPSHOT_TABLE = f"{INTRADAY_BAR}, delivery_id bigint"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.analytics.run_effects import status_after_runs
 from candlemill.operators import daily
-from candlemill.operators.indicators import enrich
+from candlemill.operators.indicators import enrich, enrich_for_store
 from candlemill.operators.joins import KeyFilter
 from candlemill.operators.summary import summarize_series
 from candlemill.plans import audits, indicators, sessions, signals
@@ -36,6 +36,13 @@ def test_indicators_share_one_shuffle_one_sort_and_one_python_pass(spark, folder
     assert "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("compute", [enrich, enrich_for_store])
+def test_the_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, folder, compute):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(compute(MarketData(spark, folder).merged_bars(AS_OF)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_unused_indicators_are_not_computed(spark, folder):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(indicators.indicator_table(spark, folder).select("ticker", "ma5"))

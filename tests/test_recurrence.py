@@ -53,3 +53,21 @@ def test_series_may_span_arrow_batches(spark, block_rows):
     actual = result.select("ticker", "date", "out.mean").toArrow().to_pandas()
     expected = smoothed_by_pandas(table, 0.1, 1)
     np.testing.assert_allclose(actual.sort_values(["ticker", "date"])["mean"], expected, atol=1e-14)
+
+
+@pytest.mark.parametrize("cut", range(0, 40, 3))
+def test_smoothing_resumes_from_a_state_to_the_last_bit(cut):
+    values = ragged_series([60])["value"].to_numpy()
+    values[:2] = values[19:26] = np.nan
+
+    def smoothed(block, values):
+        return block.smooth(block.smooth(values, 0.3) + values, 0.1, warm_up=9)
+
+    head, states = SeriesBlock(np.arange(cut + 1)), np.full(60, None)
+    smoothed(head, values[: cut + 1])
+    states[cut] = head.final_states()[cut].values.to_numpy()
+    forgotten = np.where(np.arange(60) <= cut, 7.0, values)
+    resumed, whole = SeriesBlock(np.arange(60), states), SeriesBlock(np.arange(60))
+    later = slice(cut + 1, None)
+    np.testing.assert_equal(smoothed(resumed, forgotten)[later], smoothed(whole, values)[later])
+    assert resumed.final_states().equals(whole.final_states())
