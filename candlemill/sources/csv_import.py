@@ -4,7 +4,6 @@ Spark's CSV reader matches a schema to fields by position, so it would silently
 columns are in another order. Here every file's own header says where its fields are.
 """
 
-import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +24,10 @@ from candlemill.functions.csv_text import (
 from candlemill.operators.joins import KeyFilter, broadcast_if_small
 from candlemill.schemas import BAR_VALUES
 from candlemill.session import materialize
-from candlemill.sources import filesystem
+from candlemill.sources.listing import list_files, with_content
 
 # Lines are parsed in chunks, so that one very long file is shared among tasks.
 _LINES_PER_CHUNK = 1000
-_PATH_SEGMENT = "[^/]+"
 _PARSERS = {"date": parse_date, **dict.fromkeys(BAR_VALUES, parse_number), "volume": parse_count}
 
 
@@ -39,13 +37,14 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file in a ``ticker=X`` folder belongs to X whatever it is called. ``is_disputed`` marks files
     that claim the same ticker. The text is null if it is not UTF-8.
     """
-    files = _scan(spark, folder)
-    partition = F.nullif(F.regexp_extract("path", "/ticker=([^/]+)/[^/]*$", 1), F.lit(""))
+    files = _csv_files(spark, folder, recursive=True)
+    partition = F.nullif(F.regexp_extract("path", "(?:^|/)ticker=([^/]+)/[^/]*$", 1), F.lit(""))
     by_folder = F.try_url_decode(F.replace(partition, F.lit("+"), F.lit("%2B")))
     by_name = stem_ticker(without_suffix(F.substring_index("path", "/", -1)))
     named = files.withColumn("file_name", F.concat(F.coalesce(by_folder, by_name), F.lit(SUFFIX)))
     disputed = materialize(named.groupBy("file_name").count().where(F.col("count") > 1))
-    return named.join(broadcast_if_small(disputed), "file_name", "left").select(
+    read = with_content(named, folder)
+    return read.join(broadcast_if_small(disputed), "file_name", "left").select(
         "file_name",
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
         F.col("count").isNotNull().alias("is_disputed"),
@@ -55,11 +54,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file directly in a folder: ``ticker``, ``file_name``, ``csv_text`` and ``content``.
 
-    The text is null if the content is not UTF-8. Spark does not list files without a byte.
+    The text is null if the content is not UTF-8.
     """
-    depth = len(re.findall(_PATH_SEGMENT, filesystem.qualified(spark, folder))) + 1
-    files = _scan(spark, folder).where(F.regexp_count("path", F.lit(_PATH_SEGMENT)) == depth)
-    ticker = stem_ticker(without_suffix(F.substring_index("path", "/", -1)))
+    files = with_content(_csv_files(spark, folder), folder)
+    ticker = stem_ticker(without_suffix(F.col("path")))
     return files.withColumn("ticker", ticker).select(
         "ticker",
         F.concat("ticker", F.lit(SUFFIX)).alias("file_name"),
@@ -106,9 +104,8 @@ def parse_lines(
     return bars.where(F.col("date").isNotNull() & (F.col("close") > 0))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    return spark.read.format("binaryFile").options(**options).load(folder)
+def _csv_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    return list_files(spark, folder, recursive).where(F.col("path").endswith(SUFFIX))
 
 
 def _with_header(files: DataFrame) -> DataFrame:

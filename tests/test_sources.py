@@ -7,11 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.jobs.data_folder import unpack_files
 from candlemill.operators.daily import stored_bars
 from candlemill.operators.joins import KeyFilter
 from candlemill.operators.watchlist import watchlist_entries
-from candlemill.sources import csv_export, versioned
-from candlemill.sources.csv_import import parse_lines, read_csv_folder, unreadable_files
+from candlemill.sources import csv_export, listing, versioned
+from candlemill.sources.csv_import import (
+    parse_lines,
+    read_csv_folder,
+    read_flat_folder,
+    unreadable_files,
+)
+from candlemill.sources.market_data import MarketData
 from candlemill.sources.text import DEFAULT_TICKERS, read_watchlist_file
 from candlemill.sources.versioned import VersionedTable, compact_table, read_table
 from tests.comparison import rows_of, settings
@@ -51,6 +58,8 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
         "wide.csv": b"date,close\n2024-01-01,1\n2024-01-02,1,2\n",
         "binary.csv": b"date,close\n2024-01-01,1\xff\n",
         "page.csv": b"<p>try again</p>",
+        "empty.csv": b"",
+        "_hidden.csv": b"",
         "old.csv.bak": b"date,close\n2024-01-01,1\n",
     }
     for name, content in files.items():
@@ -64,6 +73,7 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     ]
     assert rows_of(unreadable_files(found), "ticker", "reason") == [
         ("binary", "no_text"),
+        ("empty", "no_text"),
         ("page", "no_date_column"),
         ("wide", "too_many_fields"),
     ]
@@ -164,11 +174,35 @@ def test_a_write_during_compaction_is_not_lost(spark, rows, output, monkeypatch)
     for n, ticker in enumerate("AB"):
         table.upsert(rows((ticker, n)))
 
-    def write_after_a_batch(folded, path):
+    def write_after_a_batch(folded, path, **options):
         monkeypatch.undo()
         table.upsert(rows(("A", 9)))
-        write(folded, path)
+        write(folded, path, **options)
 
     monkeypatch.setattr(versioned, "write_parquet", write_after_a_batch)
     assert compact_table(spark, output)
     assert rows_of(table.read()) == [("A", 9), ("B", 1)]
+
+
+def test_tasks_list_nested_and_empty_files_and_read_them_in_small_batches(
+    spark, tmp_path, monkeypatch
+):
+    files = {"a": b"1", "empty": b"", "x/b c": b"22", "x/y/%41": b"333", "z/d": b"4"}
+    for name, content in (files | {"_staging/e": b"5", "x/.e": b"6"}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(listing, "_BYTES_PER_BATCH", 2)
+    assert rows_of(listing.list_files(spark, str(tmp_path))) == [("a", 1), ("empty", 0)]
+    found = listing.with_content(listing.list_files(spark, str(tmp_path), True), str(tmp_path))
+    assert dict(rows_of(found, "path", "content")) == files
+    with pytest.raises(FileNotFoundError):
+        listing.list_files(spark, str(tmp_path / "missing"))
+
+
+def test_a_folder_has_the_same_unreadable_files_as_its_table(spark, sample_root, output):
+    files = MarketData(spark, str(sample_root / "sf0.1")).history_files()
+    unpack_files(files, output)
+    expected = rows_of(unreadable_files(files), "file_name", "reason")
+    assert any(path.stat().st_size == 0 for path in Path(output).glob("*.csv"))
+    for read in (read_csv_folder, read_flat_folder):
+        assert rows_of(unreadable_files(read(spark, output)), "file_name", "reason") == expected
