@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import is_positive, positive
+from candlemill.functions.numeric import is_positive, positive, round_price
 from candlemill.functions.readings import traded_volume
 from candlemill.operators.daily import BAR_KEY, dated_rows
 from candlemill.operators.dedupe import first_per_key
@@ -41,28 +41,49 @@ def adjust_prices(series: DataFrame) -> DataFrame:
 
     A row without a usable adjusted close takes the factor of the next row that has one, or 1.
     """
-    own_factor = positive(F.col("adj_close")) / F.col("close")
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    later = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    factor = F.coalesce(F.last(own_factor, ignorenulls=True).over(later), F.lit(1.0))
     prices = ((F.col(name) * F.col("factor")).alias(name) for name in OHLC)
-    return series.withColumn("factor", factor).select(*BAR_KEY, "factor", *prices, "volume")
+    return series.withColumn("factor", _own_factor()).select(*BAR_KEY, "factor", *prices, "volume")
 
 
-def corporate_actions(feed: DataFrame) -> DataFrame:
-    """Splits and dividends, found as steps in the ratio of the adjusted to the plain close.
+def quoted_factors(feed: DataFrame) -> DataFrame:
+    """The ``factor`` from the plain to the adjusted close, per ticker and date.
 
     Downloads differ in what they adjust for, so only each ticker's newest usable one is read.
     """
     close, adjusted = F.col("close"), F.col("adj_close")
     is_usable = is_positive(close) & is_positive(adjusted) & (close >= 0.01) & (adjusted >= 0.01)
     rows = dated_rows(feed.where(is_usable)).withColumn("factor", adjusted / close)
-    newest = (
+    return (
         first_per_key(rows, BAR_KEY, F.desc("delivery_id"), "seq")
         .withColumn("newest_id", F.max("delivery_id").over(DAILY.whole))
         .where(F.col("delivery_id") == F.col("newest_id"))
+        .select(*BAR_KEY, "factor")
     )
-    steps = newest.select(
+
+
+def rebase(series: DataFrame, feed: DataFrame) -> DataFrame:
+    """Restate ``adj_close`` throughout on the basis of each ticker's newest download.
+
+    Where the download has the date, its ``factor`` is ``quoted``. An earlier row is ``linked``: it
+    keeps its own factor's ratio to that of the next quoted row, so the adjustment reaches back
+    beyond the download without a step. Rows after the last quote are ``kept``.
+    """
+    quotes = quoted_factors(feed).withColumnRenamed("factor", "quoted")
+    own, quoted, link = F.col("own"), F.col("quoted"), F.col("link")
+    source = F.when(quoted.isNotNull(), "quoted").when(link.isNotNull(), "linked").otherwise("kept")
+    return (
+        series.join(quotes, BAR_KEY, "left")
+        .withColumn("own", _own_factor())
+        .withColumn("link", _next_known(F.try_divide(quoted, own)))
+        .withColumns({"factor": F.coalesce(quoted, own * link, own), "factor_source": source})
+        .withColumn("adj_close", round_price(F.col("close") * F.col("factor")))
+        .select(*series.columns, "factor", "factor_source")
+    )
+
+
+def corporate_actions(feed: DataFrame) -> DataFrame:
+    """Splits and dividends, found as steps in the factors of :func:`quoted_factors`."""
+    steps = quoted_factors(feed).select(
         *BAR_KEY,
         DAILY.lag("date").alias("previous_date"),
         F.try_divide("factor", DAILY.lag("factor")).alias("ratio"),
@@ -75,3 +96,14 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return steps.where(~ratio.between(*NOISE_RATIOS)).withColumn("kind", kind)
+
+
+def _own_factor() -> Column:
+    return F.coalesce(_next_known(positive(F.col("adj_close")) / F.col("close")), F.lit(1.0))
+
+
+def _next_known(value: Column) -> Column:
+    """The value of this row or, if that is null, of the nearest later row that has one."""
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(value, ignorenulls=True).over(later)

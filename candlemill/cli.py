@@ -15,6 +15,7 @@ from candlemill.sources.filesystem import total_bytes
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.parquet import write_parquet
 from candlemill.sources.text import DEFAULT_TICKERS
+from candlemill.sources.upkeep import GRACE_SECONDS
 from candlemill.streaming.daily import HistoryStream, LateBarStream
 from candlemill.streaming.health import FeedHealthStream
 from candlemill.streaming.intraday import (
@@ -24,6 +25,7 @@ from candlemill.streaming.intraday import (
     SnapshotStream,
 )
 from candlemill.streaming.job import PUBLISH_SECONDS
+from candlemill.streaming.market import MarketStream
 
 JOBS = {
     "daily": history.refresh_history,
@@ -32,6 +34,7 @@ JOBS = {
     "import-csv": history.import_history,
     "merge": history.merge_history,
     "restate": history.restate_history,
+    "rebase": history.rebase_history,
     "quarantine": history.quarantine_feed,
     "catch-up": run_log.replay_runs,
     "intraday": intraday.refresh_snapshot,
@@ -44,10 +47,13 @@ JOBS = {
     "daily-files": data_folder.refresh_daily_files,
     "forecast-direction": forecasts.forecast_direction,
     "forecast-range": forecasts.forecast_range,
+    "upkeep": maintenance.run_with_upkeep,
     "compact": maintenance.compact_tables,
+    "obsolete": maintenance.list_obsolete,
 }
 STREAMS = {
     "daily": HistoryStream,
+    "market": MarketStream,
     "late-bars": LateBarStream,
     "intraday": SnapshotStream,
     "session-bars": SessionBarStream,
@@ -85,6 +91,7 @@ def _run_stream(data: MarketData, args: argparse.Namespace) -> None:
     # A running stream must not be tied to the day on which it was started.
     dates = _dates_for(kind, args) if args.as_of else {}
     job = kind(data, args.output, **dates, **_summary_form_for(kind, args))
+    job.grace_seconds = args.grace_seconds
     if args.landing:
         job.follow(args.landing, args.every, args.publish_seconds, args.batch_bytes)
     else:
@@ -130,10 +137,16 @@ def _parser() -> argparse.ArgumentParser:
         default=PUBLISH_SECONDS,
         help="how often a running stream rewrites its summary file",
     )
+    stream.add_argument(
+        "--grace-seconds",
+        type=float,
+        default=GRACE_SECONDS,
+        help="how long readers may use the stream's superseded files before it removes them",
+    )
     stream.add_argument(
         "--batch-bytes",
         type=int,
-        help="cut a backlog in --landing into batches of this size; files must be whole downloads",
+        help="cut a backlog into batches of this size; late-bars needs whole downloads per file",
     )
 
     for command in (run, stream):

@@ -1,17 +1,109 @@
 """Upkeep of the tables that the other jobs write."""
 
+import datetime as dt
 import logging
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.functions.clock import day_start, exchange_date
+from candlemill.jobs.history import absorb_downloads
+from candlemill.jobs.intraday import replace_changed_snapshots, seed_snapshot
+from candlemill.operators import daily, intraday
+from candlemill.operators.indicators import enrich_for_store
+from candlemill.operators.joins import keys_of
+from candlemill.session import materialize
 from candlemill.sources.filesystem import list_sizes
-from candlemill.sources.market_data import MarketData
-from candlemill.sources.versioned import compact_table
+from candlemill.sources.market_data import MarketData, history_table, snapshot_table
+from candlemill.sources.upkeep import fold_small_versions, keep_up
+from candlemill.sources.versioned import VersionedTable, compact_table, open_table
+
+STORE_ACCOUNT = (
+    "store string, run_date date, tickers bigint, live_rows bigint, close_sum double, "
+    "rows_on_disk bigint, bytes_on_disk bigint"
+)
 
 _log = logging.getLogger(__name__)
 
 
 def compact_tables(data: MarketData, output: str) -> list[str]:
-    """Fold each table's small versions into one. Safe while a stream is writing."""
+    """Fold all versions of each table into one. Safe while a stream is writing."""
     names = sorted(list_sizes(data.spark, output))
     folded = [name for name in names if compact_table(data.spark, f"{output}/{name}")]
     _log.info("compacted %s", ", ".join(folded) or "nothing")
     return folded
+
+
+def list_obsolete(data: MarketData, output: str) -> list[str]:
+    """Name the folders that earlier processes left and that no table reads any longer."""
+    names = sorted(list_sizes(data.spark, output))
+    tables = filter(None, (open_table(data.spark, f"{output}/{name}") for name in names))
+    paths = [path for table in tables for path in table.obsolete_versions()]
+    _log.info("%d obsolete versions%s", len(paths), "".join(f"\n{path}" for path in paths))
+    return paths
+
+
+def run_with_upkeep(data: MarketData, output: str, as_of: dt.date) -> DataFrame:
+    """Do the run of each day of downloads on both stores, reclaiming space after every run.
+
+    The table ``store_account`` gets a row per store and run: what a reader then finds, and what
+    lies on disk, which is at most twice that. Runs that it already has are skipped, and a run that
+    is repeated after a stop writes nothing. Obsolete files of an earlier process are counted but
+    not removed; see :func:`list_obsolete`.
+    """
+    account = VersionedTable(data.spark, f"{output}/store_account", STORE_ACCOUNT, ["store"])
+    _run_history(data, history_table(data.spark, output), account, as_of)
+    _run_snapshot(data, snapshot_table(data.spark, output), account)
+    return account.read()
+
+
+def _run_history(
+    data: MarketData, table: VersionedTable, account: VersionedTable, as_of: dt.date
+) -> None:
+    if not table.exists():
+        table.replace(enrich_for_store(daily.stored_bars(data.seed_history())))
+    feed, listed = data.daily_feed(), data.listed_tickers()
+    for day in _pending_runs(feed, account, "history"):
+        rows = _fetched_on(feed, day)
+        absorb_downloads(table, keys_of(rows, among=listed), rows, as_of)
+        _close_run(table, account, "history", day)
+
+
+def _run_snapshot(data: MarketData, table: VersionedTable, account: VersionedTable) -> None:
+    seed_snapshot(data, table)
+    feed, listed = data.intraday_feed(), data.listed_tickers()
+    for day in _pending_runs(feed, account, "snapshot"):
+        touched, so_far = keys_of(_fetched_on(feed, day), among=listed), _fetched_by(feed, day)
+        deliveries = materialize(touched.keep(so_far, intraday.newest_deliveries))
+        bars = materialize(intraday.snapshot_bars(so_far, deliveries))
+        replace_changed_snapshots(table, bars, touched)
+        _close_run(table, account, "snapshot", day)
+
+
+def _close_run(table: VersionedTable, account: VersionedTable, store: str, day: dt.date) -> None:
+    keep_up(table)
+    rows, size = table.disk_usage()
+    known = {"store": store, "run_date": day, "rows_on_disk": rows, "bytes_on_disk": size}
+    live = table.read().agg(
+        F.count_distinct("ticker").alias("tickers"),
+        F.count("*").alias("live_rows"),
+        F.coalesce(F.sum("close"), F.lit(0.0)).alias("close_sum"),
+    )
+    account.append(live.withColumns({name: F.lit(value) for name, value in known.items()}))
+    fold_small_versions(account)
+    account.reclaim()
+
+
+def _pending_runs(feed: DataFrame, account: VersionedTable, store: str) -> list[dt.date]:
+    """The days of downloads that are not accounted for: at most one per calendar day."""
+    done = account.read().where(F.col("store") == store).select("run_date")
+    due = feed.select(exchange_date(F.col("fetched_at"))).distinct()
+    return sorted({day for (day,) in due.collect()} - {day for (day,) in done.collect()})
+
+
+def _fetched_by(feed: DataFrame, day: dt.date) -> DataFrame:
+    return feed.where(F.col("fetched_at") < day_start(F.date_add(F.lit(day), 1)))
+
+
+def _fetched_on(feed: DataFrame, day: dt.date) -> DataFrame:
+    return _fetched_by(feed, day).where(F.col("fetched_at") >= day_start(F.lit(day)))

@@ -19,7 +19,6 @@ from candlemill.functions.numeric import (
 )
 from candlemill.operators.dedupe import first_per_key, largest_group
 from candlemill.operators.joins import KeyFilter, broadcast_if_small
-from candlemill.operators.windows import DAILY
 from candlemill.schemas import BAR_VALUES, DAILY_BAR, OHLC, conform
 from candlemill.session import materialize
 
@@ -44,7 +43,7 @@ def is_settled() -> Column:
 def stored_bars(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One bar per ticker and date from the store: the first row with a valid close."""
     first = first_per_key(history.where(has_valid_close()), BAR_KEY, "row_id")
-    return _finite_prices(first).select(*BAR_COLUMNS, *carry)
+    return finite_prices(first).select(*BAR_COLUMNS, *carry)
 
 
 def stored_series(history: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
@@ -59,13 +58,9 @@ def stored_series(history: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFr
     return stored_bars(history.repartition("ticker"))
 
 
-def settled_bars(history: DataFrame) -> DataFrame:
-    """Like :func:`stored_bars`, but a bar with a ``seq`` stays even if its close rounded to 0.
-
-    A stream needs this because, unlike a daily run, it never sees that feed row again.
-    """
-    usable = history.where(is_settled())
-    return _finite_prices(first_per_key(usable, BAR_KEY, "row_id")).select(*BAR_COLUMNS, "seq")
+def finite_prices(bars: DataFrame) -> DataFrame:
+    """The bars with null for every price that is NaN or infinite."""
+    return bars.withColumns(_finite_values())
 
 
 def dated_rows(feed: DataFrame) -> DataFrame:
@@ -84,6 +79,7 @@ def is_in_range(as_of: dt.date) -> Column:
     return is_dated_between(F.date_add(F.add_months(F.lit(as_of), -FEED_MONTHS), 1), F.lit(as_of))
 
 
+@functools.cache
 def has_valid_prices() -> Column:
     """Whether a feed row has all four prices, with open and close positive before rounding."""
     return (
@@ -96,15 +92,8 @@ def has_valid_prices() -> Column:
 
 def fetched_bars(feed: DataFrame, as_of: dt.date, carry: Sequence[str] = ()) -> DataFrame:
     """Every valid feed row as a rounded bar with its ``seq``; a date may occur many times."""
-    adjusted = F.coalesce(positive(F.col("adj_close")), F.col("close"))
-    return dated_rows(feed.where(is_in_range(as_of) & has_valid_prices())).select(
-        *BAR_KEY,
-        *(round_price(F.col(name)).alias(name) for name in OHLC),
-        F.coalesce(whole_number(F.col("volume")), F.lit(0)).alias("volume"),
-        round_price(adjusted).alias("adj_close"),
-        "seq",
-        *carry,
-    )
+    valid = dated_rows(feed.where(is_in_range(as_of) & has_valid_prices()))
+    return valid.select(*BAR_KEY, *_rounded_values(), "seq", *carry)
 
 
 def clean_daily_feed(feed: DataFrame, as_of: dt.date) -> DataFrame:
@@ -145,7 +134,7 @@ def competing_bars(
     ``seq`` names the feed row that supplied a bar, now or in an earlier run, and is otherwise null.
     """
     lineage = [name for name in ("row_id", "seq") if name in history.columns]
-    stored = _finite_prices(history.where(has_valid_close()).select(*BAR_COLUMNS, *lineage))
+    stored = finite_prices(history.where(has_valid_close()).select(*BAR_COLUMNS, *lineage))
     fetched = fetched_bars(feed, as_of, carry).withColumn("row_id", F.lit(None).cast("bigint"))
     return stored.withColumn("is_new", F.lit(False)).unionByName(
         fetched.withColumn("is_new", F.lit(True)), allowMissingColumns=True
@@ -167,15 +156,6 @@ def merge_feed(
     return listed.keep(bars, winners) if listed else winners(bars)
 
 
-def grown_series(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The whole series of each ticker that gains a date. Both sides have one bar per date."""
-    old = held.select(*offered.columns).withColumn("is_new", F.lit(False))
-    both = old.union(offered.withColumn("is_new", F.lit(True))).repartition("ticker")
-    merged = first_per_key(both, BAR_KEY, "is_new")
-    marked = merged.withColumn("has_grown", F.bool_or("is_new").over(DAILY.whole))
-    return marked.where("has_grown").select(*offered.columns)
-
-
 def with_origin(merged: DataFrame, history: DataFrame) -> DataFrame:
     """Label merged bars ``stored``, ``added``, or ``healed`` if they replace invalid rows."""
     invalid = history.where(positive(F.col("close")).isNull()).select(*BAR_KEY).distinct()
@@ -229,8 +209,19 @@ def restate_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return both.select(*BAR_KEY, *values, outcome.alias("outcome"), seq.alias("seq"))
 
 
-def _finite_prices(bars: DataFrame) -> DataFrame:
-    return bars.withColumns({name: finite(F.col(name)) for name in (*OHLC, "adj_close")})
+@functools.cache
+def _rounded_values() -> tuple[Column, ...]:
+    adjusted = F.coalesce(positive(F.col("adj_close")), F.col("close"))
+    return (
+        *(round_price(F.col(name)).alias(name) for name in OHLC),
+        F.coalesce(whole_number(F.col("volume")), F.lit(0)).alias("volume"),
+        round_price(adjusted).alias("adj_close"),
+    )
+
+
+@functools.cache
+def _finite_values() -> dict[str, Column]:
+    return {name: finite(F.col(name)) for name in (*OHLC, "adj_close")}
 
 
 def _flag_dates(frame: DataFrame, dates: DataFrame, name: str) -> DataFrame:

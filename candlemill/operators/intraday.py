@@ -1,5 +1,7 @@
 """15-minute bars: cleaning the feed, settling revisions and choosing each ticker's snapshot."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,22 +24,17 @@ def session_date() -> Column:
 
 
 def valid_revisions(feed: DataFrame) -> DataFrame:
-    """Every feed row with a time and a close of at least a cent, in Tokyo time and rounded.
+    """Every feed row with a time and a close of at least a cent, in Tokyo time and rounded."""
+    return timed_revisions(feed.where(_has_valid_close()))
+
+
+def timed_revisions(feed: DataFrame) -> DataFrame:
+    """Every feed row with a time, in Tokyo time and rounded.
 
-    A time without a zone is taken to be Tokyo time already. Other unusable prices become null.
+    A time without a zone is taken to be Tokyo time already. Unusable prices become null.
     """
     has_time = F.col("ts").isNotNull() | F.col("ts_local").isNotNull()
-    bar_time = F.coalesce(exchange_time(F.col("ts")), whole_seconds(F.col("ts_local")))
-    return feed.where(has_time & _has_valid_close()).select(
-        "ticker",
-        bar_time.alias("datetime"),
-        session_date().alias("date"),
-        *(F.when(is_positive(F.col(name)), round_price(F.col(name))).alias(name) for name in OHLC),
-        F.coalesce(whole_number(F.col("volume")), F.lit(0)).alias("volume"),
-        "seq",
-        "delivery_id",
-        "fetched_at",
-    )
+    return feed.where(has_time).select("ticker", *_cleaned(), "seq", "delivery_id", "fetched_at")
 
 
 def last_revisions(revisions: DataFrame) -> DataFrame:
@@ -106,5 +103,16 @@ def coverage_tally(report: DataFrame) -> dict[str, int]:
     return report.agg(saved, F.count("*").alias("tickers_listed")).first().asDict()
 
 
+@functools.cache
+def _cleaned() -> tuple[Column, ...]:
+    bar_time = F.coalesce(exchange_time(F.col("ts")), whole_seconds(F.col("ts_local")))
+    return (
+        bar_time.alias("datetime"),
+        session_date().alias("date"),
+        *(F.when(is_positive(F.col(name)), round_price(F.col(name))).alias(name) for name in OHLC),
+        F.coalesce(whole_number(F.col("volume")), F.lit(0)).alias("volume"),
+    )
+
+
 def _has_valid_close() -> Column:
     return is_positive(F.col("close")) & (F.col("close") >= _LOWEST_CLOSE)

@@ -12,9 +12,9 @@ _FIRST_WORD = r"(?U)^\s*([^\s#]+)"
 
 
 def watchlist_entries(lines: DataFrame) -> DataFrame:
-    """The ``line_no`` and ``ticker`` of every line that names one."""
-    ticker = F.regexp_extract("line_text", _FIRST_WORD, 1)
-    return lines.select("line_no", ticker.alias("ticker")).where(F.col("ticker") != "")
+    """The ``ticker`` of every line that names one, with its ``line_no`` if lines have one."""
+    named = lines.withColumn("ticker", F.regexp_extract("line_text", _FIRST_WORD, 1))
+    return named.where(F.col("ticker") != "").drop("line_text")
 
 
 def parse_watchlist(lines: DataFrame) -> DataFrame:

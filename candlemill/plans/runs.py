@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import day_start
-from candlemill.jobs import data_folder, exports, history, intraday, run_log
+from candlemill.jobs import data_folder, exports, history, intraday, maintenance, run_log
 from candlemill.plans.defaults import AS_OF
 from candlemill.sources.filesystem import scratch_folder
 from candlemill.sources.market_data import MarketData
@@ -39,6 +39,16 @@ def history_restate_upsert(spark: SparkSession, folder: str, as_of: dt.date = AS
     return history.restate_history(MarketData(spark, folder), scratch_folder(spark), as_of)
 
 
+def history_rebase(spark: SparkSession, folder: str) -> DataFrame:
+    """All tickers' enriched history, adjusted throughout as their newest download is."""
+    return history.rebase_history(MarketData(spark, folder), scratch_folder(spark))
+
+
+def store_upkeep(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What both stores hold, and what they keep on disk, after each day's run and its upkeep."""
+    return maintenance.run_with_upkeep(MarketData(spark, folder), scratch_folder(spark), as_of)
+
+
 def daily_feed_quarantine(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The daily feed rows that validation drops, and why."""
     rejected = history.quarantine_feed(MarketData(spark, folder), scratch_folder(spark), as_of)

@@ -1,4 +1,4 @@
-"""The stream jobs, each run over its archived feed in several batches with restarts in between."""
+"""The stream jobs, each run over its archived feed in several batches."""
 
 import datetime as dt
 

@@ -49,9 +49,18 @@ class MarketData:
             return read_watchlist_file(self.spark, self.watchlist_file, self.default_tickers)
         return self._read("watchlist_lines", schemas.WATCHLIST_LINES)
 
+    def watchlist_tickers(self) -> DataFrame:
+        """The ticker of each line that names one."""
+        if self.watchlist_file:
+            file, defaults = self.watchlist_file, self.default_tickers
+            lines = read_watchlist_file(self.spark, file, defaults, numbered=False)
+        else:
+            lines = self.watchlist_lines()
+        return watchlist_entries(lines).select("ticker")
+
     def listed_tickers(self) -> KeyFilter:
         """A filter for the tickers that the watch-list names."""
-        return KeyFilter(watchlist_entries(self.watchlist_lines()).select("ticker"))
+        return KeyFilter(self.watchlist_tickers())
 
     def ticker_sectors(self) -> DataFrame:
         """The sector of each ticker."""

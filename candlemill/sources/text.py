@@ -23,10 +23,12 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
 
 
 def read_watchlist_file(
-    spark: SparkSession, path: str, defaults: Sequence[str] = DEFAULT_TICKERS
+    spark: SparkSession, path: str, defaults: Sequence[str] = DEFAULT_TICKERS, numbered: bool = True
 ) -> DataFrame:
-    """The numbered lines of a UTF-8 watch-list. A missing file gives ``defaults`` instead."""
+    """The lines of a UTF-8 watch-list. A missing file gives ``defaults`` instead."""
     if not filesystem.exists(spark, path):
         return spark.createDataFrame(list(enumerate(defaults, start=1)), WATCHLIST_LINES)
-    lines = with_file_position(spark.read.text(path), "line_no")
-    return lines.select("line_no", F.col("value").alias("line_text"))
+    lines, text = spark.read.text(path), F.col("value").alias("line_text")
+    if not numbered:
+        return lines.select(text)
+    return with_file_position(lines, "line_no").select("line_no", text)

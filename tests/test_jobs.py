@@ -80,7 +80,7 @@ def test_a_short_watchlist_does_not_rewrite_a_large_table(spark, tmp_path, outpu
     history.refresh_history(market(spark, tmp_path / "1", **tables), output, AS_OF)
     next_day = market(spark, tmp_path / "2", daily_feed=FEED, **tables)
     assert column_of(history.refresh_history(next_day, output, AS_OF), "ma5") == [100, 50, 70]
-    assert spark.read.parquet(str(max(Path(output).glob("history/*")))).count() == 3
+    assert spark.read.parquet(str(max(Path(output).glob("history/*")))).count() == 2
     assert history_table(spark, output).read().count() == 53
 
 
@@ -288,3 +288,22 @@ def test_the_archive_outlasts_the_downloads(spark, tmp_path, output):
     intraday.archive_bars(market(spark, tmp_path / "1", intraday_feed=first), output)
     archive = intraday.archive_bars(market(spark, tmp_path / "2", intraday_feed=second), output)
     assert rows_of(archive, "close") == [(10,), (11,), (13,)]
+
+
+def test_a_rebase_links_old_rows_to_the_newest_download(spark, tmp_path, output):
+    store = [stored(1, 0, 200, adj_close=180), stored(2, 1, 200, adj_close=None)]
+    store += [stored(3, 2, 200), stored(4, 3, 100), stored(5, 4, 101), stored(6, 0, 7, ticker="B")]
+    feed = [fetched(1, 0, 200, adj_close=50), fetched(2, 2, 200, adj_close=100, delivery_id=2)]
+    feed += [fetched(3, 3, 100, delivery_id=2), fetched(4, 4, 0, delivery_id=3)]
+    data = market(spark, tmp_path, daily_history=store, daily_feed=feed)
+    for _ in range(2):
+        rebased = history.rebase_history(data, output)
+        shown = rows_of(rebased, "ticker", "date", "close", "adj_close", "ma5", "factor_source")
+        assert [row[2:] for row in shown] == [
+            (200, 90, 90, "linked"),
+            (200, 100, 95, "linked"),
+            (200, 100, 96.67, "quoted"),
+            (100, 100, 97.5, "quoted"),
+            (101, 101, 98.2, "kept"),
+            (7, 7, 7, "kept"),
+        ]
