@@ -18,7 +18,6 @@ def remove_frequent_lines(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = 5,
-    max_share: float = 0.002,
     min_kept_share: float = 0.5,
     short_line_chars: int = 10,
 ) -> DataFrame:
@@ -26,22 +25,25 @@ def remove_frequent_lines(
 
     A line is removed if more than ``max_documents`` of its host's documents have it, however large
     the host is. A word or two also repeat by chance, so a line of at most ``short_line_chars``
-    normalised characters must be in more than ``max_share`` of them as well.
+    normalised characters goes only if it stands next to another frequent line, as in a menu.
 
     Equal texts count as one document, so that copies do not erase each other, and documents without
     a letter or digit do not count. Lines without one always stay. A null host is a host of its own.
     ``kept_share`` is the part of the normalised characters that remains (1 if there are none), and
-    a document is ``depleted`` if that is below ``min_kept_share``.
+    a document is ``depleted`` if that is below ``min_kept_share``. No rows give no rows. A very
+    long text is cleaned whole, with about 30 bytes of state per line.
     """
     host_key = F.xxhash64(host)
     page_key = fingerprint(F.concat_ws(":", host_key, whole_text()))
     lines = stored(_hashed_lines(docs, host_key, page_key))
-    frequent = stored(_frequent_lines(lines, max_documents, max_share, short_line_chars))
+    frequent = stored(_frequent_lines(lines, max_documents))
     struck = (
-        lines.select("page", "page_chars", F.inline("lines"))
+        lines.select("page", "page_chars", F.posexplode("lines").alias("place", "found"))
+        .select("page", "page_chars", "place", "found.*")
         .join(broadcast_if_small(frequent), "line")
         .groupBy("page", "page_chars")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "chars"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "number", "chars"))).alias("lines"))
+        .withColumn("lines", _without_chance_repeats(F.col("lines"), short_line_chars))
         .select(
             "page",
             F.col("lines")["number"].alias("numbers"),
@@ -78,32 +80,21 @@ def _hashed_lines(docs: DataFrame, host_key: Column, page_key: Column) -> DataFr
     )
 
 
-def _frequent_lines(
-    pages: DataFrame, max_documents: int, max_share: float, short_line_chars: int
-) -> DataFrame:
+def _frequent_lines(pages: DataFrame, max_documents: int) -> DataFrame:
     """Copies are merged by page and lines are then counted map-side, so no key gathers rows."""
+    distinct = pages.select("page", F.array_distinct("lines.line").alias("lines")).distinct()
+    counts = distinct.select(F.explode("lines").alias("line")).groupBy("line").count()
+    return counts.where(F.col("count") > max_documents).select("line")
 
-    def hashes(is_short: bool) -> Column:
-        chosen = F.filter("lines", lambda line: (line["chars"] <= short_line_chars) == is_short)
-        return F.array_distinct(chosen["line"])
 
-    distinct = (
-        pages.where(F.col("page_chars") > 0)
-        .select("host", "page", hashes(True).alias("short"), hashes(False).alias("long"))
-        .distinct()
-    )
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_documents"))
-    uses = distinct.withColumn("n_short", F.size("short")).select(
-        "host", "n_short", F.posexplode(F.concat("short", "long")).alias("at", "line")
-    )
-    is_short = (F.col("at") < F.col("n_short")).alias("is_short")
-    counts = uses.groupBy("host", "line", is_short).count()
-    return (
-        counts.where(F.col("count") > max_documents)
-        .join(broadcast_if_small(stored(hosts)), "host")
-        .where(~F.col("is_short") | (F.col("count") > max_share * F.col("host_documents")))
-        .select("line")
-    )
+def _without_chance_repeats(frequent: Column, short_line_chars: int) -> Column:
+    """Of a page's frequent lines in order, those that are long or have a neighbour among them."""
+
+    def is_boilerplate(line: Column, at: Column) -> Column:
+        before, after = (F.get(frequent, at + n)["place"] == line["place"] + n for n in (-1, 1))
+        return (line["chars"] > short_line_chars) | before | after
+
+    return F.filter(frequent, is_boilerplate)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

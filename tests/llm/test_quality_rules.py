@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -66,20 +67,38 @@ def test_lines_are_counted_per_host_and_by_distinct_text(spark):
     assert result[0].lines == "mine"
 
 
-def test_a_line_must_pass_both_limits(spark):
-    texts = [f"{prose(seed, 5)}\n{'menu' if seed < 4 else ''}" for seed in range(10)]
-    docs = documents(spark, texts, ids=[1] * 10)
-    for documents_limit, share_limit, removed in ((3, 0.3, 4), (4, 0.3, 0), (3, 0.4, 0)):
-        rows = remove_frequent_lines(docs, "source", documents_limit, share_limit).collect()
-        assert len(rows) == 10 and sum(row.n_removed_lines for row in rows) == removed
+def test_removed_lines_equal_plain_counting(spark):
+    rng = random.Random(4)
+    pool = ["", "--", "Page 1", "PAGE 22!", *(prose(seed, 1 + seed % 4) for seed in range(50))]
+    pages = [(rng.choice("ab"), "\n".join(rng.choices(pool, k=6))) for _ in range(60)]
 
+    def key(line):
+        return re.sub(r"[\W_]", "", re.sub(r"\d+", "0", line)).lower()
 
-@pytest.mark.parametrize(("unrelated", "short_lines_removed"), [(100, 1), (100_000, 0)])
-def test_a_shared_passage_goes_at_any_host_size(spark, tmp_path, unrelated, short_lines_removed):
+    uses = Counter((host, k) for host, text in set(pages) for k in set(map(key, text.split("\n"))))
+
+    def cleaned(host, text):
+        keys = {at: key(line) for at, line in enumerate(text.split("\n")) if key(line)}
+        often = [False, *(uses[host, k] > 3 for k in keys.values()), False]
+        neighbourhoods = zip(keys.items(), often, often[1:], often[2:])
+        gone = {at for (at, k), a, own, b in neighbourhoods if own and (len(k) > 10 or a or b)}
+        return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+
+    hosts, texts = zip(*pages, *pages[:9])
+    docs = documents(spark, texts, [1] * len(texts), source=hosts)
+    rows = remove_frequent_lines(docs, max_documents=3).collect()
+    assert len(rows) == len(texts) and any(row.n_removed_lines for row in rows)
+    assert [row.clean_text for row in rows] == [cleaned(row.source, row.text) for row in rows]
+
+
+@pytest.mark.parametrize("unrelated", [100, 100_000])
+def test_verdicts_are_the_same_at_any_host_size(spark, tmp_path, unrelated):
     passage, rarer = (" ".join(prose(seed, 80).split()) for seed in (100, 101))
     texts = [f"{passage}\nAll rights reserved\n{prose(seed, 5)}" for seed in range(6)]
     texts += [f"{rarer}\n{prose(seed, 5)}" for seed in range(6, 11)]
     texts += [f"{prose(seed, 80)}\nYes." for seed in range(11, 17)]
+    menu = "\n".join(f"{letter} {letter}a {letter}b" for letter in "abcdefghijklmnopqrst")
+    texts += [f"{menu}\n{prose(seed, 5)}" for seed in range(17, 23)]
     planted = documents(spark, texts, source=["host"] * len(texts))
     # Spelled with letters, since lines that differ only in their numbers are one line.
     own_text = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
@@ -90,11 +109,11 @@ def test_a_shared_passage_goes_at_any_host_size(spark, tmp_path, unrelated, shor
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = sorted(quality_rule_report(spark, str(tmp_path)).where("doc_id < 100").collect())
     verdicts = [(row.n_removed_lines, row.kept) for row in rows]
-    assert verdicts == [(2, False)] * 6 + [(0, True)] * 5 + [(short_lines_removed, True)] * 6
+    assert verdicts == [(2, False)] * 6 + [(0, True)] * 11 + [(20, False)] * 6
 
 
 def test_very_many_lines_and_no_rows(spark):
-    texts = ["menu\nown words\n" * 30_000, "menu\nother"]
+    texts = ["back to the menu\nown words\n" * 30_000, "back to the menu\nother"]
     result = by_id(remove_frequent_lines(documents(spark, texts), max_documents=1))
     assert result[0].clean_text == "own words\n" * 30_000
     assert remove_frequent_lines(documents(spark, [])).count() == 0
