@@ -7,6 +7,32 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# Two families of licences: their members, and the ways in which a notice names one.
+_GNU_EDITIONS = {
+    ("General", "2"): "gpl-2",
+    ("General", "3"): "gpl-3",
+    ("Lesser General", "2.1"): "lgpl-2.1",
+    ("Lesser General", "3"): "lgpl-3",
+    ("Affero General", "3"): "agpl-3",
+}
+_GNU_FORMS = (
+    "GNU {} Public License, version {}",
+    "GNU {} Public License as published by the Free Software Foundation, either version {} of",
+)
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+}
+_COMMONS_FORMS = (
+    "CC {short} 4.0",
+    "CC {short} 3.0",
+    "Creative Commons {long} License",
+    "Creative Commons {long} 4.0",
+    "Creative Commons {long} 3.0",
+)
+
 # Short notices, and the opening sentences of the licences' own standard headers.
 TEMPLATES = {
     "Released under the MIT License.": "mit",
@@ -14,11 +40,11 @@ TEMPLATES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
     "and associated documentation files, to deal in the Software without restriction": "mit",
     "Licensed under the Apache License, Version 2.0.": "apache-2",
-    "GNU General Public License, version 2": "gpl-2",
-    "GNU General Public License, version 3": "gpl-3",
-    "GNU Lesser General Public License, version 2.1": "lgpl-2.1",
-    "GNU Lesser General Public License, version 3": "lgpl-3",
-    "GNU Affero General Public License, version 3": "agpl-3",
+    **{
+        form.format(*edition): label
+        for edition, label in _GNU_EDITIONS.items()
+        for form in _GNU_FORMS
+    },
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met": "bsd",
@@ -26,14 +52,11 @@ TEMPLATES = {
     "without fee is hereby granted, provided that the above copyright notice and this permission "
     "notice appear in all copies.": "isc",
     "This is free and unencumbered software released into the public domain.": "unlicense",
-    "Licensed under CC BY 4.0.": "cc-by",
-    "Licensed under CC BY-SA 4.0.": "cc-by-sa",
-    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
-    "Licensed under CC BY-ND 4.0.": "cc-by-nd",
-    "Creative Commons Attribution License": "cc-by",
-    "Creative Commons Attribution-ShareAlike License": "cc-by-sa",
-    "Creative Commons Attribution-NonCommercial License": "cc-by-nc",
-    "Creative Commons Attribution-NoDerivatives License": "cc-by-nd",
+    **{
+        form.format(short=short, long=long): f"cc-{short.lower()}"
+        for short, long in _COMMONS_TERMS.items()
+        for form in _COMMONS_FORMS
+    },
     "CC0 1.0 Universal": "cc0",
     "All rights reserved.": "all-rights-reserved",
 }

@@ -1,11 +1,13 @@
 """Licence scan: an exact set-similarity join of text blocks with notice templates.
 
 Only built-in functions are used. Words are runs of ASCII letters, digits and non-ASCII characters,
-with A-Z in lower case. A block is a window of twice the longest template, and windows overlap by
-half, so every notice lies inside one block however its lines are wrapped.
+with A-Z in lower case. The tokens of the join are pairs of neighbouring words, since the single
+words of a short notice also meet by chance. A block is a window of twice the longest template, and
+windows overlap by half, so every notice lies inside one block however its lines are wrapped.
 """
 
 import functools
+import itertools
 import math
 import operator
 import re
@@ -27,7 +29,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PLACES = "array<struct<word: bigint, label: string>>"
 _PREFIX_INDEX = (
     "token: int, template: int, label: string, template_tokens: array<int>, "
-    "template_left: int, needed: int, wider: array<int>"
+    "template_left: int, needed: int"
 )
 
 
@@ -39,20 +41,21 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``matches`` and ``places``.
 
-    ``matches`` has every block that holds at least ``threshold`` of a template's distinct words,
-    with the block's first ``word``, the ``template``'s number, its ``label`` and the
-    ``containment``. A match is ``outdone`` if the block also matches a template that has all of its
-    words and more, as "CC BY-NC" outdoes "CC BY". ``places`` has the first ``word`` and the
-    ``label`` wherever a phrase stands word for word. Words count from 0. A text without words has
-    neither.
+    ``matches`` has every block that holds at least ``threshold`` of a template's distinct pairs of
+    words, with the block's first ``word``, the ``template``'s number, its ``label`` and the
+    ``containment``. A match is ``outdone`` if another one there has all the pairs that it rests on
+    and more; equal ones both stand. ``places`` has the first ``word`` and the ``label`` wherever a
+    phrase stands word for word. Words count from 0. A text without words has neither, and no rows
+    give no rows. A very long text is scanned whole, in time proportional to its length.
     """
     wordings = [_words_of(wording) for wording in templates]
-    if not 0 < threshold <= 1 or not all(wordings) or not all(map(_words_of, phrases)):
-        raise ValueError("the threshold must be in (0, 1], and templates and phrases need words")
+    pairs = [list(map(" ".join, itertools.pairwise(wording))) for wording in wordings]
+    if not 0 < threshold <= 1 or not all(pairs) or not all(map(_words_of, phrases)):
+        raise ValueError("the threshold must be in (0, 1]; templates need two words, phrases one")
     if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan with at most {MAX_TEMPLATE_WORDS} template words at a time")
     stride = max(map(len, wordings), default=1)
-    vocabulary = sorted({word for wording in wordings for word in wording})
+    vocabulary = sorted(set(itertools.chain.from_iterable(pairs)))
 
     def digest(words: Column) -> Column:
         return F.struct(
@@ -66,9 +69,9 @@ def scan_licenses(
     scanned = stored(
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"), digests.alias("digest"))
     ).select("doc_id", "row", "digest.*")
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
+    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "pairs"))
     ranks = _rarest_first(blocks, vocabulary)
-    index = _prefix_index(wordings, list(templates.values()), ranks, Fraction(str(threshold)))
+    index = _prefix_index(pairs, list(templates.values()), ranks, Fraction(str(threshold)))
     matches = _matches_per_row(_containment_join(blocks, ranks, index), stride)
     found = F.coalesce("matches", F.array()).alias("matches")
     return scanned.join(matches, "row", "left").select("doc_id", "n_words", found, "places")
@@ -94,32 +97,37 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def _blocks(words: Column, vocabulary: Sequence[str], stride: int) -> Column:
-    """The distinct words of each block, less those that no template has."""
+    """The distinct pairs of words that start in each block, less those that no template has."""
+    openers = sorted({pair.split(" ")[0] for pair in vocabulary})
 
     def half_block(number: Column) -> Column:
-        part = F.slice(words, number * stride + 1, stride)
-        return F.filter(part, lambda word: word.isin(*vocabulary))
+        def pair(word: Column, at: Column) -> Column:
+            following = F.get(words, number * stride + at + 1)
+            return F.when(word.isin(*openers), F.concat(word, F.lit(" "), following))
+
+        part = F.transform(F.slice(words, number * stride + 1, stride), pair)
+        return F.filter(part, lambda found: found.isin(*vocabulary))
 
     def join_halves(halves: Column) -> Column:
-        pairs = F.transform(halves, lambda _, at: F.flatten(F.slice(halves, at + 1, 2)))
-        return F.transform(pairs, F.array_distinct)
+        wholes = F.transform(halves, lambda _, at: F.flatten(F.slice(halves, at + 1, 2)))
+        return F.transform(wholes, F.array_distinct)
 
     last = (F.greatest(F.size(words) - 1, F.lit(0)) / stride).cast("int")
     return bind(F.transform(F.sequence(F.lit(0), last), half_block), join_halves)
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
-    """Number the templates' words by how many blocks of the whole corpus have them."""
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    ordered = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
-    return {word: rank for rank, word in enumerate(ordered)}
+    """Number the templates' pairs by how many blocks of the whole corpus have them."""
+    counts = dict(blocks.select(F.explode("pairs").alias("pair")).groupBy("pair").count().collect())
+    ordered = sorted(vocabulary, key=lambda pair: (counts.get(pair, 0), pair))
+    return {pair: rank for rank, pair in enumerate(ordered)}
 
 
 def _prefix_index(
-    wordings: list[list[str]], labels: list[str], ranks: dict[str, int], threshold: Fraction
+    templates: list[list[str]], labels: list[str], ranks: dict[str, int], threshold: Fraction
 ) -> list[dict]:
     """One entry for each of a template's rarest tokens, of which a match must have at least one."""
-    sets = [{ranks[word] for word in wording} for wording in wordings]
+    sets = [{ranks[pair] for pair in pairs} for pairs in templates]
     entries = []
     for number, (tokens, label) in enumerate(zip(map(sorted, sets), labels)):
         template = {
@@ -127,7 +135,6 @@ def _prefix_index(
             "label": label,
             "template_tokens": tokens,
             "needed": math.ceil(threshold * len(tokens)),
-            "wider": [other for other, words in enumerate(sets) if words > sets[number]],
         }
         for at, token in enumerate(tokens[: len(tokens) - template["needed"] + 1]):
             entries.append({"token": token, "template_left": len(tokens) - at, **template})
@@ -138,12 +145,12 @@ def _containment_join(blocks: DataFrame, ranks: dict[str, int], index: list[dict
     """Each pair of a block and a template that it contains, once. Nothing is shuffled."""
     fewest = min((entry["needed"] for entry in index), default=1)
     prefix_tokens = {entry["token"] for entry in index}
-    prefix_words = [word for word, rank in ranks.items() if rank in prefix_tokens]
+    prefix_pairs = [pair for pair, rank in ranks.items() if rank in prefix_tokens]
     by_rank = F.lit(list(ranks)).cast("array<string>")
-    tokens = F.transform("words", lambda word: F.array_position(by_rank, word).cast("int") - 1)
+    tokens = F.transform("pairs", lambda pair: F.array_position(by_rank, pair).cast("int") - 1)
     prefixes = (
-        blocks.where(F.size("words") >= fewest)
-        .where(F.exists("words", lambda word: word.isin(*prefix_words)))
+        blocks.where(F.size("pairs") >= fewest)
+        .where(F.exists("pairs", lambda pair: pair.isin(*prefix_pairs)))
         .select("row", "block", F.sort_array(tokens).alias("tokens"))
         .select("*", F.posexplode(F.slice("tokens", 1, F.size("tokens") - fewest + 1)))
         .withColumnRenamed("col", "token")
@@ -160,11 +167,15 @@ def _containment_join(blocks: DataFrame, ranks: dict[str, int], index: list[dict
     )
 
 
-def _matches_per_row(pairs: DataFrame, stride: int) -> DataFrame:
+def _matches_per_row(found: DataFrame, stride: int) -> DataFrame:
     """A block that cuts a notice in two may match a narrower template, so neighbours count too."""
+
+    def is_wider(other: Column) -> Column:
+        return (F.size(F.array_except("common", other)) == 0) & (F.size(other) > F.size("common"))
+
     nearby = Window.partitionBy("row").orderBy("block").rangeBetween(-1, 1)
-    outdone = F.arrays_overlap("wider", F.collect_set("template").over(nearby))
+    rivals = found.withColumn("rivals", F.collect_set("common").over(nearby))
     word = (F.col("block").cast("bigint") * stride).alias("word")
     match = F.struct(word, "template", "label", "containment", "outdone")
-    judged = pairs.withColumn("outdone", outdone)
+    judged = rivals.withColumn("outdone", F.exists("rivals", is_wider))
     return judged.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -38,14 +39,14 @@ def labels(row):
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_block_that_brute_force_finds(spark, threshold):
     rng = random.Random(threshold)
-    vocabulary, weights = [f"w{n}" for n in range(25)], [1 / (n + 2) for n in range(25)]
+    vocabulary, weights = [f"w{n}" for n in range(6)], [1 / (n + 2) for n in range(6)]
     templates = {" ".join(rng.choices(vocabulary, weights, k=k)): f"t{k}" for k in range(3, 11)}
     texts = [" ".join(rng.choices(vocabulary, weights, k=rng.randrange(70))) for _ in range(60)]
     expected = set()
     for doc, text in enumerate(texts):
         for start in range(0, len(text.split()), 10):
-            block = set(text.split()[start : start + 20])
-            for number, wording in enumerate(set(wording.split()) for wording in templates):
+            block = set(pairwise(text.split()[start : start + 21]))
+            for number, wording in enumerate(set(pairwise(each.split())) for each in templates):
                 if (containment := len(block & wording) / len(wording)) >= threshold:
                     expected.add((doc, start, number, containment))
     rows = scan_licenses(documents(spark, texts), templates, {}, threshold).collect()
@@ -71,6 +72,25 @@ def test_notices_are_found_however_they_are_wrapped_or_placed(spark):
         assert doc < 3 or not result[doc].matches
 
 
+def test_scattered_words_are_no_notice_and_neighbouring_notices_both_count(spark):
+    plain, lesser = "GNU General Public License", "GNU Lesser General Public License"
+    header = " as published by the Free Software Foundation; either version 3 of the License."
+    cases = {
+        "All rooms were reserved for the human rights conference.": set(),
+        "The MIT professor was released on bail after driving under a suspended license.": set(),
+        f"{plain}, version 3. See page 2.": {"gpl-3"},
+        f"{plain}, version 3, and the {lesser}, version 3.": {"gpl-3", "lgpl-3"},
+        plain + header: {"gpl-3"},
+        lesser + header: {"lgpl-3"},
+        f"{plain}{header} {lesser}{header}": {"gpl-3", "lgpl-3"},
+        "Text licensed under CC BY 4.0. Photos by Acme SA.": {"cc-by"},
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+    }
+    texts = [f"{'so ' * lead}{text}" for lead in (0, 30, 60) for text in cases]
+    result = by_id(scan_licenses(documents(spark, texts)))
+    assert [labels(result[doc]) for doc in range(len(texts))] == [*cases.values()] * 3
+
+
 def test_rows_with_one_id_are_scanned_apart_and_tables_may_be_empty(spark):
     texts = ["All rights reserved.", "plain", "All rights reserved.", "All rights reserved."]
     rows = scan_licenses(documents(spark, texts, [1, 1, None, None])).collect()
