@@ -55,6 +55,13 @@ def _has_byte_parts(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(value: Column) -> Column:
+    """Eight groups, or fewer with one gap. Unlike a slice or a scope, that starts with a prefix."""
+    gaps, colons = (F.regexp_count(value, F.lit(mark)) for mark in ("::", ":"))
+    has_prefix = value.rlike("^[23Ff][0-9A-Fa-f]{3}:") & value.rlike("[0-9]")
+    return F.when(gaps == 0, colons == 7).otherwise((gaps == 1) & (colons <= 7) & has_prefix)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -118,9 +125,10 @@ CONTEXT_RECOGNIZERS = (
     ),
     Recognizer(
         "ipv6",
-        r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+){7}(?!\w|:\w)",
+        r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){1,7}(?!\w|::?\w)",
         0.6,
         ("ip", "ipv6", "address", "host", "client", "server"),
+        _is_ipv6,
         min_score=0.5,
         trigger=":",
     ),

@@ -110,3 +110,13 @@ def test_the_report_on_the_sample_needs_no_python_and_no_shuffle(spark, sample,
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN)
         assert row.spans == listing
         assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
+
+
+def test_shortened_ipv6_addresses_are_told_from_code(spark):
+    # The addresses are made up for the test.
+    addresses = ["2001:db8::1", "fe80::1:2", "2001:db8:0:0:0:0:0:1"]
+    others = ["x[1::2]", "face::add", "12:30:45", "2001::db8::1", "2001:db8:0:0:0:0:0::1"]
+    docs = documents(spark, [f"at {each}." for each in addresses + others])
+    rows = docs.select("doc_id", redact(F.col("text"), find_spans(F.col("text")))).collect()
+    expected = ["at <ipv6>."] * len(addresses) + [f"at {each}." for each in others]
+    assert [text for _, text in sorted(rows)] == expected
