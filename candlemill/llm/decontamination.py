@@ -4,6 +4,9 @@ Windows of tokens are hashed twice, as a template (``question_templates``) and w
 case, and are hash-joined with the benchmark's windows. Template windows that lie at one offset from
 an item count only if their slots are filled consistently: what the item repeats, the document must
 repeat too. A Bloom filter of bounded size keeps the corpus's other windows out of the join.
+
+What many items share, such as an instruction, is a prompt and says nothing about a leak. Only
+windows with an item's own tokens are joined, so a prompt never pairs all items with all documents.
 """
 
 import functools
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import fingerprint, whole_text
@@ -30,25 +33,31 @@ _BIT_SHIFTS = (23, 29, 35)
 # A window's position counts elements, of which a slot is one however many tokens fill it.
 _WINDOWS = (
     "key binary, n_tokens bigint, first_token bigint, last_token bigint, n_elements bigint, "
-    "position bigint, window bigint, verbatim boolean, fillers array<bigint>"
+    "position bigint, window bigint, verbatim boolean, fillers array<bigint>, words array<bigint>"
 )
+_ITEM = ("item_key", "item_id", "family", "n_own", "is_short")
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a document counts as holding an item.
 
-    Matching windows of ``width`` words or slots must cover ``min_tokens`` of the item's tokens or
-    ``min_coverage`` of them. A shorter item must match whole; one below ``shortest_item`` tokens is
-    a common phrase and is ignored. A template window needs ``min_literal_share`` of plain words,
-    and ``min_consistency`` of the repeated slots must agree.
+    Matching windows of ``width`` words or slots must cover ``min_tokens`` of the item's own tokens
+    or ``min_coverage`` of them. Tokens in a window that more than ``max_sharers`` items have are
+    not its own, unless it has no others. A shorter item must match whole; one below
+    ``shortest_item`` tokens may be a common phrase, and is reported apart.
+
+    A template window needs ``min_literal_share`` of plain words. A match of such windows needs
+    ``min_literals`` different ones, and ``min_consistency`` of its repeated slots must agree.
     """
 
     width: int = 8
     min_tokens: int = 13
     min_coverage: float = 0.7
+    max_sharers: int = 3
     shortest_item: int = 5
     min_literal_share: float = 0.375
+    min_literals: int = 5
     min_consistency: float = 0.75
 
 
@@ -57,30 +66,37 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``n_items``: how many ``benchmark`` texts a document holds.
 
-    For the best-covered one, ``item_id`` is its id (the lowest on a tie), ``coverage`` the share of
-    its tokens found, and ``reparameterized`` says whether the template found more than the wording.
-    These are null, 0 and false for a clean document. Empty texts on either side match nothing, and
-    repeated items count once.
+    For the best-covered one, ``item_id`` is its id, ``coverage`` the share of its own tokens found,
+    and ``reparameterized`` says whether the template found more than the wording. On a tie, a
+    quoted item comes first and then the lowest id.
+    These are null, 0 and false for a clean document. ``n_short_items`` counts the very short items
+    that it quotes, which do not make it contaminated.
+
+    Empty texts on either side match nothing, and items with the same template count once. An empty
+    benchmark leaves all documents clean, and no documents give no rows. A very long text is
+    searched whole, in time and memory proportional to its length.
     """
-    best = F.min(F.struct((-F.col("coverage")).alias("gap"), "item_id", "reparameterized"))
+    is_leak = ~F.col("is_short")
+    ranking = F.struct((-F.col("coverage")).alias("gap"), "reparameterized", "item_id", "coverage")
     verdicts = (
         find_leaks(docs, benchmark, rules)
         .groupBy("fingerprint")
         .agg(
-            F.count("*").alias("n_items"),
-            best["item_id"].alias("item_id"),
-            F.max("coverage").alias("coverage"),
-            best["reparameterized"].alias("reparameterized"),
+            F.count_distinct(F.when(is_leak, F.col("family"))).alias("n_items"),
+            F.count_if("is_short").alias("n_short_items"),
+            F.min(F.when(is_leak, ranking)).alias("best"),
         )
+        .select("fingerprint", "n_items", "n_short_items", "best.*")
     )
 
     def results(found: Column) -> dict[str, Column]:
         return {
-            "contaminated": found["n_items"].isNotNull(),
+            "contaminated": F.coalesce(found["n_items"] > 0, F.lit(False)),
             "n_items": F.coalesce(found["n_items"], F.lit(0)),
             "item_id": found["item_id"],
             "coverage": F.coalesce(found["coverage"], F.lit(0.0)),
             "reparameterized": F.coalesce(found["reparameterized"], F.lit(False)),
+            "n_short_items": F.coalesce(found["n_short_items"], F.lit(0)),
         }
 
     facts = broadcast_if_small(stored(verdicts))
@@ -88,36 +104,82 @@ def flag_contamination(
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row per distinct text, by its ``fingerprint``, and item that it holds."""
-    texts = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    ids = texts.select(fingerprint(F.col("text")).alias("key"), "item_id")
-    all_widths = range(min(rules.shortest_item, rules.width), rules.width + 1)
-    items = stored(
-        _windows(texts, _Scanner(all_widths, rules.min_literal_share))
-        .where(F.size("fillers") == F.least("n_elements", F.lit(rules.width)))
-        .join(ids, "key")
-    )
-    count, widths = items.agg(F.count("*"), F.collect_set(F.size("fillers"))).first()
+    """One row per distinct text, by its ``fingerprint``, and item that it holds.
+
+    Items with the same template have the same ``family``, for which one of them is matched.
+    """
+    items = stored(index_items(benchmark, rules))
+    size = F.sum(200 + 8 * (2 * rules.width + F.size("own")))
+    count, size, widths = items.agg(F.count("*"), size, F.collect_set(F.size("fillers"))).first()
     scanner = _Scanner(widths, rules.min_literal_share, _bloom_filter(items, count))
-    is_small = count * (160 + 8 * rules.width) <= BROADCAST_BYTES
-    index = F.broadcast(items) if is_small else items
+    index = F.broadcast(items) if (size or 0) <= BROADCAST_BYTES else items
     hits = _windows(docs, scanner).alias("doc").join(index.alias("item"), ["window", "verbatim"])
     matched, quoted = _union("covered"), _union(F.when(F.col("verbatim"), F.col("covered")))
     return (
         _alignments(hits)
         .where(F.col("consistency") >= rules.min_consistency)
-        .groupBy("fingerprint", "item_key", "item_id", "n_tokens")
+        .where(F.col("verbatim") | (F.col("literals") >= rules.min_literals))
+        .groupBy("fingerprint", *_ITEM)
         .agg(F.size(matched).alias("matched_tokens"), F.size(quoted).alias("quoted_tokens"))
-        .withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
+        .withColumn("coverage", F.col("matched_tokens") / F.col("n_own"))
         .withColumn("reparameterized", F.col("matched_tokens") > F.col("quoted_tokens"))
         .where(
             (F.col("matched_tokens") >= rules.min_tokens)
             | (F.col("coverage") >= rules.min_coverage)
         )
-        .select("fingerprint", "item_id", "matched_tokens", "coverage", "reparameterized")
+        .drop("item_key", "n_own", "quoted_tokens")
     )
 
 
+def index_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The windows that tell an item from the others, each with the item's ``own`` tokens in it."""
+    texts = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+    windows = stored(
+        _windows(texts, _Scanner(range(1, rules.width + 1), rules.min_literal_share))
+        .where(F.size("fillers") == F.least("n_elements", F.lit(rules.width)))
+        .join(texts.select(fingerprint(F.col("text")).alias("key"), "item_id"), "key")
+    )
+    judged = stored(_mark_shared(_one_template_per_family(windows), rules.max_sharers))
+    tokens, is_shared = F.sequence("first_token", "last_token"), F.col("is_shared")
+    prompt = _union(F.when(is_shared, tokens))
+    telling = _union(F.when(~is_shared & F.col("verbatim"), tokens))
+    borrowed = F.when(F.size(prompt) < F.max("n_tokens"), prompt)
+    prompts = judged.groupBy("key").agg(
+        borrowed.otherwise(F.array_except(prompt, telling)).alias("prompt")
+    )
+    derived = {
+        "own": F.array_except(tokens, "prompt"),
+        "n_own": F.col("n_tokens") - F.size("prompt"),
+        "is_short": F.col("n_tokens") < rules.shortest_item,
+    }
+    index = judged.where(~is_shared).join(prompts, "key").withColumns(derived)
+    return index.where(F.size("own") > 0).withColumnRenamed("key", "item_key").drop("prompt")
+
+
+def _one_template_per_family(windows: DataFrame) -> DataFrame:
+    """Add ``family``, and keep template windows only for its first item."""
+    template = F.bit_xor(F.when(~F.col("verbatim"), F.xxhash64("window", "position")))
+    items = windows.groupBy("key", "item_id").agg(
+        F.coalesce(template, F.xxhash64("key")).alias("family")
+    )
+    firsts = items.groupBy("family").agg(F.min(F.struct("item_id", "key"))["key"].alias("key"))
+    return (
+        windows.join(items.drop("item_id"), "key")
+        .join(firsts.select("key", F.lit(True).alias("is_first")), "key", "left")
+        .where(F.col("verbatim") | F.col("is_first"))
+        .drop("is_first")
+    )
+
+
+def _mark_shared(windows: DataFrame, max_sharers: int) -> DataFrame:
+    """Add ``is_shared``. An item's least shared wording never is, so every item can be found."""
+    sharers = windows.groupBy("window", "verbatim").agg(F.count_distinct("key").alias("sharers"))
+    fewest = F.min("sharers").over(Window.partitionBy("key", "verbatim"))
+    limit = F.greatest(F.lit(max_sharers), F.when(F.col("verbatim"), fewest))
+    counted = windows.join(sharers, ["window", "verbatim"])
+    return counted.withColumn("is_shared", F.col("sharers") > limit)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per text, item and offset: the item's tokens ``covered``, and the slots' ``consistency``."""
     asked, given = F.col("item.fillers"), F.col("doc.fillers")
@@ -133,13 +195,12 @@ def _alignments(hits: DataFrame) -> DataFrame:
     consistency = F.coalesce(F.try_divide(slots - substitutions, slots - values), F.lit(1.0))
     return hits.groupBy(
         F.col("doc.key").alias("fingerprint"),
-        F.col("item.key").alias("item_key"),
-        "item_id",
-        "item.n_tokens",
+        *_ITEM,
         "verbatim",
         (F.col("doc.position") - F.col("item.position")).alias("offset"),
     ).agg(
-        _union(F.sequence("item.first_token", "item.last_token")).alias("covered"),
+        _union("own").alias("covered"),
+        F.size(_union(F.array_remove("item.words", 0))).alias("literals"),
         consistency.alias("consistency"),
     )
 
@@ -207,8 +268,15 @@ class _Scanner:
         windows = hash_windows(elements, width)
         starts = self._candidates(windows)
         owners = np.searchsorted(offsets, starts, side="right") - 1
+        if verbatim and self.bloom is not None:
+            # A document need quote a wording only once.
+            quotes = np.column_stack([owners, windows[starts].view(np.int64)])
+            firsts = np.unique(quotes, axis=0, return_index=True)[1]
+            starts, owners = starts[firsts], owners[firsts]
         text_start, text_end = offsets[owners], offsets[owners + 1]
-        fillers = reading.fillers[starts[:, None] + np.arange(width)].view(np.int64)
+        places = starts[:, None] + np.arange(width)
+        fillers = reading.fillers[places].view(np.int64)
+        words = np.where(fillers == 0, elements[places].view(np.int64), 0)
         filler_offsets = np.arange(len(starts) + 1) * width
         columns = {
             "key": keys.take(owners),
@@ -220,6 +288,7 @@ class _Scanner:
             "window": windows[starts].view(np.int64),
             "verbatim": np.full(len(starts), verbatim),
             "fillers": pa.ListArray.from_arrays(filler_offsets, fillers.ravel()),
+            "words": pa.ListArray.from_arrays(filler_offsets, words.ravel()),
         }
         is_telling = (fillers == 0).sum(axis=1) >= self.min_literal_share * width
         return pa.record_batch(columns).filter(is_telling & (starts + width <= text_end))

@@ -1,6 +1,8 @@
+import itertools
 import random
+from collections import defaultdict
 
-from candlemill.llm.decontamination import LeakRules, flag_contamination
+from candlemill.llm.decontamination import LeakRules, flag_contamination, index_items
 from candlemill.llm.queries import contamination_report
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashes
 
@@ -76,6 +78,61 @@ def test_short_items_bare_placeholders_and_odd_rows(spark):
     assert [row.text for row in rows.where("contaminated").collect()] == texts[:2]
 
 
+def test_templates_and_slots_equal_brute_force(spark):
+    rng, names = random.Random(5), ["Ann", "Bob", "Cy", "Di"]
+    item = [rng.choice(names[:2]) if at % 3 == 0 else f"w{'abcdefghi'[at % 9]}" for at in range(30)]
+    texts = []
+    for _ in range(150):
+        swap, slip = dict(zip(names, rng.sample(names, 4))), rng.choice([0, 0.1, 0.5])
+        slipped = [rng.choice(names) if w in swap and rng.random() < slip else w for w in item]
+        texts.append([swap.get(word, word) if rng.random() > 0.05 else "other" for word in slipped])
+
+    def coverage(text):
+        covered = set()
+        for read in (str.lower, lambda word: "name" if word in names else word):
+            ours, theirs, alignments = [*map(read, item)], [*map(read, text)], defaultdict(set)
+            for at, there in itertools.product(range(len(item) - 7), repeat=2):
+                if ours[at : at + 8] == theirs[there : there + 8]:
+                    alignments[there - at].update(range(at, at + 8))
+            for offset, places in alignments.items():
+                slots = [(item[at], text[at + offset]) for at in places if ours[at] == "name"]
+                agreeing, repeated = len(slots) - len(set(slots)), len(slots) - len(dict(slots))
+                if agreeing >= 0.75 * repeated:
+                    covered |= places
+        return len(covered) / len(item) if len(covered) >= 13 else 0
+
+    docs = documents(spark, list(map(" ".join, texts)))
+    result = by_id(flag_contamination(docs, benchmark(spark, [(1, " ".join(item))])))
+    expected = list(map(coverage, texts))
+    assert {0, 1} < set(expected) and [result[doc].coverage for doc in range(150)] == expected
+
+
+def test_a_shared_instruction_flags_nothing_and_pairs_nothing(spark):
+    prompt = "Read the question below with care and answer it in one short line with no notes:"
+    items = [f"{prompt} {prose(seed, 9)}" for seed in range(2000)]
+    sums = "{} Now add {} plums to {} pears and count them."
+    items += [sums.format(prompt, n, n + 1) for n in range(100)]
+    texts = [items[7], items[2050], sums.format(prompt, 444, 3)]
+    texts += [f"{prompt} {prose(seed, 30)}" for seed in range(5000, 7000)]
+    table = benchmark(spark, enumerate(items))
+    flagged = flag_contamination(documents(spark, texts), table).where("contaminated").collect()
+    assert sorted((r.doc_id, r.n_items, r.item_id, r.reparameterized) for r in flagged) == [
+        (0, 1, 7, False),
+        (1, 1, 2050, False),
+        (2, 1, 2000, True),
+    ]
+    assert index_items(table).groupBy("window", "verbatim").count().where("count > 3").isEmpty()
+
+
+def test_a_few_plain_words_are_no_template_and_very_short_items_are_reported_apart(spark):
+    items = ["Who is the President of France?", "Was ist die Hauptstadt von Peru?"]
+    items += ["Define the Riemann hypothesis.", "Peru"]
+    texts = ["Who is the Head of Marketing here?", "Was ist die Farbe von Gras?", *items[:3]]
+    result = by_id(flag_contamination(documents(spark, texts), benchmark(spark, enumerate(items))))
+    counts = [(result[doc].contaminated, result[doc].n_short_items) for doc in range(5)]
+    assert counts == [(False, 0), (False, 0), (True, 0), (True, 1), (False, 1)]
+
+
 def test_empty_tables(spark):
     unchecked = flag_contamination(documents(spark, [ORIGINAL]), benchmark(spark, []))
     assert not unchecked.first().contaminated
