@@ -25,30 +25,52 @@ _UNSEEN = _names(
     "audio button canvas iframe noframes noscript object script select style svg template "
     "textarea title video"
 )
-_PARAGRAPHS = _names("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PARAGRAPHS = _HEADINGS | _names("blockquote dd dt figcaption li p pre")
 _LISTS = _names("dl ol ul")
 _CELLS = _names("td th")
 _ENDED_BY_SIBLING = _names("a dd dt li option td th tr")
 _FURNITURE_TAGS = _names("aside dialog footer menu nav")
 
-# Words of class names, ids and roles.
+# Words of class names, ids and roles: those that only page furniture has, those that may as well
+# name a topic, those that usually do, and those that merely say where or what a box is.
 _ADVERT_HINTS = _names("ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo")
-_FURNITURE_HINTS = _ADVERT_HINTS | _names(
-    "alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr legal login "
-    "masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup "
-    "recommended related replies reply respond responses search share sharing side sidebar signup "
-    "social subscribe tags toolbar topbar widget"
+_COMMENT_HINTS = _names("comment comments disqus replies respond")
+_FURNITURE_HINTS = (_ADVERT_HINTS | _COMMENT_HINTS) | _names(
+    "breadcrumb breadcrumbs byline contentinfo cookie footer login masthead nav navbar newsletter "
+    "pager pagination popup sidebar signup subscribe toolbar topbar widget"
+)
+_DOUBTFUL_HINTS = _names(
+    "alert aside banner complementary consent cookies copyright dialog foot gdpr menu meta modal "
+    "navigation notice recommended related reply search share sharing side social tags"
+)
+_TOPIC_HINTS = _names("discussion legal responses")
+_WRAPPER_WORDS = _names("container layout wrap wrapper")
+_LAYOUT_WORDS = _WRAPPER_WORDS | _names(
+    "area article articles bar block bottom box buttons col column content entry form global icons "
+    "inner item items js left link links list main page panel post posts primary right secondary "
+    "section site slot stories story text this thread tools top"
 )
 _ARTICLE_HINTS = _names("article entry post story")
 _CONTENT_HINTS = _names("content main")
-# A class such as "has-sidebar" or "tag-social" describes the page, not the element.
-_NOT_A_HINT = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+# A class such as "has-sidebar" or "comments-open" describes the page, not the element.
+_NOT_A_HINT = re.compile(
+    r"(?:has|no|tag|category)[-_]|(?:.*[-_])?with[-_]|.*[-_](?:open|closed|enabled|disabled|free)$"
+)
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ )?(?:readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)"
+    r"|\d+ (?:comment|reply|replies|responses?)|(?:leave|add|post) a (?:comment|reply))[ \d():]*",
+    re.IGNORECASE,
+)
+# Scripts that are written without spaces, in which about two characters make a word.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 _HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Levels: how surely an element is the place of the main text.
 _MAIN_PART, _STORY, _ARTICLE, _CORE = 1, 2, 3, 4
+# How surely its name makes an element furniture.
+_PERHAPS, _SURELY = 1, 2
 
 
 @dataclass(slots=True, eq=False)
@@ -56,8 +78,10 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     hints: frozenset[str] = frozenset()
+    suspicion: int = 0
     unseen: bool = False
     in_link: bool = False
+    in_article: bool = False
     # The nearest element that is not inline, and the nearest that is no paragraph or list either.
     holder: "_Element | None" = None
     container: "_Element | None" = None
@@ -65,8 +89,10 @@ class _Element:
     words: float = 0.0
     has_title: bool = False
     has_main: bool = False
+    has_story: bool = False
+    last_block: int = -1
     # What holds it.
-    furniture: bool = False
+    furniture: int = 0
     level: int = 0
     depth: int = 0
 
@@ -77,6 +103,7 @@ class _Block:
     words: int
     link_density: float
     element: _Element
+    furniture: int = 0
 
     @property
     def plain_words(self) -> float:
@@ -86,7 +113,8 @@ class _Block:
 def page_blocks(html: str) -> list[tuple]:
     """The visible text blocks in page order, with the fields of ``BLOCK_FIELDS``.
 
-    ``furniture`` is 1 inside what the markup calls a menu, advert, form, comment or the like.
+    ``furniture`` is 2 inside what the page plainly calls a menu, advert, form, comment or the like.
+    It is 1 where a name merely suggests so, as "share-price" does, and the words must decide.
     ``zone`` is 1 inside what it calls the article, or failing that inside the container with the
     most prose. It is -1 where the article may go on beside that container, and -2 elsewhere. It is
     0 throughout a page that has neither. A table cell counts as a paragraph.
@@ -97,7 +125,12 @@ def page_blocks(html: str) -> list[tuple]:
     elements, blocks = parser.elements, parser.blocks
     _sum_upwards(elements, blocks)
     _mark_downwards(elements)
-    prose = [block for block in blocks if not block.element.furniture]
+    if wrapper := _misnamed_wrapper(elements, blocks):
+        wrapper.suspicion = 0
+        _mark_downwards(elements)
+    _mark_blocks(blocks)
+    possible = [block for block in blocks if block.furniture < _SURELY]
+    prose = [block for block in possible if block.element.level or not block.furniture] or possible
     level = _article_level(prose) or _mark_core(elements, prose)
     beside = _beside_core(elements, prose) if level == _CORE else set()
 
@@ -111,9 +144,9 @@ def page_blocks(html: str) -> list[tuple]:
             block.text,
             block.words,
             block.link_density,
-            int(block.element.tag == "h1" and not block.element.furniture),
+            int(block.element.tag == "h1" and block.furniture < _SURELY),
             int(block.element.tag in _PARAGRAPHS or block.element.tag in _CELLS),
-            int(block.element.furniture),
+            block.furniture,
             zone(block.element),
         )
         for block in blocks
@@ -176,12 +209,12 @@ class _BlockParser(HTMLParser):
         parent = self._open[-1]
         element = _Element(tag, parent, unseen=parent.unseen or tag in _UNSEEN)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        element.in_article = parent.in_article or tag == "article"
         element.holder = parent.holder if tag in _INLINE else element
         is_part = tag in _INLINE or tag in _PARAGRAPHS or tag in _LISTS
         element.container = parent.container if is_part else element
         if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-            element.hints = frozenset(map(str.lower, _HINT.findall(_NOT_A_HINT.sub("", names))))
+            _read_names(element, attributes)
             element.unseen |= (
                 "hidden" in attributes
                 or bool(_STYLED_AWAY.search(attributes.get("style", "")))
@@ -196,28 +229,51 @@ class _BlockParser(HTMLParser):
             return
         if words := "".join(self._texts).split():
             linked = sum(map(len, "".join(self._link_texts).split())) / sum(map(len, words))
-            self.blocks.append(_Block(" ".join(words), len(words), linked, self._open[-1].holder))
+            text = " ".join(words)
+            size = len(words) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
+            self.blocks.append(_Block(text, size, linked, self._open[-1].holder))
         self._texts, self._link_texts = [], []
 
 
+def _read_names(element: _Element, attributes: dict[str, str]) -> None:
+    """Judge each name by itself. Within text an id is an anchor, and may be made of any words."""
+    is_anchor = element.container is not element or element.tag == "section" or element.in_article
+    for key in ("class", "id", "role", "itemprop"):
+        for name in attributes.get(key, "").split():
+            words = frozenset(map(str.lower, _HINT.findall(name)))
+            is_plain = words <= _FURNITURE_HINTS | _DOUBTFUL_HINTS | _LAYOUT_WORDS
+            is_box = is_plain and element.container is element and words & _FURNITURE_HINTS
+            if _NOT_A_HINT.match(name) or (key == "id" and is_anchor and not is_box):
+                continue
+            element.hints |= words
+            if words & _FURNITURE_HINTS or (is_plain and words & _DOUBTFUL_HINTS):
+                element.suspicion = _SURELY
+            elif words & (_DOUBTFUL_HINTS | _TOPIC_HINTS):
+                element.suspicion = max(element.suspicion, _PERHAPS)
+
+
 def _sum_upwards(elements: list[_Element], blocks: list[_Block]) -> None:
-    for block in blocks:
+    for number, block in enumerate(blocks):
         block.element.words += block.plain_words
+        block.element.last_block = number
     for element in reversed(elements[1:]):
         element.has_title |= element.tag == "h1"
         element.has_main |= element.tag == "main"
         element.parent.words += element.words
         element.parent.has_title |= element.has_title
         element.parent.has_main |= element.has_main
+        element.parent.last_block = max(element.parent.last_block, element.last_block)
+        if element.suspicion < _SURELY:
+            element.parent.has_story |= element.has_story or _own_level(element) > 0
 
 
 def _mark_downwards(elements: list[_Element]) -> None:
     for element in elements[1:]:
         element.depth = element.parent.depth + 1
         element.level = max(element.parent.level, _own_level(element))
-        element.furniture = element.parent.furniture or _is_furniture(element, elements[0].words)
+        element.furniture = max(element.parent.furniture, _furniture(element, elements[0].words))
     # Of several articles, the others are teasers or comments.
-    articles = (each for each in elements if each.tag == "article" and not each.furniture)
+    articles = (each for each in elements if each.tag == "article" and each.furniture < _SURELY)
     main = max(articles, key=lambda article: (article.has_title, article.words), default=None)
     for element in elements[1:]:
         if element is main or (element.parent.level == _ARTICLE and element.tag != "article"):
@@ -232,13 +288,56 @@ def _own_level(element: _Element) -> int:
     return _MAIN_PART if element.tag == "main" or element.hints & _CONTENT_HINTS else 0
 
 
-def _is_furniture(element: _Element, page_words: float) -> bool:
+def _furniture(element: _Element, page_words: float) -> int:
     if element.tag in _FURNITURE_TAGS:
-        return True
+        return _SURELY
     if (element.tag == "header" or "header" in element.hints) and element.level < _STORY:
-        return True
-    wraps_page = element.has_main or (element.has_title and element.words > page_words / 2)
-    return not wraps_page and (element.tag == "form" or bool(element.hints & _FURNITURE_HINTS))
+        return _SURELY
+    has_columns = {"content", "sidebar"} <= element.hints and element.hints & _WRAPPER_WORDS
+    if element.has_main or has_columns or (element.has_title and element.words > page_words / 2):
+        return 0
+    return _SURELY if element.tag == "form" else element.suspicion
+
+
+def _misnamed_wrapper(elements: list[_Element], blocks: list[_Block]) -> _Element | None:
+    """The element that is named like furniture but holds the only article and most prose."""
+    rest = [b for b in blocks if b.element.furniture < _SURELY and b.element.tag not in _HEADINGS]
+    named = (each for each in elements if each.suspicion == _SURELY > each.parent.furniture)
+    holders = (each for each in named if each.has_story and not each.hints & _COMMENT_HINTS)
+    largest = max(holders, key=lambda holder: holder.words, default=None)
+    if largest is None or any(block.element.level >= _STORY for block in rest):
+        return None
+    return largest if largest.words > sum(block.plain_words for block in rest) else None
+
+
+def _mark_blocks(blocks: list[_Block]) -> None:
+    """A block is as much furniture as its element, or surely so under a heading of comments.
+
+    Such a heading is the article's own if it stands amid its paragraphs or before more headings.
+    """
+    in_story = [block.element.level >= _STORY and not block.element.furniture for block in blocks]
+    last_heading = {
+        block.element.tag: at
+        for at, block in enumerate(blocks)
+        if in_story[at] and not _heads_comments(block)
+    }
+    is_prose = [block.element.tag == "p" and not block.element.furniture for block in blocks]
+    comments_end, first_paragraph = -1, is_prose.index(True) if any(is_prose) else 0
+    for at, block in enumerate(blocks):
+        if at > max(comments_end, first_paragraph) and _heads_comments(block):
+            is_amid = len({each.element.container for each in blocks[at - 1 : at + 2]}) == 1
+            if not (in_story[at] and (is_amid or at < last_heading.get(block.element.tag, 0))):
+                box = block.element
+                while box.parent and box.last_block == at and not box.furniture:
+                    box = box.parent
+                comments_end = box.last_block
+        block.furniture = _SURELY if at <= comments_end else block.element.furniture
+
+
+def _heads_comments(block: _Block) -> bool:
+    is_subheading = block.element.tag in _HEADINGS and block.element.tag != "h1"
+    is_plain = is_subheading and not block.link_density
+    return is_plain and bool(_COMMENTS_HEADING.fullmatch(block.text))
 
 
 def _article_level(prose: list[_Block]) -> int:

@@ -58,6 +58,12 @@ _LAYOUTS = (
     "<div class=notice>{notice}</div><div class=masthead><h1>The Coast Gazette</h1></div>"
     "<div class=post><p>{link_row}<p>¶Monday.<p>¶{title}</p>{story}<div>¶The end.</div></div>"
     "{links}<div class=widget><h1>Most read</h1><p>{teaser}</div>",
+    # Names that the prose belies, and the same names on furniture.
+    "<nav>{links}</nav><article><h1>¶{title}</h1><div class=social-history>{story}</div>"
+    "<div class=share-it>Send this on</div><div class=related-reads>{links}</div></article>"
+    "<div class=discussion><p>{comment}<p>Agreed.</div><div class=legal><p>{notice}</div>",
+    "<div>{links}</div><div><h1>¶{title}</h1>{story}<div class=legal-view><h2>¶In court</h2>"
+    "{story}</div><div class=share-it>Print</div></div><div class=legal>{rights}</div>",
     # No names at all.
     "<div>{links}</div><div>{notice}</div><div><h1>¶{title}</h1>{story}</div>"
     "<div><div><b>Ann</b><p>{comment}</div><div><b>Bo</b><p>Agreed.</div></div><div>{rights}</div>",

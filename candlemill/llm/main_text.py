@@ -54,7 +54,7 @@ def built_in_examples(spark: SparkSession) -> DataFrame:
     return label_blocks(pages)
 
 
-def train_block_tree(labelled: DataFrame, depth: int = 8, max_rows: int = 100_000) -> Split | bool:
+def train_block_tree(labelled: DataFrame, depth: int = 9, max_rows: int = 100_000) -> Split | bool:
     """Learn from a sample of at most ``max_rows`` labelled blocks. None keeps everything."""
     features = [name for name in labelled.columns if name != "is_main"]
     rows = labelled.select(*features, "is_main").dropna()
@@ -67,7 +67,9 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, separator: str = "\n
     """Add ``text``: the blocks of the whole ``html`` that the tree keeps, in page order.
 
     Character references are decoded and white space inside a block becomes one space. A null page,
-    and one without main text, gives the empty text. Missing end tags are tolerated.
+    and one without main text, gives the empty text. Missing end tags are tolerated. Every row is
+    treated on its own, and no rows give no rows. A very long page is parsed whole, in time and
+    memory proportional to its length.
     """
 
     def keep(blocks: Column) -> Column:

@@ -66,6 +66,39 @@ def test_an_article_split_over_plain_containers_comes_out_whole(spark, tree):
     assert texts_of(spark, tree, pages) == list(bodies.values())
 
 
+def test_misleading_names_cost_no_part_of_the_article(spark, tree):
+    side = f"<div class='sidebar'><h3>About</h3><p>{OTHER}</div>"
+    title, body = STORY.split("</h1>")
+    topics = ("related-work", "discussion", "legal-background", "cookies")
+    sections = "".join(f"<section id='{name}'><p>{OTHER}</section>" for name in topics)
+    longer, japanese = "\n".join([EXPECTED, *[OTHER] * 4]), "港の古い防波堤は来年の春に直される。" * 4
+    bodies = {
+        f"<article>{STORY}{sections}</article>": longer,
+        f"<article>{STORY}{sections.replace('section', 'div')}</article>": longer,
+        f"<div>{STORY}{sections}</div>": longer,
+        f"<article>{STORY}<p class='share-price'>{OTHER}</article>": f"{EXPECTED}\n{OTHER}",
+        f"<article class='post comments-open'>{STORY.replace('h1', 'h2')}</article>": EXPECTED,
+        f"{title}</h1><div class='content-sidebar-wrap'><div>{body}</div>{side}</div>": EXPECTED,
+        f"{title}</h1><div class='sidebar-right'><article>{body}</article>{side}</div>": EXPECTED,
+        f"<article>{STORY}<p>In <span id='AD_79'>AD 79</span>.</article>": f"{EXPECTED}\nIn AD 79.",
+        f"<div>{STORY}</div><div>{japanese}</div>": f"{EXPECTED}\n{japanese}",
+    }
+    pages = [f"<body><div>{MENU}</div>{body}<div>© 2020</div>" for body in bodies]
+    assert texts_of(spark, tree, pages) == list(bodies.values())
+
+
+def test_a_heading_tells_unnamed_comments_from_a_section_about_comments(spark, tree):
+    remarks = f"<p>{OTHER}</p><p>Agreed.</p>"
+    dropped = [
+        f"<div>{STORY}</div><div><h2>Comments</h2>{remarks}</div>",
+        f"<div>{STORY}</div><h3>2 replies</h3><div>{remarks}</div>",
+        f"<article>{STORY}<div><h3>Comments (2)</h3></div><div>{remarks}</div></article>",
+    ]
+    kept = f"<article>{STORY}<section><h2>Comments</h2>{remarks}</section><h2>Loops</h2><p>{FIRST}"
+    whole = f"{EXPECTED}\nComments\n{OTHER}\nAgreed.\nLoops\n{FIRST}"
+    assert texts_of(spark, tree, [*dropped, kept]) == [EXPECTED] * 3 + [whole]
+
+
 def test_markup_references_and_odd_pages(spark, tree):
     pages = {
         "<article><p>a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp;": "a&b <i> é😀",
