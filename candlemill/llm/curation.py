@@ -64,3 +64,14 @@ def tokenize(docs: DataFrame, store: str | None, tokenizer_dir: str | None) -> D
     store = store or scratch_folder(docs.sparkSession)
     write_token_store(docs, store, TextEncoder.from_file(path, END_ID))
     return read_token_store(docs.sparkSession, store, with_ids=False)
+
+
+def tokenize_mix(docs: DataFrame, store: str | None, tokenizer_dir: str | None) -> DataFrame:
+    """Like :func:`tokenize`, and add the table ``reading_order``, which interleaves the sources."""
+    store = store or scratch_folder(docs.sparkSession)
+    index = stored(tokenize(docs, store, tokenizer_dir))
+    sources = docs.groupBy("doc_id").agg(F.min("source").alias("source"))
+    order = mixing.reading_order(index.join(sources, "doc_id", "left"))
+    by_shard = order.repartition("shard").sortWithinPartitions("seat", "place")
+    by_shard.write.parquet(f"{store}/reading_order")
+    return index

@@ -29,7 +29,8 @@ class Mix:
     - ``sources``: ``source``, ``weight``, ``source_size`` and ``target``.
     - ``blocks``: each ``seat`` of the mix from 1, its ``shard``, and which ``block`` of which
       ``source`` it went to.
-    - ``pieces``: what fills the seats: ``length`` tokens of a document ``row``, from ``offset`` on.
+    - ``pieces``: what fills the seats: ``length`` tokens of a document ``row``, from ``offset`` on,
+      which stand at ``place`` in their block.
     """
 
     documents: DataFrame
@@ -51,22 +52,33 @@ class Mix:
     def resampled(self) -> DataFrame:
         """The kept columns of each document, once for each time that the mix takes it.
 
-        The one document at which a source's share ends is rounded to whole copies, never cut.
+        The one document at which a source's share ends is rounded to whole copies, never cut. A
+        source with a target keeps its first document even if that is more than twice as large.
         """
-        copies = F.round(F.try_divide("taken", "size")).cast("int")
-        return self.usage().select(F.inline(F.array_repeat("kept", copies)))
+        opens_source = F.bool_or((F.col("block") == 0) & (F.col("place") == 0)).cast("int")
+        used = self.pieces.groupBy("row").agg(
+            F.sum("length").alias("taken"), opens_source.alias("fewest")
+        )
+        copies = F.greatest(F.round(F.col("taken") / F.col("size")).cast("int"), "fewest")
+        return self.documents.join(used, "row").select(F.inline(F.array_repeat("kept", copies)))
 
 
 def measure_documents(
-    docs: DataFrame, size: Column, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    size: Column,
+    keep: Sequence[str] = ("doc_id",),
+    identity: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
-    """Number and store the rows with their ``size`` in tokens and the columns to ``keep``."""
+    """Number and store the rows with their ``size`` in tokens and the columns to ``keep``.
+
+    A row's place in the seeded order follows from its ``identity``.
+    """
     measured = docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "source",
         F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64("doc_id", "text").alias("key"),
+        F.xxhash64(*identity).alias("key"),
         F.struct(*keep).alias("kept"),
     )
     return stored(measured)
@@ -85,7 +97,7 @@ def mix_sources(
     weights: DataFrame,
     budget_share: float = 1.0,
     max_passes: int = 3,
-    max_block_tokens: int = 256,
+    block_tokens: int = 256,
     blocks_per_shard: int = 4096,
     seed: int = 0,
 ) -> Mix:
@@ -93,20 +105,17 @@ def mix_sources(
 
     The sources share ``budget_share`` of all tokens by weight. A target stops at ``max_passes``
     times the source's size, and the excess is shared among the others. A source without a positive
-    weight gets nothing, and null is a source like any other. None gets more blocks than cover its
-    target, and equal quotients go to the earlier source. Repeated rows are separate documents, and
-    nothing is taken from an empty one. Apart from where a source's share ends, documents are taken
-    whole. Blocks shrink below ``max_block_tokens`` if the average source would get under a
-    thousand. Whatever their size, a source with a positive target gets at least one, if need be on
-    top of the budget.
+    weight gets nothing, and null is a source like any other. A source bids until its blocks cover
+    its target, to which the last is cut, and equal quotients go to the earlier source. Repeated
+    rows are separate documents, nothing is taken from an empty one, and no rows give an empty mix.
+    Apart from where a source's share ends, documents are taken whole; a very long one simply fills
+    many blocks.
     """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.greatest(F.sum("weight"), F.lit(0)).cast("double").alias("weight")
     weighted = _join_by_source(sizes, weights.groupBy("source").agg(weight), how="left")
     sources = _with_targets(stored(weighted.fillna({"weight": 0.0})), budget_share, max_passes)
-    budget, count = sources.agg(F.sum(F.round("target")), F.count("*")).fillna(0).first()
-    block_tokens = int(min(max(budget // (1000 * max(count, 1)), 1), max_block_tokens))
-    blocks = _apportion(sources, round(budget / block_tokens), block_tokens).withColumn(
+    blocks = _apportion(sources, block_tokens).withColumn(
         "shard", F.floor((F.col("seat") - 1) / blocks_per_shard)
     )
     sources = broadcast_if_small(sources)
@@ -117,6 +126,22 @@ def mix_sources(
     return Mix(documents, sources, blocks, pieces, block_tokens)
 
 
+def reading_order(index: DataFrame, **settings: int) -> DataFrame:
+    """The order in which to read a token store so that every stretch has the sources' shares.
+
+    ``index`` has each document's ``doc_id``, ``source``, ``start`` and ``n_tokens``. Every token is
+    in one row of the result: ``length`` of them from ``start`` on, at ``place`` in the block of
+    ``seat``. The copies of a document are scattered like any others. ``settings`` are those of
+    :func:`mix_sources` for blocks, shards and seed.
+    """
+    measured = measure_documents(index, F.col("n_tokens"), keep=["start"], identity=["start"])
+    weights = measured.select("source", F.col("size").alias("weight"))
+    pieces = mix_sources(measured, weights, max_passes=1, **settings).pieces
+    start = (F.col("kept.start") + F.col("offset")).alias("start")
+    placed = pieces.join(measured.select("row", "kept"), "row")
+    return placed.select("shard", "seat", "place", "source", "doc_id", start, "length")
+
+
 def _join_by_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on ``source`` and ``keys``, where a null source matches a null source."""
     names = {name: f"other_{name}" for name in ("source", *keys)}
@@ -141,9 +166,13 @@ def _with_targets(sources: DataFrame, budget_share: float, max_passes: int) -> D
         level, open_sources = max(level, (budget_share * total - settled) / open_weight), count
 
 
-def _apportion(sources: DataFrame, seats: int, block_tokens: int) -> DataFrame:
-    """The ``seats`` blocks with the highest quotients, then the first of each source left out."""
-    last = F.ceil(F.col("target") / block_tokens) - 1
+def _whole_target() -> Column:
+    return F.when(F.col("target") > 0, F.greatest(F.round("target").cast("bigint"), F.lit(1)))
+
+
+def _apportion(sources: DataFrame, block_tokens: int) -> DataFrame:
+    """Give each seat to the block with the highest quotient among those that are left."""
+    last = F.ceil(_whole_target() / block_tokens) - 1
     run_end = F.least(F.col("run") + _BLOCKS_PER_RUN - 1, last)
     bids = (
         sources.where(F.col("target") > 0)
@@ -153,11 +182,7 @@ def _apportion(sources: DataFrame, seats: int, block_tokens: int) -> DataFrame:
         .select("source", "target", F.explode(F.sequence("run", run_end)).alias("block"))
     )
     quotient = F.col("target") / (2 * F.col("block") + 1)
-    ranked = with_position(bids, "seat", quotient.desc(), F.asc_nulls_last("source"))
-    won = ranked.where(F.col("seat") <= seats)
-    left_out = ranked.where((F.col("seat") > seats) & (F.col("block") == 0))
-    added = with_position(left_out, "place", "seat").withColumn("seat", F.col("place") + seats)
-    return won.unionByName(added.drop("place")).drop("target")
+    return with_position(bids, "seat", quotient.desc(), F.asc_nulls_last("source")).drop("target")
 
 
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
@@ -187,16 +212,16 @@ def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
 def _cut(laid_out: DataFrame, block_tokens: int, max_passes: int) -> DataFrame:
     """Each document's pieces in the blocks that its source can win."""
     begin = F.col("start") + F.col("pass") * F.col("source_size")
-    end = begin + F.col("size")
+    end = F.least(begin + F.col("size"), _whole_target())
     first, last = F.floor(begin / block_tokens), F.floor((end - 1) / block_tokens)
     low = F.greatest(begin, F.col("block") * block_tokens)
     high = F.least(end, (F.col("block") + 1) * block_tokens)
     return (
         laid_out.withColumn("pass", F.explode(F.lit(list(range(max_passes)))))
-        .where(first * block_tokens < F.col("target"))
+        .where(begin < _whole_target())
         .withColumn("block", F.explode(F.sequence(first, last)))
-        .withColumns({"offset": low - begin, "length": high - low})
-        .select("source", "block", "row", "doc_id", "pass", "offset", "length")
+        .withColumns({"offset": low - begin, "length": high - low, "place": low % block_tokens})
+        .select("source", "block", "place", "row", "doc_id", "pass", "offset", "length")
     )
 
 

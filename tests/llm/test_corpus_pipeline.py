@@ -55,6 +55,15 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample, tmp_path
     whole_run = corpus_pipeline.run(spark, sample, str(tmp_path / "tokens")).drop("shard").collect()
     assert sorted(whole_run) == sorted((r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in index)
     assert list((tmp_path / "tokens").glob("*.tokens"))
+    source_of, tokens, read = {row.doc_id: row.source for row in mixed}, Counter(), Counter()
+    for row in index:
+        tokens[source_of[row.doc_id]] += row.n_tokens
+    pieces = sorted(spark.read.parquet(str(tmp_path / "tokens/reading_order")).collect())
+    for piece in pieces:
+        read[piece.source] += piece.length
+        fair = read.total() * tokens[piece.source] / tokens.total()
+        assert abs(read[piece.source] - fair) < 2 * 256
+    assert read == tokens
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -65,7 +74,8 @@ def test_each_stage_takes_odd_rows(spark, sample, name, stage):
     if name == "quality_classifier":
         assert kept[6] in (0, 2) and kept <= ids(docs.collect())
     else:
-        assert kept.total() == {"ngram_jaccard_join": 9, "source_mixing": 6}.get(name, 10)
+        dropped = {"ngram_jaccard_join": [6], "source_mixing": [None, None, 1, 4]}.get(name, [])
+        assert kept == ids(docs.collect()) - Counter(dropped)
 
 
 def test_no_documents_give_no_tokens(spark, sample):
