@@ -5,7 +5,7 @@
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables.
 All but the last return exactly the columns of ``documents``; other columns are dropped, whatever
 their names. A null text counts as empty, null ids and sources are allowed, and no rows give no
-rows.
+rows. Very long texts are processed whole, in memory proportional to the longest.
 """
 
 import argparse
@@ -60,8 +60,11 @@ def write_token_files(
     store: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write every row's token ids (for an empty text just the end id), and return their index."""
-    return curation.tokenize(docs, store, tokenizer_dir)
+    """Write every row's token ids (for an empty text just the end id), and return their index.
+
+    The files are ordered by id. The table ``reading_order`` beside them mixes the sources.
+    """
+    return curation.tokenize_mix(docs, store, tokenizer_dir)
 
 
 STAGES = [
