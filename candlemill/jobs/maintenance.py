@@ -13,7 +13,7 @@ from candlemill.operators import daily, intraday
 from candlemill.operators.indicators import enrich_for_store
 from candlemill.operators.joins import keys_of
 from candlemill.session import materialize
-from candlemill.sources.filesystem import list_sizes
+from candlemill.sources.filesystem import list_names
 from candlemill.sources.market_data import MarketData, history_table, snapshot_table
 from candlemill.sources.upkeep import fold_small_versions, keep_up
 from candlemill.sources.versioned import VersionedTable, compact_table, open_table
@@ -28,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 def compact_tables(data: MarketData, output: str) -> list[str]:
     """Fold all versions of each table into one. Safe while a stream is writing."""
-    names = sorted(list_sizes(data.spark, output))
+    names = sorted(list_names(data.spark, output))
     folded = [name for name in names if compact_table(data.spark, f"{output}/{name}")]
     _log.info("compacted %s", ", ".join(folded) or "nothing")
     return folded
@@ -36,7 +36,7 @@ def compact_tables(data: MarketData, output: str) -> list[str]:
 
 def list_obsolete(data: MarketData, output: str) -> list[str]:
     """Name the folders that earlier processes left and that no table reads any longer."""
-    names = sorted(list_sizes(data.spark, output))
+    names = sorted(list_names(data.spark, output))
     tables = filter(None, (open_table(data.spark, f"{output}/{name}") for name in names))
     paths = [path for table in tables for path in table.obsolete_versions()]
     _log.info("%d obsolete versions%s", len(paths), "".join(f"\n{path}" for path in paths))

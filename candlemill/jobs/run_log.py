@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.analytics.run_effects import status_after_runs
 from candlemill.functions.clock import exchange_date
 from candlemill.sources.market_data import MarketData
+from candlemill.sources.upkeep import fold_small_versions
 from candlemill.sources.versioned import VersionedTable
 
 RUN_LOG = (
@@ -33,6 +34,7 @@ def replay_runs(
     for start in range(0, len(pending), runs_per_write):
         runs = pending[start : start + runs_per_write]
         log.append(status_after_runs(history, feed, listed, as_of, runs))
+    fold_small_versions(log)
     return log.read()
 
 

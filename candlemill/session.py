@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # One indicator plan alone has more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream that starts compiles its code and starts its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -23,6 +23,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder, in a fixed number of calls into the JVM; none if it is missing."""
+    files, location = _resolve(spark, folder)
+    if not files.exists(location):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    # The text is {folder/a,folder/b}, unless the file system spells the folder differently there.
+    parent = files.makeQualified(location).toString().rstrip("/")
+    names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
+    return names if len(names) == len(paths) else [path.getName() for path in paths]
+
+
 def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The name and size of each entry of a folder; empty if the folder is missing."""
     files, location = _resolve(spark, folder)
@@ -102,8 +115,12 @@ def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _java(spark, "org.apache.hadoop.fs.Path")(path)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -155,21 +155,25 @@ class VersionedTable:
 
     def obsolete_versions(self) -> list[str]:
         """Complete folders that the table no longer reads, for a retention policy to remove."""
-        return [version.path for version in self._split_versions()[1]]
+        # Listed first, so that a version that is completed meanwhile cannot pass for obsolete.
+        complete = [v for v in _all_versions(self.spark, self.path) if _is_complete(self.spark, v)]
+        live = self.versions()
+        return [version.path for version in complete if live and version not in live]
 
     def reclaim(self, grace_seconds: float = 0) -> None:
         """Remove the obsolete files that this very object wrote, and no others.
 
         A reader that began earlier has ``grace_seconds`` from the first call that finds them
-        obsolete. Nothing is removed if a file of a live version has gone or changed in size.
+        obsolete. Nothing is removed if a file of a live version has gone or changed in size. No
+        write or fold of this object may be running.
         """
-        now, (live, obsolete) = time.monotonic(), self._split_versions()
-        own = [version.path for version in obsolete if version.path in self._own_files]
+        now, live = time.monotonic(), [version.path for version in self.versions()]
+        own = [path for path in self._own_files if live and path not in live]
         due = [p for p in own if now - self._obsolete_since.setdefault(p, now) >= grace_seconds]
-        for version in live if due else ():
-            found = filesystem.list_sizes(self.spark, version.path)
-            if not self._own_files.get(version.path, {}).items() <= found.items():
-                raise OSError(f"{version.path} is damaged; older versions are kept")
+        for path in live if due else ():
+            found = filesystem.list_sizes(self.spark, path)
+            if not self._own_files.get(path, {}).items() <= found.items():
+                raise OSError(f"{path} is damaged; older versions are kept")
         for path in due:
             names = sorted(self._own_files.pop(path), key=lambda name: name != _MARKER)
             filesystem.remove_files(self.spark, path, names)
@@ -193,11 +197,6 @@ class VersionedTable:
         self._own_files[path] = filesystem.list_sizes(self.spark, path)
         return read_parquet(self.spark, self.schema, path)
 
-    def _split_versions(self) -> tuple[list[Version], list[Version]]:
-        complete = [v for v in _all_versions(self.spark, self.path) if _is_complete(self.spark, v)]
-        live = self.versions()
-        return live, [version for version in complete if live and version not in live]
-
     def _rows_with_keys_of(self, rows: DataFrame) -> DataFrame:
         return self.read(KeyFilter(rows.select(*self.key)))
 
@@ -282,7 +281,7 @@ def _flat_schema(rows: DataFrame) -> str:
 def _all_versions(spark: SparkSession, path: str) -> list[Version]:
     """Every version's folder, complete or not, the oldest first."""
     versions = []
-    for name in filter(None, map(_VERSION_NAME.fullmatch, filesystem.list_sizes(spark, path))):
+    for name in filter(None, map(_VERSION_NAME.fullmatch, filesystem.list_names(spark, path))):
         number, kind, key, first, fold = name.groups()
         place = int(number), int(fold or 0)
         key = key.split("-")[1:]
