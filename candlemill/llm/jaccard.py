@@ -53,7 +53,8 @@ class JaccardJoin:
     Words end at ASCII white space, and A-Z are lower-cased. A text of fewer words is one shingle. A
     text without words has an empty set and links with nothing. Every row is a document of its own,
     even if its id is repeated or null. A task holds about ``lot_bytes`` of text at a time; raise it
-    as far as executors allow, since larger lots pack the shuffle more tightly.
+    as far as executors allow, since larger lots pack the shuffle more tightly. A very long text is
+    a lot by itself, in memory proportional to its length. No rows give no rows.
     """
 
     def __init__(

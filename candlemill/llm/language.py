@@ -68,7 +68,8 @@ def identify_language(
     - ``score``: its share of the weight, where each byte more halves a language's weight.
     - ``detected_lang``: ``best_lang``, or ``und`` if the margin is below ``min_margin``.
 
-    A text without a letter, and any text if there is no dictionary, is ``und`` with zeros.
+    A text without a letter, and any text if there is no dictionary, is ``und`` with zeros. No rows
+    give no rows. A very long text is compressed whole, frame by frame, once per language.
     """
     name = unused_name(docs, "guess")
     guess = F.col(name)

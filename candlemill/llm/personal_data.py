@@ -166,7 +166,7 @@ def find_spans(
 
     Positions are code points from 0, the end exclusive. Spans are ordered by start and then by
     their recognizer's ``rank`` in the list. Those of different kinds may overlap. A null text has
-    none.
+    none. A very long one takes time in proportion to its length, and no rows give no rows.
     """
 
     def search(whole: Column) -> Column:

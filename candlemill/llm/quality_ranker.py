@@ -44,7 +44,10 @@ class QualityRanker:
     offset: float = 0.0
 
     def strength(self, text: Column) -> Column:
-        """The strength of a whole, non-null text. All traits of an empty text are 0."""
+        """The strength of a whole, non-null text. All traits of an empty text are 0.
+
+        Traits are shares, so length itself does not count. It costs time and memory in proportion.
+        """
         terms = F.zip_with(traits(text), F.lit(list(self.weights)), lambda x, weight: x * weight)
         total = F.aggregate(terms, F.lit(self.offset), lambda so_far, term: so_far + term)
         return F.round(total, _DECIMALS)

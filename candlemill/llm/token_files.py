@@ -112,7 +112,8 @@ def write_token_store(
     Every row is a document; an empty one is just the end id. Null ids come last, and rows that
     share an id are ordered by a hash of their text. An empty table gives a store without shards.
     There is one shard per shuffle partition unless ``shards`` is given. Executors write with
-    PyArrow, so ``folder`` must be on a shared mount, HDFS or an object store.
+    PyArrow, so ``folder`` must be on a shared mount, HDFS or an object store. A very long text is
+    encoded whole, in memory proportional to its length.
     """
     spark = docs.sparkSession
     if filesystem.list_sizes(spark, folder):
