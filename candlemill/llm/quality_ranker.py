@@ -15,8 +15,8 @@ from candlemill.llm.columns import bind, whole_text
 from candlemill.llm.tables import balanced_sample
 from candlemill.llm.text_statistics import text_statistics
 
-# Each trait is the share of the first count in the second.
-TRAITS = {
+# Each of these traits is the share of the first count in the second.
+SHARES = {
     "symbols": ("n_symbols", "word_chars"),
     "marks": ("n_marks", "word_chars"),
     "digits": ("n_digits", "word_chars"),
@@ -30,6 +30,9 @@ TRAITS = {
     "line_breaks": ("n_lines", "n_words"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
 }
+TRAITS = (*SHARES, "length")
+# Length counts half at this many words and then levels off, so it cannot make up for junk.
+HALF_LENGTH_WORDS = 10
 
 # Strengths are rounded to this many decimals, so their exact quantiles come from a small histogram.
 _DECIMALS = 2
@@ -46,7 +49,8 @@ class QualityRanker:
     def strength(self, text: Column) -> Column:
         """The strength of a whole, non-null text. All traits of an empty text are 0.
 
-        Traits are shares, so length itself does not count. It costs time and memory in proportion.
+        Short texts are weak only as far as the preferences say so. A very long text is read whole,
+        in time and memory proportional to its length.
         """
         terms = F.zip_with(traits(text), F.lit(list(self.weights)), lambda x, weight: x * weight)
         total = F.aggregate(terms, F.lit(self.offset), lambda so_far, term: so_far + term)
@@ -57,7 +61,8 @@ def traits(text: Column) -> Column:
     """The ``TRAITS`` as an array. Square roots let a small share of junk show."""
 
     def shares(counts: Column) -> Column:
-        ratios = (F.try_divide(counts[part], counts[whole]) for part, whole in TRAITS.values())
+        ratios = [F.try_divide(counts[part], counts[whole]) for part, whole in SHARES.values()]
+        ratios.append(counts["n_words"] / (counts["n_words"] + HALF_LENGTH_WORDS))
         return F.array(*(F.sqrt(F.coalesce(ratio, F.lit(0.0))) for ratio in ratios))
 
     return bind(text_statistics(text), shares)

@@ -1,6 +1,9 @@
+import itertools
 import random
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from candlemill.llm.columns import whole_text
@@ -21,6 +24,31 @@ def strengths(spark, ranker, texts):
     return [strength for _, strength in sorted(scored.collect())]
 
 
+def plain_traits(text):
+    parts = words(text)
+    letters, lines = "".join(parts), [line for line in (text or "").split("\n") if words(line)]
+    phrases = list(zip(parts, parts[1:], parts[2:]))
+    seen = Counter(phrases)
+    repeated = {at + step for at, each in enumerate(phrases) if seen[each] > 1 for step in range(3)}
+    of_letters = [sum(map(letters.count, kind)) for kind in ("#*$%&|<>", "!?", "0123456789")]
+    of_words = [
+        sum(word.isupper() and len(word) > 2 for word in parts),
+        sum(word.rstrip(".,;:").isalpha() for word in parts),
+        sum(len(word) <= 3 for word in parts),
+        len(set(parts)),
+        sum(left == right for left, right in itertools.pairwise(parts)),
+        len(repeated),
+        len(lines),
+    ]
+    shares = [
+        *(count / max(len(letters), 1) for count in (*of_letters, len(parts))),
+        *(count / max(len(parts), 1) for count in of_words),
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+        len(parts) / (len(parts) + 10),
+    ]
+    return np.sqrt(shares)
+
+
 def label_table(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int")
 
@@ -43,6 +71,33 @@ def test_preferences_rank_unseen_prose_above_unseen_junk(spark):
     assert min(good) > max(strengths(spark, ranker, [junk(seed) for seed in range(50, 70)]))
 
 
+def test_weights_minimise_the_plain_loss_and_strengths_are_its_sums(spark):
+    pairs = [(prose(seed, 10 + seed), junk(seed)) for seed in range(30)]
+    pairs += [(worse, better) for better, worse in pairs[:4]] + [("7 x\n7 x", None)]
+    ranker = fit_preferences(spark.createDataFrame(pairs, "better string, worse string"))
+    weights = np.array(ranker.weights)
+    gaps = np.array([plain_traits(better) - plain_traits(worse) for better, worse in pairs])
+
+    def loss(tried):
+        return np.log1p(np.exp(-gaps @ tried)).mean() + 1e-5 * tried @ tried / 2
+
+    for nudge in np.eye(len(weights)) * 0.01:
+        assert loss(weights) < min(loss(weights + nudge), loss(weights - nudge))
+    texts = [*ODD_TEXTS, "42 42?\n\n42 42?", prose(77, 5000), *map(junk, range(40, 46))]
+    expected = [plain_traits(text) @ weights for text in texts]
+    assert strengths(spark, ranker, texts) == pytest.approx(expected, abs=0.00501)
+
+
+def test_scraps_are_rejected_where_the_labels_reject_them(spark):
+    # The scraps are the beginnings of good texts, so that nothing but length tells them apart.
+    good = [" ".join(dict.fromkeys(words(prose(seed, 80)))) for seed in range(40)]
+    scraps = [" ".join(words(text)[: 1 + number % 9]) for number, text in enumerate(good)]
+    labels = label_table(spark, [(doc, int(doc < 30)) for doc in range(60)])
+    ranker = fit_labels(documents(spark, good[:30] + scraps[:30]), labels)
+    assert min(strengths(spark, ranker, good[30:])) > 0
+    assert max(strengths(spark, ranker, ["a", "ok", "asdf qwer", *scraps[30:]])) < 0
+
+
 def test_odd_labels_and_repeated_rows_do_not_change_the_model(spark):
     texts = [prose(seed, 80) for seed in range(20)] + [junk(seed) for seed in range(12)]
     labels = [(doc, int(doc < 20)) for doc in range(30)]
