@@ -115,10 +115,15 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and a digest of each document's emails, IPs, cards and phones, and all its spans."""
+    """Counts and a digest of each document's emails, IPs, cards and phones, and all its spans.
+
+    ``scores`` has each span's confidence from 0 to 1, as adjusted by the words around it.
+    """
     kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
     docs = read_corpus_table(spark, folder, "documents")
-    return _span_digests(docs.select("doc_id", find_spans(whole_text()).alias("found")), kinds)
+    scanned = docs.select("doc_id", find_spans(whole_text()).alias("found"))
+    scores = F.transform("found", lambda span: F.format_number(span["score"], 2))
+    return _span_digests(scanned, kinds, F.array_join(scores, ",").alias("scores"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +176,7 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _span_digests(scanned: DataFrame, kinds: list[str]) -> DataFrame:
+def _span_digests(scanned: DataFrame, kinds: list[str], *more: Column) -> DataFrame:
     """From the spans ``found``: a count for each of ``kinds``, their digest, and all as text."""
 
     def of_kind(*wanted: str) -> Column:
@@ -186,4 +191,5 @@ def _span_digests(scanned: DataFrame, kinds: list[str]) -> DataFrame:
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listing(of_kind(*kinds)), 256).alias("base_sha256"),
         listing(F.col("found")).alias("spans"),
+        *more,
     )

@@ -109,6 +109,7 @@ def test_the_report_on_the_sample_needs_no_python_and_no_shuffle(spark, sample,
         listing = ",".join(":".join(map(str, span)) for span in spans)
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN)
         assert row.spans == listing
+        assert [0 < float(s) <= 1 for s in row.scores.split(",") if s] == [True] * len(spans)
         assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
 
 
