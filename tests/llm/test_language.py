@@ -1,15 +1,18 @@
 import zlib
 
 import pytest
+import regex
+import zstandard
 
 from candlemill.llm.language import identify_language, learn_dictionaries
 from candlemill.llm.queries import document_languages
 from candlemill.llm.tables import balanced_sample
-from tests.llm.corpora import by_id, documents, sample_rows, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_rows, with_clashes
 
 ENGLISH = "the weather in the north was cold and the children stayed with their friends"
 GERMAN = "das wetter im norden war kalt und die kinder blieben bei ihren freunden"
 JAPANESE = "北の天気は寒くて、子供たちは友達の家にいました。"
+LETTERS = r"[\p{L}\p{M}]+"
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +30,32 @@ def test_held_out_documents_get_their_language(spark, sample):
     assert len(result) == len(docs) and all(0 <= row.score <= 1 for row in result.values())
 
 
+def compressed_size(text, content):
+    data = f" {' '.join(regex.findall(LETTERS, text))} ".lower().encode()
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=2048, dict_size=len(content), min_match=4
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    return sum(len(compressor.compress(data[at : at + 2048])) for at in range(0, len(data), 2048))
+
+
+def test_choices_equal_those_of_compressing_each_text_by_itself(spark, dictionaries):
+    mixed = [f"{ENGLISH[:cut]}, {GERMAN[cut:]}" for cut in range(0, 70, 5)]
+    texts = [*ODD_TEXTS, *mixed, JAPANESE, f"{ENGLISH}\n" * 300 + GERMAN * 200]
+    for row in identify_language(documents(spark, texts), dictionaries).collect():
+        if not regex.search(r"\p{L}", row.text or ""):
+            assert (row.detected_lang, row.margin, row.score) == ("und", 0, 0)
+            continue
+        sizes = {lang: compressed_size(row.text, each) for lang, each in dictionaries.items()}
+        best, second, _ = sorted(sizes, key=sizes.get)
+        margin = 1 - sizes[best] / sizes[second]
+        score = 1 / sum(2.0 ** (sizes[best] - size) for size in sizes.values())
+        assert (row.best_lang, row.detected_lang) == (best, best if margin >= 0.02 else "und")
+        assert (row.margin, row.score) == pytest.approx((margin, score))
+
+
 def test_only_languages_with_letters_are_learned_and_the_commonest_comes_first(dictionaries):
     assert list(dictionaries) == ["en", "de", "ja"]
 

@@ -1,7 +1,10 @@
 """The pages here are made up, and none has a layout that the tree has learned from."""
 
 import html
+import itertools
+import random
 import re
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
@@ -11,6 +14,7 @@ from candlemill.llm.main_text import (
     built_in_examples,
     extract_main_text,
     label_blocks,
+    text_blocks,
     train_block_tree,
 )
 from candlemill.llm.queries import page_texts
@@ -44,6 +48,56 @@ def texts_of(spark, tree, pages):
     return [row.text for row in extract_main_text(table, tree).orderBy("id").collect()]
 
 
+def random_markup(rng, depth, in_text=False, in_link=False):
+    if depth == 0 or rng.random() < 0.2:
+        return prose(rng.random(), rng.choice([1, 3, 40])) + rng.choice(["", " &amp;\n", "&#233; "])
+    tags = ["b", "span", *["a"] * (not in_link), *["div", "nav", "section", "svg"] * (not in_text)]
+    tag = rng.choice(tags)
+    inside = in_text or tag in ("a", "b", "span"), in_link or tag == "a"
+    children = (random_markup(rng, depth - 1, *inside) for _ in range(rng.randrange(4)))
+    return f"<{tag} href='/'>{''.join(children)}</{tag}>"
+
+
+def plain_pieces(element, in_link=False):
+    """Each text of a parsed page with whether it is linked, and None where a block ends."""
+    in_link, edge = in_link or element.tag == "a", [None] * (element.tag not in ("a", "b", "span"))
+    if element.tag != "svg":
+        yield from (*edge, (element.text or "", in_link))
+        for child in element:
+            yield from (*plain_pieces(child, in_link), (child.tail or "", in_link))
+        yield from edge
+
+
+def plain_blocks(page):
+    for is_text, group in itertools.groupby(plain_pieces(ElementTree.fromstring(page)), bool):
+        pieces = list(group) if is_text else []
+        if words := "".join(text for text, _ in pieces).split():
+            linked = "".join(text for text, in_link in pieces if in_link).split()
+            yield " ".join(words), len(words), len("".join(linked)) / len("".join(words))
+
+
+def plain_verdict(tree, blocks, at):
+    while isinstance(tree, Split):
+        side, _, name = tree.feature.partition("_")
+        step = {"previous": -1, "next": 1}.get(side, 0)
+        is_on_page = 0 <= at + step < len(blocks)
+        value = blocks[at + step][name if step else tree.feature] if is_on_page else 0
+        tree = tree.low if value <= tree.threshold else tree.high
+    return tree
+
+
+def test_blocks_and_verdicts_equal_those_of_a_walk_through_the_parsed_page(spark, tree):
+    rng = random.Random(0)
+    pages = [(f"<div>{''.join(random_markup(rng, 4) for _ in range(6))}</div>",) for _ in range(80)]
+    table = spark.createDataFrame(pages, "html string")
+    rows = extract_main_text(table, tree).withColumn("blocks", text_blocks(table.html)).collect()
+    for page, text, blocks in rows:
+        assert [block[:3] for block in blocks] == list(plain_blocks(page))
+        kept = (block.text for at, block in enumerate(blocks) if plain_verdict(tree, blocks, at))
+        assert text == "\n".join(kept)
+    assert 0 < sum(len(row.text.splitlines()) for row in rows) < sum(len(row[2]) for row in rows)
+
+
 def test_unseen_layouts_give_just_the_story(spark, tree):
     assert texts_of(spark, tree, LAYOUTS) == [EXPECTED] * len(LAYOUTS)
 
