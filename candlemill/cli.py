@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from candlemill.functions.clock import exchange_today
 from candlemill.jobs import data_folder, exports, forecasts, history, intraday, maintenance, run_log
+from candlemill.operators.assembly import RESERVES
 from candlemill.plans.catalog import named_queries
 from candlemill.plans.defaults import TRAINING_CUTOFF
 from candlemill.session import build_session, size_shuffles
@@ -83,14 +84,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_job(data: MarketData, args: argparse.Namespace) -> None:
     job = JOBS[args.name]
-    job(data, args.output, **_dates_for(job, args), **_summary_form_for(job, args))
+    job(data, args.output, **_dates_for(job, args), **_settings_for(job, args))
 
 
 def _run_stream(data: MarketData, args: argparse.Namespace) -> None:
     kind = STREAMS[args.name]
     # A running stream must not be tied to the day on which it was started.
     dates = _dates_for(kind, args) if args.as_of else {}
-    job = kind(data, args.output, **dates, **_summary_form_for(kind, args))
+    job = kind(data, args.output, **dates, **_settings_for(kind, args))
     job.grace_seconds = args.grace_seconds
     if args.landing:
         job.follow(args.landing, args.every, args.publish_seconds, args.batch_bytes)
@@ -113,10 +114,10 @@ def _dates_for(target: Callable, args: argparse.Namespace) -> dict[str, dt.date]
     return {name: dates[name] for name in inspect.signature(target).parameters if name in dates}
 
 
-def _summary_form_for(target: Callable, args: argparse.Namespace) -> dict[str, bool]:
-    """The choice between a summary table and a summary file, if ``target`` offers it."""
-    offered = "summary_table" in inspect.signature(target).parameters
-    return {"summary_table": args.summary_table} if offered else {}
+def _settings_for(target: Callable, args: argparse.Namespace) -> dict[str, bool | int]:
+    """Those of the other options that ``target`` takes."""
+    taken = inspect.signature(target).parameters
+    return {name: getattr(args, name) for name in ("summary_table", "reserves") if name in taken}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,7 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--batch-bytes",
         type=int,
-        help="cut a backlog into batches of this size; late-bars needs whole downloads per file",
+        help="cut a backlog into batches of this size, which may end within a download",
+    )
+    stream.add_argument(
+        "--reserves",
+        type=int,
+        default=RESERVES,
+        help="intraday, market: how many downloads of one ticker may be unfinished at a time",
     )
 
     for command in (run, stream):
