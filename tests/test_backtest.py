@@ -1,9 +1,26 @@
-"""A portfolio that follows made-up calls."""
+"""The calls on made-up prices, and a portfolio that follows made-up calls."""
 
 import pytest
 
-from candlemill.analytics.backtest import follow_calls
-from tests.tables import day
+from candlemill.analytics.backtest import daily_calls, follow_calls
+from tests.tables import day, series
+
+
+def test_two_net_points_make_a_call(spark):
+    calls = daily_calls(series(spark, [100] * 30 + [101, 99, 99, 90])).orderBy("date").collect()
+    assert [row.advice for row in calls] == [
+        *["wait"] * 30,
+        # 101 > 100.04 > 100.03 is an uptrend, the high of 102 is near, and momentum is up.
+        "buy",
+        # Both averages are 100 and RSI is 31.7, so only momentum speaks.
+        "wait",
+        # 99 < 99.96 < 99.97 is a downtrend, and momentum is down.
+        "sell",
+        # So it stays, but RSI and the distance from the average now say oversold.
+        "wait",
+    ]
+    returns = [None, *[0] * 29, 1 / 100, -2 / 101, 0, -9 / 99]
+    assert [row.daily_return for row in calls] == pytest.approx(returns)
 
 
 def test_a_call_takes_effect_in_the_next_session(spark):
