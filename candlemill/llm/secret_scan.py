@@ -63,12 +63,17 @@ CORE_RULES = (
     SecretRule("hex", "[0-9a-f]{24,}"),
 )
 
+# The parts of an armoured private key. Its line ends may be escaped in a string, and indented.
+_BEGIN, _END = (f"-----{edge} [A-Z ]*PRIVATE KEY( BLOCK)?-----" for edge in ("BEGIN", "END"))
+_BREAKS = r"((\r?\n|(\\r)?\\n)[ \t]*)+"
+_HEADER = r"(Proc-Type|DEK-Info|Version|Comment): [ -\[\]-~]*"
+_BASE64 = "[A-Za-z0-9+/=]+"
+
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(\r?\n[A-Za-z0-9+/=]+)*"
-        r"(\r?\n-----END [A-Z ]*PRIVATE KEY-----)?",
+        f"{_BEGIN}(({_BREAKS}({_HEADER}|{_BASE64}))*({_BREAKS}{_END})?|( ?{_BASE64})+ ?{_END})",
     ),
     SecretRule("url_password", r"://[^\s:/@]+:[^\s:/@]+@"),
     keyed_rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.", r"[\w-]", 10),
@@ -77,6 +82,13 @@ FORMAT_RULES = (
     keyed_rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 20),
     keyed_rule("stripe", "[rs]k_live_", "[A-Za-z0-9]", 24),
     keyed_rule("google", "AIza", r"[\w-]", 35),
+    keyed_rule(
+        "named_key",
+        r"""((secret|access|account|private|signing)[_-]?|api-)key["']? *[:=] *["']?""",
+        r"[\w+/=-]",
+        20,
+        ignore_case=True,
+    ),
 )
 
 

@@ -115,6 +115,7 @@ def test_each_format_is_found_and_its_look_alike_is_not():
         "slack": "xoxb-" + "z" * 20,
         "stripe": "sk_live_" + "z" * 24,
         "google": "AIza" + "z" * 35,
+        "named_key": "SECRET_KEY = '" + "z" * 20,
     }
     assert list(secrets) == [rule.kind for rule in FORMAT_RULES]
     found = scanned([f"ü {secret} end" for secret in secrets.values()])
@@ -123,6 +124,22 @@ def test_each_format_is_found_and_its_look_alike_is_not():
     assert not any(scanned([*too_short, "https://example.org:8080/a@b"]))
 
 
+def test_a_private_key_is_found_whole_however_it_is_embedded():
+    def armoured(name, *headers):
+        return [f"-----BEGIN {name}-----", *headers, "bWFk+/ZQ", "IHVw==", f"-----END {name}-----"]
+
+    plain = armoured("TEST PRIVATE KEY")
+    encrypted = armoured("TEST PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: MADE-UP,00", "")
+    block = armoured("TEST PRIVATE KEY BLOCK", "Comment: made up (for tests)", "")
+    line_ends = ["\n", "\r\n", "\\n", "\\r\\n", "\n    "]
+    keys = [end.join(lines) for end in line_ends for lines in (plain, encrypted, block, plain[:-1])]
+    keys += [" ".join(plain), "".join(plain)]
+    found = scanned([f'é: "{key}", and more' for key in keys])
+    assert found == [[("private_key", 4, 4 + len(key))] for key in keys]
+    assert scanned([f"{plain[0]} opens such a file"]) == [[("private_key", 0, len(plain[0]))]]
+    assert scanned(["\n".join(armoured("TEST PUBLIC KEY"))]) == [[]]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     long = ["f" * 500_000, "token" + " " * 200_000 + "= madeup", "token= " * 20_000]
     texts = [*ODD_TEXTS, *long, "my password: madeup.1 é", "my password: madeup.1 é"]
