@@ -6,14 +6,18 @@ counts the paths that reach each set and a backward pass those that leave it, so
 the number of orders that use an edge. Removals are tallied once per edge. Weighted by its paths
 they give the Shapley shares, and every step of every order is read from the edge that it takes.
 
+Where one filter must run before another, the edges that break the rule are left out. The same two
+passes then count only the orders that a pipeline could really use.
+
 Map tasks reduce the documents to one count per part and set of failed filters.
 """
 
-import itertools
 import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +26,13 @@ from candlemill.llm.tables import stored
 
 # Seven filters already have 5,040 orders, and thus 35,280 rows per part.
 MAX_FILTERS = 7
+# Shares alone take a number per filter and set of filters, which is then a broadcast of 8 MB.
+MAX_SHARED_FILTERS = 16
 # Too short, too repetitive, too many capitals, holds a symbol, and copy of an earlier document.
 STANDARD_FILTERS = ("A", "B", "C", "D", "E")
 
 _EDGES = "array<struct<before: int, bit: int, paths: bigint>>"
+_WAYS = "array<array<array<string>>>"
 
 
 class Edge(NamedTuple):
@@ -36,17 +43,25 @@ class Edge(NamedTuple):
     paths: int
 
 
-def lattice_edges(filters: int) -> list[Edge]:
-    """Every edge of the lattice, with the number of orders that take it."""
-    states, bits = range(1 << filters), [1 << place for place in range(filters)]
-    moves = [(state, bit) for state in states for bit in bits if not state & bit]
+def lattice_edges(filters: int, precedence: Sequence[tuple[int, int]] = ()) -> list[Edge]:
+    """Every edge that some order takes, with the number of those orders, from the empty set up.
+
+    Each pair of ``precedence`` has the places of a filter and of one that must come after it.
+    """
+    states, needs = range(1 << filters), {1 << place: 0 for place in range(filters)}
+    for earlier, later in precedence:
+        needs[1 << later] |= 1 << earlier
+    moves = [(s, bit) for s in states for bit in needs if not s & bit and not needs[bit] & ~s]
     reaching, leaving = [0] * len(states), [0] * len(states)
     reaching[0] = leaving[-1] = 1
     for state, bit in moves:
         reaching[state | bit] += reaching[state]
     for state, bit in reversed(moves):
         leaving[state] += leaving[state | bit]
-    return [Edge(state, bit, reaching[state] * leaving[state | bit]) for state, bit in moves]
+    if not leaving[0]:
+        raise ValueError("the precedence of the filters is circular")
+    edges = (Edge(state, bit, reaching[state] * leaving[state | bit]) for state, bit in moves)
+    return [edge for edge in edges if edge.paths]
 
 
 def audit_filters(
@@ -55,6 +70,7 @@ def audit_filters(
     part: Column,
     losses: Mapping[str, Column] | None = None,
     separator: str = "",
+    precedence: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """One row per ``part``, ``filter_order`` and ``step`` from 1, zeros included.
 
@@ -68,20 +84,21 @@ def audit_filters(
     - ``shapley``: what its filter removes, summed over all orders. Divided by their number, this is
       the filter's fair share of all removals.
 
+    With ``precedence``, only orders count that have each pair's first filter before its second.
+
     A null condition counts as false, and a null part is a part like any other. Every row counts,
     repeated or not, and no rows give no rows. Other columns of ``docs`` are ignored.
     """
-    if not 1 <= len(failures) <= MAX_FILTERS:
-        raise ValueError(f"an audit takes 1 to {MAX_FILTERS} filters")
     names, losses = list(failures), losses or {}
-    edges = _edge_counts(_failure_counts(docs, failures, part, losses), len(names), list(losses))
+    lattice = _named_lattice(names, precedence, MAX_FILTERS)
+    edges = _edge_counts(_failure_counts(docs, failures, part, losses), lattice, list(losses))
     shapley = F.sum(F.col("paths") * F.col("removed")).over(Window.partitionBy("part", "bit"))
-    orders = _literal(_orders_of_each_set(names), "array<array<array<string>>>")
-    later = (1 << len(names)) - 1 - F.col("before") - F.col("bit")
+    ways_in, ways_out = (_literal(ways, _WAYS) for ways in _ways_through(lattice, names))
+    name = F.lit(names)[F.bit_count(F.col("bit") - 1)]
     return (
-        edges.withColumns({"shapley": shapley, "filter": orders[F.col("bit")][0][0]})
-        .withColumn("way_in", F.explode(orders[F.col("before")]))
-        .withColumn("way_out", F.explode(orders[later]))
+        edges.withColumns({"shapley": shapley, "filter": name})
+        .withColumn("way_in", F.explode(ways_in[F.col("before")]))
+        .withColumn("way_out", F.explode(ways_out[F.col("before") + F.col("bit")]))
         .select(
             "part",
             F.concat_ws(separator, "way_in", "filter", "way_out").alias("filter_order"),
@@ -91,6 +108,37 @@ def audit_filters(
     )
 
 
+def filter_shares(
+    docs: DataFrame,
+    failures: Mapping[str, Column],
+    part: Column,
+    losses: Mapping[str, Column] | None = None,
+    precedence: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """One row per ``part`` and ``filter``, for rule sets whose orders are too many to list.
+
+    ``fails`` and ``unique_fails`` count documents. ``share`` is what the filter removes on average
+    over all orders, and each of ``losses`` is shared out likewise. A part's shares add up to its
+    removed documents. Arguments and odd rows are as in :func:`audit_filters`.
+    """
+    names, losses = list(failures), losses or {}
+    blame = _blame(_named_lattice(names, precedence, MAX_SHARED_FILTERS), len(names))
+    by_set = pa.table({"failed": np.arange(len(blame), dtype=np.int32), "blame": list(blame)})
+    failed, bit, documents = F.col("failed"), F.expr("1 << place"), F.col("documents")
+    return (
+        _failure_counts(docs, failures, part, losses)
+        .join(F.broadcast(docs.sparkSession.createDataFrame(by_set)), "failed")
+        .select("*", F.posexplode("blame").alias("place", "weight"))
+        .groupBy("part", F.lit(names)[F.col("place")].alias("filter"))
+        .agg(
+            _total(failed.bitwiseAND(bit) != 0).alias("fails"),
+            _total(failed == bit).alias("unique_fails"),
+            F.sum(F.col("weight") * documents).alias("share"),
+            *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in losses),
+        )
+    )
+
+
 def standard_failures(
     docs: DataFrame,
     keep: Sequence[str] = ("source",),
@@ -141,33 +189,58 @@ def _failure_counts(
     )
 
 
-def _edge_counts(counts: DataFrame, filters: int, losses: Sequence[str]) -> DataFrame:
+def _edge_counts(counts: DataFrame, lattice: Sequence[Edge], losses: Sequence[str]) -> DataFrame:
     failed, bit = F.col("failed"), F.col("bit")
     arrives, fails_here = failed.bitwiseAND(F.col("before")) == 0, failed.bitwiseAND(bit) != 0
-
-    def total(condition: Column, column: str = "documents") -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-    edges = _literal([edge._asdict() for edge in lattice_edges(filters)], _EDGES)
     return (
-        counts.select("*", F.inline(edges))
+        counts.select("*", F.inline(_literal([edge._asdict() for edge in lattice], _EDGES)))
         .groupBy("part", *Edge._fields)
         .agg(
-            total(arrives & ~fails_here).alias("kept"),
-            total(arrives & fails_here).alias("removed"),
-            total(~arrives & fails_here).alias("redundant"),
-            total(failed == bit).alias("unique_fails"),
-            *(total(arrives & fails_here, name).alias(name) for name in losses),
+            _total(arrives & ~fails_here).alias("kept"),
+            _total(arrives & fails_here).alias("removed"),
+            _total(~arrives & fails_here).alias("redundant"),
+            _total(failed == bit).alias("unique_fails"),
+            *(_total(arrives & fails_here, name).alias(name) for name in losses),
         )
     )
 
 
-def _orders_of_each_set(names: Sequence[str]) -> list[list[tuple[str, ...]]]:
-    sets = (
-        [name for place, name in enumerate(names) if state >> place & 1]
-        for state in range(1 << len(names))
-    )
-    return [list(itertools.permutations(members)) for members in sets]
+def _total(condition: Column, column: str = "documents") -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
+def _named_lattice(names: list[str], pairs: Sequence[tuple[str, str]], most: int) -> list[Edge]:
+    if not 1 <= len(names) <= most:
+        raise ValueError(f"this audit takes 1 to {most} filters")
+    if unknown := {name for pair in pairs for name in pair} - set(names):
+        raise ValueError(f"the precedence names unknown filters: {sorted(unknown)}")
+    return lattice_edges(len(names), [(names.index(a), names.index(b)) for a, b in pairs])
+
+
+def _ways_through(lattice: Sequence[Edge], names: Sequence[str]) -> tuple[list, list]:
+    """For each set of filters, the orders that reach it and those that complete it."""
+    ways_in, ways_out = ([[] for _ in range(1 << len(names))] for _ in range(2))
+    ways_in[0], ways_out[-1] = [()], [()]
+    for before, bit, _ in lattice:
+        ways_in[before | bit] += [(*way, names[bit.bit_length() - 1]) for way in ways_in[before]]
+    for before, bit, _ in reversed(lattice):
+        ways_out[before] += [(names[bit.bit_length() - 1], *way) for way in ways_out[before | bit]]
+    return ways_in, ways_out
+
+
+def _blame(lattice: Sequence[Edge], filters: int) -> np.ndarray:
+    """``blame[failed, place]``: the share of orders in which that filter is the first one failed.
+
+    Those orders take the filter's edges from all subsets of the filters that a document passes.
+    """
+    before, bits, paths = np.array(lattice).T
+    orders = np.zeros((1 << filters, filters), np.int64)
+    orders[before, np.log2(bits).astype(int)] = paths
+    for place in range(filters):
+        halves = orders.reshape(-1, 2, 1 << place, filters)
+        halves[:, 1] += halves[:, 0]
+    is_failed = np.arange(len(orders))[:, None] >> np.arange(filters) & 1
+    return orders[::-1] * is_failed / orders[-1]
 
 
 def _literal(value: list, schema: str) -> Column:
