@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.block_convolution import occurrences
-from candlemill.llm.columns import whole_text
+from candlemill.llm.columns import bind, running, whole_text
 from candlemill.llm.tables import unused_name
 from candlemill.llm.words import Ragged, slices, split_words
 
@@ -24,6 +24,8 @@ from candlemill.llm.words import Ragged, slices, split_words
 FEWEST_REPEATS = 4
 
 _FINDINGS = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = r"\s*+\S+|\s+"
 
 
 def find_periodic_runs(
@@ -63,6 +65,33 @@ def strongest_run(runs: Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), stronger)
 
 
+def cut_runs(text: Column, runs: Column) -> Column:
+    """``text`` with each of its ``runs`` cut to the first period, and its layout otherwise intact.
+
+    The same words stay as in ``collapsed_text``. A word that goes takes the white space before it
+    along, so a text without runs is unchanged, be it null or empty. No word is visited twice,
+    however many runs overlap.
+    """
+
+    def cut(run: Column) -> Column:
+        first, end = run["start"] + run["period"], run["start"] + run["length"]
+        return F.struct(first.cast("int").alias("first"), end.cast("int").alias("end"))
+
+    def between(words: Column, cuts: Column) -> Column:
+        starts = F.array_prepend(running(cuts["end"], F.greatest), 0)
+        ends = F.array_append(cuts["first"], F.size(words))
+
+        def piece(start: Column, end: Column) -> Column:
+            return F.when(end > start, F.transform(F.sequence(start, end - 1), lambda i: words[i]))
+
+        return F.array_join(F.flatten(F.array_compact(F.zip_with(starts, ends, piece))), "")
+
+    spaced = F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)
+    ordered = F.sort_array(F.transform(runs, cut))
+    rest = bind(spaced, lambda words: bind(ordered, lambda cuts: between(words, cuts)))
+    return F.when(F.size(runs) > 0, rest).otherwise(text)
+
+
 def locate_runs(words: Ragged, min_repeats: int, min_words: int) -> np.ndarray:
     """Rows of start, end and period, in order. Places count through all lists of ``words``."""
     lengths, first_unused = words.lengths(), words.values.max(initial=0) + 1

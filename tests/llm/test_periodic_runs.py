@@ -8,7 +8,7 @@ import pytest
 
 from candlemill.llm.block_convolution import occurrences
 from candlemill.llm.curation import read_corpus_table
-from candlemill.llm.periodic_runs import find_periodic_runs, locate_runs
+from candlemill.llm.periodic_runs import cut_runs, find_periodic_runs, locate_runs
 from candlemill.llm.queries import periodic_run_report
 from candlemill.llm.words import from_lists
 from tests.comparison import plan_of
@@ -117,3 +117,22 @@ def test_the_report_on_the_sample_takes_one_pass(spark, sample):
     result = by_id(report)
     for doc in sample_rows(sample, "documents"):
         assert result[doc["doc_id"]][1:] == plain_report(words(doc["text"]))
+
+
+def test_cutting_runs_keeps_the_layout_of_the_rest(spark):
+    cases = {
+        " Title\n\nla  la la\tla la la\n\nThe end.\n": " Title\n\nla\n\nThe end.\n",
+        "é x x x x x x\n" * 4 + "y": "é x\ny",
+        "no loop\r\n\there ": "no loop\r\n\there ",
+        "x " * 6 + " " * 200_000: "x " + " " * 200_000,
+        "": "",
+        None: None,
+    }
+    rng = random.Random(0)
+    loops = [f"{word}{gap}" * n for word in "ab" for gap in " \n\x0b" for n in (1, 2, 7)]
+    tangled = ["".join(rng.choices(loops, k=3)) * rng.randint(1, 5) + "b " * 6 for _ in range(200)]
+    tangled.append("".join(rng.choices(loops, k=20_000)))
+    found = find_periodic_runs(documents(spark, [*cases, *tangled]))
+    rows = found.withColumn("cut", cut_runs(found["text"], found["runs"])).collect()
+    assert {row.text: row.cut for row in rows if row.text in cases} == cases
+    assert all(" ".join(words(row.cut)) == row.collapsed_text for row in rows)
