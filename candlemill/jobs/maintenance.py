@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import day_start, exchange_date
-from candlemill.jobs.history import absorb_downloads
+from candlemill.jobs.history import extend_history
 from candlemill.jobs.intraday import replace_changed_snapshots, seed_snapshot
 from candlemill.operators import daily, intraday
 from candlemill.operators.indicators import enrich_for_store
@@ -65,7 +65,7 @@ def _run_history(
     feed, listed = data.daily_feed(), data.listed_tickers()
     for day in _pending_runs(feed, account, "history"):
         rows = _fetched_on(feed, day)
-        absorb_downloads(table, keys_of(rows, among=listed), rows, as_of)
+        extend_history(table, keys_of(rows, among=listed), rows, as_of, is_share=True)
         _close_run(table, account, "history", day)
 
 

@@ -12,13 +12,18 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
+def is_within(frame: DataFrame, limit: int) -> bool:
+    """Whether a table of flat columns takes at most ``limit`` bytes. This runs its plan."""
+    return frame.agg(_total_bytes(frame)).first()[0] <= limit
+
+
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a table of flat columns, and mark it for broadcast only if it is within ``limit``.
 
     A larger table joins by shuffle, where adaptive execution splits hot keys. Measuring runs the
     plan, so pass a table that is stored or cheap.
     """
-    return F.broadcast(frame) if frame.agg(_total_bytes(frame)).first()[0] <= limit else frame
+    return F.broadcast(frame) if is_within(frame, limit) else frame
 
 
 class KeyFilter:
