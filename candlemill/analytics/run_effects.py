@@ -21,6 +21,8 @@ from candlemill.schemas import INDICATOR_COLUMNS
 
 _PER_REWRITE = Axis(("ticker", "rewritten_on"), "date")
 _PER_STATE = Axis(("ticker", "is_after"), "date")
+# A task that replays runs holds its rows in several sorts at once, at about 700 bytes a row in all.
+_ROWS_PER_TASK = 200_000
 
 
 def status_after_runs(
@@ -33,7 +35,8 @@ def status_after_runs(
     appends days is read off the same series as the run before it.
     """
     offers = listed.keep(daily.competing_bars(history, feed, as_of, ["fetched_at"]), _daily_offers)
-    bars = _bars_in_use(offers.repartition("ticker")).where(F.col("landed_on") <= F.lit(runs[-1]))
+    offers = offers.repartition(_replay_tasks(history, feed), "ticker")
+    bars = _bars_in_use(offers).where(F.col("landed_on") <= F.lit(runs[-1]))
     run, since = F.col("run_date"), F.col("seen_since")
     same_run = Window.partitionBy(*_PER_REWRITE.keys, since)
     counted = _series_per_rewrite(bars, runs[0]).withColumn(
@@ -90,6 +93,12 @@ def changed_rows(merged: DataFrame) -> DataFrame:
     )
 
 
+def _replay_tasks(history: DataFrame, feed: DataFrame) -> int:
+    """More rows make more tasks, not larger ones. Adaptive execution never splits a window's."""
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return max((history.count() + feed.count()) // _ROWS_PER_TASK + 1, cores)
+
+
 def _daily_offers(bars: DataFrame) -> DataFrame:
     """Per ticker and date: the stored bar, known from the start, and each day's first fetch."""
     landed = F.coalesce(exchange_date(F.col("fetched_at")), F.lit("0001-01-01").cast("date"))
