@@ -94,7 +94,7 @@ class VersionedTable:
         """
         number = self._next_number()
         written = self._write(rows, self._upsert_kind, number + 1)
-        replaced = KeyFilter(written.select(*self.key).distinct())
+        replaced = KeyFilter(materialize(written.select(*self.key).distinct()))
         self._write(self.clustered(replaced.drop(seed)), "full", number)
         return written
 
