@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from candlemill.jobs.intraday import current_snapshot
 from candlemill.operators.daily import stored_series
-from candlemill.operators.indicators import enrich
+from candlemill.operators.indicators import enrich, enrich_for_files
 from candlemill.schemas import ENRICHED_BAR, INTRADAY_BAR
 from candlemill.sources.csv_export import (
     describe_ticker_files,
     read_ticker_files,
     write_csv_edition,
+    write_series_files,
     write_ticker_files,
 )
 from candlemill.sources.market_data import MarketData
@@ -26,7 +27,7 @@ def export_history(data: MarketData, output: str) -> DataFrame:
     """
     folder = f"{output}/daily_csv"
     series = stored_series(data.current_history(output))
-    written = write_ticker_files(enrich(series).drop("sessions_back"), folder)
+    written = write_series_files(enrich_for_files(series), folder)
     return publish_table(describe_ticker_files(written, folder, ENRICHED_BAR), f"{folder}_manifest")
 
 
